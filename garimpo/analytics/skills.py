@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from garimpo.analytics.selection import dated, paid, stating
 from garimpo.functions import skills as find
+from garimpo.functions.expressions import pinned
 from garimpo.functions.text import contains_any, words
 from garimpo.operators.percentiles import exact_percentiles
 from garimpo.operators.ranking import top_per_group
@@ -27,7 +28,7 @@ def skill_tokens(postings: DataFrame, skills: Sequence[str] = SKILLS) -> DataFra
     found = F.col("found")
     mentions = F.size(found) - F.size(F.array_remove(found, F.col("skill")))
     return (
-        _with_list(postings, "found", find.skill_tokens(skills=skills))
+        postings.withColumn("found", pinned(find.skill_tokens(skills=skills)))
         .select("id", "found", F.explode(F.array_distinct(found)).alias("skill"))
         .select("id", "skill", mentions.cast("long").alias("mentions"))
     )
@@ -41,7 +42,7 @@ def skills_by_description(postings: DataFrame, skills: Sequence[str] = SKILLS) -
     texts = postings.where(contains_any("descricao_vaga", skills)).groupBy("descricao_vaga").count()
     repeated = F.transform("found", lambda skill: F.array_repeat(skill, F.col("count").cast("int")))
     return (
-        _with_list(texts, "found", find.skill_tokens(skills=skills))
+        texts.withColumn("found", pinned(find.skill_tokens(skills=skills)))
         .where(F.size("found") > 0)
         .select("descricao_vaga", F.flatten(repeated).alias("principais_habilidades"))
     )
@@ -58,7 +59,7 @@ def skill_phrases(postings: DataFrame, skills: Sequence[str] = SKILLS) -> DataFr
 
 def with_skills(postings: DataFrame, skills: Sequence[str] = SKILLS) -> DataFrame:
     """The postings that have at least one skill, with the sorted set of them as `skills`."""
-    return _with_list(postings, "skills", find.skill_set(skills=skills)).where(F.size("skills") > 0)
+    return postings.withColumn("skills", pinned(find.skill_set(skills=skills))).where(F.size("skills") > 0)
 
 
 def top_skills_by_title(
@@ -196,11 +197,6 @@ def frequent_unlisted_terms(
     )
 
 
-def _with_list(rows: DataFrame, name: str, costly: Column) -> DataFrame:
-    """Add a column through a generator, which keeps a later filter from computing it again."""
-    return rows.withColumn(name, F.explode(F.array(costly)))
-
-
 def _explode_skills(postings: DataFrame, skills: Sequence[str]) -> DataFrame:
     with_any = F.array_append(find.skill_set(skills=skills), _ANY)
     return postings.withColumn("skill", F.explode(with_any))

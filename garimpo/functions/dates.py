@@ -5,7 +5,8 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from garimpo.functions.text import SPACE_PATTERN, as_column, let
+from garimpo.functions.expressions import let
+from garimpo.functions.text import SPACE_PATTERN, as_column
 
 HOUR_MICROS = 3_600_000_000
 _DAY_MICROS = 24 * HOUR_MICROS

@@ -25,6 +25,8 @@ _TOKEN = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 _ENTITY = re.compile(r"&(#\w+;?|[a-zA-Z0-9]++(?:;|(?!=)))")
+# `unescape` refuses a number of thousands of digits. Eight already lie beyond Unicode.
+_LONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _NOT_DISPLAYED = re.compile(r"(?:^|;)\s*display\s*:\s*none\s*(?:!|;|$)", re.IGNORECASE)
 
 # Element classes of the HTML standard.
@@ -100,7 +102,7 @@ def parse(html: str) -> Element:
             tree.data("\n")
         tree.end(tag)
 
-    for text, _, ending, tag, source in _TOKEN.findall(html):
+    for text, _, ending, tag, source in _TOKEN.findall(_LONG_NUMBER.sub(r"&#\1", html)):
         tag = tag.lower()
         if not tag:
             if text and path[-1].get("hidden") is None:

@@ -3,7 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from garimpo.functions.text import fold_accents, let
+from garimpo.functions.expressions import let
+from garimpo.functions.text import fold_accents
 
 _AMOUNT = r"r\$ *(\d[\d.]*(?:,\d{2})?)"
 

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from garimpo.functions.text import let
+from garimpo.functions.expressions import let
 from garimpo.vocabulary import SKILLS
 
 DESCRIPTION = "descricao_vaga"

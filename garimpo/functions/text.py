@@ -2,12 +2,14 @@
 
 import re
 import unicodedata
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from garimpo.functions.expressions import let
+
 # Every character that Unicode-aware trimming removes. None lies above U+3000.
 WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 SPACE_PATTERN = r"[\s\x1c-\x1f\p{IsWhite_Space}]"
@@ -18,11 +20,6 @@ def as_column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
-def let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """`use(value)`, with `value` computed once however often `use` mentions it."""
-    return F.transform(F.array(value), lambda bound: use(bound))[0]
-
-
 def fold_text(text: str) -> str:
     """`fold_accents` for a plain string, such as a vocabulary term."""
     return "".join(c for c in unicodedata.normalize("NFKD", text) if not unicodedata.combining(c))
@@ -37,7 +34,7 @@ def _combining_mark_pattern() -> str:
     flags = bytes(map(unicodedata.combining, map(chr, range(0x20000))))
     runs = re.finditer(rb"[^\x00]+", flags)
     accents, *others = (rf"\x{{{run.start():X}}}-\x{{{run.end() - 1:X}}}" for run in runs)
-    return rf"[^\x00-\x{{2FF}}](?<=[{accents}]|[{''.join(others)}])"
+    return rf"(?=[^\x00-\x{{2FF}}])(?:[{accents}]|[{''.join(others)}])"
 
 
 def _java(owner: str, method: str, *arguments: Column) -> Column:

@@ -8,7 +8,8 @@ from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from garimpo.functions.text import fold_accents, fold_text, let, words
+from garimpo.functions.expressions import let
+from garimpo.functions.text import fold_accents, fold_text, words
 
 log = logging.getLogger(__name__)
 

@@ -1,10 +1,10 @@
 """A sparse linear system whose unknowns are the rows of a table."""
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from garimpo.operators.lookup import Lookup, attach
-from garimpo.sources.workspace import checkpoint
+from garimpo.sources.workspace import measured_checkpoint
 
 _STATE = ("diagonal", "solution", "residual", "direction", "response")
 
@@ -24,8 +24,7 @@ def solve(
     diagonal, solution, residual, direction, response = map(F.col, _STATE)
     scaled = residual / diagonal
     product = residual + F.col("pull")
-    sums = {"fit": residual * scaled, "curvature": product * scaled, "error": residual * residual}
-    sums = [F.sum(value).alias(name) for name, value in sums.items()]
+    sums = F.sum(residual * scaled), F.sum(product * scaled), F.sum(residual * residual)
     gather = [F.sum(name).alias(name) for name in (*_STATE, "pull")]
 
     zeros = dict.fromkeys(("solution", "direction", "response", "pull"), F.lit(0.0))
@@ -36,11 +35,9 @@ def solve(
         pulls = attach(links, Lookup(values, start.size), ["neighbour"], "inner").select(
             "node", (F.col("weight") * F.col("value")).alias("pull")
         )
-        measured = Observation()
         state = state.unionByName(pulls, allowMissingColumns=True).groupBy("node").agg(*gather)
-        state = checkpoint(state.observe(measured, *sums))
-        fit, curvature, error = (measured.get[name] for name in ("fit", "curvature", "error"))
-        if (error or 0.0) <= max_residual**2:
+        state, (fit, curvature, error) = measured_checkpoint(state, *sums)
+        if error <= max_residual**2:
             return state.select("node", "diagonal", "solution")
 
         carry = fit / previous_fit if previous_fit else 0.0

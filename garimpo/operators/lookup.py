@@ -4,11 +4,11 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
-from garimpo.sources.workspace import checkpoint
+from garimpo.sources.workspace import measured_checkpoint
 
 BROADCAST_SETTING = "spark.garimpo.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 << 20
@@ -28,9 +28,8 @@ class Lookup:
     @classmethod
     def of(cls, table: DataFrame) -> "Lookup":
         """Checkpoint `table` and measure it in the same pass."""
-        measured = Observation()
-        stored = checkpoint(table.observe(measured, F.sum(_row_bytes(table)).alias("bytes")))
-        return cls(stored, measured.get["bytes"] or 0)
+        stored, [size] = measured_checkpoint(table, F.sum(_row_bytes(table)))
+        return cls(stored, size)
 
     @property
     def fits(self) -> bool:

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from garimpo.functions.dates import normalize_date, publication_day, utc_day
 from garimpo.functions.fields import is_data_role
-from garimpo.functions.text import fold_accents, is_blank, let
+from garimpo.functions.expressions import let
+from garimpo.functions.text import fold_accents, is_blank
 from garimpo.plans.silver import distinct_records, fold_columns
 from garimpo.schema import RECORD_KEY, TABLES, TEXT_COLUMNS, require_columns
 from garimpo.sources.tables import write_parquet

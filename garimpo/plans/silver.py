@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from garimpo.functions import fields
 from garimpo.functions.dates import normalize_date, utc_day
 from garimpo.functions.pay import monthly_salary
-from garimpo.functions.text import fold_accents, is_blank, let
+from garimpo.functions.expressions import let
+from garimpo.functions.text import fold_accents, is_blank
 from garimpo.schema import POSTING, POSTING_COLUMNS, RECORD_KEY, require_columns
 from garimpo.sources.tables import write_parquet
 from garimpo.vocabulary import DEFAULT_SENIORITY, ROLE_TERMS, UNKNOWN_BENEFITS

@@ -4,64 +4,78 @@ UTF-8 with a header, ";" between fields, and quotes around a field that holds ";
 a line break. Inner quotes are doubled. An empty field reads as null; nothing else changes.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from garimpo.schema import POSTING, POSTING_COLUMNS, UNTYPED_POSTING
+from garimpo.functions.expressions import pinned
+from garimpo.schema import POSTING, UNTYPED_POSTING
 from garimpo.sources.folders import replacing
 
 MALFORMED = "malformed"
 
-_FIELDS = {
+_DIALECT = {
+    "encoding": "UTF-8",
+    "header": "true",
     "sep": ";",
     "quote": '"',
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-_FILES = {**_FIELDS, "header": "true", "encoding": "UTF-8"}
-_KEEP_MALFORMED = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": MALFORMED}
-_RECORD_SCHEMA = StructType([*UNTYPED_POSTING, StructField(MALFORMED, StringType())])
+# Left unset, the escape's own escape would be NUL, which the reader would then drop from values.
+_READING = {**_DIALECT, "multiLine": "true", "charToEscapeQuoteEscaping": '"'}
 
-# Possessive quantifiers keep the match linear and off the stack, however long a field is.
-_FIELD = r'(?:"(?:[^"]++|"")*+"?+)?+(?:[^;\r\n]++|\r(?!\n))*+'
+# Possessive quantifiers keep a match linear and off the stack, however long a field is.
+_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
+_FIELD = rf'(?:"{_INSIDE_QUOTES}"?+)?+(?:[^;\r\n]++|\r(?!\n))*+'
 _RECORD = rf"({_FIELD}(?:;{_FIELD})*+)(?:\r?\n|\z)"
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Replace the folder at `path` with CSV files, each of which has the header."""
-    replacing(rows).options(**_FILES, lineSep="\n", emptyValue="").csv(path)
+    replacing(rows).options(**_DIALECT, lineSep="\n", emptyValue="").csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = POSTING) -> DataFrame:
     """Read CSV files. With `schema=None`, names and types are inferred in an extra pass."""
-    reader = spark.read.options(**_FILES, multiLine=True)
-    return reader.csv(path, schema=schema, inferSchema=schema is None)
+    return spark.read.options(**_READING).csv(path, schema=schema, inferSchema=schema is None)
 
 
 def file_records(spark: SparkSession, source: str) -> DataFrame:
     """The records of posting files, as `file_name`, the ten fields as text and `malformed`.
 
     `malformed` holds the text of a record without exactly ten fields, and is otherwise null.
+    In a file whose lines end in CRLF, Spark reads a CRLF inside quotes as LF.
     """
-    reader = spark.read.options(**_FILES, **_KEEP_MALFORMED, multiLine=True, columnPruning=False)
-    return reader.csv(source, schema=_RECORD_SCHEMA).select(
-        "_metadata.file_name", *POSTING_COLUMNS, MALFORMED
-    )
+    reader = spark.read.options(**_READING, columnNameOfCorruptRecord=MALFORMED, columnPruning=False)
+    records = reader.csv(source, StructType([*UNTYPED_POSTING]).add(MALFORMED, "string"))
+    return records.select("_metadata.file_name", *records.columns)
 
 
-def upload_records(uploads: DataFrame) -> DataFrame:
-    """Replace the `csv_text` of each upload by its records, in the form of `file_records`.
+def upload_records(uploads: DataFrame, schema: StructType = UNTYPED_POSTING) -> DataFrame:
+    """Read the `csv_text` of each upload as a CSV file with a declared all-text schema.
 
-    The header and empty lines are skipped. A quote that is never closed runs to the end of
-    its own file.
+    The text is replaced by one row per record, in the form of `file_records`. The header and
+    empty lines are skipped, and a quote that is never closed runs to the end of its own file.
+    Fields are cut by pattern, because `from_csv` alters values that hold a byte-order mark.
     """
     kept = [name for name in uploads.columns if name != "csv_text"]
     records = F.array_remove(F.regexp_extract_all("csv_text", F.lit(_RECORD), 1), "")
-    fields = F.from_csv("record", _RECORD_SCHEMA.simpleString(), {**_FIELDS, **_KEEP_MALFORMED})
+    written = F.regexp_extract_all(F.concat(F.lit(";"), "record"), F.lit(f";({_FIELD})"), 1)
     return (
         uploads.select(*kept, F.posexplode(records).alias("position", "record"))
         .where(F.col("position") > 0)
-        .select(*kept, F.inline(F.array(fields)))
+        .withColumn("fields", pinned(F.transform(written, _field_value)))
+        .select(
+            *kept,
+            *(F.get("fields", position).alias(name) for position, name in enumerate(schema.names)),
+            F.when(F.size("fields") != len(schema), F.col("record")).alias(MALFORMED),
+        )
     )
+
+
+def _field_value(written: Column) -> Column:
+    inside = F.regexp_replace(written, f'^"({_INSIDE_QUOTES})"?', "$1")
+    quoted = F.when(~written.isin('"', '""'), F.replace(inside, F.lit('""'), F.lit('"')))
+    return F.when(written.startswith('"'), quoted).when(written != "", written)

@@ -5,7 +5,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -33,6 +33,16 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def measured_checkpoint(rows: DataFrame, *totals: Column) -> tuple[DataFrame, list[float]]:
+    """`checkpoint`, which also computes numeric aggregates in the same pass; 0 without rows."""
+    # Not an `Observation`: in Spark 4.1, using one makes the session's ML models unserializable.
+    observed = rows.observe("totals", *totals)
+    stored = checkpoint(observed)
+    metrics = observed._jdf.queryExecution().observedMetrics().get("totals")
+    found = metrics.get() if metrics.isDefined() else None
+    return stored, [(found.get(i) if found is not None else 0) or 0 for i in range(len(totals))]
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors while several outputs are written from them."""

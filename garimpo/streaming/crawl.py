@@ -20,6 +20,8 @@ class CardFetchStream(StreamJob):
     join. Both sides are stored instead, and a batch reads back only the hours around its own.
     """
 
+    source = "board_pages"
+
     def __init__(self, spark: SparkSession, root: str, hours: int = 1):
         super().__init__(spark, root)
         self.hours = hours

@@ -15,9 +15,10 @@ class StreamJob(ABC):
 
     Spark records the progress in `root/checkpoint`, and after a stop offers the unfinished batch
     again under the same number. A `BatchTable` stores each number once, so no row is lost or
-    doubled.
+    doubled. `source` names the input table whose schema the stream has.
     """
 
+    source = "bronze_postings"
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, root: str):

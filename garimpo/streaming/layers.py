@@ -23,6 +23,8 @@ class ExtractStream(StreamJob):
     A later broken fetch goes to `rejected` and leaves the stored posting as it is.
     """
 
+    source = "board_pages"
+
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
         page = "url string, page_id bigint, fetched_at timestamp"
@@ -50,6 +52,8 @@ class BronzeStream(StreamJob):
     an empty file displaces the records of an earlier one.
     """
 
+    source = "csv_drops"
+
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
         upload = "file_name string, drop_id bigint, dropped_at timestamp"
