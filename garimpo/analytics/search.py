@@ -40,38 +40,48 @@ def search_ranking(
 ) -> DataFrame:
     """The most relevant postings for each search, by BM25 over title and description.
 
-    Texts are split once. The words that no search uses are reduced to one count per posting
-    before the shuffle, and serve only for the mean length.
+    Postings of equal length and with the same occurrences of search words score alike in every
+    search. Only the `count` least ids of each such kind can be ranked, so only they are scored.
     """
-    terms = Lookup.of(
-        searches.select("nome").distinct().withColumn("word", F.explode(F.array_distinct(_words("nome"))))
-    )
-    wanted = terms.part(terms.table.select("word", F.col("word").alias("wanted")).distinct())
-    texts = postings.select("id", _words(F.concat_ws(" ", "nome_vaga", "descricao_vaga")).alias("words"))
-    occurrences = texts.withColumn("length", F.size("words")).select(
-        "id", "length", F.explode("words").alias("word")
-    )
-    index = checkpoint(
-        attach(occurrences, wanted, ["word"])
-        .groupBy("id", "length", F.col("wanted").alias("word"))
-        .agg(F.count("*").alias("frequency"))
-    )
+    terms = searches.select("nome").distinct()
+    terms = Lookup.of(terms.withColumn("word", F.explode(F.array_distinct(_words("nome")))))
+    index = checkpoint(_index(postings, terms))
+    total, mean_length = index.agg(F.count("*"), F.avg("length")).first()
 
-    total = postings.count()
-    mean_length = index.agg(F.sum("frequency") / max(total, 1)).scalar()
+    hits = index.withColumn("word", F.explode(F.array_distinct("hits")))
     rarity = F.log(1 + (total - F.count("*") + 0.5) / (F.count("*") + 0.5))
-    hits = index.where(F.isnotnull("word"))
     weights = terms.table.join(hits.groupBy("word").agg(rarity.alias("rarity")), "word")
-    frequency, damping = F.col("frequency"), k1 * (1 - b + b * F.col("length") / mean_length)
+
+    contenders = top_per_group(index, ["length", "hits"], ["id"], count)
+    contenders = contenders.withColumn("word", F.explode(F.array_distinct("hits")))
+    frequency = F.size("hits") - F.size(F.array_remove("hits", F.col("word")))
+    damping = k1 * (1 - b + b * F.col("length") / (mean_length or 1))
     scores = (
-        attach(hits, weights, ["word"], "inner")
-        .withColumn("score", F.col("rarity") * (k1 + 1) * frequency / (frequency + damping))
+        attach(contenders, weights, ["word"], "inner")
         .groupBy("nome", "id")
-        .agg(F.sum("score").alias("score"))
+        .agg(F.sum(F.col("rarity") * (k1 + 1) * frequency / (frequency + damping)).alias("score"))
     )
     best = top_per_group(scores, ["nome"], [F.round("score", 6).desc(), "id"], count)
     return best.select("nome", "rank", "id", "score")
 
 
+def _index(postings: DataFrame, terms: Lookup) -> DataFrame:
+    """Per posting, its `length` in words and its sorted `hits`: every occurrence of a search word."""
+    wanted = terms.part(terms.table.select("word", F.col("word").alias("hit")).distinct())
+    text = _words(F.concat_ws(" ", "nome_vaga", "descricao_vaga"))
+    occurrences = (
+        postings.select("id", text.alias("words"))
+        .withColumn("length", F.size("words"))
+        .select("id", "length", F.posexplode_outer("words").alias("position", "word"))
+    )
+    # The first word always stays, so that a posting without hits still gets its row.
+    return (
+        attach(occurrences, wanted, ["word"])
+        .where(F.isnotnull("hit") | (F.coalesce("position", F.lit(0)) == 0))
+        .groupBy("id", "length")
+        .agg(F.sort_array(F.collect_list("hit")).alias("hits"))
+    )
+
+
 def _words(text: Column | str) -> Column:
     return words(fold_accents(text))

@@ -6,11 +6,11 @@ under their intersection, and of all postings filed there, those with the fewest
 most similar. So each subset keeps a short list of them without losing a better match, and the
 work grows with the number of profiles, not of pairs.
 
-A posting that was not met in this way has a similarity below a known ceiling. The depth doubles
+A posting that was not met in this way has a similarity below a known ceiling. The depth rises
 until the matches found add up to the required share of what those ceilings would allow.
 """
 
-from itertools import count as counting
+from collections.abc import Mapping
 from math import comb
 
 from pyspark.sql import Column, DataFrame
@@ -19,12 +19,15 @@ from pyspark.sql import functions as F
 from garimpo.analytics.selection import stating
 from garimpo.analytics.skills import with_skills
 from garimpo.functions.text import words
-from garimpo.operators.lookup import Lookup, attach
+from garimpo.operators.lookup import attach
 from garimpo.operators.ranking import top_per_group
+from garimpo.sources.tables import spread
 from garimpo.sources.workspace import checkpoint
 
 # A profile with more subsets than this is instead looked up feature by feature, which is exact.
 _MAX_SUBSETS = 40_000
+# A search over so few subsets costs little more than starting it, so it may as well go deeper.
+_CHEAP_SEARCH = 250_000
 
 
 def similar_postings(postings: DataFrame, count: int = 5, quality: float = 0.9) -> DataFrame:
@@ -34,29 +37,28 @@ def similar_postings(postings: DataFrame, count: int = 5, quality: float = 0.9)
     to at least `quality` times those of every posting's true best matches.
     """
     skills = F.transform("skills", lambda skill: F.lower(skill))
-    features = F.sort_array(F.array_union(skills, words("nome_vaga", "a-z")))
-    used = checkpoint(
-        with_skills(stating(postings, "empresa")).select("id", "empresa", features.alias("features"))
-    )
-    offer = F.struct("id", "empresa")
+    features = F.sort_array(F.array_union(skills, words("nome_vaga", digits=False)))
+    used = with_skills(stating(postings, "empresa"))
+    used = checkpoint(used.select("id", "empresa", features.alias("features")))
     profiles = checkpoint(
         _shortlist(used, "features", [], count)
         .groupBy("features")
-        .agg(F.collect_list(offer).alias("offers"))
-        .repartition(int(postings.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-        .withColumns({"profile": F.monotonically_increasing_id(), "size": F.size("features")})
+        .agg(F.collect_list(F.struct("id", "empresa")).alias("offers"), F.min("id").alias("profile"))
+        .withColumn("size", F.size("features"))
     )
-    widest = profiles.agg(F.max("size")).first()[0] or 0
+    sizes = dict(profiles.groupBy("size").count().collect())
 
-    depth = 2
+    elsewhere = F.filter("candidates", lambda other: other["empresa"] != F.col("empresa"))
+    depth = _first_depth(sizes)
     while True:
-        candidates = Lookup.of(_candidates(profiles, depth, widest, count))
-        elsewhere = F.filter("candidates", lambda other: other["empresa"] != F.col("empresa"))
-        best = F.slice(F.coalesce(elsewhere, F.array()), 1, count)
-        matched = attach(used, candidates, ["features"]).withColumn("best", best)
-        if depth >= widest - 1 or _is_good_enough(matched, depth, count, quality):
+        wide = [size for size in sizes if _subset_count(size, depth) > _MAX_SUBSETS]
+        candidates = _candidates(profiles, depth, wide, count)
+        matched = attach(used, candidates, ["features"])
+        matched = matched.withColumn("best", F.slice(elsewhere, 1, count))
+        exhaustive = all(size <= depth + 1 or size in wide for size in sizes)
+        if exhaustive or _is_good_enough(matched, depth, count, quality):
             break
-        depth *= 2
+        depth += depth // 2
 
     return matched.select("id", F.posexplode("best").alias("position", "other")).select(
         "id",
@@ -66,38 +68,47 @@ def similar_postings(postings: DataFrame, count: int = 5, quality: float = 0.9)
     )
 
 
-def _shortlist(offers: DataFrame, key: str, order: list[Column | str], count: int) -> DataFrame:
-    """Enough of each key's first offers to leave its first `count`, whichever employer is barred."""
-    per_employer = top_per_group(offers, [key, "empresa"], [*order, "id"], count).drop("rank")
-    return top_per_group(per_employer, [key], [*order, "id"], 2 * count).drop("rank")
+def _subset_count(size: int, depth: int) -> int:
+    return sum(comb(size, dropped) for dropped in range(depth + 1))
 
 
-def _jaccard(shared: Column) -> Column:
-    return shared / (F.col("size") + F.col("other_size") - shared)
+def _first_depth(sizes: Mapping[int, int]) -> int:
+    """Two, or more if there are so few profiles that a deeper search is still cheap."""
+    depth = 2
+    while depth < max(sizes, default=0):
+        if sum(n * _subset_count(size, depth + 1) for size, n in sizes.items()) > _CHEAP_SEARCH:
+            break
+        depth += 1
+    return depth
 
 
-def _candidates(profiles: DataFrame, depth: int, widest: int, count: int) -> DataFrame:
-    """Per feature set, its shortlist of `candidates` with their true similarity, best first."""
-    too_wide = next(
-        size for size in counting() if sum(comb(size, k) for k in range(depth + 1)) > _MAX_SUBSETS
-    )
-    subsets = _subsets(profiles.where(F.col("size") < too_wide), depth)
+def _is_good_enough(matched: DataFrame, depth: int, count: int, quality: float) -> bool:
+    # An unmet posting has more than `depth` features of its own, or lacks more than that many.
+    ceiling = F.size("features") / (F.size("features") + depth + 1)
+    places = matched.withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(count - 1))))
+    similarity = F.coalesce(F.get("best", "place")["similarity"], F.lit(0.0))
+    found, possible = places.agg(F.sum(similarity), F.sum(F.greatest(similarity, ceiling))).first()
+    return found >= quality * possible
+
+
+def _candidates(profiles: DataFrame, depth: int, wide_sizes: list[int], count: int) -> DataFrame:
+    """Per feature set, its short list of `candidates` with their true similarity, best first."""
+    is_wide = F.col("size").isin(wide_sizes)
+    subsets = _subsets(spread(profiles).where(~is_wide), depth)
     filed = _shortlist(_as_offers(subsets), "subset", ["other_size"], count)
-    met = _best_offers(_as_askers(subsets).join(filed, "subset").repartition("profile"), F.max("kept"), count)
-    if widest >= too_wide:
-        met = _shortlist(
-            met.unionByName(_wide_matches(profiles, too_wide, count)),
-            "profile",
-            [F.desc("at_least")],
-            count,
-        )
-
-    others = profiles.select("profile", "features").toDF("other", "other_features")
+    # A profile has a bounded number of meetings, so one shuffle serves all that follows.
+    meetings = attach(_as_askers(subsets), filed, ["subset"], "inner").repartition("profile")
+    met = _best_offers(meetings, F.max("kept"), count)
+    if wide_sizes:
+        met = met.unionByName(_wide_matches(profiles, is_wide, count))
+        met = _shortlist(met, "profile", [F.desc("at_least")], count)
+
+    features = profiles.select("profile", "features")
     similarity = _jaccard(F.size(F.array_intersect("features", "other_features")))
     ranked = F.struct((-similarity).alias("order"), "id", "empresa", similarity.alias("similarity"))
     return (
-        attach(met, others, ["other"])
-        .join(profiles.select("profile", "features"), "profile")
+        attach(met, features.toDF("other", "other_features"), ["other"])
+        .join(features, "profile")
         .groupBy("profile", "features")
         .agg(F.sort_array(F.collect_list(ranked)).alias("candidates"))
         .drop("profile")
@@ -105,27 +116,25 @@ def _candidates(profiles: DataFrame, depth: int, widest: int, count: int) -> Dat
 
 
 def _subsets(profiles: DataFrame, depth: int) -> DataFrame:
-    """Each profile's non-empty subsets, named by the XOR of their features' hashes."""
+    """Each profile's non-empty subsets, named by the XOR of the hashes of the `kept` features."""
     rows = profiles.withColumn("hashes", F.transform("features", lambda name: F.xxhash64(name)))
     whole = F.aggregate("hashes", F.lit(0).cast("long"), lambda left, right: left.bitwiseXOR(right))
     rows = rows.withColumns({"subset": whole, "kept": F.col("size"), "dropped": F.lit(-1)})
     # Features are dropped in rising order of position; the position `size` drops nothing.
-    onward = F.sequence(F.least(F.col("dropped") + 1, "size"), "size")
+    onward = F.explode(F.sequence(F.least(F.col("dropped") + 1, "size"), "size"))
     lost = F.get("hashes", "dropped")
+    smaller = {
+        "subset": F.col("subset").bitwiseXOR(F.coalesce(lost, F.lit(0))),
+        "kept": F.col("kept") - lost.isNotNull().cast("int"),
+    }
     for _ in range(depth):
-        rows = rows.withColumn("dropped", F.explode(onward)).withColumns(
-            {
-                "subset": F.col("subset").bitwiseXOR(F.coalesce(lost, F.lit(0))),
-                "kept": F.col("kept") - lost.isNotNull().cast("int"),
-            }
-        )
+        rows = rows.withColumn("dropped", onward).withColumns(smaller)
     return rows.where(F.col("kept") > 0)
 
 
-def _wide_matches(profiles: DataFrame, too_wide: int, count: int) -> DataFrame:
-    """The exact matches of and to the profiles that have too many features for subsets."""
+def _wide_matches(profiles: DataFrame, is_wide: Column, count: int) -> DataFrame:
+    """The exact matches of and to the rare profiles that have too many features for subsets."""
     singles = profiles.withColumns({"subset": F.explode("features"), "kept": F.lit(1)})
-    is_wide = F.col("size") >= too_wide
     wide, narrow = singles.where(is_wide), singles.where(~is_wide)
     of_wide = attach(_as_offers(singles), _as_askers(wide), ["subset"], "inner")
     to_wide = attach(_as_askers(narrow), _as_offers(wide), ["subset"], "inner")
@@ -142,15 +151,17 @@ def _as_offers(filed: DataFrame) -> DataFrame:
 
 
 def _best_offers(meetings: DataFrame, shared: Column, count: int) -> DataFrame:
+    """Each profile's short list, by the similarity that its meetings prove `at_least`."""
     pairs = meetings.groupBy("profile", "size", "other", "other_size", "id", "empresa")
     bounded = pairs.agg(_jaccard(shared).alias("at_least"))
     return _shortlist(bounded, "profile", [F.desc("at_least")], count)
 
 
-def _is_good_enough(matched: DataFrame, depth: int, count: int, quality: float) -> bool:
-    # An unmet posting has more than `depth` features of its own, or lacks more than that many.
-    ceiling = F.size("features") / (F.size("features") + depth + 1)
-    places = matched.withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(count - 1))))
-    similarity = F.coalesce(F.get("best", "place")["similarity"], F.lit(0.0))
-    found, possible = places.agg(F.sum(similarity), F.sum(F.greatest(similarity, ceiling))).first()
-    return found >= quality * possible
+def _shortlist(offers: DataFrame, key: str, order: list[Column | str], count: int) -> DataFrame:
+    """Enough of each key's first offers to leave its first `count`, whichever employer is barred."""
+    per_employer = top_per_group(offers, [key, "empresa"], [*order, "id"], count).drop("rank")
+    return top_per_group(per_employer, [key], [*order, "id"], 2 * count).drop("rank")
+
+
+def _jaccard(shared: Column) -> Column:
+    return shared / (F.col("size") + F.col("other_size") - shared)

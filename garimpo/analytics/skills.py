@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from garimpo.analytics.selection import dated, paid, stating
 from garimpo.functions import skills as find
 from garimpo.functions.expressions import pinned
-from garimpo.functions.text import contains_any, words
+from garimpo.functions.text import words
 from garimpo.operators.percentiles import exact_percentiles
 from garimpo.operators.ranking import top_per_group
 from garimpo.sources.workspace import checkpoint
@@ -39,7 +39,7 @@ def skills_by_description(postings: DataFrame, skills: Sequence[str] = SKILLS) -
 
     Copies of a text are counted, not collected, and the text is split only once.
     """
-    texts = postings.where(contains_any("descricao_vaga", skills)).groupBy("descricao_vaga").count()
+    texts = postings.groupBy("descricao_vaga").count()
     repeated = F.transform("found", lambda skill: F.array_repeat(skill, F.col("count").cast("int")))
     return (
         texts.withColumn("found", pinned(find.skill_tokens(skills=skills)))

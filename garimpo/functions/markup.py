@@ -8,19 +8,20 @@ not applied, and formatting tags that straddle a block are not reopened after it
 
 import re
 from html import entities, unescape
-from itertools import count
 from urllib.parse import urljoin
 from xml.etree.ElementTree import Element, TreeBuilder
 
 _INSIDE_TAG = r"""(?:[^>=]++|=\s*"[^"]*+"?|=\s*'[^']*+'?|=)*+"""
+# Text, and then a tag, a comment, an element whose content is never shown, or a cut-off tag.
 _TOKEN = re.compile(
-    rf"""([^<]+|<(?![a-z!?/]))
-    | <!--(?:-?>|.*?(?:--!?>|\Z))
-    | <(script|style|title|textarea|noscript|iframe|template)(?=[\s/>]){_INSIDE_TAG}
-      .*?(?:</\2(?=[\s/>])[^>]*>?|\Z)
-    | <(/?)([a-z][^\s/>]*+)({_INSIDE_TAG})>
-    | </?[a-z].*
-    | <[^>]*>?""",
+    rf"""((?:[^<]++|<(?![a-z!?/]))*+)
+    (?: <(script|style|title|textarea|noscript|iframe|template)(?=[\s/>]){_INSIDE_TAG}
+        .*?(?:</\2(?=[\s/>])[^>]*>?|\Z)
+      | <(/?)([a-z][^\s/>]*+)({_INSIDE_TAG})>
+      | <!--(?:-?>|.*?(?:--!?>|\Z))
+      | </?[a-z].*
+      | <[^>]*>?
+      | \Z)""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
@@ -28,6 +29,7 @@ _ENTITY = re.compile(r"&(#\w+;?|[a-zA-Z0-9]++(?:;|(?!=)))")
 # `unescape` refuses a number of thousands of digits. Eight already lie beyond Unicode.
 _LONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _NOT_DISPLAYED = re.compile(r"(?:^|;)\s*display\s*:\s*none\s*(?:!|;|$)", re.IGNORECASE)
+_PATH_STEP = re.compile(r"((?:\.//)?[^/\[]+(?:\[@[^\]]*\])?)(?:\[(\d+)\])?")
 
 # Element classes of the HTML standard.
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -103,11 +105,12 @@ def parse(html: str) -> Element:
         tree.end(tag)
 
     for text, _, ending, tag, source in _TOKEN.findall(_LONG_NUMBER.sub(r"&#\1", html)):
-        tag = tag.lower()
+        if text and path[-1].get("hidden") is None:
+            tree.data(unescape(text).replace("\n", " "))
         if not tag:
-            if text and path[-1].get("hidden") is None:
-                tree.data(unescape(text).replace("\n", " "))
-        elif tag in ("html", "head", "body"):
+            continue
+        tag = tag.lower()
+        if tag in ("html", "head", "body"):
             path[0].attrib.update(_attributes(source))
         elif not ending or tag == "br":
             start(tag, _attributes(source) if source else {})
@@ -121,6 +124,20 @@ def parse(html: str) -> Element:
     return tree.close()
 
 
+def find_all(element: Element, path: str) -> list[Element]:
+    """`Element.findall`, one step at a time, which spares it indexing the page for each `[n]`."""
+    found = [element]
+    for step, position in _PATH_STEP.findall(path):
+        wanted = slice(int(position) - 1, int(position)) if position else slice(None)
+        found = [match for parent in found for match in parent.findall(step)[wanted]]
+    return found
+
+
+def find(element: Element, path: str) -> Element | None:
+    """The first match of a path. The empty path is the element itself."""
+    return next(iter(find_all(element, path)), None) if path else element
+
+
 def visible_text(element: Element | None) -> str | None:
     """The element's text with white space collapsed; None if it is absent or hidden."""
     if element is None or element.get("hidden") is not None:
@@ -131,14 +148,15 @@ def visible_text(element: Element | None) -> str | None:
 
 def sibling_texts(body: Element, parent: str, tag: str, inner: str, first: int) -> list[str]:
     """The texts at `parent/tag[j]/inner` for j = first, first + 1, ... until one is missing."""
-    families = [element.findall(tag) for element in body.iterfind(parent)]
+    matches = {}
+    for family in find_all(body, parent):
+        for position, sibling in enumerate(family.findall(tag), 1):
+            if matches.get(position) is None:
+                matches[position] = find(sibling, inner)
     texts = []
-    for index in count(first - 1):
-        matches = (family[index].find(inner) for family in families if index < len(family))
-        text = visible_text(next((match for match in matches if match is not None), None))
-        if text is None:
-            return texts
+    while (text := visible_text(matches.get(first + len(texts)))) is not None:
         texts.append(text)
+    return texts
 
 
 def link_target(link: Element | None, page_url: str) -> str | None:

@@ -78,15 +78,17 @@ def contains_any(text: Column | str, terms: Iterable[str]) -> Column:
     return as_column(text).rlike("|".join(map(re.escape, terms)) or "(?!)")
 
 
-def words(text: Column | str, alphabet: str = "a-z0-9") -> Column:
-    """The maximal runs of `alphabet` in the lower-cased text, in order. Null has none."""
+def words(text: Column | str, digits: bool = True) -> Column:
+    """The maximal runs of a-z, and of 0-9 if wanted, in the lower-cased text. Null has none."""
     lowered = F.lower(F.coalesce(text, F.lit("")))
-    return F.regexp_extract_all(lowered, F.lit(f"[{alphabet}]+"), 0)
+    return F.regexp_extract_all(lowered, F.lit(r"\p{Alnum}+" if digits else r"\p{Alpha}+"), 0)
 
 
 def fingerprint(*columns: Column | str) -> Column:
-    """A 32-byte stand-in for the values, so that long texts are compared without shuffling them.
+    """A 32-byte stand-in for the texts, so that long ones are compared without shuffling them.
 
     Null equals null and differs from the empty string.
     """
-    return F.unhex(F.sha2(F.to_json(F.array(*columns)), 256))
+    lengths = (F.coalesce(F.octet_length(text), F.lit(-1)) for text in columns)
+    framed = F.concat_ws(",", F.lit(len(columns)), *lengths, *columns)
+    return F.unhex(F.sha2(framed, 256))

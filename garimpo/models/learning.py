@@ -40,7 +40,7 @@ def training_rows(rows: DataFrame) -> DataFrame:
 
 def text_words(text: Column | str) -> Column:
     """The accent-folded, lower-case words of a text. Numbers and codes are left out."""
-    return words(fold_accents(text), "a-z")
+    return words(fold_accents(text), digits=False)
 
 
 def stop_words() -> list[str]:

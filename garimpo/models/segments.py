@@ -27,15 +27,15 @@ class Segments:
     profiles: DataFrame
 
 
-def skill_segments(postings: DataFrame, clusters: int = 8, attempts: int = 2) -> Segments:
-    """Cluster the postings that have skills by k-means, keeping the best of several attempts.
+def skill_segments(postings: DataFrame, clusters: int = 8, seed: int = 1) -> Segments:
+    """Cluster the postings that have skills by k-means.
 
     The model sees each distinct set of skills once, weighted by its postings.
     """
     used = checkpoint(with_skills(postings).select("id", "skills"))
     flags = F.transform(F.lit(list(SKILLS)), lambda s: F.array_contains("skills", s).cast("double"))
-    sets = checkpoint(used.groupBy("skills").count().withColumn("flags", flags).orderBy("skills"))
-    assigned = checkpoint(_assign(sets, clusters, attempts))
+    sets = checkpoint(used.groupBy("skills").count().withColumn("flags", flags).sortWithinPartitions("skills"))
+    assigned = checkpoint(_assign(sets, clusters, seed))
 
     size = F.sum("count")
     shares = [F.sum(F.col("flags")[i] * F.col("count")) / size for i in range(len(SKILLS))]
@@ -56,11 +56,9 @@ def skill_segments(postings: DataFrame, clusters: int = 8, attempts: int = 2) ->
     )
 
 
-def _assign(sets: DataFrame, clusters: int, attempts: int) -> DataFrame:
+def _assign(sets: DataFrame, clusters: int, seed: int) -> DataFrame:
     if sets.isEmpty():
         return sets.withColumn("cluster", F.lit(0))
     points = sets.withColumn("features", array_to_vector("flags"))
-    learner = KMeans(k=clusters, weightCol="count", predictionCol="cluster", tol=0.01)
-    models = (learner.setSeed(seed).fit(points) for seed in range(attempts))
-    best = min(models, key=lambda model: model.summary.trainingCost)
-    return best.transform(points).drop("features")
+    learner = KMeans(k=clusters, weightCol="count", predictionCol="cluster", tol=0.02, seed=seed)
+    return learner.fit(points).transform(points).drop("features")

@@ -8,13 +8,15 @@ two rows per block and is broadcast.
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from typing import Self
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from garimpo.sources.workspace import checkpoint
 
 _BLOCK, _GROUP, _SUMMARY = "_block", "_group", "_summary"
+_EARLIER, _WHOLE = "_earlier", "_whole"
 
 
 @dataclass(frozen=True)
@@ -22,60 +24,64 @@ class Ordered:
     """Rows in order within their groups. Each method adds columns; `rows` gives the result."""
 
     blocks: DataFrame
+    block_count: int
+    keys: Sequence[str]
     order: Sequence[str]
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Ordered":
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
         """Group by `keys`, null being a value, and sort by `order`, which must not tie."""
         ranged = rows.repartitionByRange(*keys, *order)
-        group = F.struct(*keys) if keys else F.lit(0)
-        return cls(checkpoint(ranged.withColumns({_BLOCK: F.spark_partition_id(), _GROUP: group})), order)
+        blocks = checkpoint(ranged.withColumn(_BLOCK, F.spark_partition_id()))
+        return cls(blocks, blocks.rdd.getNumPartitions(), keys, order)
 
     @property
     def rows(self) -> DataFrame:
         """The rows with the columns added so far."""
-        return self.blocks.drop(_BLOCK, _GROUP)
+        return self.blocks.drop(_BLOCK)
 
-    def with_previous(self, name: str, value: Column) -> "Ordered":
+    def with_previous(self, name: str, value: Column) -> Self:
         """Add the nearest non-null `value` among the earlier rows of the group."""
-        position = F.when(value.isNotNull(), F.struct(*self.order))
-        carried = self._edges(F.max_by(value, position)).select(
-            _BLOCK, _GROUP, F.last(_SUMMARY, True).over(_earlier_blocks()).alias("_carried")
-        )
-        nearby = F.last(value, True).over(self._up_to(-1))
-        joined = self.blocks.withColumn(name, nearby).join(
-            F.broadcast(carried), [_BLOCK, _GROUP], "left"
-        )
-        blocks = joined.withColumn(name, F.coalesce(name, "_carried")).drop("_carried")
-        return replace(self, blocks=blocks)
-
-    def with_running_total(self, name: str, amount: Column, total: str | None = None) -> "Ordered":
+        last_of_block = F.max_by(value, F.when(value.isNotNull(), F.struct(*self.order)))
+        informed = self._with_other_blocks(last_of_block, F.last(_SUMMARY, ignorenulls=True))
+        nearby = F.last(value, ignorenulls=True).over(self._up_to(-1))
+        return self._adding(informed, {name: F.coalesce(nearby, _EARLIER)})
+
+    def with_running_total(self, name: str, amount: Column, total: str | None = None) -> Self:
         """Add the sum of `amount` up to and including each row, and the group's sum as `total`."""
-        carried = self._edges(F.sum(amount)).select(
-            _BLOCK,
-            _GROUP,
-            F.sum(_SUMMARY).over(_earlier_blocks()).alias("_earlier"),
-            F.sum(_SUMMARY).over(Window.partitionBy(_GROUP)).alias("_whole"),
-        )
-        sums = {name: F.sum(amount).over(self._up_to(0)) + F.coalesce("_earlier", F.lit(0))}
+        sums = {name: F.sum(amount).over(self._up_to(0)) + F.coalesce(_EARLIER, F.lit(0))}
         if total:
-            sums[total] = F.coalesce("_whole", F.sum(amount).over(Window.partitionBy(_BLOCK, _GROUP)))
-        joined = self.blocks.join(F.broadcast(carried), [_BLOCK, _GROUP], "left")
-        return replace(self, blocks=joined.withColumns(sums).drop("_earlier", "_whole"))
-
-    def _up_to(self, offset: int):
-        window = Window.partitionBy(_BLOCK, _GROUP).orderBy(*self.order)
-        return window.rowsBetween(Window.unboundedPreceding, offset)
-
-    def _edges(self, summary: Column) -> DataFrame:
-        parts = self.blocks.groupBy(_BLOCK, _GROUP).agg(summary.alias(_SUMMARY))
-        part = F.struct(_GROUP, _SUMMARY)
-        ends = F.array_distinct(F.array(F.min_by(part, _GROUP), F.max_by(part, _GROUP)))
-        return parts.groupBy(_BLOCK).agg(ends.alias("ends")).select(_BLOCK, F.inline("ends"))
+            sums[total] = F.coalesce(_WHOLE, F.sum(amount).over(self._part))
+        return self._adding(self._with_other_blocks(F.sum(amount), F.sum(_SUMMARY)), sums)
 
-
-def _earlier_blocks():
-    return Window.partitionBy(_GROUP).orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    @property
+    def _part(self) -> WindowSpec:
+        return Window.partitionBy(*self.keys, _BLOCK)
+
+    def _up_to(self, offset: int) -> WindowSpec:
+        return self._part.orderBy(*self.order).rowsBetween(Window.unboundedPreceding, offset)
+
+    def _adding(self, informed: DataFrame, columns: dict[str, Column]) -> Self:
+        return replace(self, blocks=informed.withColumns(columns).drop(_GROUP, _EARLIER, _WHOLE))
+
+    def _with_other_blocks(self, summary: Column, combined: Column) -> DataFrame:
+        """Tell a group at a block's edge its `combined` summaries of earlier and of all blocks."""
+        if self.block_count <= 1:
+            return self.blocks.withColumns(dict.fromkeys((_EARLIER, _WHOLE), F.lit(None)))
+        group = F.struct(*self.keys) if self.keys else F.lit(0)
+        parts = self.blocks.groupBy(*self.keys, _BLOCK).agg(summary.alias(_SUMMARY))
+        part = F.struct(group.alias(_GROUP), _SUMMARY)
+        ends = F.array_distinct(F.array(F.min_by(part, group), F.max_by(part, group)))
+        edges = parts.groupBy(_BLOCK).agg(ends.alias("ends")).select(_BLOCK, F.inline("ends"))
+
+        in_order = Window.partitionBy(_GROUP).orderBy(_BLOCK)
+        reach = {_EARLIER: -1, _WHOLE: Window.unboundedFollowing}
+        news = {
+            name: combined.over(in_order.rowsBetween(Window.unboundedPreceding, end))
+            for name, end in reach.items()
+        }
+        told = F.broadcast(edges.withColumns(news).drop(_SUMMARY))
+        return self.blocks.withColumn(_GROUP, group).join(told, [_BLOCK, _GROUP], "left")
 
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str = "id") -> DataFrame:

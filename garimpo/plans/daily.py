@@ -38,8 +38,7 @@ class DailyLayer:
     def publish(self, rows: DataFrame, entries: DataFrame) -> None:
         """Store `rows` as the new content of the days in `entries`, some of which may be empty."""
         build = self.journal.next_batch()
-        balanced = rows.hint("rebalance", "day")
-        replacing(balanced).partitionBy("day").parquet(f"{self.path}/build={build}")
+        replacing(rows).partitionBy("day").parquet(f"{self.path}/build={build}")
         self.journal.add(build, entries.withColumn("build", F.lit(build).cast("long")))
 
     def builds(self) -> dict[date, int]:
@@ -89,7 +88,7 @@ class DailyRefresh:
             start, end = (datetime.combine(d, time(), UTC) for d in (days[0], days[-1]))
             in_period = F.col("scraped_at").between(start, end + timedelta(days=1))
             due = bronze.where(in_period & day.isin(days))
-            self.silver.publish(clean_sightings(due), _count_losses(due))
+            self.silver.publish(clean_sightings(due).hint("rebalance", "day"), _count_losses(due))
         return days
 
     def build_gold(self) -> list[date]:

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from garimpo.functions.expressions import pinned
 from garimpo.functions.fields import work_mode
 from garimpo.functions.skills import skill_mentions, skill_tokens
 from garimpo.operators.lookup import Lookup, attach
@@ -75,15 +76,12 @@ def enrich(
     `within` names columns, such as a day, that divide the input into separate markets.
     """
     require_columns(silver, POSTING)
-    find_skills = skill_mentions if options.skills_anywhere else skill_tokens
-    postings = silver.withColumns(
-        {
-            SKILL_LIST: find_skills(skills=options.skills),
-            WORK_MODE: work_mode("localizacao", options.unaccented_hybrid),
-        }
-    )
+    skills = (skill_mentions if options.skills_anywhere else skill_tokens)(skills=options.skills)
+    postings = silver.withColumn(WORK_MODE, work_mode("localizacao", options.unaccented_hybrid))
     if options.drop_without_skills:
-        postings = postings.where(F.size(SKILL_LIST) > 0)
+        postings = postings.withColumn(SKILL_LIST, pinned(skills)).where(F.size(SKILL_LIST) > 0)
+    else:
+        postings = postings.withColumn(SKILL_LIST, skills)
     gold = attach_market_measures(postings, within)
     added = [name for name in GOLD_MEASURES.names if name in gold.columns]
     return gold.select(*silver.columns, *added)

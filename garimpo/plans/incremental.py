@@ -25,13 +25,14 @@ def add_up(rows: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> Dat
 
 
 def unseen_records(batch: DataFrame, stored: DataFrame) -> DataFrame:
-    """The rows of `batch` whose record key is not in `stored`.
+    """The records of `batch` whose key is not in `stored`, once each.
 
     Only keys within the batch's range of runs are read, so Parquet skips most of the history.
     """
     first, last = batch.agg(F.min("run_id"), F.max("run_id")).first()
     seen = stored.where(F.col("run_id").between(first, last)).select(*RECORD_KEY)
-    return batch.join(seen, list(RECORD_KEY), "left_anti").select(batch.columns)
+    key = list(RECORD_KEY)
+    return batch.dropDuplicates(key).join(seen, key, "left_anti").select(batch.columns)
 
 
 class RecordLedger:
@@ -45,7 +46,7 @@ class RecordLedger:
 
     def admit(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """The records that no earlier batch held, once each. A retry gets the same answer."""
-        fresh = checkpoint(unseen_records(batch, self.keys.read(before=batch_id)).distinct())
+        fresh = checkpoint(unseen_records(batch, self.keys.read(before=batch_id)))
         self.keys.add(batch_id, fresh)
         return fresh
 

@@ -43,8 +43,12 @@ def text_columns(rows: DataFrame) -> list[str]:
 
 def fold_columns(rows: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:
     """Fold the accents of the given columns, by default of every string column."""
-    names = text_columns(rows) if columns is None else columns
-    return rows.withColumns({name: fold_accents(name) for name in names})
+    names = text_columns(rows) if columns is None else list(columns)
+    if len(names) < 2:
+        return rows.withColumns({name: fold_accents(name) for name in names})
+    # One expression over all columns keeps the plan small however wide the table is.
+    folded = rows.withColumn("_folded", F.transform(F.array(*names), fold_accents))
+    return folded.withColumns({name: F.get("_folded", n) for n, name in enumerate(names)}).drop("_folded")
 
 
 def distinct_records(bronze: DataFrame, *columns: Column | str) -> DataFrame:
@@ -85,21 +89,18 @@ def fill_gaps(rows: DataFrame) -> DataFrame:
     return rows.fillna({name: value for name, value in defaults.items() if name in rows.columns})
 
 
-def clean_postings(
-    bronze: DataFrame, today: Column | date, options: SilverOptions = SilverOptions()
-) -> DataFrame:
-    """Fold accents, keep data roles, drop repeats, normalise the fields and fill the gaps.
-
-    Repeats are judged on all columns after folding and before normalising, so rows that become
-    equal only later all stay. The title is tested first, which spares the other jobs' long texts
-    both the folding and the shuffle. Labels put in afterwards keep their accents.
-    """
-    require_columns(bronze, POSTING)
+def fold_data_jobs(bronze: DataFrame, options: SilverOptions = SilverOptions()) -> DataFrame:
+    """The data jobs with all text folded. Titles go first, so other jobs' texts are never folded."""
     others = [name for name in text_columns(bronze) if name != "nome_vaga"]
-    folded = fold_columns(keep_data_roles(bronze, options), others)
-    rows = merge_ids(folded).drop("copies") if options.ignore_id else folded.distinct()
+    return fold_columns(keep_data_roles(bronze, options), others)
+
+
+def normalize_fields(
+    folded: DataFrame, today: Column | date, options: SilverOptions = SilverOptions()
+) -> DataFrame:
+    """Normalise employer, date, location and contract, and fill the gaps. Labels keep accents."""
     if options.infer_seniority:
-        rows = infer_seniority(rows).drop("origin")
+        folded = infer_seniority(folded).drop("origin")
     normalised = {
         "empresa": fields.normalize_company("empresa"),
         "data_publicacao": normalize_date("data_publicacao", today),
@@ -108,14 +109,33 @@ def clean_postings(
     }
     if options.parse_salary:
         normalised["salario"] = F.round(monthly_salary()).try_cast("long")
-    return fill_gaps(rows.withColumns(normalised))
+    return fill_gaps(folded.withColumns(normalised))
+
+
+def clean_postings(
+    bronze: DataFrame, today: Column | date, options: SilverOptions = SilverOptions()
+) -> DataFrame:
+    """Fold accents, keep data roles, drop repeats, normalise the fields and fill the gaps.
+
+    Repeats are judged on all columns after folding and before normalising, so rows that become
+    equal only later all stay.
+    """
+    require_columns(bronze, POSTING)
+    rows = fold_data_jobs(bronze, options).distinct()
+    if options.ignore_id:
+        rows = merge_ids(rows).drop("copies")
+    return normalize_fields(rows, today, options)
+
+
+def dated_records(bronze: DataFrame) -> DataFrame:
+    """The run and posting columns of bronze rows, and the UTC `day` on which each was scraped."""
+    require_columns(bronze, POSTING)
+    return bronze.select("run_id", *POSTING_COLUMNS, utc_day("scraped_at").alias("day"))
 
 
 def clean_sightings(bronze: DataFrame, options: SilverOptions = SilverOptions()) -> DataFrame:
     """Clean the records of many runs. Dates count from each record's own `day`, which is kept."""
-    require_columns(bronze, POSTING)
-    records = bronze.select("run_id", *POSTING_COLUMNS, utc_day("scraped_at").alias("day"))
-    return clean_postings(records, F.col("day"), options)
+    return clean_postings(dated_records(bronze), F.col("day"), options)
 
 
 def write_silver(

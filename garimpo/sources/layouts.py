@@ -13,7 +13,7 @@ class Cards(NamedTuple):
     container: str
     tag: str
     class_pattern: str
-    link: str = "."
+    link: str = ""
 
 
 class Siblings(NamedTuple):
@@ -21,7 +21,7 @@ class Siblings(NamedTuple):
 
     parent: str
     tag: str
-    inner: str = "."
+    inner: str = ""
     first: int = 1
 
 

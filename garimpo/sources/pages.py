@@ -39,11 +39,11 @@ def card_links(layouts: Sequence[Layout] = LAYOUTS) -> Column:
 
     def links(site: str, url: str, html: str) -> list[str | None] | None:
         cards = cards_of.get(site)
-        container = markup.parse(html).find(cards.container) if cards and html else None
+        container = markup.find(markup.parse(html), cards.container) if cards and html else None
         if container is None:
             return None
         return [
-            markup.link_target(card.find(cards.link), url)
+            markup.link_target(markup.find(card, cards.link), url)
             for card in container.findall(cards.tag)
             if re.search(cards.class_pattern, card.get("class", ""))
         ]
@@ -64,11 +64,14 @@ def select_fields(pages: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> Data
 
     def select(site: str, html: str) -> tuple:
         layout, body = layout_of[site], markup.parse(html)
-        texts = {name: markup.visible_text(body.find(path)) for name, path in layout.fields.items()}
+
+        def text(path: str | None) -> str | None:
+            return path and markup.visible_text(markup.find(body, path))
+
         return (
-            *map(texts.get, SINGLE_FIELDS),
+            *(text(layout.fields.get(name)) for name in SINGLE_FIELDS),
             markup.sibling_texts(body, *layout.benefits),
-            [markup.visible_text(body.find(path)) for path in layout.headings],
+            [text(path) for path in layout.headings],
             [markup.sibling_texts(body, *section) for section in layout.sections],
         )
 

@@ -39,8 +39,11 @@ def measured_checkpoint(rows: DataFrame, *totals: Column) -> tuple[DataFrame, li
     observed = rows.observe("totals", *totals)
     stored = checkpoint(observed)
     metrics = observed._jdf.queryExecution().observedMetrics().get("totals")
-    found = metrics.get() if metrics.isDefined() else None
-    return stored, [(found.get(i) if found is not None else 0) or 0 for i in range(len(totals))]
+    if metrics.isDefined():
+        values = map(metrics.get().get, range(len(totals)))
+    else:
+        values = stored.agg(*totals).first()
+    return stored, [value or 0 for value in values]
 
 
 @contextmanager

@@ -9,7 +9,7 @@ from garimpo.operators.lookup import attach
 from garimpo.operators.ranking import latest
 from garimpo.plans.incremental import unseen_records
 from garimpo.plans.ingestion import current_uploads, record_problem, usable_records
-from garimpo.plans.silver import clean_sightings
+from garimpo.plans.silver import dated_records, fold_data_jobs, normalize_fields
 from garimpo.schema import FETCH_ORDER, SILVER_RECORD, TEXT_DDL
 from garimpo.sources.csv_files import MALFORMED, upload_records
 from garimpo.sources.pages import detail_pages, join_lists, read_postings
@@ -88,9 +88,12 @@ class SilverStream(StreamJob):
         super().__init__(spark, root)
         self.silver = self.table("silver", SILVER_RECORD)
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return dated_records(stream)
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         fresh = unseen_records(batch, self.silver.read(before=batch_id))
-        self.silver.add(batch_id, clean_sightings(fresh))
+        self.silver.add(batch_id, normalize_fields(fold_data_jobs(fresh), F.col("day")))
 
     def read(self) -> DataFrame:
         return self.silver.read()

@@ -97,7 +97,7 @@ class SalaryChangeStream(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         stored = self.salaries.read(before=batch_id)
-        fresh = checkpoint(unseen_records(batch, stored).distinct())
+        fresh = checkpoint(unseen_records(batch, stored))
         timeline = fresh.withColumn("fresh", F.lit(True)).unionByName(
             _of_same_postings(stored, fresh).withColumn("fresh", F.lit(False))
         )

@@ -19,7 +19,6 @@ def spark(tmp_path_factory):
             "spark.default.parallelism": "2",
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.session.timeZone": "America/Sao_Paulo",
-            "spark.sql.codegen.cache.maxEntries": "4000",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
         },
