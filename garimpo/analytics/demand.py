@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from garimpo.analytics.selection import dated, stating
 from garimpo.functions.fields import normalize_location, work_mode
 from garimpo.operators.lookup import attach, attach_by_group
+from garimpo.operators.totals import add_up, count_by
 from garimpo.plans.gold import WORK_MODE
 from garimpo.plans.silver import distinct_records, fold_columns, keep_data_roles
 from garimpo.sources.workspace import checkpoint
@@ -16,14 +17,10 @@ from garimpo.vocabulary import UNKNOWN_BENEFITS
 DIMENSIONS = ("localizacao", "modelo_contrato", "nivel_experiencia", "nome_vaga")
 
 
-def count_by(postings: DataFrame, *keys: str, name: str = "postings") -> DataFrame:
-    """The number of postings per value of the keys. Null is a value."""
-    return postings.groupBy(*keys).agg(F.count("*").alias(name))
-
-
 def demand_counts(postings: DataFrame, dimensions: Sequence[str] = DIMENSIONS) -> DataFrame:
     """Postings per `dimension` and `value`, for all dimensions in one pass."""
-    return count_by(postings.unpivot([], list(dimensions), "dimension", "value"), "dimension", "value")
+    values = postings.unpivot([], list(dimensions), "dimension", "value")
+    return count_by(values, "dimension", "value")
 
 
 def data_jobs_with_work_mode(bronze: DataFrame) -> DataFrame:
@@ -64,24 +61,21 @@ def market_cube(postings: DataFrame, dimensions: Sequence[str] = DIMENSIONS[:3])
 def rolling_demand(postings: DataFrame, spans: Sequence[int] = (7, 28)) -> DataFrame:
     """Each title's postings per day, with trailing totals. The window sees one row per day."""
     days = Window.partitionBy("nome_vaga").orderBy(F.unix_date("day"))
-    trailing = {f"last_{n}_days": F.sum("postings").over(days.rangeBetween(1 - n, 0)) for n in spans}
+    trailing = {
+        f"last_{span}_days": F.sum("postings").over(days.rangeBetween(1 - span, 0))
+        for span in spans
+    }
     return count_by(dated(postings), "nome_vaga", "day").withColumns(trailing)
 
 
 def benefit_frequency(postings: DataFrame) -> DataFrame:
     """Per contract type and benefit, the postings and their share of those that list any."""
     items = F.transform(F.split(F.lower("beneficios"), ","), lambda item: F.trim(item))
-    lists = count_by(
-        postings.where((F.col("beneficios") != UNKNOWN_BENEFITS) & F.col("beneficios").rlike("[^, ]")),
-        "modelo_contrato",
-        "beneficios",
-    )
+    lists_any = (F.col("beneficios") != UNKNOWN_BENEFITS) & F.col("beneficios").rlike("[^, ]")
+    lists = count_by(postings.where(lists_any), "modelo_contrato", "beneficios")
     # Every list gets one empty item, whose count is then the contract's total.
-    counts = checkpoint(
-        lists.withColumn("benefit", F.explode(F.array_union(items, F.lit([""]))))
-        .groupBy("modelo_contrato", "benefit")
-        .agg(F.sum("postings").alias("postings"))
-    )
+    benefits = lists.withColumn("benefit", F.explode(F.array_union(items, F.lit([""]))))
+    counts = checkpoint(add_up(benefits, ["modelo_contrato", "benefit"], ["postings"]))
     is_total = F.col("benefit") == ""
     totals = counts.where(is_total).select("modelo_contrato", F.col("postings").alias("total"))
     shares = attach_by_group(counts.where(~is_total), totals, ["modelo_contrato"])
@@ -105,15 +99,17 @@ def competing_postings(postings: DataFrame, days: int = 14) -> DataFrame:
         )
     )
 
-    def nearby(keys: list[str], name: str):
+    def within_reach(totals: DataFrame, keys: list[str], prefix: str = "") -> DataFrame:
         window = Window.partitionBy(keys).orderBy(F.unix_date("day")).rangeBetween(-days, days)
-        return F.sum(name).over(window)
+        sums = (F.sum(name).over(window).alias(prefix + name) for name in measures)
+        return totals.select(*keys, "day", *sums)
 
-    everyone = daily.groupBy(*market, "day").agg(*(F.sum(name).alias(name) for name in measures))
-    everyone = everyone.select(*market, "day", *(nearby(market, m).alias(m) for m in measures))
-    own = daily.select(*cell, *(nearby([*market, "empresa"], m).alias(f"own_{m}") for m in measures))
+    everyone = within_reach(add_up(daily, [*market, "day"], measures), market)
+    own = within_reach(daily, [*market, "empresa"], prefix="own_")
     offers, salaries, pay = (F.col(name) - F.col(f"own_{name}") for name in measures)
     rivals = attach(own, everyone, [*market, "day"]).select(
-        *cell, offers.alias("rivals"), F.try_divide(pay.cast("double"), salaries).alias("rival_salary")
+        *cell,
+        offers.alias("rivals"),
+        F.try_divide(pay.cast("double"), salaries).alias("rival_salary"),
     )
     return attach(used.select("id", *cell), rivals, cell).select("id", "rivals", "rival_salary")

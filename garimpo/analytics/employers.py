@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from garimpo.analytics.demand import count_by
 from garimpo.analytics.selection import dated, stating
 from garimpo.operators.ranking import top_per_group
+from garimpo.operators.totals import count_by
 
 
 def top_employers_by_location(postings: DataFrame, count: int = 10) -> DataFrame:

@@ -1,6 +1,6 @@
 """The life of postings over time, which a daily overwrite loses. All reports read bronze."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from garimpo.functions.dates import utc_day
@@ -30,7 +30,8 @@ def posting_versions(bronze: DataFrame) -> DataFrame:
     Sightings are ordered and compared as fingerprints. The texts join in at the end, and only
     for the record that opens a version.
     """
-    records = distinct_records(bronze, "url", "scraped_at", fingerprint(*VERSIONED).alias("content"))
+    content = fingerprint(*VERSIONED).alias("content")
+    records = distinct_records(bronze, "url", "scraped_at", content)
     edited = ~F.col("content").eqNullSafe(F.col("previous"))
     versions = checkpoint(
         Ordered.of(records, ["url"], SIGHTING_ORDER)
@@ -56,39 +57,46 @@ def daily_changes(bronze: DataFrame) -> DataFrame:
     A snapshot holds each posting as last seen on a day, so a window sees one row per day.
     """
     sightings = bronze.withColumn("day", utc_day("scraped_at"))
-    board_days = Window.partitionBy("site").orderBy("day")
-    calendar = sightings.select("site", "day").distinct()
-    calendar = calendar.withColumns(
-        {"day_before": F.lag("day").over(board_days), "day_after": F.lead("day").over(board_days)}
-    )
-    content = F.array(*(F.sha2(n, 256) if n == "descricao_vaga" else n for n in COMPARED))
-    key = ["site", "url", "day"]
-    snapshots = latest(sightings.select(*key, *SIGHTING_ORDER, content.alias("now")), key, SIGHTING_ORDER)
-
-    posting_days = Window.partitionBy("site", "url").orderBy("day")
-    neighbours = attach(snapshots.drop(*SIGHTING_ORDER), calendar, ["site", "day"]).withColumns(
+    days = Window.partitionBy("site", "url").orderBy("day")
+    postings = attach(_snapshots(sightings), _snapshot_days(sightings), ["site", "day"])
+    postings = postings.withColumns(
         {
-            "before": F.lag("now").over(posting_days),
-            "stayed": F.lag("day").over(posting_days) == F.col("day_before"),
-            "leaves": ~F.lead("day").over(posting_days).eqNullSafe(F.col("day_after")),
+            "before": F.lag("now").over(days),
+            "stayed": F.lag("day").over(days) == F.col("day_before"),
+            "leaves": ~F.lead("day").over(days).eqNullSafe(F.col("day_after")),
         }
     )
     differing = F.filter(
         F.lit(list(COMPARED)), lambda _, i: ~F.get("now", i).eqNullSafe(F.get("before", i))
     )
-
-    def event(day: str, change: str, fields=F.array()):
-        return F.struct(F.col(day).alias("day"), F.lit(change).alias("change"), fields.alias("fields"))
-
-    edit = F.when(F.col("now") != F.col("before"), event("day", "edited", differing))
+    edit = F.when(F.col("now") != F.col("before"), _change("edited", "day", differing))
     events = F.array(
-        F.when(F.col("stayed"), edit).otherwise(event("day", "new")),
-        F.when(F.col("leaves"), event("day_after", "gone")),
+        F.when(F.col("stayed"), edit).otherwise(_change("new", "day", F.array())),
+        F.when(F.col("leaves"), _change("gone", "day_after", F.array())),
     )
-    changes = neighbours.select("site", "url", F.inline(F.array_compact(events)))
+    changes = postings.select("site", "url", F.inline(F.array_compact(events)))
     return changes.select("site", "day", "url", "change", "fields")
 
 
+def _snapshots(sightings: DataFrame) -> DataFrame:
+    """Per board, posting and day, the compared values as they are `now`; long text as a digest."""
+    values = (F.sha2(name, 256) if name == "descricao_vaga" else name for name in COMPARED)
+    key = ["site", "url", "day"]
+    contents = sightings.select(*key, *SIGHTING_ORDER, F.array(*values).alias("now"))
+    return latest(contents, key, SIGHTING_ORDER).drop(*SIGHTING_ORDER)
+
+
+def _snapshot_days(sightings: DataFrame) -> DataFrame:
+    """The days on which each board was scraped, with the nearest such days before and after."""
+    days = Window.partitionBy("site").orderBy("day")
+    neighbours = {"day_before": F.lag("day").over(days), "day_after": F.lead("day").over(days)}
+    return sightings.select("site", "day").distinct().withColumns(neighbours)
+
+
+def _change(kind: str, day: str, fields: Column) -> Column:
+    return F.struct(F.col(day).alias("day"), F.lit(kind).alias("change"), fields.alias("fields"))
+
+
 def open_postings_daily(bronze: DataFrame) -> DataFrame:
     """Each board's stock of open postings on every day, with those that open and close."""
     flows = (
@@ -103,11 +111,12 @@ def open_postings_daily(bronze: DataFrame) -> DataFrame:
     days = Window.partitionBy("site").orderBy("day")
     carried_over = F.sum(F.col("opened") - F.col("closing")).over(days)
     until = F.coalesce(F.date_sub(F.lead("day").over(days), 1), "day")
-    quiet = F.col("offset") > 0
+    # Each day with a flow is followed by the quiet days up to the next, on which the stock rests.
+    has_flow = (F.col("offset") == 0).cast("int")
     return (
         flows.withColumns({"carried_over": carried_over, "quiet_days": F.datediff(until, "day")})
         .withColumn("offset", F.explode(F.sequence(F.lit(0), "quiet_days")))
-        .withColumns({name: F.when(quiet, 0).otherwise(F.col(name)) for name in ("opened", "closing")})
+        .withColumns({name: F.col(name) * has_flow for name in ("opened", "closing")})
         .select(
             "site",
             F.date_add("day", "offset").alias("day"),
@@ -142,5 +151,6 @@ def posting_survival(bronze: DataFrame, grace_days: int = 3) -> DataFrame:
 
 def _spans(bronze: DataFrame) -> DataFrame:
     return bronze.groupBy("site", "url").agg(
-        utc_day(F.min("scraped_at")).alias("first_day"), utc_day(F.max("scraped_at")).alias("last_day")
+        utc_day(F.min("scraped_at")).alias("first_day"),
+        utc_day(F.max("scraped_at")).alias("last_day"),
     )

@@ -29,21 +29,21 @@ def employer_groups(postings: DataFrame, min_typo_length: int = 8) -> DataFrame:
 
     Keys of at least `min_typo_length` are linked if one typo separates them, and links chain.
     No two names are ever compared: each key is written with a wildcard over every letter and in
-    every gap, and two keys share such a pattern exactly if they are one edit apart.
+    every gap, and two keys share such a pattern exactly if they are one edit apart. Keys and
+    patterns travel as digests, so that a long name does not cost the square of its length.
     """
     spelled = postings.select("empresa").distinct().withColumn("name_key", employer_key())
-    names = checkpoint(stating(spelled, "name_key"))
+    names = checkpoint(stating(spelled, "name_key").withColumn("node", F.md5("name_key")))
     pattern = F.overlay("name_key", F.lit("*"), "position", "covered")
     patterns = (
         names.where(F.length("name_key") >= min_typo_length)
-        .select("name_key")
+        .select("name_key", "node")
         .distinct()
         .withColumn("position", F.explode(F.sequence(F.lit(1), F.length("name_key") + 1)))
         .withColumn("covered", F.explode(F.lit([0, 1])))
-        .select(F.md5("name_key").alias("node"), F.unhex(F.md5(pattern)).alias("pattern"))
+        .select("node", F.unhex(F.md5(pattern)).alias("pattern"))
     )
-    links = links_by_shared_value(patterns, "node", "pattern")
-    members = with_component(names.withColumn("node", F.md5("name_key")), "node", links)
+    members = with_component(names, "node", links_by_shared_value(patterns, "node", "pattern"))
     groups = members.groupBy("component").agg(
         F.min("name_key").alias("group_key"), F.count("*").alias("spellings")
     )
@@ -84,7 +84,7 @@ def cross_site_matches(
             "site",
             "url",
             F.unix_date(utc_day("scraped_at")).alias("day"),
-            *(F.regexp_replace(F.lower(fold_accents(n)), "[^a-z0-9]", "").alias(n) for n in vacancy),
+            *(_letters_and_digits(name).alias(name) for name in vacancy),
         )
     )
     calendar = stating(firsts, *vacancy).groupBy(*vacancy, "day")
@@ -103,3 +103,7 @@ def cross_site_matches(
     )
     matched = attach(firsts.where(F.col("site") == site), matches, [*vacancy, "day"])
     return matched.select("url", "best.match_url", "best.lag_days")
+
+
+def _letters_and_digits(text: str) -> Column:
+    return F.regexp_replace(F.lower(fold_accents(text)), "[^a-z0-9]", "")

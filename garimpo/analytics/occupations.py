@@ -7,6 +7,7 @@ from garimpo.functions.pay import monthly_salary
 from garimpo.functions.text import fold_accents
 from garimpo.operators.lookup import attach
 from garimpo.operators.ranking import latest
+from garimpo.operators.totals import add_up
 from garimpo.schema import SIGHTING_ORDER
 from garimpo.sources.workspace import checkpoint
 from garimpo.vocabulary import TITLE_FILLERS, TITLE_LEVELS, TITLE_SYNONYMS
@@ -66,9 +67,7 @@ def title_taxonomy(bronze: DataFrame, min_postings: int = 3) -> DataFrame:
             "concepts", F.coalesce("broader", "concepts")
         )
     )
-    wordings = placed.groupBy("concepts", "core").agg(
-        *(F.sum(name).alias(name) for name in ("postings", "salaries", "pay"))
-    )
+    wordings = add_up(placed, ["concepts", "core"], ["postings", "salaries", "pay"])
     commonest = F.min(F.struct(-F.col("postings"), "core"))["core"]
     occupations = wordings.groupBy("concepts").agg(
         F.when(commonest != "", commonest).otherwise(UNKNOWN_OCCUPATION).alias("occupation"),
@@ -86,7 +85,7 @@ def title_taxonomy(bronze: DataFrame, min_postings: int = 3) -> DataFrame:
 
 
 def _broader_concepts(titles: DataFrame, min_postings: int) -> DataFrame:
-    sizes = titles.groupBy("concepts").agg(F.sum("postings").alias("postings"))
+    sizes = add_up(titles, ["concepts"], ["postings"])
     established = sizes.where(F.col("postings") >= min_postings).toDF("broader", "postings")
     shortened = (
         sizes.where((F.col("postings") < min_postings) & (F.size("concepts") > 1))

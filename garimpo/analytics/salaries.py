@@ -37,7 +37,8 @@ def salary_percentiles(postings: DataFrame) -> DataFrame:
     job = ["nome_vaga", "nivel_experiencia"]
     histogram = paid(postings).groupBy(*job, "salario").count()
     shares = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p90": 0.9}
-    return exact_percentiles(histogram, job, "salario", shares).withColumnRenamed("count", "postings")
+    guide = exact_percentiles(histogram, job, "salario", shares)
+    return guide.withColumnRenamed("count", "postings")
 
 
 def salary_outliers(postings: DataFrame, factor: float = 5) -> DataFrame:

@@ -66,7 +66,7 @@ def search_ranking(
 
 
 def _index(postings: DataFrame, terms: Lookup) -> DataFrame:
-    """Per posting, its `length` in words and its sorted `hits`: every occurrence of a search word."""
+    """Per posting, its `length` in words and its `hits`: all its uses of search words, sorted."""
     wanted = terms.part(terms.table.select("word", F.col("word").alias("hit")).distinct())
     text = _words(F.concat_ws(" ", "nome_vaga", "descricao_vaga"))
     occurrences = (

@@ -40,10 +40,11 @@ def similar_postings(postings: DataFrame, count: int = 5, quality: float = 0.9)
     features = F.sort_array(F.array_union(skills, words("nome_vaga", digits=False)))
     used = with_skills(stating(postings, "empresa"))
     used = checkpoint(used.select("id", "empresa", features.alias("features")))
+    offers = F.collect_list(F.struct("id", "empresa"))
     profiles = checkpoint(
         _shortlist(used, "features", [], count)
         .groupBy("features")
-        .agg(F.collect_list(F.struct("id", "empresa")).alias("offers"), F.min("id").alias("profile"))
+        .agg(F.min("id").alias("profile"), offers.alias("offers"))
         .withColumn("size", F.size("features"))
     )
     sizes = dict(profiles.groupBy("size").count().collect())
@@ -158,7 +159,7 @@ def _best_offers(meetings: DataFrame, shared: Column, count: int) -> DataFrame:
 
 
 def _shortlist(offers: DataFrame, key: str, order: list[Column | str], count: int) -> DataFrame:
-    """Enough of each key's first offers to leave its first `count`, whichever employer is barred."""
+    """Enough of each key's offers to hold its first `count`, whichever employer is barred."""
     per_employer = top_per_group(offers, [key, "empresa"], [*order, "id"], count).drop("rank")
     return top_per_group(per_employer, [key], [*order, "id"], 2 * count).drop("rank")
 

@@ -4,6 +4,7 @@ A posting's skills are its exact tokens from the vocabulary. Whatever is multipl
 windowed per group here is therefore bounded by the vocabulary, not by the data.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml.fpm import FPGrowth
@@ -16,6 +17,7 @@ from garimpo.functions.expressions import pinned
 from garimpo.functions.text import words
 from garimpo.operators.percentiles import exact_percentiles
 from garimpo.operators.ranking import top_per_group
+from garimpo.operators.totals import count_by
 from garimpo.sources.workspace import checkpoint
 from garimpo.vocabulary import SKILLS
 
@@ -59,7 +61,8 @@ def skill_phrases(postings: DataFrame, skills: Sequence[str] = SKILLS) -> DataFr
 
 def with_skills(postings: DataFrame, skills: Sequence[str] = SKILLS) -> DataFrame:
     """The postings that have at least one skill, with the sorted set of them as `skills`."""
-    return postings.withColumn("skills", pinned(find.skill_set(skills=skills))).where(F.size("skills") > 0)
+    found = postings.withColumn("skills", pinned(find.skill_set(skills=skills)))
+    return found.where(F.size("skills") > 0)
 
 
 def top_skills_by_title(
@@ -161,12 +164,15 @@ def skill_salary_premium(postings: DataFrame, skills: Sequence[str] = SKILLS) ->
 
 
 def skill_bundles(
-    postings: DataFrame, min_percent: float = 1, min_postings: int = 2, skills: Sequence[str] = SKILLS
+    postings: DataFrame,
+    min_percent: float = 1,
+    min_postings: int = 2,
+    skills: Sequence[str] = SKILLS,
 ) -> DataFrame:
     """Every set of two or more skills that enough of the postings with skills ask for."""
     baskets = checkpoint(with_skills(postings, skills).select("skills"))
     total = max(baskets.count(), 1)
-    least = max(min_postings, -(-total * min_percent // 100))
+    least = max(min_postings, math.ceil(total * min_percent / 100))
     # Half a posting below the threshold, so that floating-point error cannot move it.
     miner = FPGrowth(itemsCol="skills", minSupport=min((least - 0.5) / total, 1.0))
     frequent = miner.fit(baskets).freqItemsets
@@ -204,7 +210,7 @@ def _explode_skills(postings: DataFrame, skills: Sequence[str]) -> DataFrame:
 
 def _skill_counts(postings: DataFrame, key: str, skills: Sequence[str]) -> DataFrame:
     """Per key and skill, the `postings` that have the skill and the key's `total`."""
-    counts = _explode_skills(postings, skills).groupBy(key, "skill").agg(F.count("*").alias("postings"))
+    counts = count_by(_explode_skills(postings, skills), key, "skill")
     return counts.withColumn("total", F.max("postings").over(Window.partitionBy(key)))
 
 

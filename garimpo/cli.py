@@ -66,8 +66,11 @@ def validate(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def silver(spark: SparkSession, args: argparse.Namespace) -> None:
     """Clean a Parquet table of many runs or, given --today, the CSV bronze layer of one day."""
-    read = ingestion.read_bronze(spark, args.input) if args.today else spark.read.parquet(args.input)
-    write_silver(read, args.output, args.today, _options(SilverOptions, args))
+    if args.today:
+        bronze = ingestion.read_bronze(spark, args.input)
+    else:
+        bronze = spark.read.parquet(args.input)
+    write_silver(bronze, args.output, args.today, _options(SilverOptions, args))
 
 
 def gold(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -143,7 +146,7 @@ def _parser() -> argparse.ArgumentParser:
     def command(run: Callable, *locations: str, options: Sequence[type] = (), csv: bool = False):
         name = run.__name__.replace("_", "-")
         added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        added.set_defaults(run=run)
+        added.set_defaults(run=run, locations=locations)
         if csv:
             source = added.add_mutually_exclusive_group(required=True)
             source.add_argument("--files", help="a path or glob pattern of CSV files")
@@ -197,6 +200,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         for name, function in all_queries().items():
             print(f"{name:28}{inspect.getdoc(function)}")
         return
+    if len({getattr(args, name).rstrip("/") for name in args.locations}) < len(args.locations):
+        parser.error("every input and output needs a location of its own")
     if args.run is stream and _STREAMS[args.job] is HighPayAlertStream and not args.archive:
         parser.error("high-pay-alerts needs --archive")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")

@@ -56,7 +56,8 @@ def classify_data_jobs(bronze: DataFrame, reviews: DataFrame) -> Predictions:
     count, accuracy, positive = tested.agg(F.count("*"), F.avg(right), F.avg("label")).first()
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="score")
     area = evaluator.evaluate(tested) if count and 0 < positive < 1 else None
-    return report("data-job classifier", rows, {"held_out": count, "accuracy": accuracy, "auc": area})
+    quality = {"held_out": count, "accuracy": accuracy, "auc": area}
+    return report("data-job classifier", rows, quality)
 
 
 def _last_seen(bronze: DataFrame, *columns: str) -> DataFrame:

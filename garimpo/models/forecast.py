@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from garimpo.analytics.demand import count_by
 from garimpo.analytics.selection import dated
 from garimpo.models.learning import Predictions, report
+from garimpo.operators.totals import count_by
 from garimpo.sources.workspace import checkpoint
 
 _LEVEL = "nivel_experiencia"

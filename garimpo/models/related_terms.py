@@ -56,7 +56,8 @@ def _neighbour_counts(postings: DataFrame, skills: Sequence[str]) -> DataFrame:
     """
     phrases = "|".join(f"{' '.join(skill_words(s))}\\b" for s in skills if len(skill_words(s)) > 1)
     terms = F.regexp_extract_all("sentence", F.lit(f"{phrases}|{_WORD}" if phrases else _WORD), 0)
-    nearby = F.array_compact(F.array(*(F.get("terms", F.col("position") + step) for step in _REACH)))
+    around = (F.get("terms", F.col("position") + step) for step in _REACH)
+    nearby = F.array_compact(F.array(*around))
     text = F.lower(fold_accents("descricao_vaga"))
     return checkpoint(
         postings.select("descricao_vaga")
@@ -91,4 +92,5 @@ def _unit_vectors(counts: DataFrame, min_uses: int) -> DataFrame:
         .where(F.col("weight") > 0)
     )
     lengths = weights.groupBy("term").agg(F.sqrt(F.sum(F.pow("weight", 2))).alias("length"))
-    return attach(weights, lengths, ["term"]).withColumn("weight", F.col("weight") / F.col("length"))
+    unit_weight = F.col("weight") / F.col("length")
+    return attach(weights, lengths, ["term"]).withColumn("weight", unit_weight)

@@ -34,7 +34,8 @@ def skill_segments(postings: DataFrame, clusters: int = 8, seed: int = 1) -> Seg
     """
     used = checkpoint(with_skills(postings).select("id", "skills"))
     flags = F.transform(F.lit(list(SKILLS)), lambda s: F.array_contains("skills", s).cast("double"))
-    sets = checkpoint(used.groupBy("skills").count().withColumn("flags", flags).sortWithinPartitions("skills"))
+    sets = used.groupBy("skills").count().sortWithinPartitions("skills")
+    sets = checkpoint(sets.withColumn("flags", flags))
     assigned = checkpoint(_assign(sets, clusters, seed))
 
     size = F.sum("count")

@@ -16,6 +16,7 @@ from garimpo.sources.workspace import checkpoint
 # A word in more than this share of the descriptions is boilerplate.
 _MAX_SHARE = 0.25
 _MIN_TEXTS_PER_STEP = 1500
+_TERMS_PER_TOPIC = 8
 
 
 @dataclass(frozen=True)
@@ -33,44 +34,61 @@ class Topics:
 
 
 def description_topics(
-    postings: DataFrame, topics: int = 8, vocabulary_size: int = 5000, steps: int = 15, seed: int = 1
+    postings: DataFrame,
+    topics: int = 8,
+    vocabulary_size: int = 5000,
+    steps: int = 15,
+    seed: int = 1,
 ) -> Topics:
     """Fit latent Dirichlet allocation by online variational Bayes, and apply it to each posting.
 
     The steps together read the whole table about once, and a small table several times.
     """
-    telling = F.filter(text_words("descricao_vaga"), lambda word: F.length(word) > 2)
-    texts = checkpoint(postings.select("id", F.array_distinct(telling).alias("words")))
+    distinct_words = F.array_distinct(text_words("descricao_vaga"))
+    texts = checkpoint(postings.select("id", distinct_words.alias("words")))
     total = texts.count()
+    vocabulary = _telling_words(texts, total, vocabulary_size)
+    if not vocabulary:
+        return _without_topics(texts)
+
+    counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
+    documents = counter.transform(texts)
+    share = min(1.0, max(1 / steps, _MIN_TEXTS_PER_STEP / total))
+    learner = LDA(k=topics, maxIter=steps, subsamplingRate=share, learningOffset=1.0, seed=seed)
+    model = learner.fit(documents)
+
+    names = F.split(F.lit(" ".join(vocabulary)), " ")
+    terms = F.transform("termIndices", lambda index: names[index])
+    mix = vector_to_array("topicDistribution").alias("mix")
+    return _with_main_topic(
+        model.describeTopics(_TERMS_PER_TOPIC).select("topic", terms.alias("terms")),
+        checkpoint(model.transform(documents).select("id", mix)),
+    )
+
+
+def _telling_words(texts: DataFrame, total: int, count: int) -> list[str]:
+    """The `count` commonest words that are not function words, boilerplate or one text's own."""
     common = (
         texts.select(F.explode("words").alias("word"))
         .groupBy("word")
         .count()
         .where(F.col("count").between(2, max(2, total * _MAX_SHARE)))
-        .where(~F.col("word").isin(stop_words()))
+        .where((F.length("word") > 2) & ~F.col("word").isin(stop_words()))
         .orderBy(F.desc("count"), "word")
     )
-    vocabulary = [row.word for row in common.take(vocabulary_size)]
-
-    if vocabulary:
-        counted = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features").transform(texts)
-        share = min(1.0, max(1 / steps, _MIN_TEXTS_PER_STEP / total))
-        learner = LDA(k=topics, maxIter=steps, subsamplingRate=share, learningOffset=1.0, seed=seed)
-        model = learner.fit(counted)
-        names = F.split(F.lit(" ".join(vocabulary)), " ")
-        terms = F.transform("termIndices", lambda index: names[index])
-        themes = model.describeTopics(8).select("topic", terms.alias("terms"))
-        mixed = model.transform(counted).select("id", vector_to_array("topicDistribution").alias("mix"))
-        mixed = checkpoint(mixed)
-    else:
-        themes = no_rows(postings.sparkSession, StructType.fromDDL("topic int, terms array<string>"))
-        mixed = texts.select("id", F.lit(None).cast("array<double>").alias("mix"))
-
-    main = (F.array_position("mix", F.array_max("mix")) - 1).cast("int")
-    return Topics(
-        topics=themes,
-        postings=mixed.withColumn("mix", F.when(F.array_max("mix") > 0, F.col("mix")))
-        .withColumns({"topic": main, "weight": F.array_max("mix")})
+    return [row.word for row in common.take(count)]
+
+
+def _with_main_topic(themes: DataFrame, mixes: DataFrame) -> Topics:
+    weight = F.array_max("mix")
+    postings = (
+        mixes.withColumn("mix", F.when(weight > 0, F.col("mix")))
+        .withColumns({"topic": (F.array_position("mix", weight) - 1).cast("int"), "weight": weight})
         .join(F.broadcast(themes), "topic", "left")
-        .select("id", "topic", "weight", "terms", "mix"),
     )
+    return Topics(themes, postings.select("id", "topic", "weight", "terms", "mix"))
+
+
+def _without_topics(texts: DataFrame) -> Topics:
+    themes = no_rows(texts.sparkSession, StructType.fromDDL("topic int, terms array<string>"))
+    return _with_main_topic(themes, texts.withColumn("mix", F.lit(None).cast("array<double>")))

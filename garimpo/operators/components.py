@@ -7,6 +7,7 @@ logarithmic even for long chains. Each task also merges whatever its own edges c
 """
 
 from collections.abc import Iterator
+from itertools import batched
 
 import numpy as np
 import pandas as pd
@@ -16,6 +17,9 @@ from pyspark.sql import functions as F
 from garimpo.operators.lookup import Lookup, attach
 from garimpo.sources.workspace import checkpoint
 
+# Arrow batches that a task merges at a time, which bounds its memory at about a million edges.
+_BATCHES_PER_CHUNK = 100
+
 
 def links_by_shared_value(members: DataFrame, node: str, value: str) -> DataFrame:
     """Edges `a`, `b` that connect all nodes with the same value: a star, not all their pairs."""
@@ -55,14 +59,13 @@ def _follow(rows: DataFrame, column: str, merges: Lookup) -> DataFrame:
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    def merge_locally(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parts = list(batches)
-        if not parts:
-            return
-        part = pd.concat(parts)
-        codes, names = pd.factorize(np.concatenate([part["a"], part["b"]]))
+    """Per `node`, the `target` of lowest priority that some chunk of the edges connects it to."""
+
+    def merge_chunk(chunk: pd.DataFrame) -> pd.DataFrame:
+        codes, names = pd.factorize(np.concatenate([chunk["a"], chunk["b"]]))
         priority = np.empty(len(names), np.int64)
-        priority[codes] = np.concatenate([part["priority_a"], part["priority_b"]])
+        priority[codes] = np.concatenate([chunk["priority_a"], chunk["priority_b"]])
+        # Nodes are numbered by priority. Roots hook onto lower ones until all edges' ends agree.
         by_priority = np.argsort(priority)
         ends = np.argsort(by_priority)[codes].reshape(2, -1)
         root = np.arange(len(names))
@@ -71,14 +74,17 @@ def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
             while (root[root] != root).any():
                 root = root[root]
         target = by_priority[root]
-        yield pd.DataFrame(
+        return pd.DataFrame(
             {"node": names[by_priority], "target": names[target], "priority": priority[target]}
         )
 
+    def merge_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        return (merge_chunk(pd.concat(chunk)) for chunk in batched(batches, _BATCHES_PER_CHUNK))
+
     kind = edges.schema["a"].dataType.simpleString()
     return (
         edges.withColumns({f"priority_{end}": F.xxhash64(F.lit(seed), end) for end in "ab"})
-        .mapInPandas(merge_locally, f"node {kind}, target {kind}, priority long")
+        .mapInPandas(merge_partition, f"node {kind}, target {kind}, priority long")
         .groupBy("node")
         .agg(F.min_by("target", "priority").alias("target"))
     )

@@ -92,4 +92,5 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     pieces = F.coalesce(F.expr(f"map({', '.join(heavy)})")[slot], F.lit(1))
     salt = F.when(pieces > 1, F.pmod(F.hash(*rows.columns), pieces)).otherwise(0)
     repeated = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return rows.withColumn(_SALT, salt).join(repeated.hint("merge"), [*keys, _SALT], how).drop(_SALT)
+    salted = rows.withColumn(_SALT, salt)
+    return salted.join(repeated.hint("merge"), [*keys, _SALT], how).drop(_SALT)

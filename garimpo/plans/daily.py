@@ -16,7 +16,7 @@ from garimpo.plans.gold import WORK_MODE, enrich
 from garimpo.plans.silver import clean_sightings
 from garimpo.schema import GOLD_RECORD, RECORD_KEY, SILVER_RECORD
 from garimpo.sources.batch_table import BatchTable
-from garimpo.sources.folders import replacing
+from garimpo.sources.folders import write_folder
 from garimpo.sources.tables import no_rows
 from garimpo.vocabulary import HOME_OFFICE
 
@@ -38,7 +38,7 @@ class DailyLayer:
     def publish(self, rows: DataFrame, entries: DataFrame) -> None:
         """Store `rows` as the new content of the days in `entries`, some of which may be empty."""
         build = self.journal.next_batch()
-        replacing(rows).partitionBy("day").parquet(f"{self.path}/build={build}")
+        write_folder(rows, f"{self.path}/build={build}", "parquet", partition_by=["day"])
         self.journal.add(build, entries.withColumn("build", F.lit(build).cast("long")))
 
     def builds(self) -> dict[date, int]:

@@ -152,7 +152,7 @@ def extraction_totals(crawl: Crawl) -> DataFrame:
 
 def selector_health(pages: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
     """How often each required field is not found, per board and day, to spot a layout change."""
-    details = detail_pages(pages, layouts).select("site", utc_day("fetched_at").alias("day"), "html")
+    details = detail_pages(pages, layouts).withColumn("day", utc_day("fetched_at"))
     patterns = read_postings(details, layouts).groupBy("site", "day", "missing").count()
     alone = F.when(F.size("missing") == 1, F.col("count")).otherwise(0)
     return (

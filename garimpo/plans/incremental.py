@@ -4,7 +4,6 @@ Batches are numbered in increasing order, and may be cut anywhere. The same clas
 scheduled job and, through `foreachBatch`, a stream.
 """
 
-from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,18 +11,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from garimpo.analytics.demand import DIMENSIONS, demand_counts
-from garimpo.functions.fields import normalize_contract, normalize_location
-from garimpo.plans.silver import fill_gaps, fold_columns, keep_data_roles
+from garimpo.operators.totals import add_up, count_by
+from garimpo.plans.silver import fold_data_jobs, normalize_fields
 from garimpo.schema import RECORD_KEY, TEXT_COLUMNS, TEXT_DDL
 from garimpo.sources.batch_table import BatchTable
 from garimpo.sources.workspace import checkpoint
 
 
-def add_up(rows: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
-    """Merge the counts of several batches."""
-    return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in measures))
-
-
 def unseen_records(batch: DataFrame, stored: DataFrame) -> DataFrame:
     """The records of `batch` whose key is not in `stored`, once each.
 
@@ -72,10 +66,12 @@ class CurrentPostings:
         """Insert the new addresses of a batch of bronze rows and update the known ones."""
         if self.table.has(batch_id):
             return
-        records = self.ledger.admit(bronze.select("url", "scraped_at", *self._CONTENT), batch_id)
+        # Only the count could suffer from a copy, so no text needs to pass the ledger.
+        records = self.ledger.admit(bronze.select("url", *RECORD_KEY), batch_id)
+        counted = count_by(records, "url", name="sightings")
         seen = F.col("scraped_at")
-        sighted = records.withColumns({"first_seen": seen, "last_seen": seen, "sightings": F.lit(1)})
-        self.table.add(batch_id, self._merge(sighted))
+        rows = bronze.withColumns({"first_seen": seen, "last_seen": seen, "sightings": F.lit(0)})
+        self.table.add(batch_id, self._merge(rows.unionByName(counted, allowMissingColumns=True)))
 
     def read(self) -> DataFrame:
         """The table after the last complete batch."""
@@ -113,12 +109,7 @@ class RunningDemand:
         if self.table.has(batch_id):
             return
         records = self.ledger.admit(bronze.select(*RECORD_KEY, *DIMENSIONS), batch_id)
-        cleaned = fill_gaps(fold_columns(keep_data_roles(records))).withColumns(
-            {
-                "localizacao": normalize_location("localizacao"),
-                "modelo_contrato": normalize_contract("modelo_contrato"),
-            }
-        )
+        cleaned = normalize_fields(fold_data_jobs(records))
         self.table.add(batch_id, demand_counts(cleaned).withColumn("added", F.col("postings")))
 
     def read(self) -> DataFrame:

@@ -3,14 +3,15 @@
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from garimpo.functions import fields
 from garimpo.functions.dates import normalize_date, utc_day
-from garimpo.functions.pay import monthly_salary
 from garimpo.functions.expressions import let
+from garimpo.functions.pay import monthly_salary
 from garimpo.functions.text import fold_accents, is_blank
 from garimpo.schema import POSTING, POSTING_COLUMNS, RECORD_KEY, require_columns
 from garimpo.sources.tables import write_parquet
@@ -48,7 +49,8 @@ def fold_columns(rows: DataFrame, columns: Iterable[str] | None = None) -> DataF
         return rows.withColumns({name: fold_accents(name) for name in names})
     # One expression over all columns keeps the plan small however wide the table is.
     folded = rows.withColumn("_folded", F.transform(F.array(*names), fold_accents))
-    return folded.withColumns({name: F.get("_folded", n) for n, name in enumerate(names)}).drop("_folded")
+    unpacked = {name: F.get("_folded", position) for position, name in enumerate(names)}
+    return folded.withColumns(unpacked).drop("_folded")
 
 
 def distinct_records(bronze: DataFrame, *columns: Column | str) -> DataFrame:
@@ -90,26 +92,24 @@ def fill_gaps(rows: DataFrame) -> DataFrame:
 
 
 def fold_data_jobs(bronze: DataFrame, options: SilverOptions = SilverOptions()) -> DataFrame:
-    """The data jobs with all text folded. Titles go first, so other jobs' texts are never folded."""
+    """The data jobs with all text folded. Titles go first, to spare the other jobs' texts."""
     others = [name for name in text_columns(bronze) if name != "nome_vaga"]
     return fold_columns(keep_data_roles(bronze, options), others)
 
 
-def normalize_fields(
-    folded: DataFrame, today: Column | date, options: SilverOptions = SilverOptions()
-) -> DataFrame:
-    """Normalise employer, date, location and contract, and fill the gaps. Labels keep accents."""
-    if options.infer_seniority:
-        folded = infer_seniority(folded).drop("origin")
-    normalised = {
-        "empresa": fields.normalize_company("empresa"),
-        "data_publicacao": normalize_date("data_publicacao", today),
-        "localizacao": fields.normalize_location("localizacao"),
-        "modelo_contrato": fields.normalize_contract("modelo_contrato"),
+def normalize_fields(folded: DataFrame, today: Column | date | None = None) -> DataFrame:
+    """Normalise those of employer, date, location and contract that are present; fill the gaps.
+
+    Relative dates count from `today`. The labels that are put in keep their accents.
+    """
+    rules = {
+        "empresa": fields.normalize_company,
+        "data_publicacao": partial(normalize_date, today=today),
+        "localizacao": fields.normalize_location,
+        "modelo_contrato": fields.normalize_contract,
     }
-    if options.parse_salary:
-        normalised["salario"] = F.round(monthly_salary()).try_cast("long")
-    return fill_gaps(folded.withColumns(normalised))
+    present = {name: rule(name) for name, rule in rules.items() if name in folded.columns}
+    return fill_gaps(folded.withColumns(present))
 
 
 def clean_postings(
@@ -124,7 +124,11 @@ def clean_postings(
     rows = fold_data_jobs(bronze, options).distinct()
     if options.ignore_id:
         rows = merge_ids(rows).drop("copies")
-    return normalize_fields(rows, today, options)
+    if options.infer_seniority:
+        rows = infer_seniority(rows).drop("origin")
+    if options.parse_salary:
+        rows = rows.withColumn("salario", F.round(monthly_salary()).try_cast("long"))
+    return normalize_fields(rows, today)
 
 
 def dated_records(bronze: DataFrame) -> DataFrame:
@@ -139,7 +143,10 @@ def clean_sightings(bronze: DataFrame, options: SilverOptions = SilverOptions())
 
 
 def write_silver(
-    bronze: DataFrame, path: str, today: date | None = None, options: SilverOptions = SilverOptions()
+    bronze: DataFrame,
+    path: str,
+    today: date | None = None,
+    options: SilverOptions = SilverOptions(),
 ) -> DataFrame:
     """Replace the silver table and return it as stored.
 

@@ -201,7 +201,8 @@ def bronze_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 COLUMN_PROFILE_SQL = f"""
     WITH cells AS (
-        SELECT site, column_name, value, count(value) OVER (PARTITION BY site, column_name, value) AS n
+        SELECT site, column_name, value,
+            count(value) OVER (PARTITION BY site, column_name, value) AS n
         FROM {sql.RECORDS} UNPIVOT INCLUDE NULLS (value FOR column_name IN ({sql.TEXTS})))
     SELECT site, column_name, count(*) AS records, count(*) - count(value) AS null_values,
         count(*) FILTER (trim(value, ' ') = '') AS blank_values,

@@ -43,7 +43,8 @@ def daily_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _DIFFERING = ", ".join(
-    f"CASE WHEN now.{name} IS DISTINCT FROM was.{name} THEN '{name}' END" for name in history.COMPARED
+    f"CASE WHEN now.{name} IS DISTINCT FROM was.{name} THEN '{name}' END"
+    for name in history.COMPARED
 )
 DAILY_CHANGES_SQL = f"""
     WITH snapshots AS (
@@ -70,8 +71,8 @@ def open_postings_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 OPEN_POSTINGS_SQL = f"""
     WITH calendar AS (
-        SELECT site,
-            CAST(unnest(generate_series(min(first_day), max(last_day), INTERVAL 1 DAY)) AS DATE) AS day
+        SELECT site, CAST(
+            unnest(generate_series(min(first_day), max(last_day), INTERVAL 1 DAY)) AS DATE) AS day
         FROM {_SPANS} GROUP BY site)
     SELECT site, day, count(*) FILTER (day BETWEEN first_day AND last_day) AS open_postings,
         count(*) FILTER (day = first_day) AS opened, count(*) FILTER (day = last_day) AS closing
@@ -134,7 +135,8 @@ def employer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 EMPLOYER_GROUPS_SQL = f"""
     WITH RECURSIVE spelled AS (
         SELECT DISTINCT empresa, regexp_extract_all(
-            regexp_replace({sql.upper(sql.fold("empresa"))}, '[^A-Z0-9 ]', '', 'g'), '[^ ]+') AS words
+            regexp_replace({sql.upper(sql.fold("empresa"))}, '[^A-Z0-9 ]', '', 'g'),
+            '[^ ]+') AS words
         FROM bronze_postings),
     names AS (
         SELECT empresa, array_to_string(

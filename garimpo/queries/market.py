@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from garimpo.analytics import demand, employers, occupations, search
 from garimpo.functions import fields
 from garimpo.operators.lookup import attach
+from garimpo.operators.totals import count_by
 from garimpo.plans.gold import WORK_MODE
 from garimpo.queries import inputs, sql
 from garimpo.sources.tables import read_table, spread
@@ -35,7 +36,7 @@ WORK_MODE_SHARE_SQL = f"""
 def count_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """Postings per location."""
     archive = inputs.archive(spark, data_dir)
-    return demand.count_by(archive, "localizacao", name="quantidade_vagas_por_localizacao")
+    return count_by(archive, "localizacao", name="quantidade_vagas_por_localizacao")
 
 
 LOCATION_COUNTS_SQL = """
@@ -46,7 +47,7 @@ LOCATION_COUNTS_SQL = """
 def count_by_contract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Postings per contract type."""
     archive = inputs.archive(spark, data_dir)
-    return demand.count_by(archive, "modelo_contrato", name="quantidade_por_contrato")
+    return count_by(archive, "modelo_contrato", name="quantidade_por_contrato")
 
 
 CONTRACT_COUNTS_SQL = """
@@ -56,7 +57,7 @@ CONTRACT_COUNTS_SQL = """
 def count_by_experience(spark: SparkSession, data_dir: str) -> DataFrame:
     """Postings per seniority."""
     archive = inputs.archive(spark, data_dir)
-    return demand.count_by(archive, "nivel_experiencia", name="quantidade_por_nivel_experiencia")
+    return count_by(archive, "nivel_experiencia", name="quantidade_por_nivel_experiencia")
 
 
 SENIORITY_COUNTS_SQL = """
@@ -67,7 +68,7 @@ SENIORITY_COUNTS_SQL = """
 def count_by_title(spark: SparkSession, data_dir: str) -> DataFrame:
     """Postings per exact title."""
     archive = inputs.archive(spark, data_dir)
-    return demand.count_by(archive, "nome_vaga", name="quantidade_vagas_por_cargo")
+    return count_by(archive, "nome_vaga", name="quantidade_vagas_por_cargo")
 
 
 TITLE_COUNTS_SQL = """

@@ -2,7 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from garimpo.models import classifiers, forecast, pay_effects, related_terms, salary, segments, topics
+from garimpo.models import (
+    classifiers,
+    forecast,
+    pay_effects,
+    related_terms,
+    salary,
+    segments,
+    topics,
+)
 from garimpo.queries import inputs
 from garimpo.sources.tables import read_table, spread, write_parquet
 from garimpo.sources.workspace import new_folder

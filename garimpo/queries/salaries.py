@@ -55,7 +55,8 @@ SALARY_OUTLIERS_SQL = """
         SELECT id, salario, count(*) OVER peer AS peers, median(salario) OVER peer AS peer_median
         FROM silver_archive WHERE salario IS NOT NULL
         WINDOW peer AS (PARTITION BY nivel_experiencia, modelo_contrato))
-    SELECT *, CASE WHEN salario <= 0 OR salario < peer_median THEN 'low' ELSE 'high' END AS direction
+    SELECT *,
+        CASE WHEN salario <= 0 OR salario < peer_median THEN 'low' ELSE 'high' END AS direction
     FROM compared WHERE salario <= 0 OR salario > 5 * peer_median OR salario < peer_median / 5"""
 
 

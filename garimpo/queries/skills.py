@@ -99,7 +99,8 @@ def skill_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SKILL_PAIRS_SQL = f"""
     WITH asked AS (
-        SELECT id, skill, count(*) OVER (PARTITION BY skill) AS n, count(DISTINCT id) OVER () AS total
+        SELECT id, skill, count(*) OVER (PARTITION BY skill) AS n,
+            count(DISTINCT id) OVER () AS total
         FROM {sql.POSTING_SKILLS})
     SELECT a.skill AS skill_a, b.skill AS skill_b, count(*) AS postings,
         count(*) * a.total / (a.n * b.n) AS lift, count(*) / (a.n + b.n - count(*)) AS jaccard

@@ -12,7 +12,8 @@ LATEST_FIRST = "scraped_at DESC, run_id DESC, id DESC"
 RECORDS = "(SELECT DISTINCT * FROM bronze_postings)"
 
 # DuckDB has no NFKD. These are the compatibility characters that job adverts use.
-_ONE_TO_ONE = "ºª¹²³\N{NO-BREAK SPACE}" + "".join(filter(str.isalnum, map(chr, range(0xFF10, 0xFF5B))))
+_FULL_WIDTH = "".join(filter(str.isalnum, map(chr, range(0xFF10, 0xFF5B))))
+_ONE_TO_ONE = "ºª¹²³\N{NO-BREAK SPACE}" + _FULL_WIDTH
 _ONE_TO_MANY = "ﬁﬂ…™"
 
 
@@ -105,9 +106,8 @@ def skill_tokens(text: str = "descricao_vaga") -> str:
     return f"list_sort([token FOR token IN {tokens} IF list_contains({SKILL_LIST}, token)])"
 
 
-SKILL_MENTIONS = (
-    f"[skill FOR skill IN {SKILL_LIST} IF contains(lower(coalesce(descricao_vaga, '')), lower(skill))]"
-)
+SKILL_MENTIONS = f"""[skill FOR skill IN {SKILL_LIST}
+    IF contains(lower(coalesce(descricao_vaga, '')), lower(skill))]"""
 EMPTY_AS_NULL = ", ".join(f"nullif({name}, '') AS {name}" for name in TEXT_COLUMNS)
 RAW_WORK_MODE = work_mode(normalized_location("localizacao"), "hibrido")
 BY_DIMENSION = """UNPIVOT INCLUDE NULLS (

@@ -57,7 +57,8 @@ def stream_skill_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 SKILL_WINDOWS_SQL = f"""
     SELECT day - CAST(back AS INTEGER) AS window_start, skill, count(DISTINCT url) AS postings
     FROM (SELECT *, unnest(range(7)) AS back
-          FROM (SELECT url, {sql.utc_day("scraped_at")} AS day, unnest({sql.skill_tokens()}) AS skill
+          FROM (SELECT url, {sql.utc_day("scraped_at")} AS day,
+                    unnest({sql.skill_tokens()}) AS skill
                 FROM {sql.DATA_JOBS}))
     GROUP BY ALL"""
 

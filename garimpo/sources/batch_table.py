@@ -4,14 +4,15 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from garimpo.sources.folders import MARKER, matching_paths, replacing
+from garimpo.sources.folders import MARKER, matching_paths, write_folder
 from garimpo.sources.tables import no_rows
 
 BATCH = "batch"
 
+Merge = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class BatchTable:
@@ -29,7 +30,7 @@ class BatchTable:
     spark: SparkSession
     path: str
     schema: StructType
-    merge: Callable[[DataFrame], DataFrame] | None = None
+    merge: Merge | None = None
     compact_every: int = 16
 
     def has(self, batch_id: int) -> bool:
@@ -65,16 +66,16 @@ class BatchTable:
             rows = rows.unionByName(self._scan("snapshots", snapshot))
         return (self.merge(rows) if self.merge else rows).select(self.schema.names)
 
-    def _folder(self, kind: str, number: int | str) -> str:
+    def _folder(self, kind: str, number: int) -> str:
         return f"{self.path}/{kind}/{BATCH}={number}"
 
     def _finished(self, kind: str, before: int | None = None) -> list[int]:
-        markers = matching_paths(self.spark, f"{self._folder(kind, '*')}/{MARKER}")
+        markers = matching_paths(self.spark, self.path, f"{kind}/{BATCH}=*/{MARKER}")
         numbers = (int(marker.rpartition("=")[2].partition("/")[0]) for marker in markers)
         return sorted(number for number in numbers if before is None or number < before)
 
     def _write(self, kind: str, number: int, rows: DataFrame) -> None:
-        replacing(rows.select(self.schema.names)).parquet(self._folder(kind, number))
+        write_folder(rows.select(self.schema.names), self._folder(kind, number), "parquet")
 
     def _scan(self, kind: str, numbers: list[int]) -> DataFrame:
         reader = self.spark.read.schema(StructType([*self.schema, StructField(BATCH, LongType())]))

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from garimpo.functions.expressions import pinned
 from garimpo.schema import POSTING, UNTYPED_POSTING
-from garimpo.sources.folders import replacing
+from garimpo.sources.folders import write_folder
 
 MALFORMED = "malformed"
 
@@ -34,7 +34,7 @@ _RECORD = rf"({_FIELD}(?:;{_FIELD})*+)(?:\r?\n|\z)"
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Replace the folder at `path` with CSV files, each of which has the header."""
-    replacing(rows).options(**_DIALECT, lineSep="\n", emptyValue="").csv(path)
+    write_folder(rows, path, "csv", **_DIALECT, lineSep="\n", emptyValue="")
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = POSTING) -> DataFrame:
@@ -48,7 +48,7 @@ def file_records(spark: SparkSession, source: str) -> DataFrame:
     `malformed` holds the text of a record without exactly ten fields, and is otherwise null.
     In a file whose lines end in CRLF, Spark reads a CRLF inside quotes as LF.
     """
-    reader = spark.read.options(**_READING, columnNameOfCorruptRecord=MALFORMED, columnPruning=False)
+    reader = spark.read.options(**_READING, columnNameOfCorruptRecord=MALFORMED)
     records = reader.csv(source, StructType([*UNTYPED_POSTING]).add(MALFORMED, "string"))
     return records.select("_metadata.file_name", *records.columns)
 

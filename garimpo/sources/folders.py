@@ -1,9 +1,15 @@
-"""Output folders on any Hadoop file system: replacing one, and telling if it is finished."""
+"""Output folders on any Hadoop file system: writing one, and telling if it is finished."""
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+import re
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 
 MARKER = "_SUCCESS"
 
+# Data files, partitions by day, markers, checksums and the work folders of a stopped write.
+_WRITTEN_BY_SPARK = "{part-*,day=*,_*,.*.crc,.spark-staging-*}"
+
 
 class UnfinishedLayer(RuntimeError):
     """A layer is absent, or the job that wrote it did not complete."""
@@ -14,23 +20,38 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
-    """The files and folders that match a glob pattern."""
-    file_system, location = _locate(spark, pattern)
-    return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
+def _glob(spark: SparkSession, folder: str, pattern: str) -> Sequence:
+    literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
+    file_system, location = _locate(spark, f"{literal}/{pattern}")
+    return file_system.globStatus(location) or ()
+
+
+def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths under a folder that match a glob pattern."""
+    return [status.getPath().toString() for status in _glob(spark, folder, pattern)]
+
 
+def count_matches(spark: SparkSession, folder: str, pattern: str) -> int:
+    """How many paths under a folder match a glob pattern."""
+    return len(_glob(spark, folder, pattern))
 
-def count_matches(spark: SparkSession, pattern: str) -> int:
-    """How many files and folders match a glob pattern."""
-    file_system, location = _locate(spark, pattern)
-    return len(file_system.globStatus(location) or ())
 
+def write_folder(
+    rows: DataFrame, path: str, format: str, partition_by: Sequence[str] = (), **options: str
+) -> None:
+    """Write `rows` in place of an earlier output, and mark the folder when that is complete.
 
-def replacing(rows: DataFrame) -> DataFrameWriter:
-    """A writer that replaces its target and marks it as finished once every task has committed."""
-    return rows.write.mode("overwrite").option(
-        "mapreduce.fileoutputcommitter.marksuccessfuljobs", "true"
-    )
+    A path that holds anything else is refused, so a mistyped location cannot wipe other data.
+    """
+    spark = rows.sparkSession
+    file_system, location = _locate(spark, path)
+    if file_system.exists(location) and (
+        file_system.isFile(location)
+        or count_matches(spark, path, "*") > count_matches(spark, path, _WRITTEN_BY_SPARK)
+    ):
+        raise FileExistsError(f"{path} holds something other than an earlier output")
+    options["mapreduce.fileoutputcommitter.marksuccessfuljobs"] = "true"
+    rows.write.save(path, format, "overwrite", list(partition_by) or None, **options)
 
 
 def require_finished(spark: SparkSession, path: str) -> None:

@@ -99,7 +99,8 @@ def assemble_description(headings: str = "headings", sections: str = "sections")
     """All paragraphs, each section led by its heading and a colon; null if a heading is missing."""
 
     def titled(heading: Column, paragraphs: Column) -> Column:
-        return F.when(heading.isNotNull(), F.array_prepend(paragraphs, F.concat(heading, F.lit(":"))))
+        title = F.concat(heading, F.lit(":"))
+        return F.when(title.isNotNull(), F.array_prepend(paragraphs, title))
 
     parts = F.when(F.size(headings) > 0, F.zip_with(headings, sections, titled))
     return F.flatten(parts.otherwise(F.col(sections)))

@@ -39,7 +39,7 @@ def table_stream(spark: SparkSession, path: str, schema: StructType, batches: in
     A table of many files is streamed in place. A stream cannot divide a file, so a table with
     too few is first copied, row for row, into more files.
     """
-    files = count_matches(spark, f"{path}/*.parquet")
+    files = count_matches(spark, path, "*.parquet")
     if files < batches:
         rows = spark.read.schema(schema).parquet(path)
         files = batches * max(rows.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)

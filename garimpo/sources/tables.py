@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from garimpo.schema import TABLES
-from garimpo.sources.folders import replacing, require_finished
+from garimpo.sources.folders import require_finished, write_folder
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -35,7 +35,7 @@ def spread(scan: DataFrame) -> DataFrame:
 
 def write_parquet(rows: DataFrame, path: str) -> DataFrame:
     """Replace the table at `path` and return it as stored."""
-    replacing(rows).parquet(path)
+    write_folder(rows, path, "parquet")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

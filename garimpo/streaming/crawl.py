@@ -60,9 +60,9 @@ class CardFetchStream(StreamJob):
             new_details.unionByName(old_details),
         )
         improved = ~F.least("detail", "next_fetch").eqNullSafe(F.col("detail"))
-        changed = matched.where(F.col("is_new") | improved).withColumn("detail", F.col("next_fetch"))
+        changed = matched.where(F.col("is_new") | improved)
         self.details.add(batch_id, new_details)
-        self.cards.add(batch_id, changed)
+        self.cards.add(batch_id, changed.withColumn("detail", F.col("next_fetch")))
 
     def read(self) -> DataFrame:
         return self.cards.read().select(

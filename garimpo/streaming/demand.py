@@ -5,11 +5,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from garimpo.analytics.demand import count_by, data_jobs_with_work_mode
+from garimpo.analytics.demand import data_jobs_with_work_mode
 from garimpo.functions.dates import hours_between, utc_day
 from garimpo.functions.skills import skill_set
+from garimpo.operators.totals import add_up, count_by
 from garimpo.plans.gold import WORK_MODE
-from garimpo.plans.incremental import RecordLedger, add_up
+from garimpo.plans.incremental import RecordLedger
 from garimpo.plans.silver import fold_columns, keep_data_roles
 from garimpo.sources.workspace import checkpoint
 from garimpo.streaming.job import StreamJob

@@ -1,13 +1,12 @@
 """What all streaming jobs share."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from garimpo.sources.batch_table import BatchTable
+from garimpo.sources.batch_table import BatchTable, Merge
 
 
 class StreamJob(ABC):
@@ -53,9 +52,7 @@ class StreamJob(ABC):
         self.start(stream).awaitTermination()
         return self.read()
 
-    def table(
-        self, name: str, schema: StructType | str, merge: Callable[[DataFrame], DataFrame] | None = None
-    ) -> BatchTable:
+    def table(self, name: str, schema: StructType | str, merge: Merge | None = None) -> BatchTable:
         """One of this job's tables."""
         columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         return BatchTable(self.spark, f"{self.root}/{name}", columns, merge)

@@ -21,6 +21,10 @@ from garimpo.streaming.job import StreamJob
 _SIGHTING = "run_id bigint, id bigint, url string, scraped_at timestamp"
 
 
+def _stated_salaries(bronze: DataFrame) -> DataFrame:
+    return bronze.withColumn("salario", monthly_salary()).where(F.isnotnull("salario"))
+
+
 def _of_same_postings(stored: DataFrame, batch: DataFrame) -> DataFrame:
     return attach(stored, batch.select("url").distinct(), ["url"], "left_semi")
 
@@ -92,8 +96,7 @@ class SalaryChangeStream(StreamJob):
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        salaries = stream.withColumn("salario", monthly_salary()).where(F.isnotnull("salario"))
-        return salaries.select(self.salaries.schema.names)
+        return _stated_salaries(stream).select(self.salaries.schema.names)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         stored = self.salaries.read(before=batch_id)
@@ -104,7 +107,8 @@ class SalaryChangeStream(StreamJob):
         steps = (
             Ordered.of(timeline, ["url"], SIGHTING_ORDER)
             .with_previous("previous", F.struct("salario", "fresh"))
-            .rows.withColumns({"old_salary": F.col("previous.salario"), "new_salary": F.col("salario")})
+            .rows.withColumn("old_salary", F.col("previous.salario"))
+            .withColumnRenamed("salario", "new_salary")
         )
         affected = F.when(F.col("fresh"), self.is_change).otherwise(F.col("previous.fresh"))
         self.salaries.add(batch_id, fresh)
@@ -134,8 +138,8 @@ class HighPayAlertStream(StreamJob):
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        offers = stream.select("url", *SIGHTING_ORDER, "nome_vaga", monthly_salary().alias("salario"))
-        return fold_columns(offers.where(F.isnotnull("salario")), ["nome_vaga"])
+        offers = _stated_salaries(stream).select("url", *SIGHTING_ORDER, "nome_vaga", "salario")
+        return fold_columns(offers, ["nome_vaga"])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         offers = attach(batch, self.means, ["nome_vaga"], "inner")

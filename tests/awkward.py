@@ -83,7 +83,12 @@ PLACES = [
 CONTRACTS = ["Regime CLT", "Pessoa Jurídica", "CNPJ", "Estágio", "Estagiário", "Temporário "]
 LEVELS = ["Pleno", "Sênior", "Estágio"]
 BENEFITS = ["Academia, PLR", 'academia, ACADEMIA ,, PLR; "anual"', "Não informado", " , ", "\tVale"]
-WORDS = [*SKILLS[:7], "Python,", "Power BI", "MySQL", "(aws)", "dados", "ﬁm", '"a;b\\"', "2024", "s3x"]
+NEAR_SKILLS = ["Python,", "Power BI", "MySQL", "(aws)"]
+WORDS = [*SKILLS[:7], *NEAR_SKILLS, "dados", "ﬁm", '"a;b\\"', "2024", "s3x"]
+# Chosen so that many differences fall exactly on, or just beside, the reports' thresholds.
+SCRAPING_DAYS = [0, 1, 2, 5, 8, 9, 13, 16, 20, 29, 30, 31]
+PUBLICATION_DAYS = [0, 1, 6, 7, 14, 15, 27, 28, 29, 120, 134]
+SALARIES = [None, None, 0, -1, 1, 999, 1000, 25000, 25001, *[5000] * 6]
 
 
 def _pick(draw: random.Random, values, gaps=GAPS):
@@ -92,7 +97,8 @@ def _pick(draw: random.Random, values, gaps=GAPS):
 
 
 def _content(draw: random.Random) -> dict:
-    text = "".join(draw.choice(WORDS) + draw.choice(" \t\n\x0b ") for _ in range(draw.randint(1, 9)))
+    length = draw.randint(1, 9)
+    text = "".join(draw.choice(WORDS) + draw.choice(" \t\n\x0b ") for _ in range(length))
     return {
         "nome_vaga": _pick(draw, TITLES),
         "empresa": _pick(draw, EMPLOYERS),
@@ -109,7 +115,7 @@ def _content(draw: random.Random) -> dict:
 def bronze_rows(seed: int = 7) -> list[dict]:
     draw, rows, contents = random.Random(seed), [], {}
     for run_id in draw.sample(range(1, 31), 30):
-        hours = 24 * draw.choice([0, 1, 2, 5, 8, 9, 13, 16, 20, 29, 30, 31]) + draw.choice([0, 0, 23.9])
+        hours = 24 * draw.choice(SCRAPING_DAYS) + draw.choice([0, 0, 23.9])
         site, loaded = draw.choice(["alfa.example", "beta.example"]), draw.choice([1, 48, 49, 170])
         for id in range(1, draw.randint(2, 22)):
             url = _pick(draw, [f"https://x.example/{n}" for n in range(60)], gaps=[""])
@@ -134,13 +140,13 @@ def bronze_rows(seed: int = 7) -> list[dict]:
 def archive_rows(seed: int = 11) -> list[dict]:
     draw, rows = random.Random(seed), []
     for id in range(-5, 400):
-        day = date(2023, 12, 20) + timedelta(draw.choice([0, 1, 6, 7, 14, 15, 27, 28, 29, 120, 134]))
+        day = date(2023, 12, 20) + timedelta(draw.choice(PUBLICATION_DAYS))
         unreadable = [None, "", "1/2/2024", "31/02/2024", "01/01/0000", "01/01/2024\n"]
         row = _content(draw)
         row.update(
             id=id,
             data_publicacao=draw.choice([f"{day:%d/%m/%Y}"] * 30 + unreadable),
-            salario=draw.choice([None, None, 0, -1, 1, 999, 1000, 25000, 25001, *[5000] * 6, 4000 + id]),
+            salario=draw.choice([*SALARIES, 4000 + id]),
             **{name: row[name] or "" for name in ("nome_vaga", "nivel_experiencia", "beneficios")},
         )
         rows.append(row)
@@ -151,7 +157,8 @@ def archive_rows(seed: int = 11) -> list[dict]:
 def write_awkward_tables(folder) -> None:
     write_table(folder, "bronze_postings", bronze_rows())
     write_table(folder, "silver_archive", archive_rows())
-    names = ["Engenheiro de Dados", "Engenheiro de Dados", "SQL sql Estágio", "inexistente", "", "?"]
-    write_table(folder, "searches", [(n, "alfa.example", 1, name, "l") for n, name in enumerate(names)])
+    names = [TITLES[0], TITLES[0], "SQL sql Estágio", "inexistente", "", "?"]
+    searches = [(n, "alfa.example", 1, name, "l") for n, name in enumerate(names)]
+    write_table(folder, "searches", searches)
     pages = [(1, "l", "", "alfa.example", "listing", at()), (2, "l", None, "x", "listing", at(1))]
     write_table(folder, "board_pages", pages)

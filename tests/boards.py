@@ -6,8 +6,10 @@ ALFA, BETA = "alfa.example", "beta.example"
 
 
 def _tag(name, text, classes=None):
+    if text is None:
+        return ""
     attribute = f' class="{classes}"' if classes else ""
-    return "" if text is None else f"<{name}{attribute}>{escape(text).replace('\n', '<br>')}</{name}>"
+    return f"<{name}{attribute}>{escape(text)}</{name}>".replace("\n", "<br>")
 
 
 def _each(template, name, texts):
@@ -44,13 +46,14 @@ def alfa_detail(job):
 
 
 def beta_detail(job, headings=("Descrição", "Requisitos"), requirements=()):
+    contract = _tag("li", job["modelo_contrato"], "list-group-item border-0 px-0 d-flex")
     pay = _tag("span", job["faixa_salario"])
     return f"""<html><body><main><div><div><div><div><div><div><div></div><div>
         <div>{_tag("h1", job["nome_vaga"], "ps-2 ps-md-0 h4 fw-bold m-0 ajuste-titulo-vaga")}
         {_tag("p", job["empresa"], "ps-2 ps-md-0 m-0 ajuste-nome-empresa")}</div>
-        <div><p class="mb-0">Aberta<p class="mb-0"><small>{_tag("b", job["data_publicacao"])}</small>
-        </div>
-        <div><ul>{_tag("li", job["modelo_contrato"], "list-group-item border-0 px-0 d-flex") or "<li>"}
+        <div><p class="mb-0">Aberta
+        <p class="mb-0"><small>{_tag("b", job["data_publicacao"])}</small></div>
+        <div><ul>{contract or "<li>"}
         <li><span><span>{pay}</span></span></ul></div></div>
         <ul>{_tag("li", job["localizacao"])}</ul></div></div></div>
         <div></div>

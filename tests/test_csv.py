@@ -1,9 +1,6 @@
 """The CSV dialect and the landing and bronze layers. The damaged files here are made up."""
 
-import csv
-import io
 import random
-import re
 from pathlib import Path
 
 import pytest
@@ -14,9 +11,10 @@ from garimpo.schema import POSTING, POSTING_COLUMNS
 from garimpo.sources.csv_files import file_records, read_csv, upload_records, write_csv
 from garimpo.sources.folders import UnfinishedLayer
 from tests.support import assert_rows, at, frame, table_rows, write_table
+from tests.uploads import as_text, is_usable, newest_uploads, parsed
 
 HEADER = ";".join(POSTING_COLUMNS)
-PIECES = [";", '"', '""', "\n", "\r\n", "\r", " ", "\t", "\\", "#", ",", "é", "🚀", "null", "007", "\0"]
+PIECES = [*';"\n\r \t\\#,é🚀\0', '""', "\r\n", "null", "007"]
 
 
 def hostile_rows(count):
@@ -27,29 +25,6 @@ def hostile_rows(count):
     ]
 
 
-def as_text(records, ending="\n"):
-    def field(value):
-        return '"' + value.replace('"', '""') + '"' if re.search('[;"\r\n]', value) else value
-
-    return "".join(";".join(map(field, map(str, r))) + ending for r in [POSTING_COLUMNS, *records])
-
-
-def parsed(text):
-    """The records after the header, by Python's own CSV reader."""
-    csv.field_size_limit(1 << 24)
-    records = [r for r in csv.reader(io.StringIO(text, newline=""), delimiter=";") if r]
-    return [[field or None for field in record] for record in records[1:]]
-
-
-def is_usable(record):
-    return len(record) == 10 and re.fullmatch("[0-9]{1,18}", record[0] or "") is not None
-
-
-def newest_uploads(uploads):
-    in_order = sorted(uploads, key=lambda upload: (upload["dropped_at"], upload["drop_id"]))
-    return list({upload["file_name"]: upload for upload in in_order}.values())
-
-
 def test_hostile_values_survive_a_round_trip(spark, tmp_path):
     rows = [*hostile_rows(1500), (None,) * 10, (1, *["x" * 200_000 + '"\n'] * 9)]
     write_csv(frame(spark, rows, POSTING).repartition(3), str(tmp_path))
@@ -89,9 +64,10 @@ def test_files_keep_hostile_values_but_for_their_own_line_ending(spark, tmp_path
 
 def test_a_file_may_be_cut_anywhere(spark):
     text = as_text([(1, *"abcdefg", 'h;"x"', 'fim "de"\nlinha;'), (2, *"abcdefgh", '"')])
-    uploads = frame(spark, [(n, text[:n]) for n in range(len(text))], "cut int, csv_text string")
-    found = [(row[0], None if row.malformed else [*row[1:11]]) for row in upload_records(uploads).collect()]
-    expected = [(n, r if len(r) == 10 else None) for n in range(len(text)) for r in parsed(text[:n])]
+    cuts = [(n, text[:n]) for n in range(len(text))]
+    records = upload_records(frame(spark, cuts, "cut int, csv_text string")).collect()
+    found = [(cut, None if malformed else fields) for cut, *fields, malformed in records]
+    expected = [(cut, r if len(r) == 10 else None) for cut, part in cuts for r in parsed(part)]
     assert sorted(found, key=repr) == sorted(expected, key=repr)
 
 
@@ -152,7 +128,8 @@ def test_audit(spark, data_dir):
 
 
 def test_every_record_ends_in_bronze_or_a_quarantine(spark, tmp_path):
-    (tmp_path / "in.csv").write_text(as_text([(1, *"abcdefghi"), ("x", *"abcdefghi"), (3, "short")]))
+    records = [(1, *"abcdefghi"), ("x", *"abcdefghi"), (3, "short")]
+    (tmp_path / "in.csv").write_text(as_text(records))
     landing, bronze, widths, ids = (str(tmp_path / name) for name in ("l", "b", "widths", "ids"))
     for _ in range(2):
         ingestion.land(file_records(spark, str(tmp_path / "*.csv")), landing, widths)

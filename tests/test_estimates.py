@@ -37,7 +37,8 @@ def test_posting_reach(spark, data_dir):
     exact = f"""
         SELECT site, grain, CAST(date_trunc(grain, {sql.utc_day("scraped_at")}) AS DATE),
             count(DISTINCT url)
-        FROM (SELECT *, unnest(['day', 'week', 'month']) AS grain FROM bronze_postings) GROUP BY ALL"""
+        FROM (SELECT *, unnest(['day', 'week', 'month']) AS grain FROM bronze_postings)
+        GROUP BY ALL"""
     assert_close_counts(history.approx_posting_reach(spark, data_dir), run_sql(data_dir, exact))
 
 
@@ -68,9 +69,11 @@ def share_of_best(rows, recommendations):
     """Check each recommendation, and return their similarity as a share of the best possible."""
     used = {}
     for row in rows:
-        found = {token.lower() for token in re.split(r"[ \t-\r]", row["descricao_vaga"] or "") if token in SKILLS}
+        tokens = re.split(r"[ \t-\r]", row["descricao_vaga"] or "")
+        found = {token.lower() for token in tokens if token in SKILLS}
         if found and row["empresa"]:
-            used[row["id"]] = row["empresa"], found | set(re.findall("[a-z]+", row["nome_vaga"].lower()))
+            title_words = re.findall("[a-z]+", row["nome_vaga"].lower())
+            used[row["id"]] = row["empresa"], found.union(title_words)
     chosen, total, best = defaultdict(list), 0.0, 0.0
     for id, similar_id, rank, similarity in recommendations.collect():
         chosen[id].append((-similarity, similar_id, rank))
@@ -99,10 +102,11 @@ def test_similar_postings_reach_nine_tenths_of_the_best(request, spark, data):
 def test_full_quality_is_exact_with_long_titles_and_a_dominant_employer(spark, as_if_large):
     draw = random.Random(6)
     words = [first + second for first in "abcdefgh" for second in "abcdefgh"]
+    lengths = [0, 1, 2, 3, 60]
     rows = [
         posting(
             id,
-            nome_vaga=" ".join([*draw.sample(words, draw.choice([0, 1, 2, 3, 60])), "x" * (id % 50)]),
+            nome_vaga=" ".join([*draw.sample(words, draw.choice(lengths)), "x" * (id % 50)]),
             empresa=draw.choice(["Agência"] * 5 + ["B", "C", "D", None]),
             descricao_vaga=" ".join(draw.sample(SKILLS[:3], draw.randint(0, 2))),
         )

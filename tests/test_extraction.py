@@ -10,77 +10,9 @@ from garimpo.plans import extraction
 from garimpo.queries import extraction as queries
 from garimpo.schema import POSTING_COLUMNS, TEXT_COLUMNS
 from garimpo.sources import layouts
-from tests.boards import ALFA, BETA, alfa_detail, beta_detail, listing
-from tests.support import assert_rows, at, dicts, physical_plan, table_rows, write_table
-
-JOB = {
-    "nome_vaga": "Analista de Dados <Jr>",
-    "empresa": "Ação & Filhos",
-    "nivel_experiencia": "Júnior",
-    "data_publicacao": "Publicada há 3 dias",
-    "faixa_salario": "R$ 5.000,00",
-    "localizacao": "São Paulo, SP",
-    "modelo_contrato": "Pessoa Jurídica",
-    "beneficios": ['PLR; "anual"', "", "Academia"],
-    "descricao_vaga": ["python e sql", "Conhecimentos:\n- spark"],
-}
-BARE = {**JOB, "faixa_salario": None, "modelo_contrato": None, "beneficios": [], "descricao_vaga": []}
-BLANK = {**JOB, "empresa": "", "faixa_salario": "", "modelo_contrato": ""}
-BROKEN = {**JOB, "empresa": None, "localizacao": None}
-
-A, B = "https://alfa.example", "https://beta.example"
-SEARCHES = [
-    (1, BETA, 2, "Analista", f"{B}/busca"),
-    (2, ALFA, 1, "Analista", f"{A}/busca"),
-    (3, ALFA, 1, "Vazia", f"{A}/vazia"),
-    (4, ALFA, 1, "Sem página", f"{A}/falhou"),
-    (5, ALFA, 1, "Erro", f"{A}/erro"),
-    (6, "gama.example", 3, "Outro site", f"{A}/busca"),
-    (7, ALFA, 1, "Repetida", f"{A}/busca"),
-]
-ALFA_LINKS = ["/quebrada", "/boa#topo", None, "/falhou", f"{A}/boa"]
-PAGES = [
-    (1, f"{A}/busca", listing(ALFA, ALFA_LINKS), ALFA, "listing", at(2)),
-    (2, f"{A}/busca", listing(ALFA, ["/antiga"]), ALFA, "listing", at(1)),
-    (3, f"{A}/busca", None, ALFA, "listing", at(3)),
-    (4, f"{A}/vazia", listing(ALFA, []), ALFA, "listing", at(1)),
-    (5, f"{A}/falhou", None, ALFA, "detail", at(1)),
-    (6, f"{A}/erro", "<h1>Muitos acessos</h1>", ALFA, "listing", at(1)),
-    (7, f"{B}/busca", listing(BETA, ["/v?n=1&t=a", "/v?n=2", "/v?n=3"]), BETA, "listing", at(1)),
-    (10, f"{A}/boa", alfa_detail(BLANK), ALFA, "detail", at(3)),
-    (11, f"{A}/boa", alfa_detail(JOB), ALFA, "detail", at(3)),
-    (12, f"{A}/quebrada", alfa_detail(BROKEN), ALFA, "detail", at(3, seconds=1)),
-    (13, f"{A}/quebrada", alfa_detail(JOB), ALFA, "detail", at(-1)),
-    (20, f"{B}/v?n=1&t=a", beta_detail(BLANK, requirements=["sql", "etl"]), BETA, "detail", at(1)),
-    (21, f"{B}/v?n=2", beta_detail(BARE), BETA, "detail", at(1.5)),
-    (22, f"{B}/v?n=3", beta_detail(JOB, headings=("Descrição", None)), BETA, "detail", at(1)),
-]
-WITH_REQUIREMENTS = ["Descrição:", *JOB["descricao_vaga"], "Requisitos:", "sql", "etl"]
-EXTRACTED = {
-    10: BLANK,
-    11: JOB,
-    12: BROKEN,
-    13: JOB,
-    20: {**BLANK, "nivel_experiencia": "", "descricao_vaga": WITH_REQUIREMENTS},
-    21: BARE
-    | {"nivel_experiencia": "", "faixa_salario": "A Combinar", "modelo_contrato": "CLT"}
-    | {"descricao_vaga": ["Descrição:", "Requisitos:"]},
-    22: {**JOB, "nivel_experiencia": "", "descricao_vaga": None},
-}
-MISSING = {12: ["empresa", "localizacao"], 22: ["descricao_vaga"]}
-ACCEPTED = [(ALFA, 2, 2, 11), (ALFA, 2, 5, 11), (ALFA, 7, 2, 11), (ALFA, 7, 5, 11)]
-ACCEPTED += [(BETA, 1, 1, 20), (BETA, 1, 2, 21)]
-
-
-def flat(page_id):
-    *texts, benefits, paragraphs = EXTRACTED[page_id].values()
-    return (*texts, ", ".join(benefits), paragraphs and " ".join(paragraphs))
-
-
-def write_crawl(folder) -> str:
-    write_table(folder, "searches", SEARCHES)
-    write_table(folder, "board_pages", PAGES)
-    return str(folder)
+from tests.boards import ALFA, BETA
+from tests.crawl import ACCEPTED, EXTRACTED, JOB, MISSING, PAGES, SEARCHES, A, B, flat, write_crawl
+from tests.support import assert_rows, at, dicts, physical_plan, table_rows
 
 
 @pytest.fixture(scope="module")
@@ -94,7 +26,8 @@ def crawl(spark, data_dir):
 
 
 def test_cards_follow_links_to_current_pages(spark, data_dir):
-    alfa = [(f"{A}/quebrada", 12), (f"{A}/boa", 11), (None, None), (f"{A}/falhou", None), (f"{A}/boa", 11)]
+    good = (f"{A}/boa", 11)
+    alfa = [(f"{A}/quebrada", 12), good, (None, None), (f"{A}/falhou", None), good]
     beta = [(f"{B}/v?n=1&t=a", 20), (f"{B}/v?n=2", 21), (f"{B}/v?n=3", 22)]
     lists = {1: beta, 2: alfa, 7: alfa}
     expected = [(s, n, *card) for s, cards in lists.items() for n, card in enumerate(cards, 1)]
@@ -135,7 +68,10 @@ def test_the_steps_on_their_own(spark, data_dir):
     )
     assert_rows(
         queries.source_defaults(spark, data_dir).where("page_id < 22"),
-        [(20, "", "", "", ["nivel_experiencia"]), (21, "", "A Combinar", "CLT", [*layouts.BETA.defaults])],
+        [
+            (20, "", "", "", ["nivel_experiencia"]),
+            (21, "", "A Combinar", "CLT", list(layouts.BETA.defaults)),
+        ],
     )
     assert_rows(
         queries.repeated_elements(spark, data_dir).where("page_id = 11"),
@@ -143,10 +79,14 @@ def test_the_steps_on_their_own(spark, data_dir):
     )
 
 
-def test_accepted_cards_are_numbered_by_board_search_and_position(crawl):
-    card = ["site", "search_id", "card_pos", "page_id"]
-    assert_rows(crawl.numbered_cards().select("id", *card), [(n, *c) for n, c in enumerate(ACCEPTED, 1)])
-    assert_rows(crawl.postings().select(*card, *TEXT_COLUMNS), [(*c, *flat(c[3])) for c in ACCEPTED])
+def test_accepted_cards_are_numbered_by_board_search_and_position(spark, data_dir):
+    numbered = [(id, *card) for id, card in enumerate(ACCEPTED, 1)]
+    assert_rows(queries.sequential_id(spark, data_dir), numbered)
+
+
+def test_both_boards_end_in_one_table(spark, data_dir):
+    postings = [(*card, *flat(page_id)) for *card, page_id in ACCEPTED]
+    assert_rows(queries.union_sources(spark, data_dir), postings)
 
 
 def test_rejected_cards_have_a_reason(crawl):
@@ -156,13 +96,15 @@ def test_rejected_cards_have_a_reason(crawl):
         (4, f"{A}/falhou", None, "no_page", []),
     ]
     expected = [(search, *reason) for search in (2, 7) for reason in reasons]
-    assert_rows(crawl.rejected_cards(), [*expected, (1, 3, f"{B}/v?n=3", 22, "missing_fields", MISSING[22])])
+    expected.append((1, 3, f"{B}/v?n=3", 22, "missing_fields", MISSING[22]))
+    assert_rows(crawl.rejected_cards(), expected)
 
 
 def test_totals_cover_every_search_and_board(crawl):
     expected = [(ALFA, 2, 2, 3, 1), (ALFA, 7, 2, 3, 1), (ALFA, None, 4, 6, 1)]
     expected += [(ALFA, n, 0, 0, 0) for n in (3, 4, 5)]
-    expected += [(BETA, n, 2, 1, 2) for n in (1, None)] + [("gama.example", n, 0, 0, 0) for n in (6, None)]
+    expected += [(BETA, n, 2, 1, 2) for n in (1, None)]
+    expected += [("gama.example", n, 0, 0, 0) for n in (6, None)]
     assert_rows(extraction.extraction_totals(crawl), expected)
 
 
@@ -173,10 +115,10 @@ def test_selector_health(spark, data_dir):
     assert_rows(queries.selector_health(spark, data_dir), expected)
 
 
-def test_the_extract_is_written_as_csv_and_replaced_on_a_rerun(spark, as_if_large, data_dir, tmp_path):
+def test_the_extract_is_csv_and_a_rerun_replaces_it(spark, as_if_large, data_dir, tmp_path):
     crawl = queries.stored_crawl(spark, data_dir)
     for _ in range(2):
-        extract = extraction.write_extract(crawl, str(tmp_path / "extract"), str(tmp_path / "rejected"))
+        extract = extraction.write_extract(crawl, f"{tmp_path}/extract", f"{tmp_path}/rejected")
     expected = [(n, *flat(card[3])) for n, card in enumerate(ACCEPTED, 1)]
     assert_rows(extract, expected)
 
@@ -228,8 +170,10 @@ def test_sample_pages_against_the_standard_parser(spark, medium_data, query, lay
         texts = ClassedTexts(html[posting["page_id"]]).texts
         for name, path in by_class.items():
             parts = texts.get(path)
-            expected = layout.defaults.get(name) if parts is None else " ".join("".join(parts).split())
-            assert posting[name] == expected
+            if parts is None:
+                assert posting[name] == layout.defaults.get(name)
+            else:
+                assert posting[name] == " ".join("".join(parts).split())
 
 
 def test_every_sample_card_is_either_extracted_or_rejected(spark, medium_data):

@@ -2,6 +2,7 @@
 
 import unicodedata
 from datetime import date
+from itertools import product
 
 import pytest
 from hypothesis import given, settings
@@ -10,8 +11,8 @@ from pyspark.sql import functions as F
 
 from garimpo.analytics.matching import employer_key
 from garimpo.functions import dates, fields, skills
-from garimpo.functions.pay import salary_range
 from garimpo.functions.expressions import let
+from garimpo.functions.pay import salary_range
 from garimpo.functions.text import fingerprint, fold_accents, is_blank
 from tests.support import at, frame, physical_plan
 
@@ -118,7 +119,7 @@ def test_publication_dates(spark):
     check(spark, after_folding(lambda text: dates.normalize_date(text, TODAY)), cases)
 
 
-DATE_PIECES = st.sampled_from(["ha", " ", "-", "2024", "02", "30", "9" * 12, "ontem", "publicada em"])
+DATE_PIECES = st.sampled_from([*" -", "ha", "2024", "02", "30", "9" * 12, "ontem", "publicada em"])
 
 
 @settings(max_examples=5, deadline=None, database=None, derandomize=True)
@@ -129,7 +130,8 @@ def test_no_date_text_stops_the_job(spark, texts):
 
 def test_publication_day_needs_the_exact_form_and_a_real_date(spark):
     unreadable = ["29/02/2023", "1/02/2024", "01/02/2024 ", "01/02/2024\n", "01/01/0000", "", None]
-    check(spark, dates.publication_day, {"29/02/2024": date(2024, 2, 29)} | dict.fromkeys(unreadable))
+    cases = {"29/02/2024": date(2024, 2, 29), **dict.fromkeys(unreadable)}
+    check(spark, dates.publication_day, cases)
 
 
 def test_days_are_utc_days(spark):
@@ -198,7 +200,12 @@ def test_employers_become_upper_case_text(spark):
 
 
 def test_employer_keys_lose_one_final_legal_form(spark):
-    cases = {"Ação & Cia S/A ": "ACAOCIA", "Casa ME Ltda.": "CASAME", "Me Casa": "MECASA", "S.A.": ""}
+    cases = {
+        "Ação & Cia S/A ": "ACAOCIA",
+        "Casa ME Ltda.": "CASAME",
+        "Me Casa": "MECASA",
+        "S.A.": "",
+    }
     check(spark, employer_key, cases)
 
 
@@ -257,6 +264,6 @@ def test_only_spaces_are_blank(spark):
 
 
 def test_fingerprints_tell_nulls_and_boundaries_apart(spark):
-    pairs = [("a", None), (None, "a"), ("a", ""), ("", "a"), ("a", "null"), ('a","', ""), ("a", '","')]
+    pairs = list(product([None, "", ",", "a", "a,", ",a", "-1", "null"], repeat=2))
     rows = frame(spark, pairs * 2, "x string, y string")
     assert rows.select(fingerprint("x", "y")).distinct().count() == len(pairs)

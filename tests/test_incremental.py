@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from garimpo.plans.incremental import CurrentPostings, RunningDemand, add_up
+from garimpo.operators.totals import add_up
+from garimpo.plans.incremental import CurrentPostings, RunningDemand
 from garimpo.queries import layers
 from garimpo.sources.batch_table import BatchTable
 from garimpo.sources.replay import arrival_batches
@@ -45,8 +46,8 @@ def test_a_failed_or_half_written_batch_is_not_read_and_can_be_retried(counts):
     counts.add(0, one(counts, 1))
     with pytest.raises(Exception, match="stopped"):
         counts.add(1, one(counts, 10).withColumn("n", F.raise_error("stopped").cast("long")))
-    unmarked = one(counts, 10).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-    unmarked.parquet(f"{counts.path}/changes/batch=1", mode="append")
+    unmarked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
+    one(counts, 10).write.save(f"{counts.path}/changes/batch=1", "parquet", "append", **unmarked)
     assert_rows(counts.read(), [("k", 1)])
     counts.add(1, one(counts, 10))
     assert_rows(counts.read(), [("k", 11)])
@@ -75,7 +76,7 @@ def test_upserts_do_not_depend_on_the_cuts(spark, tmp_path, awkward_data, overla
     assert_rows(CurrentPostings(spark, str(tmp_path)).read(), expected)
 
 
-def test_running_counts_do_not_depend_on_the_cuts(spark, tmp_path, awkward_data, overlapping_batches):
+def test_counts_do_not_depend_on_the_cuts(spark, tmp_path, awkward_data, overlapping_batches):
     demand = RunningDemand(spark, str(tmp_path))
     demand.start_from(read_table(spark, awkward_data, "silver_archive"))
     for number, batch in overlapping_batches:

@@ -27,7 +27,7 @@ from tests.support import (
     table_rows,
     write_table,
 )
-from tests.test_csv import as_text, is_usable, newest_uploads, parsed
+from tests.uploads import as_text, is_usable, newest_uploads, parsed
 
 TODAY = date(2024, 11, 13)
 
@@ -44,7 +44,7 @@ def test_repeats_are_judged_after_folding_and_before_normalising(spark):
 
 
 def test_cleaning_options(spark):
-    job = {"nome_vaga": "ANALISTA DE DADOS JR", "nivel_experiencia": " ", "faixa_salario": "R$ 3.000,60"}
+    job = dict(nome_vaga="ANALISTA DE DADOS JR", nivel_experiencia=" ", faixa_salario="R$ 3.000,60")
     bronze = frame(spark, [posting(4, **job), posting(3, **job)], POSTING)
     options = SilverOptions(
         roles_in_any_case=True, ignore_id=True, infer_seniority=True, parse_salary=True
@@ -59,7 +59,7 @@ def test_jobs_refuse_an_input_with_wrong_columns(spark, tmp_path):
     with pytest.raises(SchemaError, match="empresa is missing"):
         write_silver(bronze.drop("empresa"), str(tmp_path / "silver"))
     with pytest.raises(SchemaError, match="id is string, not bigint"):
-        quality.validate(bronze.withColumn("id", F.lit("1")), str(tmp_path / "a"), str(tmp_path / "b"))
+        quality.validate(bronze.withColumn("id", F.lit("1")), f"{tmp_path}/a", f"{tmp_path}/b")
     assert not list(tmp_path.iterdir())
 
 
@@ -108,7 +108,8 @@ def test_a_rerun_replaces_every_layer_and_a_failure_spares_the_later_ones(spark,
 
     refresh = Refresh(spark, str(tmp_path), TODAY)
     refresh.from_uploads(uploads(1, 2))
-    assert_rows(refresh.from_uploads(uploads(3)).select("id", "quantidade_vagas_por_cargo"), [(3, 1)])
+    gold = refresh.from_uploads(uploads(3))
+    assert_rows(gold.select("id", "quantidade_vagas_por_cargo"), [(3, 1)])
     with pytest.raises(LayerFailed, match="landing"):
         refresh.from_files(str(tmp_path / "absent"))
     assert_rows(spark.read.parquet(refresh.path("gold")).select("id"), [(3,)])
@@ -148,7 +149,11 @@ def test_daily_refresh_resumes_after_a_crash_and_rebuilds_single_days(
     resumed = DailyRefresh(spark, str(tmp_path))
     assert resumed.build_silver(bronze) == resumed.build_gold() == [second, third]
     assert resumed.build_silver(bronze) == resumed.build_gold() == []
-    report = [(first, 3, 1, 0, 2, 2, 0.5), (second, 1, 0, 1, 0, 0, None), (third, 1, 0, 0, 1, 1, None)]
+    report = [
+        (first, 3, 1, 0, 2, 2, 0.5),
+        (second, 1, 0, 1, 0, 0, None),
+        (third, 1, 0, 0, 1, 1, None),
+    ]
     assert_rows(resumed.reconciliation(), report)
     assert finished.items() <= stored_files(tmp_path).items()
 

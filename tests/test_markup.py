@@ -64,7 +64,7 @@ def test_link_targets(anchor, target):
     assert link_target(parse(anchor).find("a"), "https://a.example/busca/x?q=1") == target
 
 
-PIECES = ["<", ">", "</", "p", "li", "br", "body", "td", "h1", "script", "!--", "'", '"', "=", " ", "&#"]
+PIECES = [*"<>'\"= ", "</", "!--", "&#", "p", "li", "br", "body", "td", "h1", "script"]
 
 
 @settings(deadline=None, database=None, derandomize=True, max_examples=500)

@@ -36,7 +36,8 @@ def test_seniority_beats_the_default(request, spark, data, gain):
     result = classify_seniority(inputs.bronze(spark, data_dir))
     rows = result.rows.collect()
     training, tested = split(rows)
-    assert sorted(r.url for r in rows) == sorted({r["url"] for r in table_rows(data_dir, "bronze_postings")})
+    urls = {row["url"] for row in table_rows(data_dir, "bronze_postings")}
+    assert sorted(row.url for row in rows) == sorted(urls)
     assert {row.predicted for row in rows} <= {row.label for row in training}
     assert result.quality == {
         "held_out": len(tested),
@@ -48,7 +49,10 @@ def test_seniority_beats_the_default(request, spark, data, gain):
 
 def test_held_out_labels_play_no_part_in_training(spark):
     def classify(labels):
-        rows = [sighting(1, n, str(n), nome_vaga="ab"[n % 2], nivel_experiencia=labels(n)) for n in range(60)]
+        rows = [
+            sighting(1, n, str(n), nome_vaga="ab"[n % 2], nivel_experiencia=labels(n))
+            for n in range(60)
+        ]
         return sorted(classify_seniority(frame(spark, rows, "bronze_postings")).rows.collect())
 
     first = classify(lambda n: "AB"[n % 2])
@@ -65,15 +69,19 @@ def test_seniority_with_nothing_to_tell_apart(spark, label, answer):
 
 
 def area_under_curve(rows):
-    positive, negative = (np.array([r.score for r in rows if r.label is side]) for side in (True, False))
+    positive = np.array([row.score for row in rows if row.label])
+    negative = np.array([row.score for row in rows if not row.label])
     return (np.sign(positive[:, None] - negative).mean() + 1) / 2
 
 
-def test_data_jobs_are_ranked_above_other_jobs(spark, large_data):
-    verdicts = read_table(spark, large_data, "role_reviews")
-    result = classify_data_jobs(inputs.bronze(spark, large_data), verdicts)
+@pytest.mark.parametrize("data", ["medium_data", "large_data"])
+def test_data_jobs_are_ranked_above_other_jobs(request, spark, data):
+    data_dir = request.getfixturevalue(data)
+    verdicts = read_table(spark, data_dir, "role_reviews")
+    result = classify_data_jobs(inputs.bronze(spark, data_dir), verdicts)
     rows = result.rows.collect()
-    _, tested = split(rows)
+    training, tested = split(rows)
+    assert area_under_curve(training + tested) >= 0.8
     assert all(0 <= row.score <= 1 for row in rows)
     assert area_under_curve(tested) >= 0.8
     assert result.quality["auc"] == pytest.approx(area_under_curve(tested), abs=0.01)
@@ -81,10 +89,17 @@ def test_data_jobs_are_ranked_above_other_jobs(spark, large_data):
 
 def test_the_latest_decided_verdict_is_the_label(spark):
     bronze = frame(spark, [sighting(1, n, url) for n, url in enumerate("abc")], "bronze_postings")
-    verdicts = [(1, "a", at(2), False), (2, "a", at(2), True), (3, "a", at(1), False), (4, "a", at(3), None)]
-    verdicts += [(5, "b", at(1), None), (6, "unknown", at(1), False)]
+    verdicts = [
+        (1, "a", at(2), False),
+        (2, "a", at(2), True),
+        (3, "a", at(1), False),
+        (4, "a", at(3), None),
+        (5, "b", at(1), None),
+        (6, "unknown", at(1), False),
+    ]
     result = classify_data_jobs(bronze, frame(spark, verdicts, "role_reviews")).rows
-    assert_rows(result.dropna(subset="score").select("url", "label"), zip("abc", [True, None, None]))
+    scored = result.dropna(subset="score").select("url", "label")
+    assert_rows(scored, [("a", True), ("b", None), ("c", None)])
 
 
 @pytest.mark.parametrize(("data", "ratio"), [("medium_data", 0.75), ("large_data", 0.5)])
@@ -110,12 +125,14 @@ def test_salary_estimates_with_nothing_to_learn(spark, salary, answer):
 @pytest.mark.parametrize("data", ["medium_data", "awkward_data"])
 def test_pay_effects_equal_a_dense_ridge_regression(request, spark, data):
     data_dir = request.getfixturevalue(data)
-    rows = [r for r in table_rows(data_dir, "silver_archive") if (r["salario"] or 0) > 0 and r["empresa"]]
+    rows = run_sql(data_dir, "FROM silver_archive WHERE salario > 0 AND empresa <> ''")
     unknowns = defaultdict(lambda: len(unknowns))
-    pairs = [(unknowns[r["empresa"]], unknowns[r["nome_vaga"], r["nivel_experiencia"]]) for r in rows]
-    design = np.eye(len(unknowns))[np.array(pairs)].sum(axis=1)
+    employers = [unknowns[row["empresa"]] for row in rows]
+    jobs = [unknowns[row["nome_vaga"], row["nivel_experiencia"]] for row in rows]
+    identity = np.eye(len(unknowns))
+    design = identity[employers] + identity[jobs]
     pay = np.log([float(row["salario"]) for row in rows])
-    effects = np.linalg.solve(design.T @ design + 5 * np.eye(len(unknowns)), design.T @ (pay - pay.mean()))
+    effects = np.linalg.solve(design.T @ design + 5 * identity, design.T @ (pay - pay.mean()))
 
     found = models.employer_pay_effects(spark, data_dir).collect()
     assert {row.empresa: row.postings for row in found} == Counter(row["empresa"] for row in rows)
@@ -128,13 +145,14 @@ def test_segments_are_tighter_than_the_whole_market(request, spark, data):
     data_dir = request.getfixturevalue(data)
     found = skill_segments(inputs.archive(spark, data_dir))
     rows = sorted(found.postings.collect())
-    sets = run_sql(data_dir, f"SELECT id, list(skill) AS skills FROM {sql.POSTING_SKILLS} GROUP BY id ORDER BY id")
+    by_id = f"SELECT id, list(skill) AS skills FROM {sql.POSTING_SKILLS} GROUP BY id ORDER BY id"
+    sets = run_sql(data_dir, by_id)
     assert [row[:2] for row in rows] == [(row["id"], len(row["skills"])) for row in sets]
 
     vectors = np.array([[skill in row["skills"] for skill in SKILLS] for row in sets], float)
     clusters = np.array([row.cluster for row in rows])
-    centres = {cluster: vectors[clusters == cluster].mean(axis=0) for cluster in set(clusters.tolist())}
-    distances = [((vector - centres[cluster]) ** 2).sum() for vector, cluster in zip(vectors, clusters)]
+    centres = {n: vectors[clusters == n].mean(axis=0) for n in set(clusters.tolist())}
+    distances = [((vector - centres[n]) ** 2).sum() for vector, n in zip(vectors, clusters)]
     assert centres.keys() <= set(range(8))
     assert len({*map(tuple, vectors)}) == len({*zip(map(tuple, vectors), clusters)})
     assert [row.distance for row in rows] == pytest.approx(distances, abs=1e-6)
@@ -159,7 +177,7 @@ def test_the_forecast_beats_the_recent_mean(request, spark, data, ratio):
     result = forecast_demand(inputs.archive(spark, data_dir))
     assert_rows(result.rows.drop("forecast"), actual)
     assert result.quality == {
-        "error": pytest.approx(sum(abs(row.actual - row.forecast) for row in result.rows.collect())),
+        "error": pytest.approx(sum(abs(r.actual - r.forecast) for r in result.rows.collect())),
         "baseline_error": pytest.approx(sum(abs(n - recent[level]) for level, _, n in actual)),
     }
     assert result.quality["error"] <= ratio * result.quality["baseline_error"]
@@ -176,12 +194,14 @@ def test_the_forecast_does_not_see_the_test_period(spark):
 
 def test_topics_recover_planted_themes(spark):
     draw = random.Random(8)
-    themes = [[f"{stem}{letter}" for letter in "abcdefgh"] for stem in ("nuvem", "painel", "modelo")]
-    rows = [posting(n, descricao_vaga="Empresa de " + " ".join(draw.sample(themes[n % 3], 4))) for n in range(450)]
-    found = description_topics(frame(spark, [*rows, posting(-1, descricao_vaga=None)], "silver_archive"), topics=4)
+    themes = [[stem + letter for letter in "abcdefgh"] for stem in ("nuvem", "painel", "modelo")]
+    texts = {n: "Empresa de " + " ".join(draw.sample(themes[n % 3], 4)) for n in range(450)}
+    rows = [posting(id, descricao_vaga=text) for id, text in {**texts, -1: None}.items()]
+    found = description_topics(frame(spark, rows, "silver_archive"), topics=4)
     silent, *described = sorted(found.postings.collect())
     assert tuple(silent) == (-1, None, None, None, None)
-    assert all(sum(row.mix) == pytest.approx(1) and row.mix[row.topic] == row.weight for row in described)
+    assert all(sum(row.mix) == pytest.approx(1) for row in described)
+    assert all(row.mix[row.topic] == row.weight for row in described)
     assert mean(set(row.terms[:3]) <= set(themes[row.id % 3]) for row in described) > 0.9
 
 
@@ -195,7 +215,8 @@ def test_related_terms_find_tools_that_are_used_alike(spark):
         ]
         for tool in tools
     ]
-    related = related_skill_terms(frame(spark, rows * 2, "silver_archive")).where("similarity > 0.99")
+    related = related_skill_terms(frame(spark, rows * 2, "silver_archive"))
+    related = related.where("similarity > 0.99")
     expected = [("powerBi", "power bi", "alias"), ("powerBi", "looker", "candidate")]
     expected += [("kafka", "rabbitmq", "candidate")]
     assert_rows(related.select("skill", "term", "kind", "uses"), [(*row, 3) for row in expected])
@@ -216,12 +237,19 @@ def test_titles_are_grouped_across_language_gender_and_level(spark):
         "informatica": ["Vaga de Estágio em Informática"],
         "nao informado": ["", "Júnior"],
     }
-    titles = [(title, name) for name, wordings in occupations.items() for title in wordings]
-    rows = [sighting(1, n, t, nome_vaga=t, faixa_salario="R$ 900") for n, (t, _) in enumerate(titles)]
-    taxonomy = title_taxonomy(frame(spark, rows * 2, "bronze_postings"))
-    assert_rows(taxonomy, [(t, name, 1, 900.0, len(occupations[name]), 900.0) for t, name in titles])
+    expected = [
+        (title, name, 1, 900.0, len(titles), 900.0)
+        for name, titles in occupations.items()
+        for title in titles
+    ]
+    rows = [
+        sighting(1, id, url=title, nome_vaga=title, faixa_salario="R$ 900")
+        for id, (title, *_) in enumerate(expected)
+    ]
+    assert_rows(title_taxonomy(frame(spark, rows * 2, "bronze_postings")), expected)
 
 
 def test_the_long_tail_of_titles_shrinks_to_few_occupations(spark, large_data):
     rows = market.title_taxonomy(spark, large_data).collect()
-    assert len({row.nome_vaga for row in rows}) == len(rows) > 20 * len({row.occupation for row in rows})
+    assert len({row.nome_vaga for row in rows}) == len(rows)
+    assert len({row.occupation for row in rows}) < len(rows) / 20

@@ -1,25 +1,25 @@
 """Streaming jobs give the batch answer under disorder, copies, restarts and crashes."""
 
 import random
-import re
+from datetime import timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from garimpo.queries import layers, streams
+from garimpo.queries import inputs, layers, streams
 from garimpo.schema import TABLES
 from garimpo.sources.batch_table import BatchTable
-from garimpo.sources.replay import folder_stream, table_stream
-from garimpo.sources.tables import read_table, table_path
+from garimpo.sources.replay import folder_stream
+from garimpo.sources.tables import read_table
 from garimpo.streaming.crawl import CardFetchStream
 from garimpo.streaming.demand import DailyDemandStream, SkillWindowStream
 from garimpo.streaming.layers import BronzeStream, ExtractStream, SilverStream
 from garimpo.streaming.postings import HighPayAlertStream, SalaryChangeStream, SpellStream
 from tests.awkward import bronze_rows
 from tests.boards import ALFA, listing
+from tests.crawl import MISSING, PAGES, flat
 from tests.support import assert_rows, at, run_sql, sighting, table_rows, write_table
-from tests.test_csv import is_usable, newest_uploads, parsed
-from tests.test_extraction import MISSING, PAGES, flat
+from tests.uploads import is_usable, newest_uploads, parsed
 
 
 @pytest.fixture
@@ -94,10 +94,11 @@ def test_a_late_sighting_joins_two_spells(spark, root, deliver):
 
 
 def test_a_late_salary_takes_over_the_event_of_the_sighting_after_it(spark, root, deliver):
-    low, middle, high = (sighting(n, 1, hours=n, faixa_salario=f"R$ {min(n, 2)}") for n in (1, 2, 3))
+    before = sighting(1, 1, hours=1, faixa_salario="R$ 1.000")
+    raised, after = (sighting(n, 1, hours=n, faixa_salario="R$ 2.000") for n in (2, 3))
     job = SalaryChangeStream(spark, root)
-    assert_rows(deliver(job, [low, high]), [(3, 1, "u", at(3), 1.0, 2.0)])
-    assert_rows(deliver(job, [middle]), [(2, 1, "u", at(2), 1.0, 2.0)])
+    assert_rows(deliver(job, [before, after]), [(3, 1, "u", at(3), 1000.0, 2000.0)])
+    assert_rows(deliver(job, [raised]), [(2, 1, "u", at(2), 1000.0, 2000.0)])
 
 
 def test_a_horizon_bounds_the_skill_state(spark, root, deliver):
@@ -132,24 +133,30 @@ def test_a_broken_fetch_leaves_the_last_good_posting(spark, root, deliver_with_a
 
 
 def test_card_fetches_against_brute_force(spark, as_if_large, root, deliver_with_a_crash):
-    draw, pages, expected = random.Random(4), [], []
+    draw, pages, cards, details = random.Random(4), [], [], []
     urls = [f"https://alfa.example/{n}" for n in (0, 0, 0, 1, 2, 3, 4)]
     for page_id in draw.sample(range(90), 90):
         time = at(draw.choice([0, 0.5, 1, 2, 30, 31, 60]), microseconds=draw.choice([0, 0, 1]))
-        html = listing(ALFA, draw.choices([*urls, None], k=3)) if draw.random() < 0.9 else None
-        pages.append((page_id, draw.choice(urls), html, ALFA, draw.choice(["listing", "detail"]), time))
-    details = [(time, n, url) for n, url, html, _, kind, time in pages if html and kind == "detail"]
-    for page_id, _, html, _, kind, listed in pages:
-        links = re.findall(r'<h2><a(?: href="(.*?)")?>', html) if html and kind == "listing" else []
-        for position, link in enumerate(links, 1):
-            soon = [d[:2] for d in details if d[2] == link and 0 <= (d[0] - listed).total_seconds() <= 3600]
-            expected.append((page_id, position, link or None, *min(soon, default=(None, None))[::-1]))
+        url, kind = draw.choice(urls), draw.choice(["listing", "detail"])
+        links, failed = draw.choices([*urls, None], k=3), draw.random() < 0.1
+        pages.append((page_id, url, None if failed else listing(ALFA, links), ALFA, kind, time))
+        if kind == "listing" and not failed:
+            cards += [(page_id, position, link, time) for position, link in enumerate(links, 1)]
+        elif not failed:
+            details.append((url, time, page_id))
+
+    expected = []
+    for *card, link, listed in cards:
+        due = listed + timedelta(hours=1)
+        soon = [(time, id) for url, time, id in details if url == link and listed <= time <= due]
+        time, id = min(soon, default=(None, None))
+        expected.append((*card, link, id, time))
     assert_rows(deliver_with_a_crash(CardFetchStream(spark, root), pages), expected)
 
 
 def test_a_stored_table_is_replayed_whole_in_several_batches(spark, root, awkward_data):
-    stream = table_stream(spark, table_path(awkward_data, "bronze_postings"), TABLES["bronze_postings"], 3)
-    query = stream.writeStream.trigger(availableNow=True).start(format="noop", checkpointLocation=root)
+    writer = inputs.as_stream(spark, awkward_data, "bronze_postings").writeStream
+    query = writer.trigger(availableNow=True).start(format="noop", checkpointLocation=root)
     query.awaitTermination()
     sizes = [progress.numInputRows for progress in query.recentProgress]
     assert len(sizes) == 3 and sum(sizes) == len(bronze_rows())
