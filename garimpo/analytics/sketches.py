@@ -13,7 +13,9 @@ _PRECISION = 14
 
 def employers_by_skill(postings: DataFrame) -> DataFrame:
     """Per skill and location, the exact postings and an estimate of the distinct employers."""
-    employers = F.hll_sketch_estimate(F.hll_sketch_agg("empresa", _PRECISION))
+    sketch = F.hll_sketch_agg("empresa", _PRECISION)
+    # A union forgets the order of insertion, so that only the set of employers decides.
+    employers = F.hll_sketch_estimate(F.hll_union(sketch, sketch))
     return (
         stating(postings, "empresa")
         .withColumn("skill", F.explode(skill_set()))

@@ -39,7 +39,8 @@ def skill_tokens(postings: DataFrame, skills: Sequence[str] = SKILLS) -> DataFra
 def skills_by_description(postings: DataFrame, skills: Sequence[str] = SKILLS) -> DataFrame:
     """All skill tokens of the postings that share a description, sorted and with repeats.
 
-    Copies of a text are counted, not collected, and the text is split only once.
+    Copies of a text are counted, not collected, and the text is split only once. The list itself
+    still grows with the copies; `skill_tokens` gives the same facts in rows of bounded size.
     """
     texts = postings.groupBy("descricao_vaga").count()
     repeated = F.transform("found", lambda skill: F.array_repeat(skill, F.col("count").cast("int")))

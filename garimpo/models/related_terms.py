@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 from garimpo.functions.skills import skill_words
 from garimpo.functions.text import fold_accents
 from garimpo.models.learning import stop_words
-from garimpo.operators.lookup import Lookup, attach
+from garimpo.operators.lookup import attach
 from garimpo.operators.ranking import top_per_group
 from garimpo.sources.workspace import checkpoint
 from garimpo.vocabulary import SKILLS
 
 # Names such as "c++", "c#" and "s3" are words too.
 _WORD = "[a-z][a-z0-9+#]*"
-_REACH = (-2, -1, 1, 2)
+# How far a context lies from its term, and the mark that tells on which side.
+_REACH = {-2: "<", -1: "<", 1: ">", 2: ">"}
 
 
 def related_skill_terms(
@@ -56,9 +57,12 @@ def _neighbour_counts(postings: DataFrame, skills: Sequence[str]) -> DataFrame:
     """
     phrases = "|".join(f"{' '.join(skill_words(s))}\\b" for s in skills if len(skill_words(s)) > 1)
     terms = F.regexp_extract_all("sentence", F.lit(f"{phrases}|{_WORD}" if phrases else _WORD), 0)
-    around = (F.get("terms", F.col("position") + step) for step in _REACH)
+    around = (
+        F.concat(F.lit(side), F.get("terms", F.col("position") + step))
+        for step, side in _REACH.items()
+    )
     nearby = F.array_compact(F.array(*around))
-    text = F.lower(fold_accents("descricao_vaga"))
+    text = F.replace(F.lower(fold_accents("descricao_vaga")), F.lit("-"), F.lit(" "))
     return checkpoint(
         postings.select("descricao_vaga")
         .distinct()
@@ -81,9 +85,8 @@ def _unit_vectors(counts: DataFrame, min_uses: int) -> DataFrame:
     terms = counts.groupBy("term").agg(
         F.sum(F.when(~is_pair, count)).alias("uses"), F.sum(F.when(is_pair, count)).alias("of_term")
     )
-    # Nearness is mutual, so a word has as many pairs as a context as it has as a term.
-    terms = Lookup.of(terms.where(F.col("uses") >= min_uses))
-    contexts = terms.part(terms.table.select("term", "of_term").toDF("context", "of_context"))
+    terms = terms.where(F.col("uses") >= min_uses)
+    contexts = pairs.groupBy("context").agg(F.sum(count).alias("of_context"))
     everything = pairs.agg(F.sum(count)).scalar()
     information = F.log((count / F.col("of_term")) * (everything / F.col("of_context")))
     weights = checkpoint(

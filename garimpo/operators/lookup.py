@@ -20,7 +20,7 @@ _SALT = "_salt"
 
 @dataclass(frozen=True)
 class Lookup:
-    """A table together with an upper bound on its size in bytes."""
+    """A table together with its measured size in bytes, or that of a table it is part of."""
 
     table: DataFrame
     size: int

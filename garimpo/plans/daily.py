@@ -73,7 +73,7 @@ class DailyRefresh:
     def run(
         self, bronze: DataFrame, max_days: int | None = None, rebuild: Collection[date] = ()
     ) -> None:
-        """Build what is missing, and the days in `rebuild` again, for example after a late load."""
+        """Build the days that are missing or have gained rows since, and those in `rebuild`."""
         self.build_silver(bronze, max_days, rebuild)
         self.build_gold()
 
@@ -82,8 +82,10 @@ class DailyRefresh:
     ) -> list[date]:
         """Clean the days that are due, or only the oldest `max_days` of them; return those days."""
         day = utc_day("scraped_at")
-        present = {row[0] for row in bronze.select(day).distinct().collect()}
-        days = sorted(present - (self.silver.builds().keys() - set(rebuild)))[:max_days]
+        loaded = set(bronze.groupBy(day).count().collect())
+        cleaned = set(self.silver.journal.read().select("day", "bronze_rows").collect())
+        days = sorted(d for d, rows in loaded if (d, rows) not in cleaned or d in rebuild)
+        days = days[:max_days]
         if days:
             start, end = (datetime.combine(d, time(), UTC) for d in (days[0], days[-1]))
             in_period = F.col("scraped_at").between(start, end + timedelta(days=1))

@@ -91,8 +91,8 @@ class Crawl:
 
     @cached_property
     def _current_pages(self) -> Lookup:
-        stored = self.pages.where(F.isnotnull("html")).select("url", *FETCH_ORDER)
-        return Lookup.of(latest(stored, ["url"], FETCH_ORDER).select("url", "page_id"))
+        stored = self.pages.where(F.isnotnull("html")).select("url", "kind", *FETCH_ORDER)
+        return Lookup.of(latest(stored, ["url"], FETCH_ORDER).drop("fetched_at"))
 
     @cached_property
     def _links(self) -> Lookup:
@@ -109,8 +109,12 @@ class Crawl:
 
     def _pages_for(self, readers: DataFrame) -> DataFrame:
         """The pages that `readers` point to, each with the board whose layout is to be applied."""
-        stored = spread(self.pages.select("page_id", "url", "html"))
-        return attach(stored, readers.select(*_READING).distinct(), ["page_id"], "inner")
+        wanted = Lookup.of(readers.select(*_READING, "kind").distinct())
+        stored = spread(self.pages.select("page_id", "kind", "url", "html"))
+        if not wanted.fits:
+            # The pages have to be shuffled, so those of the other kind are left out first.
+            stored = attach(stored, wanted.table.select("kind").distinct(), ["kind"], "left_semi")
+        return attach(stored, wanted, ["page_id", "kind"], "inner").drop("kind")
 
 
 def write_extract(crawl: Crawl, extract_path: str, rejected_path: str) -> DataFrame:

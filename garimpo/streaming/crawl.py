@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from garimpo.functions.dates import HOUR_MICROS, hours_between
+from garimpo.functions.dates import hours_between
 from garimpo.operators.ordered import Ordered
 from garimpo.schema import FETCH_ORDER
 from garimpo.sources.pages import card_links
 from garimpo.sources.workspace import checkpoint
-from garimpo.streaming.job import StreamJob
+from garimpo.streaming.job import StreamJob, time_span
 
 _CARD = ("listing_id", "card_pos", "url", "listed_at")
 
@@ -42,11 +42,7 @@ class CardFetchStream(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         pages = checkpoint(batch)
-        micros = F.unix_micros("fetched_at")
-        margin = self.hours * HOUR_MICROS
-        bounds = pages.agg(F.min(micros) - margin, F.max(micros) + margin).first()
-        period = [F.timestamp_micros(F.lit(bound).cast("long")) for bound in bounds]
-
+        period = time_span(pages, "fetched_at", self.hours)
         new_details = pages.where(F.col("kind") == "detail").select("url", *FETCH_ORDER)
         new_cards = (
             pages.select("page_id", F.posexplode("links"), "fetched_at")

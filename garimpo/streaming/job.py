@@ -2,13 +2,25 @@
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from garimpo.functions.dates import HOUR_MICROS
 from garimpo.sources.batch_table import BatchTable, Merge
 
 
+def time_span(batch: DataFrame, time: str, margin_hours: int = 0) -> tuple[Column, Column]:
+    """The batch's first and last instant, widened by a margin; nulls if the batch is empty.
+
+    They are literals, so a filter on them lets Parquet skip what was stored for other times.
+    """
+    micros, margin = F.unix_micros(time), margin_hours * HOUR_MICROS
+    first, last = batch.agg(F.min(micros) - margin, F.max(micros) + margin).first()
+    return tuple(F.timestamp_micros(F.lit(bound).cast("long")) for bound in (first, last))
+
+
 class StreamJob(ABC):
     """A stream that is applied, batch by batch, to tables under one root folder.
 

@@ -11,12 +11,13 @@ from garimpo.functions.pay import monthly_salary
 from garimpo.operators.lookup import Lookup, attach
 from garimpo.operators.ordered import Ordered
 from garimpo.operators.ranking import earliest, latest
+from garimpo.operators.totals import add_up
 from garimpo.plans.incremental import RecordLedger, unseen_records
 from garimpo.plans.silver import fold_columns
 from garimpo.schema import RECORD_KEY, SIGHTING_ORDER
 from garimpo.sources.batch_table import BATCH
 from garimpo.sources.workspace import checkpoint
-from garimpo.streaming.job import StreamJob
+from garimpo.streaming.job import StreamJob, time_span
 
 _SIGHTING = "run_id bigint, id bigint, url string, scraped_at timestamp"
 
@@ -33,52 +34,61 @@ class SpellStream(StreamJob):
     """The unbroken periods in which each posting was online.
 
     A spell ends after more than `gap_hours` without a sighting, and a late sighting can join two
-    spells. Only the spells are stored, and a batch reworks only those of its own postings.
+    spells. A batch reads back only its own postings' spells near its own time. It stores the
+    reworked spells, and withdraws the former ones by storing them with negative sightings.
     """
 
     def __init__(self, spark: SparkSession, root: str, gap_hours: int = 72):
         super().__init__(spark, root)
         self.gap_hours = gap_hours
         self.ledger = RecordLedger(spark, f"{root}/ledger")
-        spell = "struct<first_seen: timestamp, last_seen: timestamp, sightings: bigint>"
-        newest = partial(latest, keys=["url"], order=[BATCH])
-        self.spells = self.table("spells", f"url string, spells array<{spell}>", newest)
+        self.spells = self.table(
+            "spells",
+            "url string, first_seen timestamp, last_seen timestamp, sightings bigint",
+            self._net,
+        )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select("url", *SIGHTING_ORDER)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         records = self.ledger.admit(batch, batch_id)
+        start, end = time_span(records, "scraped_at", self.gap_hours)
+        in_reach = (F.col("last_seen") >= start) & (F.col("first_seen") <= end)
+        former = _of_same_postings(self.spells.read(before=batch_id).where(in_reach), records)
         # Sightings within one gap-long slot share a spell, so a posting has few pieces.
         pieces = records.groupBy("url", F.window("scraped_at", f"{self.gap_hours} hours")).agg(
             F.min("scraped_at").alias("first_seen"),
             F.max("scraped_at").alias("last_seen"),
             F.count("*").alias("sightings"),
         )
-        known = _of_same_postings(self.spells.read(before=batch_id), records)
-        pieces = pieces.drop("window").unionByName(known.select("url", F.inline("spells")))
-        self.spells.add(batch_id, self._join_up(pieces))
+        reworked = self._join_up(pieces.drop("window").unionByName(former))
+        withdrawn = former.withColumn("sightings", -F.col("sightings"))
+        self.spells.add(batch_id, reworked.unionByName(withdrawn))
 
     def read(self) -> DataFrame:
-        return self.spells.read().select("url", F.inline("spells"))
+        return self.spells.read()
 
     def _join_up(self, pieces: DataFrame) -> DataFrame:
         in_order = Window.partitionBy("url").orderBy("first_seen", "last_seen")
         reached = F.max("last_seen").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-        spell = F.struct(
-            F.min("first_seen").alias("first_seen"),
-            F.max("last_seen").alias("last_seen"),
-            F.sum("sightings").alias("sightings"),
-        )
         return (
             pieces.withColumn("after_gap", hours_between(reached, "first_seen") > self.gap_hours)
-            .withColumn("number", F.count_if("after_gap").over(in_order))
-            .groupBy("url", "number")
-            .agg(spell.alias("spell"))
-            .groupBy("url")
-            .agg(F.sort_array(F.collect_list("spell")).alias("spells"))
+            .withColumn("spell", F.count_if("after_gap").over(in_order))
+            .groupBy("url", "spell")
+            .agg(
+                F.min("first_seen").alias("first_seen"),
+                F.max("last_seen").alias("last_seen"),
+                F.sum("sightings").alias("sightings"),
+            )
+            .drop("spell")
         )
 
+    @staticmethod
+    def _net(rows: DataFrame) -> DataFrame:
+        spells = add_up(rows, ["url", "first_seen", "last_seen"], ["sightings"])
+        return spells.where(F.col("sightings") != 0)
+
 
 class SalaryChangeStream(StreamJob):
     """An event for each sighting whose pay differs from the posting's previous stated pay.
@@ -101,8 +111,9 @@ class SalaryChangeStream(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         stored = self.salaries.read(before=batch_id)
         fresh = checkpoint(unseen_records(batch, stored))
+        known = self._context(_of_same_postings(stored, fresh), fresh)
         timeline = fresh.withColumn("fresh", F.lit(True)).unionByName(
-            _of_same_postings(stored, fresh).withColumn("fresh", F.lit(False))
+            known.withColumn("fresh", F.lit(False))
         )
         steps = (
             Ordered.of(timeline, ["url"], SIGHTING_ORDER)
@@ -117,6 +128,14 @@ class SalaryChangeStream(StreamJob):
     def read(self) -> DataFrame:
         return self.events.read()
 
+    @staticmethod
+    def _context(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+        """The salaries from the batch's time on, and each posting's last one before that."""
+        start, _ = time_span(fresh, "scraped_at")
+        is_older = F.col("scraped_at") < start
+        last_before = latest(stored.where(is_older), ["url"], SIGHTING_ORDER)
+        return stored.where(~is_older).unionByName(last_before)
+
     def _standing(self, rows: DataFrame) -> DataFrame:
         return latest(rows, RECORD_KEY, [BATCH]).where(self.is_change)
 

@@ -7,24 +7,31 @@ from garimpo.operators.lookup import BROADCAST_SETTING
 from garimpo.session import get_session
 from tests.awkward import write_awkward_tables
 
+# Thousands of tiny jobs never repay compiling their code or reserving large pages of memory.
+FOR_TINY_JOBS = {
+    "spark.driver.extraJavaOptions": (
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+    ),
+    "spark.sql.codegen.wholeStage": "false",
+    "spark.sql.codegen.factoryMode": "NO_CODEGEN",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.buffer.pageSize": "1m",
+    "spark.default.parallelism": "2",
+    "spark.sql.shuffle.partitions": "4",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A local session that retries a task once. No result may depend on its time zone."""
-    session = get_session(
-        "garimpo-tests",
-        {
-            "spark.master": "local[*,2]",
-            "spark.driver.memory": "6g",
-            # Thousands of tiny jobs never repay the optimising compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
-            "spark.default.parallelism": "2",
-            "spark.sql.shuffle.partitions": "4",
-            "spark.sql.session.timeZone": "America/Sao_Paulo",
-            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-            "spark.ui.showConsoleProgress": "false",
-        },
-    )
+    settings = {
+        "spark.master": "local[*,2]",
+        "spark.driver.memory": "4g",
+        "spark.sql.session.timeZone": "America/Sao_Paulo",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        "spark.ui.showConsoleProgress": "false",
+    }
+    session = get_session("garimpo-tests", settings | FOR_TINY_JOBS)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -7,7 +7,7 @@ from collections import defaultdict
 import pytest
 
 from garimpo.analytics.similarity import similar_postings
-from garimpo.analytics.sketches import daily_summaries, posting_reach
+from garimpo.analytics.sketches import daily_summaries, employers_by_skill, posting_reach
 from garimpo.queries import history, salaries, skills, sql
 from garimpo.vocabulary import SKILLS
 from tests.support import dicts, frame, posting, run_sql, table_rows
@@ -33,6 +33,16 @@ def test_employers_by_skill(spark, data_dir):
     assert_close_counts(skills.approx_employers_by_skill(spark, data_dir), run_sql(data_dir, exact))
 
 
+def test_further_postings_of_known_employers_leave_the_estimate(spark):
+    def estimate(postings, partitions):
+        archive = spark.range(0, postings, 1, partitions).selectExpr(
+            "string(id % 20000) AS empresa", "'sql' AS descricao_vaga", "'Natal' AS localizacao"
+        )
+        return employers_by_skill(archive).first().employers
+
+    assert estimate(20_000, 1) == estimate(50_000, 3) == pytest.approx(20_000, rel=0.05)
+
+
 def test_posting_reach(spark, data_dir):
     exact = f"""
         SELECT site, grain, CAST(date_trunc(grain, {sql.utc_day("scraped_at")}) AS DATE),

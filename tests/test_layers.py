@@ -158,7 +158,9 @@ def test_daily_refresh_resumes_after_a_crash_and_rebuilds_single_days(
     assert finished.items() <= stored_files(tmp_path).items()
 
     finished = stored_files(tmp_path)
-    corrected = [*three_days[:-1], sighting(3, 1, hours=96, nome_vaga="Motorista")]
-    resumed.run(frame(spark, corrected, "bronze_postings"), rebuild=[third])
-    assert_rows(resumed.reconciliation(), [*report[:2], (third, 1, 0, 1, 0, 0, None)])
+    late, corrected = sighting(4, 1, hours=25), sighting(3, 1, hours=96, nome_vaga="Motorista")
+    reloaded = frame(spark, [*three_days[:-1], late, corrected], "bronze_postings")
+    resumed.run(reloaded, rebuild=[third])
+    report[1:] = [(second, 2, 0, 1, 1, 1, None), (third, 1, 0, 1, 0, 0, None)]
+    assert_rows(resumed.reconciliation(), report)
     assert finished.items() <= stored_files(tmp_path).items()

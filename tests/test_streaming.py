@@ -101,6 +101,14 @@ def test_a_late_salary_takes_over_the_event_of_the_sighting_after_it(spark, root
     assert_rows(deliver(job, [raised]), [(2, 1, "u", at(2), 1000.0, 2000.0)])
 
 
+def test_a_salary_is_compared_with_the_last_one_however_old(spark, root, deliver):
+    first, second, third = (sighting(n, 1, hours=n**5, faixa_salario=f"R$ {n}") for n in (1, 2, 5))
+    job = SalaryChangeStream(spark, root)
+    deliver(job, [first, second])
+    events = deliver(job, [third]).select("run_id", "old_salary", "new_salary")
+    assert_rows(events, [(2, 1.0, 2.0), (5, 2.0, 5.0)])
+
+
 def test_a_horizon_bounds_the_skill_state(spark, root, deliver):
     job = SkillWindowStream(spark, root, days=1, horizon="2 days")
     deliver(job, [sighting(1, 1, "a", hours=0), sighting(2, 1, "a", hours=240)])
