@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import logging
+import re
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import date
@@ -131,8 +132,10 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> Refresh:
     return Refresh(spark, args.root, args.today, *options)
 
 
-def _switches(options: type) -> list[str]:
-    return [field.name for field in fields(options) if field.type is bool]
+def _switches(options: type) -> dict[str, str]:
+    """The boolean options of a class, each with its line in the class's docstring."""
+    explained = dict(re.findall(r"^ +(\w+): (.*)", options.__doc__, re.MULTILINE))
+    return {field.name: explained[field.name] for field in fields(options) if field.type is bool}
 
 
 def _options(options: type, args: argparse.Namespace):
@@ -153,8 +156,9 @@ def _parser() -> argparse.ArgumentParser:
             source.add_argument("--uploads", help="a Parquet table of uploaded files")
         for location in locations:
             added.add_argument(f"--{location}", required=True, metavar="PATH")
-        for switch in (switch for group in options for switch in _switches(group)):
-            added.add_argument(f"--{switch.replace('_', '-')}", action="store_true")
+        for group in options:
+            for switch, text in _switches(group).items():
+                added.add_argument(f"--{switch.replace('_', '-')}", action="store_true", help=text)
         return added
 
     day = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}

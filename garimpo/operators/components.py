@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from garimpo.operators.lookup import Lookup, attach
-from garimpo.sources.workspace import checkpoint
+from garimpo.sources.tables import write_parquet
+from garimpo.sources.workspace import checkpoint, new_folder
 
 # Arrow batches that a task merges at a time, which bounds its memory at about a million edges.
 _BATCHES_PER_CHUNK = 100
@@ -32,10 +33,11 @@ def links_by_shared_value(members: DataFrame, node: str, value: str) -> DataFram
 def with_component(nodes: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     """Add `component`: one arbitrary node, the same for all nodes that `edges` connect."""
     steps = []
-    remaining = _proper(edges)
-    while remaining.size:
-        steps.append(Lookup.of(_merge_targets(remaining.table, seed=len(steps))))
-        remaining = _proper(_follow(_follow(remaining.table, "a", steps[-1]), "b", steps[-1]))
+    remaining = _distinct_edges(edges)
+    while not remaining.isEmpty():
+        merges = Lookup.of(_merge_targets(remaining, seed=len(steps)))
+        remaining = _distinct_edges(_follow(_follow(remaining, "a", merges), "b", merges))
+        steps.append(merges)
 
     labelled = nodes.withColumn("component", F.col(node))
     if not steps:
@@ -46,9 +48,15 @@ def with_component(nodes: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     return _follow(labelled, "component", merges)
 
 
-def _proper(edges: DataFrame) -> Lookup:
+def _distinct_edges(edges: DataFrame) -> DataFrame:
+    """The edges without loops and repeats, as a written table.
+
+    A checkpoint would inherit the joins' size estimate. That is cubed in every step, and soon has
+    so many digits that planning stalls.
+    """
     ordered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return Lookup.of(ordered.where(F.col("a") != F.col("b")).distinct())
+    distinct = ordered.where(F.col("a") != F.col("b")).distinct()
+    return write_parquet(distinct, new_folder(edges.sparkSession, "edges"))
 
 
 def _follow(rows: DataFrame, column: str, merges: Lookup) -> DataFrame:

@@ -82,10 +82,9 @@ class DailyRefresh:
     ) -> list[date]:
         """Clean the days that are due, or only the oldest `max_days` of them; return those days."""
         day = utc_day("scraped_at")
-        loaded = set(bronze.groupBy(day).count().collect())
-        cleaned = set(self.silver.journal.read().select("day", "bronze_rows").collect())
-        days = sorted(d for d, rows in loaded if (d, rows) not in cleaned or d in rebuild)
-        days = days[:max_days]
+        loaded = dict(bronze.groupBy(day).count().collect())
+        cleaned = dict(self.silver.journal.read().select("day", "bronze_rows").collect())
+        days = sorted(d for d in loaded if loaded[d] > cleaned.get(d, 0) or d in rebuild)[:max_days]
         if days:
             start, end = (datetime.combine(d, time(), UTC) for d in (days[0], days[-1]))
             in_period = F.col("scraped_at").between(start, end + timedelta(days=1))

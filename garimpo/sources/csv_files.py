@@ -50,7 +50,9 @@ def file_records(spark: SparkSession, source: str) -> DataFrame:
     """
     reader = spark.read.options(**_READING, columnNameOfCorruptRecord=MALFORMED)
     records = reader.csv(source, StructType([*UNTYPED_POSTING]).add(MALFORMED, "string"))
-    return records.select("_metadata.file_name", *records.columns)
+    # Spark gives the name as it stands in a URI, where a plus sign is not a space.
+    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    return records.select(name.alias("file_name"), *records.columns)
 
 
 def upload_records(uploads: DataFrame, schema: StructType = UNTYPED_POSTING) -> DataFrame:

@@ -54,9 +54,9 @@ def test_uploads_keep_hostile_values(spark, ending):
 @pytest.mark.parametrize("ending", ["\n", "\r\n"])
 def test_files_keep_hostile_values_but_for_their_own_line_ending(spark, tmp_path, ending):
     rows = hostile_rows(1000)
-    (tmp_path / "f.csv").write_bytes(as_text(rows, ending).encode())
+    (tmp_path / "a b+c%.csv").write_bytes(as_text(rows, ending).encode())
     expected = [
-        ("f.csv", str(id), *(text.replace(ending, "\n") or None for text in texts), None)
+        ("a b+c%.csv", str(id), *(text.replace(ending, "\n") or None for text in texts), None)
         for id, *texts in rows
     ]
     assert_rows(file_records(spark, str(tmp_path)), expected)
