@@ -38,6 +38,7 @@ def employer_cohorts(postings: DataFrame) -> DataFrame:
     """How many of the employers that first posted in a month post again in later months."""
     used = dated(stating(postings, "empresa")).withColumn("month", F.trunc("day", "month"))
     months_since = F.months_between("month", "cohort").cast("int")
+    # Everyone posts in their first month, so that month has the most. Windows see a row per month.
     cohort_size = F.max("employers").over(Window.partitionBy("cohort"))
     return (
         count_by(used, "empresa", "month")

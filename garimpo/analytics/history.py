@@ -131,6 +131,7 @@ def posting_survival(bronze: DataFrame, grace_days: int = 3) -> DataFrame:
     """The Kaplan-Meier curve of how many days postings stay on each board.
 
     A posting has ended once it has been absent for `grace_days`; until then it is censored.
+    Postings are counted per first and last day, so the windows are bounded by the calendar.
     """
     spans = _spans(bronze).groupBy("site", "first_day", "last_day").count()
     absence = F.datediff(F.max("last_day").over(Window.partitionBy("site")), "last_day")

@@ -47,6 +47,7 @@ def similar_postings(postings: DataFrame, count: int = 5, quality: float = 0.9)
         .agg(F.min("id").alias("profile"), offers.alias("offers"))
         .withColumn("size", F.size("features"))
     )
+    # One number per profile size, from which the cost of a depth is known in advance.
     sizes = dict(profiles.groupBy("size").count().collect())
 
     elsewhere = F.filter("candidates", lambda other: other["empresa"] != F.col("empresa"))

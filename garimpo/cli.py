@@ -185,7 +185,7 @@ def _parser() -> argparse.ArgumentParser:
 
     streaming = command(stream, "input", "root")
     streaming.add_argument("job", choices=_STREAMS)
-    streaming.add_argument("--every", help='keep running at an interval such as "5 minutes"')
+    streaming.add_argument("--every", help='keep running at an interval such as "1 hour"')
     streaming.add_argument("--files-per-batch", type=int)
     streaming.add_argument("--archive", help="the silver table that high-pay-alerts compares with")
 

@@ -10,7 +10,8 @@ from garimpo.functions.text import SPACE_PATTERN, as_column
 
 HOUR_MICROS = 3_600_000_000
 _DAY_MICROS = 24 * HOUR_MICROS
-_ISO_DATE = r"\d{4}-\d{2}-\d{2}"
+_ISO_DATE = r"\p{Nd}{4}-\p{Nd}{2}-\p{Nd}{2}"
+_OTHER_DIGITS = "".join(filter(str.isdecimal, map(chr, range(0x80, 0x10000))))
 _PUBLISHED_ON = rf"(?iu)publicada{SPACE_PATTERN}*em{SPACE_PATTERN}*"
 
 
@@ -26,6 +27,13 @@ def hours_between(start: Column | str, end: Column | str) -> Column:
     return (F.unix_micros(end) - F.unix_micros(start)) / HOUR_MICROS
 
 
+def _first_number(text: Column) -> Column:
+    """The first run of digits, in whichever script; null if there is none or it is too large."""
+    digits = F.regexp_extract(text, r"\p{Nd}+", 0)
+    values = "".join(str(int(digit)) for digit in _OTHER_DIGITS)
+    return F.translate(digits, _OTHER_DIGITS, values).try_cast("int")
+
+
 def _iso_day(text: Column) -> Column:
     return F.when(text.rlike(rf"^(?!0000){_ISO_DATE}\z"), text.try_cast("date"))
 
@@ -53,7 +61,7 @@ def normalize_date(folded: Column | str, today: Column | date) -> Column:
     earliest = F.lit("0001-01-01").cast("date")
 
     def rewrite(text: Column) -> Column:
-        days = F.regexp_extract(text, r"\d+", 0).try_cast("int")
+        days = _first_number(text)
         days_ago = F.when(days <= F.datediff(today, earliest), F.date_sub(today, days))
         return (
             F.when(text.rlike(f"^{_ISO_DATE}"), _day_first(_iso_day(text)))

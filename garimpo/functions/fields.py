@@ -12,8 +12,9 @@ from garimpo import vocabulary
 from garimpo.functions.text import SPACE_PATTERN, as_column, contains_any, fold_text, strip
 
 _FINAL_STATE_CODE = r"(?=[A-Z]{2}\n?\z)(?<![\p{L}\p{N}_])[A-Z]{2}"
-_CLOCK_TIMES = rf"\d{{2}}:\d{{2}}(?:{SPACE_PATTERN}*-{SPACE_PATTERN}*\d{{2}}:\d{{2}})*+"
-_TEXT_WITH_HOURS = r"(?s)^.*?\dh.*"
+_CLOCK_TIME = r"\p{Nd}{2}:\p{Nd}{2}"
+_CLOCK_TIMES = rf"{_CLOCK_TIME}(?:{SPACE_PATTERN}*-{SPACE_PATTERN}*{_CLOCK_TIME})*+"
+_TEXT_WITH_HOURS = r"(?s)^.*?\p{Nd}h.*"
 
 
 def is_data_role(

@@ -51,6 +51,7 @@ def fold_accents(text: Column | str) -> Column:
     Case and padding are kept, and letters without a decomposition, such as ß and ø, stay.
     Spark has no normalising function, so this calls two libraries that it ships with. Swapping
     the Latin-1 letters settles nearly all Portuguese text; only the rest is decomposed.
+    Spark treats such calls as nondeterministic, so select the result before joining on it.
     """
 
     def decompose(rest: Column) -> Column:

@@ -14,7 +14,8 @@ from garimpo.schema import SIGHTING_ORDER
 from garimpo.sources.workspace import checkpoint
 from garimpo.vocabulary import DEFAULT_SENIORITY
 
-# Together these fix the size of a model, whatever the data.
+# Together these fix the size of a model, whatever the data. Postings with a label beyond the
+# commonest ones are not learned from, but they get a prediction like any other.
 _FEATURES = 1 << 14
 _MAX_CLASSES = 32
 

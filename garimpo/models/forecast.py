@@ -31,6 +31,7 @@ def forecast_demand(postings: DataFrame, days: int = 28, max_weeks: int = 78) ->
     offset = F.col("offset")
     history = F.when(offset.between(-7 * weeks, -1), F.col("postings")).otherwise(0)
     recent = F.when(offset.between(-days, -1), F.col("postings")).otherwise(0)
+    # Weeks count from the middle of the history, which makes the least-squares slope a plain sum.
     week = F.floor(offset / 7) + (weeks + 1) / 2
     per_week = 12 / (weeks**3 - weeks) if weeks >= _MIN_TREND_WEEKS else 0.0
     lines = daily.groupBy(_LEVEL).agg(

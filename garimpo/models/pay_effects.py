@@ -18,6 +18,7 @@ def employer_pay_effects(
     further than `tolerance` from that minimum. There is an unknown per employer, too many for a
     coefficient vector on one machine, so the normal equations are solved as tables.
     """
+    # Employers and jobs are unknowns of one system. The prefix keeps their names apart.
     employer = F.concat(F.lit("@"), "empresa")
     job = F.to_json(F.array("nome_vaga", "nivel_experiencia"))
 

@@ -44,6 +44,7 @@ def skill_segments(postings: DataFrame, clusters: int = 8, seed: int = 1) -> Seg
         assigned.groupBy("cluster").agg(size.alias("postings"), F.array(*shares).alias("share"))
     )
     squares = F.zip_with("flags", "share", lambda flag, share: F.pow(flag - share, 2))
+    # There is one centre per cluster, so the broadcast is tiny.
     placed = assigned.join(F.broadcast(centres), "cluster").select(
         "skills", "cluster", F.aggregate(squares, F.lit(0.0), lambda a, b: a + b).alias("distance")
     )

@@ -80,6 +80,7 @@ def _telling_words(texts: DataFrame, total: int, count: int) -> list[str]:
 
 
 def _with_main_topic(themes: DataFrame, mixes: DataFrame) -> Topics:
+    """Name each mix's main topic. `themes` has one row per topic, so it can be broadcast."""
     weight = F.array_max("mix")
     postings = (
         mixes.withColumn("mix", F.when(weight > 0, F.col("mix")))

@@ -22,6 +22,8 @@ def solve(
     Only three sums per step leave the executors.
     """
     diagonal, solution, residual, direction, response = map(F.col, _STATE)
+    # `product` is the matrix times the scaled residual, of which `pull` is the off-diagonal part.
+    # `response` is the matrix times the search direction, updated without a second product.
     scaled = residual / diagonal
     product = residual + F.col("pull")
     sums = F.sum(residual * scaled), F.sum(product * scaled), F.sum(residual * residual)

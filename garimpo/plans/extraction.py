@@ -15,7 +15,7 @@ from garimpo.schema import FETCH_ORDER, POSTING_COLUMNS
 from garimpo.sources.csv_files import write_csv
 from garimpo.sources.layouts import LAYOUTS, Layout
 from garimpo.sources.pages import card_links, detail_pages, join_lists, read_postings
-from garimpo.sources.tables import spread, write_parquet
+from garimpo.sources.tables import spread_documents, write_parquet
 from garimpo.sources.workspace import checkpoint
 
 CARD_COLUMNS = ("search_id", "card_pos", "url", "page_id")
@@ -110,7 +110,7 @@ class Crawl:
     def _pages_for(self, readers: DataFrame) -> DataFrame:
         """The pages that `readers` point to, each with the board whose layout is to be applied."""
         wanted = Lookup.of(readers.select(*_READING, "kind").distinct())
-        stored = spread(self.pages.select("page_id", "kind", "url", "html"))
+        stored = spread_documents(self.pages.select("page_id", "kind", "url", "html"))
         if not wanted.fits:
             # The pages have to be shuffled, so those of the other kind are left out first.
             stored = attach(stored, wanted.table.select("kind").distinct(), ["kind"], "left_semi")
@@ -157,6 +157,7 @@ def extraction_totals(crawl: Crawl) -> DataFrame:
 def selector_health(pages: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
     """How often each required field is not found, per board and day, to spot a layout change."""
     details = detail_pages(pages, layouts).withColumn("day", utc_day("fetched_at"))
+    # Reduced to one row per combination of missing fields, so the window below stays small.
     patterns = read_postings(details, layouts).groupBy("site", "day", "missing").count()
     alone = F.when(F.size("missing") == 1, F.col("count")).otherwise(0)
     return (

@@ -60,6 +60,7 @@ def attach_market_measures(postings: DataFrame, within: Sequence[str] = ()) -> D
     for grouping, measures in _MEASURES.items():
         groups = totals.table.where(F.col("grouping") == grouping)
         if "share" in measures:
+            # There are only three work modes, so this window is tiny.
             everything = F.sum("postings").over(Window.partitionBy(*within, "grouping"))
             groups = groups.withColumn("share", F.col("postings") / everything)
         names = {"value": grouping} | {k: v for k, v in measures.items() if k in groups.columns}

@@ -9,7 +9,7 @@ from garimpo.operators.ranking import latest
 from garimpo.schema import LANDED_POSTING, UPLOAD_ORDER
 from garimpo.sources.csv_files import MALFORMED, read_csv, upload_records, write_csv
 from garimpo.sources.folders import require_finished
-from garimpo.sources.tables import spread, write_parquet
+from garimpo.sources.tables import spread_documents, write_parquet
 from garimpo.sources.workspace import cached, checkpoint
 
 
@@ -35,7 +35,7 @@ def current_uploads(uploads: DataFrame) -> DataFrame:
 
 def current_records(uploads: DataFrame) -> DataFrame:
     """The records of each file's newest upload. The choice is made without reading any text."""
-    texts = spread(uploads.select("drop_id", "file_name", "csv_text"))
+    texts = spread_documents(uploads.select("drop_id", "file_name", "csv_text"))
     current = attach(texts, current_uploads(uploads).select("drop_id"), ["drop_id"], "left_semi")
     return upload_records(current.drop("drop_id"))
 
@@ -72,7 +72,7 @@ def read_bronze(spark: SparkSession, path: str) -> DataFrame:
 
 def audit_uploads(uploads: DataFrame) -> DataFrame:
     """For every upload: is it current, a copy or cut off, and how many records are usable."""
-    texts = spread(uploads)
+    texts = spread_documents(uploads)
     facts = checkpoint(
         texts.select(
             "file_name",

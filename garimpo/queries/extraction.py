@@ -8,7 +8,7 @@ from garimpo.queries import inputs
 from garimpo.schema import TEXT_COLUMNS
 from garimpo.sources import pages
 from garimpo.sources.layouts import ALFA, BETA, LAYOUTS, Layout
-from garimpo.sources.tables import read_table, spread
+from garimpo.sources.tables import read_table, spread_documents
 from garimpo.sources.workspace import new_folder
 
 
@@ -19,7 +19,7 @@ def stored_crawl(spark: SparkSession, data_dir: str) -> extraction.Crawl:
 
 def _details(spark: SparkSession, data_dir: str, *layouts: Layout) -> DataFrame:
     details = pages.detail_pages(inputs.pages(spark, data_dir), layouts)
-    return spread(details.select("page_id", "site", "html"))
+    return spread_documents(details.select("page_id", "site", "html"))
 
 
 def search_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,4 +123,4 @@ def extraction_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def selector_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each required field is not found, per board and day."""
-    return extraction.selector_health(spread(inputs.pages(spark, data_dir)))
+    return extraction.selector_health(spread_documents(inputs.pages(spark, data_dir)))

@@ -15,7 +15,7 @@ from garimpo.queries.extraction import stored_crawl
 from garimpo.schema import POSTING_COLUMNS
 from garimpo.sources.csv_files import MALFORMED, read_csv, upload_records, write_csv
 from garimpo.sources.replay import arrival_batches
-from garimpo.sources.tables import spread, write_parquet
+from garimpo.sources.tables import spread, spread_documents, write_parquet
 from garimpo.sources.workspace import new_folder
 
 # The day from which relative dates count in a refresh that is given no other.
@@ -24,7 +24,7 @@ SNAPSHOT_DAY = date(2024, 11, 13)
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usable records of every uploaded CSV file, superseded ones included, with typed ids."""
-    texts = spread(inputs.uploads(spark, data_dir).select("drop_id", "csv_text"))
+    texts = spread_documents(inputs.uploads(spark, data_dir).select("drop_id", "csv_text"))
     return ingestion.usable_records(upload_records(texts)).drop(MALFORMED)
 
 

@@ -51,7 +51,14 @@ class BatchTable:
             raise ValueError(f"batch {batch_id} is older than the last batch in {self.path}")
         self._write("changes", batch_id, rows)
         if self.merge and sum(number > snapshot for number in changes) + 1 >= self.compact_every:
-            self._write("snapshots", batch_id, self.read())
+            self.compact()
+
+    def compact(self) -> str:
+        """Store the table as one plain Parquet folder, which any tool can read; return its path."""
+        last = self.next_batch() - 1
+        if last not in self._finished("snapshots"):
+            self._write("snapshots", last, self.read())
+        return self._folder("snapshots", last)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is now, or as it was before the given batch."""

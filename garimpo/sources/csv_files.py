@@ -23,6 +23,8 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+# A file with line breaks in its values is read by one task, so a long one continues in the next.
+_WRITING = {**_DIALECT, "lineSep": "\n", "emptyValue": "", "maxRecordsPerFile": "250000"}
 # Left unset, the escape's own escape would be NUL, which the reader would then drop from values.
 _READING = {**_DIALECT, "multiLine": "true", "charToEscapeQuoteEscaping": '"'}
 
@@ -34,7 +36,7 @@ _RECORD = rf"({_FIELD}(?:;{_FIELD})*+)(?:\r?\n|\z)"
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Replace the folder at `path` with CSV files, each of which has the header."""
-    write_folder(rows, path, "csv", **_DIALECT, lineSep="\n", emptyValue="")
+    write_folder(rows, path, "csv", **_WRITING)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = POSTING) -> DataFrame:

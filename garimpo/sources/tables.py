@@ -33,6 +33,17 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if scan.rdd.getNumPartitions() * 2 <= cores else scan
 
 
+def spread_documents(scan: DataFrame) -> DataFrame:
+    """`spread` for a table whose rows are whole pages or files.
+
+    Such a Parquet file often has one row group, which one task reads however many splits Spark
+    plans. So for a small table it is the files that count.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    is_small = scan.rdd.getNumPartitions() <= 2 * cores
+    return scan.repartition(cores) if is_small and len(scan.inputFiles()) < cores else scan
+
+
 def write_parquet(rows: DataFrame, path: str) -> DataFrame:
     """Replace the table at `path` and return it as stored."""
     write_folder(rows, path, "parquet")

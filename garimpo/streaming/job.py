@@ -48,7 +48,7 @@ class StreamJob(ABC):
         """The result after the last complete batch."""
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Start or resume: at an interval such as "5 minutes", or until the input runs out."""
+        """Start or resume: at an interval such as "1 hour", or until the input runs out."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.prepare(stream)

@@ -2,7 +2,7 @@
 
 import csv
 from collections import Counter
-from html.parser import HTMLParser
+from operator import itemgetter
 
 import pytest
 
@@ -12,7 +12,8 @@ from garimpo.schema import POSTING_COLUMNS, TEXT_COLUMNS
 from garimpo.sources import layouts
 from tests.boards import ALFA, BETA
 from tests.crawl import ACCEPTED, EXTRACTED, JOB, MISSING, PAGES, SEARCHES, A, B, flat, write_crawl
-from tests.support import assert_rows, at, dicts, physical_plan, table_rows
+from tests.plain_reader import PlainPage
+from tests.support import assert_rows, at, physical_plan, table_rows
 
 
 @pytest.fixture(scope="module")
@@ -132,48 +133,28 @@ def test_the_extract_is_csv_and_a_rerun_replaces_it(spark, as_if_large, data_dir
     assert spark.read.parquet(str(tmp_path / "rejected")).count() == 7
 
 
-class ClassedTexts(HTMLParser):
-    """A second, much simpler reader: the text of the first element with each class."""
-
-    def __init__(self, html):
-        super().__init__()
-        self.open, self.texts = [], {}
-        self.feed(html)
-
-    def handle_starttag(self, tag, attrs):
-        attrs = dict(attrs)
-        hidden = tag == "script" or "hidden" in attrs or "none" in attrs.get("style", "")
-        parts = None if hidden or any(outer is None for _, outer in self.open) else []
-        self.texts.setdefault(f".//{tag}[@class='{attrs.get('class')}']", parts)
-        self.open.append((tag, parts))
-
-    def handle_endtag(self, tag):
-        while self.open and self.open.pop()[0] != tag:
-            pass
-
-    def handle_data(self, data):
-        if all(parts is not None for _, parts in self.open):
-            for _, parts in self.open:
-                parts.append(data)
-
-
 @pytest.mark.parametrize(
-    ("query", "layout"),
-    [(queries.extract_layout_a, layouts.ALFA), (queries.extract_layout_b, layouts.BETA)],
+    ("query", "site"), [(queries.extract_layout_a, ALFA), (queries.extract_layout_b, BETA)]
 )
-def test_sample_pages_against_the_standard_parser(spark, medium_data, query, layout):
-    html = {page["page_id"]: page["html"] for page in table_rows(medium_data, "board_pages")}
-    by_class = {name: path for name, path in layout.fields.items() if path.endswith("']")}
-    postings = dicts(query(spark, medium_data))
-    assert postings
-    for posting in postings:
-        texts = ClassedTexts(html[posting["page_id"]]).texts
-        for name, path in by_class.items():
-            parts = texts.get(path)
-            if parts is None:
-                assert posting[name] == layout.defaults.get(name)
-            else:
-                assert posting[name] == " ".join("".join(parts).split())
+def test_sample_details_against_the_standard_parser(spark, large_data, query, site):
+    expected = [
+        {"page_id": page["page_id"], **PlainPage(page).posting()}
+        for page in table_rows(large_data, "board_pages")
+        if page["html"] and (page["site"], page["kind"]) == (site, "detail")
+    ]
+    assert_rows(query(spark, large_data), expected)
+
+
+def test_sample_listings_against_the_standard_parser(spark, large_data):
+    pages = sorted(table_rows(large_data, "board_pages"), key=itemgetter("fetched_at", "page_id"))
+    current = {page["url"]: page for page in pages if page["html"] is not None}
+    expected = [
+        (search["search_id"], position, link, current.get(link, {}).get("page_id"))
+        for search in table_rows(large_data, "searches")
+        if search["url_base"] in current
+        for position, link in enumerate(PlainPage(current[search["url_base"]]).links(), 1)
+    ]
+    assert_rows(queries.listing_cards(spark, large_data), expected)
 
 
 def test_every_sample_card_is_either_extracted_or_rejected(spark, medium_data):

@@ -101,6 +101,7 @@ def test_publication_dates(spark):
         "Publicada há 3 dias": "10/11/2024",
         "Há mais de 30 dias": "14/10/2024",
         "há 5 horas": "08/11/2024",
+        "há \N{ARABIC-INDIC DIGIT THREE} dias": "10/11/2024",
         "Publicada ontem": "12/11/2024",
         "Publicada hoje": "13/11/2024",
         "ontem às 9 da manhã": "04/11/2024",
@@ -176,6 +177,7 @@ def test_locations(spark):
         "Jornada\n40h semanais": "100% Home Office",
         "Santos, 40h": "Santos",
         "40H": "40H",
+        "\N{ARABIC-INDIC DIGIT SIX}h": "100% Home Office",
         "": "",
         None: None,
     }

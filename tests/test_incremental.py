@@ -40,6 +40,8 @@ def test_a_snapshot_replaces_the_batches_before_it(counts):
         counts.add(number, one(counts, 1))
     folders = {"/".join(path.split("/")[-3:-1]) for path in counts.read().inputFiles()}
     assert folders == {"snapshots/batch=1", "changes/batch=2"}
+    assert counts.compact() == counts.compact()
+    assert_rows(counts.spark.read.parquet(counts.compact()), [("k", 3)])
 
 
 def test_a_failed_or_half_written_batch_is_not_read_and_can_be_retried(counts):
