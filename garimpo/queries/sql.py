@@ -11,7 +11,7 @@ SKILL_LIST = str(list(SKILLS))
 LATEST_FIRST = "scraped_at DESC, run_id DESC, id DESC"
 RECORDS = "(SELECT DISTINCT * FROM bronze_postings)"
 
-# DuckDB has no NFKD. These are the compatibility characters that job adverts use.
+# DuckDB has no NFKD, so `fold` knows only the compatibility characters that job adverts use.
 _FULL_WIDTH = "".join(filter(str.isalnum, map(chr, range(0xFF10, 0xFF5B))))
 _ONE_TO_ONE = "ºª¹²³\N{NO-BREAK SPACE}" + _FULL_WIDTH
 _ONE_TO_MANY = "ﬁﬂ…™"
