@@ -4,7 +4,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
@@ -18,6 +18,11 @@ _SLOTS_PER_TASK = 16
 _SALT = "_salt"
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The size in bytes of the largest table that may be sent to every executor."""
+    return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
 @dataclass(frozen=True)
 class Lookup:
     """A table together with its measured size in bytes, or that of a table it is part of."""
@@ -34,8 +39,7 @@ class Lookup:
     @property
     def fits(self) -> bool:
         """Whether the table is small enough to be sent to every executor."""
-        limit = self.table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES))
-        return self.size <= int(limit)
+        return self.size <= broadcast_limit(self.table.sparkSession)
 
     def part(self, table: DataFrame) -> "Lookup":
         """A lookup for some of these rows or columns, measured anew only if the whole is large."""

@@ -7,6 +7,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under `spark.checkpoint.dir`.
@@ -33,6 +35,22 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def store(rows: DataFrame, label: str) -> DataFrame:
+    """Compute `rows` now and keep them as a compressed table in the shared folder.
+
+    Unlike a checkpoint, the table can be read by column and has a true size. Nothing needs the
+    shuffles that led to it any more, so Spark is told to release them at once.
+    """
+    spark = rows.sparkSession
+    path, before = new_folder(spark, label), spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        rows.write.parquet(path, compression="zstd")
+    finally:
+        spark.conf.set(_RELEASE_SHUFFLES, before)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def measured_checkpoint(rows: DataFrame, *totals: Column) -> tuple[DataFrame, list[float]]:
     """`checkpoint`, which also computes numeric aggregates in the same pass; 0 without rows."""
     # Not an `Observation`: in Spark 4.1, using one makes the session's ML models unserializable.
