@@ -48,7 +48,7 @@ class Sensitivity:
     """
 
     seed_words: int = 3
-    seed_chance: float = 1e-9
+    seed_chance: float = 1e-7
     min_similarity: float = 0.5
     least_words: int = 8
     sure_words: int = 13

@@ -1,7 +1,7 @@
 """Each corpus operator as a function of a session and a folder of input tables.
 
-Where SQL can state a result or its exact columns, a DuckDB statement stands beside the function.
-It is the plain, unscalable definition that the tests hold the Spark job to.
+Where SQL can state a result, a DuckDB statement stands beside the function. It is the plain,
+unscalable definition that the tests hold the Spark job to.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -46,22 +46,6 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-BASE_SCORES_SQL = r"""
-WITH tokens AS (
-    SELECT doc_id, coalesce(crc32(doc_id::VARCHAR) % 5 = 1, false) AS held_out,
-           unnest(list_append(regexp_extract_all(
-               translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ',
-                         'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+'), '')) AS token
-    FROM documents
-), counts AS (SELECT token, count(*) AS c FROM tokens WHERE NOT held_out GROUP BY token
-), totals AS (SELECT coalesce(sum(c), 0)::BIGINT AS n, count(*) AS v FROM counts)
-SELECT doc_id, held_out, count(*) AS n_tokens, count(c) AS n_known, n AS train_tokens,
-       sum(log10((coalesce(c, 0) + 0.5) / (n + 0.5 * (v + 1)))) AS base_score
-FROM tokens LEFT JOIN counts USING (token), totals
-GROUP BY doc_id, held_out, n
-"""
-
-
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's log10 probability under n-gram counts from four fifths of them."""
     documents, held_out = read_documents(spark, data_dir), _in_fold(1, 5)

@@ -54,6 +54,12 @@ class UnigramVocabulary:
         scores = {pieces.id_to_piece(number): pieces.get_score(number) for number in ordinary}
         return cls(scores, any(map(pieces.is_byte, ids)), model)
 
+    @property
+    def keeps_words_apart(self) -> bool:
+        """Whether no token, be it a piece or a run of unknown characters, reaches across words."""
+        spans_words = any(re.search(f"[^{SPACE_MARK}]{SPACE_MARK}", one) for one in self.scores)
+        return not spans_words and (self.byte_fallback or SPACE_MARK in self.scores)
+
 
 class PieceCounter:
     """The count-only Viterbi search over one vocabulary."""
@@ -95,9 +101,9 @@ def count_tokens(documents: DataFrame, vocabulary: UnigramVocabulary) -> DataFra
     """Add or replace `n_tokens`: how many pieces the whole text has, without special tokens.
 
     A null or empty text has none. All rows and other columns are kept, and nothing is shuffled.
-    Unless a piece reaches across words, each task searches every distinct word only once.
+    Unless a token reaches across words, each task searches every distinct word only once.
     """
-    by_word = not any(re.search(f"[^{SPACE_MARK}]{SPACE_MARK}", one) for one in vocabulary.scores)
+    by_word = vocabulary.keeps_words_apart
     shared = documents.sparkSession.sparkContext.broadcast(vars(vocabulary))
 
     @F.arrow_udf("long")
