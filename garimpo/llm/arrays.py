@@ -87,6 +87,11 @@ def raw_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8, bounds[-1], first), bounds
 
 
+def as_strings(strings: pa.Array) -> list[str]:
+    """`to_pylist` for strings, several times as fast."""
+    return strings.to_numpy(zero_copy_only=False).tolist()
+
+
 def cuts(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive slices whose sizes, that of their last item aside, add up to under `limit`."""
     firsts = np.flatnonzero(np.diff(bounds_of(sizes)[:-1] // limit, prepend=-1))

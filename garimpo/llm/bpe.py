@@ -36,7 +36,7 @@ def word_ids(documents: DataFrame, tokenizer_path: str) -> WordTable:
 
     @F.arrow_udf("binary")
     def merge_pieces(words: pa.Array) -> pa.Array:
-        return encode_words(*shared.value, words.to_pylist())
+        return encode_words(*shared.value, words)
 
     words = documents.select(F.explode(split_words(whole_text())).alias("word"))
     encoded = words.groupBy("word").count().withColumn("packed_ids", merge_pieces("word"))

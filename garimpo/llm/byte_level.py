@@ -7,8 +7,7 @@ text are the ids of its words, one after the other, if a word ends only at such
 
 import json
 import re
-from collections.abc import Sequence
-from itertools import batched, chain
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -16,14 +15,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from garimpo.llm.arrays import as_binary, bounds_of, raw_bytes
-from garimpo.llm.words import BLANKS, WordMemo, byte_class
+from garimpo.llm.arrays import as_binary, bounds_of, raw_bytes, slices
+from garimpo.llm.words import BLANKS, WordMemo, among
 
 CLOSING_MARKS = ".,;:!?"
 PACKED_ID = np.dtype("<u4")
 
 _WORD = rf"(?U)\s*+(?:\p{{L}}++(?![^\s{CLOSING_MARKS}])|\S*+)"
-_WORDS_PER_CALL = 256
+_WORDS_PER_TEXT = 128
+_BYTES_PER_CALL = 4096
 
 
 def load_tokenizer(path: str) -> Tokenizer:
@@ -79,14 +79,21 @@ def piece_lengths(tokenizer: Tokenizer) -> np.ndarray:
     return lengths
 
 
-def encode_words(tokenizer: Tokenizer, lengths: np.ndarray, words: Sequence[str]) -> pa.Array:
-    """The packed ids of each word. Many words share a call, and `lengths` tell where each ends."""
+def encode_words(tokenizer: Tokenizer, lengths: np.ndarray, words: pa.Array) -> pa.Array:
+    """The packed ids of each word.
+
+    The library has a high cost per text. So words that it would cut apart anyway are handed over
+    as one text, and the pieces' `lengths` tell where each word ends.
+    """
+    data, word_bounds = raw_bytes(words)
+    is_separate = ~_certain_cuts(data)[word_bounds]
+    is_separate[::_WORDS_PER_TEXT] = True
+    texts = as_binary(data, word_bounds[is_separate]).cast(pa.string())
     encodings = (
-        tokenizer.encode_batch_fast([some], is_pretokenized=True, add_special_tokens=False)[0]
-        for some in batched(words, _WORDS_PER_CALL)
+        tokenizer.encode_batch_fast([texts[part].to_pylist()], True, add_special_tokens=False)[0]
+        for part in slices(texts, _BYTES_PER_CALL)
     )
     ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), PACKED_ID)
-    _, word_bounds = raw_bytes(pa.array(words, pa.string()))
     return as_binary(ids, np.searchsorted(bounds_of(lengths.take(ids)), word_bounds))
 
 
@@ -97,16 +104,26 @@ def concatenate(packed: pa.Array, bounds: np.ndarray) -> tuple[np.ndarray, np.nd
 
 
 def encode_texts(texts: pa.Array, encode: WordMemo) -> tuple[np.ndarray, np.ndarray]:
-    """All ids of a batch and each text's run of them, for jobs that must not shuffle words.
-
-    Words end only after ASCII letters and marks here, which needs no Unicode tables.
-    """
+    """All ids of a batch and each text's run of them, for jobs that must not shuffle words."""
     data, text_bounds = raw_bytes(texts)
-    is_letter = (data | 0x20) - np.uint8(ord("a")) < 26
-    is_mark, is_blank = (byte_class(kind).take(data) for kind in (CLOSING_MARKS.encode(), BLANKS))
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = is_letter[:-1] & is_mark[1:] | (is_letter | is_mark)[:-1] & is_blank[1:]
+    is_cut = _certain_cuts(data)
     is_cut[text_bounds] = True
     word_bounds = np.flatnonzero(is_cut)
     packed = encode(as_binary(data, word_bounds))
     return concatenate(packed, np.searchsorted(word_bounds, text_bounds))
+
+
+def _certain_cuts(data: np.ndarray) -> np.ndarray:
+    """Before which bytes of UTF-8 text a word ends, as far as that needs no Unicode tables.
+
+    Characters that begin with the bytes C3 to DF are never white space, and those that begin with
+    C3 are letters, except for two signs of arithmetic.
+    """
+    previous = np.roll(data, 1)
+    ends_visible = (data - np.uint8(0x21) < 0x5E) | (previous - np.uint8(0xC3) < 0x1D)
+    ends_letter = (data | 0x20) - np.uint8(ord("a")) < 26
+    ends_letter |= (previous == 0xC3) & (data | 0x20 != 0xB7)
+    is_mark, is_blank = among(data, CLOSING_MARKS.encode()), among(data, BLANKS)
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[1:-1] = ends_letter[:-1] & is_mark[1:] | ends_visible[:-1] & is_blank[1:]
+    return is_cut

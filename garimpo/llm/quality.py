@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from garimpo.llm.arrays import as_binary, dense_ids, map_slices, run_sums
 from garimpo.llm.corpus import whole_text
 from garimpo.llm.robust import chi_square_quantile, fit_estimates, squared_distance
-from garimpo.llm.words import Windows, Words, byte_class, starts_character
+from garimpo.llm.words import Windows, Words, among, starts_character
 from garimpo.operators.lookup import attach
 from garimpo.sources.workspace import store
 
@@ -118,7 +118,7 @@ def _counts(texts: pa.Array) -> tuple[np.ndarray, ...]:
         return np.diff(np.searchsorted(np.flatnonzero(chosen_bytes), words.text_bounds))
 
     symbols, capitals, non_letters = (
-        per_text(byte_class(kind).take(words.data)) for kind in (SYMBOLS, _CAPITALS, _NON_LETTERS)
+        per_text(among(words.data, kind)) for kind in (SYMBOLS, _CAPITALS, _NON_LETTERS)
     )
     word_bytes = run_sums(words.ends - words.starts, words.bounds)
     characters = word_bytes - per_text(~starts_character(words.data))

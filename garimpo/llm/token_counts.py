@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from garimpo.llm.arrays import as_binary, raw_bytes, run_sums, slices
+from garimpo.llm.arrays import as_binary, as_strings, raw_bytes, run_sums, slices
 from garimpo.llm.corpus import whole_text
 from garimpo.llm.words import WordMemo
 
@@ -96,6 +96,10 @@ class PieceCounter:
                 best[end], counts[end], unknown_end = total, counts[last] + tokens, end
         return counts[-1]
 
+    def count_each(self, texts: pa.Array) -> pa.Array:
+        """`count` for an Arrow array."""
+        return pa.array([self.count(text) for text in as_strings(texts)], pa.int32())
+
 
 def count_tokens(documents: DataFrame, vocabulary: UnigramVocabulary) -> DataFrame:
     """Add or replace `n_tokens`: how many pieces the whole text has, without special tokens.
@@ -109,9 +113,8 @@ def count_tokens(documents: DataFrame, vocabulary: UnigramVocabulary) -> DataFra
     @F.arrow_udf("long")
     def count_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         pieces = UnigramVocabulary(**shared.value)
-        counter = PieceCounter(pieces)
         rules = SentencePieceProcessor(model_proto=pieces.normaliser) if pieces.normaliser else None
-        count = WordMemo(lambda words: pa.array(list(map(counter.count, words)), pa.int32()))
+        count = WordMemo(PieceCounter(pieces).count_each)
         for texts in batches:
             for part in slices(texts, _SLICE_BYTES):
                 words, bounds = _words(_prepare(texts[part], rules), by_word)

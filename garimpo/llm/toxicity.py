@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from garimpo.functions.expressions import let
-from garimpo.llm.arrays import as_lists, list_bounds, slices
+from garimpo.llm.arrays import as_lists, as_strings, list_bounds, slices
 from garimpo.llm.corpus import whole_text
 from garimpo.llm.string_kernel import EDGE, WordMachine
 from garimpo.llm.words import WordMemo
@@ -211,7 +211,7 @@ def _fit_words(witnesses: dict[str, int], negatives: dict[str, int], bounds: Tra
 def _margin(machine: WordMachine, word: str) -> Column:
     @F.arrow_udf("double")
     def rate_words(words: pa.Array) -> pa.Array:
-        return pa.array(machine.margins(words.to_pylist()))
+        return pa.array(machine.margins(as_strings(words)))
 
     return rate_words(word)
 
@@ -226,7 +226,7 @@ def _evidence(machine: WordMachine, text: Column | str) -> Column:
 
     @F.arrow_udf("array<double>")
     def rate_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        rate = WordMemo(lambda words: pa.array(machine.margins(words)))
+        rate = WordMemo(lambda words: pa.array(machine.margins(as_strings(words))))
         for texts in batches:
             for part in slices(texts, _WORDS_PER_SLICE):
                 margins = rate(texts[part].flatten()).to_numpy()

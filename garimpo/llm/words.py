@@ -26,9 +26,10 @@ BLANKS = b" \t\n\v\f\r"
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
-def byte_class(members: bytes) -> np.ndarray:
-    """A table that says of each byte value whether it is among `members`."""
-    return np.isin(np.arange(256), list(members))
+def among(data: np.ndarray, members: bytes) -> np.ndarray:
+    """Which bytes of `data` are among `members`."""
+    table = bytes(byte in members for byte in range(256))
+    return np.frombuffer(data.tobytes().translate(table), bool)
 
 
 def starts_character(data: np.ndarray) -> np.ndarray:
@@ -55,7 +56,7 @@ class Words:
         """Split texts at runs of ASCII `separators`, which must include the line feed."""
         nothing, line_feed = pa.array(["", "\n"], texts.type)
         data, text_bounds = raw_bytes(pc.binary_join_element_wise(texts, nothing, line_feed))
-        between = byte_class(separators).take(data)
+        between = among(data, separators)
         starts, ends = np.flatnonzero(np.diff(between, prepend=True)).reshape(-1, 2).T.copy()
         return cls(data, text_bounds, starts, ends, np.searchsorted(starts, text_bounds))
 
@@ -125,16 +126,16 @@ class Windows:
 class WordMemo:
     """Applies a costly function once per distinct word of a task, within a memory limit."""
 
-    def __init__(self, compute: Callable[[list[str]], pa.Array], max_bytes: int = 16 << 20):
+    def __init__(self, compute: Callable[[pa.Array], pa.Array], max_bytes: int = 16 << 20):
         self._compute, self._max_bytes = compute, max_bytes
-        self._words, self._results = pa.array([], pa.string()), compute([])
+        self._words = pa.array([], pa.string())
+        self._results = compute(self._words)
 
     def __call__(self, words: pa.Array) -> pa.Array:
         """The result for each of `words`."""
         known = len(self._words)
         coded = pa.concat_arrays([self._words, words.cast(pa.string())]).dictionary_encode()
-        fresh = self._compute(coded.dictionary[known:].to_pylist())
-        results = pa.concat_arrays([self._results, fresh])
+        results = pa.concat_arrays([self._results, self._compute(coded.dictionary[known:])])
         if coded.dictionary.nbytes + results.nbytes <= self._max_bytes:
             self._words, self._results = coded.dictionary, results
         return results.take(coded.indices[known:])

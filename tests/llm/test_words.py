@@ -2,6 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -41,8 +42,8 @@ def test_a_full_memo_stops_growing_and_still_answers():
     asked = []
 
     def lengths(words):
-        asked.extend(words)
-        return pa.array([len(word) for word in words], pa.int64())
+        asked.extend(words.to_pylist())
+        return pc.binary_length(words)
 
     memo, long = WordMemo(lengths, max_bytes=100), "x" * 200
     answers = [memo(pa.array(some)).to_pylist() for some in (["a", "bb", "a"], [long, "a"], [long])]
