@@ -41,8 +41,24 @@ def store(rows: DataFrame, label: str) -> DataFrame:
     Unlike a checkpoint, the table can be read by column and has a true size. Nothing needs the
     shuffles that led to it any more, so Spark is told to release them at once.
     """
+    return _store_at(rows, new_folder(rows.sparkSession, label))
+
+
+@contextmanager
+def stored_meanwhile(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """`store` for a table that is needed only inside the block. Its own folder is then removed."""
+    spark = rows.sparkSession
+    path = new_folder(spark, label)
+    try:
+        yield _store_at(rows, path)
+    finally:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def _store_at(rows: DataFrame, path: str) -> DataFrame:
     spark = rows.sparkSession
-    path, before = new_folder(spark, label), spark.conf.get(_RELEASE_SHUFFLES)
+    before = spark.conf.get(_RELEASE_SHUFFLES)
     spark.conf.set(_RELEASE_SHUFFLES, "true")
     try:
         rows.write.parquet(path, compression="zstd")
