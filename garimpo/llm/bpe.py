@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from garimpo.llm.arrays import as_binary, as_lists, list_bounds, raw_bytes, slices
 from garimpo.llm.byte_level import (
+    PACKED_ID,
+    by_word,
     concatenate,
     encode_words,
     load_tokenizer,
@@ -24,12 +26,12 @@ from garimpo.llm.byte_level import (
 from garimpo.llm.corpus import ROW_KEY, keyed_texts, whole_text
 from garimpo.llm.word_table import WordTable
 from garimpo.operators.lookup import broadcast_limit, salted_join
-from garimpo.sources.workspace import store
+from garimpo.sources.workspace import store, stored_meanwhile
 
 _ITEMS_PER_SLICE = 1 << 20
 
 
-def word_ids(documents: DataFrame, tokenizer_path: str) -> WordTable:
+def word_ids(documents: DataFrame, tokenizer_path: str) -> DataFrame:
     """Every distinct `word` of the documents with its `count` and its `packed_ids`."""
     tokenizer = load_tokenizer(tokenizer_path)
     shared = documents.sparkSession.sparkContext.broadcast((tokenizer, piece_lengths(tokenizer)))
@@ -39,8 +41,7 @@ def word_ids(documents: DataFrame, tokenizer_path: str) -> WordTable:
         return encode_words(*shared.value, words)
 
     words = documents.select(F.explode(split_words(whole_text())).alias("word"))
-    encoded = words.groupBy("word").count().withColumn("packed_ids", merge_pieces("word"))
-    return WordTable.of(encoded, F.octet_length("packed_ids"))
+    return words.groupBy("word").count().withColumn("packed_ids", merge_pieces("word"))
 
 
 def encode(documents: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -50,10 +51,13 @@ def encode(documents: DataFrame, tokenizer_path: str) -> DataFrame:
     tokens added. A null or empty text has none. Repeated rows and rows without an id are encoded
     like any other, and further columns are ignored.
     """
-    table, texts = word_ids(documents, tokenizer_path), keyed_texts(documents)
-    frequent = table.frequent.select("word", "packed_ids").toArrow()
+    with stored_meanwhile(word_ids(documents, tokenizer_path), "words") as stored:
+        table = WordTable.of(stored, F.octet_length("packed_ids"))
+        texts = _with_rare_ids(keyed_texts(documents), table)
+        frequent = table.frequent.select("word", "packed_ids").toArrow()
+    lengths = piece_lengths(load_tokenizer(tokenizer_path))
     shared = documents.sparkSession.sparkContext.broadcast(
-        (frequent["word"].combine_chunks(), frequent["packed_ids"].combine_chunks())
+        (frequent["word"].combine_chunks(), frequent["packed_ids"].combine_chunks(), lengths)
     )
 
     @F.arrow_udf("ids array<int>, packed_ids binary")
@@ -63,28 +67,35 @@ def encode(documents: DataFrame, tokenizer_path: str) -> DataFrame:
                 yield _assemble(words[part], rare_ids[part], *shared.value)
 
     encoded = join_by_position(split_words(F.col("text")), "rare_ids").alias("encoded")
-    return _with_rare_ids(texts, table).select("doc_id", encoded).select("doc_id", "encoded.*")
+    return texts.select("doc_id", encoded).select("doc_id", "encoded.*")
 
 
 def _with_rare_ids(texts: DataFrame, table: WordTable) -> DataFrame:
     """Add `rare_ids`: the packed ids of each text's rare words, in order of position."""
     if table.rare is None:
-        return texts.withColumn("rare_ids", F.lit(None).cast("array<binary>"))
+        return texts.withColumn("rare_ids", F.lit(None).cast("binary"))
     words = F.posexplode(split_words(F.col("text"))).alias("position", "word")
     in_order = F.sort_array(F.collect_set(F.struct("position", "packed_ids")))
     found = table.join_rare(texts.select(*ROW_KEY, words))
-    per_text = found.groupBy(ROW_KEY).agg(in_order["packed_ids"].alias("rare_ids"))
+    end_to_end = F.array_join(in_order["packed_ids"].cast("array<string>"), "").cast("binary")
+    per_text = found.groupBy(ROW_KEY).agg(end_to_end.alias("rare_ids"))
     return texts.join(store(per_text, "rare-ids").hint("merge"), ROW_KEY, "left")
 
 
 def _assemble(
-    words: pa.ListArray, rare_ids: pa.ListArray, frequent: pa.Array, frequent_ids: pa.Array
+    words: pa.ListArray,
+    rare_ids: pa.Array,
+    frequent: pa.Array,
+    frequent_ids: pa.Array,
+    lengths: np.ndarray,
 ) -> pa.StructArray:
     """Hash-join the words to the frequent ones. The positions left over take the rare ids."""
     rows = pc.index_in(words.flatten(), frequent).fill_null(-1).to_numpy().copy()
     left_over = np.flatnonzero(rows < 0)
     rows[left_over] = len(frequent) + np.arange(len(left_over))
-    packed = pa.concat_arrays([frequent_ids, rare_ids.flatten()]).take(rows)
+    _, rare_bounds = raw_bytes(words.flatten().take(left_over))
+    rare = by_word(raw_bytes(rare_ids)[0].view(PACKED_ID), lengths, rare_bounds)
+    packed = pa.concat_arrays([frequent_ids, rare]).take(rows)
     ids, bounds = concatenate(packed, list_bounds(words))
     columns = [as_lists(ids.view(np.int32), bounds), as_binary(ids, bounds)]
     return pa.StructArray.from_arrays(columns, ["ids", "packed_ids"])

@@ -94,6 +94,11 @@ def encode_words(tokenizer: Tokenizer, lengths: np.ndarray, words: pa.Array) ->
         for part in slices(texts, _BYTES_PER_CALL)
     )
     ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), PACKED_ID)
+    return by_word(ids, lengths, word_bounds)
+
+
+def by_word(ids: np.ndarray, lengths: np.ndarray, word_bounds: np.ndarray) -> pa.Array:
+    """Cut the ids of consecutive words apart, given the byte at which each word starts."""
     return as_binary(ids, np.searchsorted(bounds_of(lengths.take(ids)), word_bounds))
 
 

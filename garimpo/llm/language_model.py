@@ -96,7 +96,7 @@ def fit(documents: DataFrame, options: NgramOptions = NgramOptions()) -> NgramMo
     token, which is also the context of the first word. A null text is empty.
     """
     texts = documents.select(whole_text().alias("text"))
-    tokens = WordTable.of(_each_token(texts).groupBy("word").count())
+    tokens = WordTable.of(store(_each_token(texts).groupBy("word").count(), "tokens"))
     shard_count = max(_LEAST_SHARDS, options.order * tokens.occurrences // _NGRAMS_PER_SHARD)
 
     def count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from garimpo.operators.lookup import broadcast_limit
-from garimpo.sources.workspace import store
 
 # What a row of a hash table takes besides its values.
 _ROW_OVERHEAD = 80
@@ -28,8 +27,7 @@ class WordTable:
 
     @classmethod
     def of(cls, words: DataFrame, value_bytes: Column | int = 0) -> "WordTable":
-        """Store `words` and divide them by frequency, given the size of a row's further values."""
-        words = store(words, "words")
+        """Divide a stored table of `words` by frequency, given the size of a row's other values."""
         band = F.floor(2 * F.log2("count"))
         size = F.octet_length("word") + value_bytes + _ROW_OVERHEAD
         bands = words.groupBy(band).agg(F.sum(size), F.count("*"), F.sum("count")).collect()

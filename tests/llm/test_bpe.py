@@ -41,7 +41,7 @@ def test_odd_rows_survive_the_round_trip(spark, as_if_large, tokenizer_path, ids
 def test_each_distinct_word_is_one_row_of_the_table(spark, tokenizer_path, ids_of):
     table = bpe.word_ids(documents(spark, [(1, "to be, to be."), (2, "to be")]), tokenizer_path)
     counts = {"to": 2, " be": 3, ",": 1, " to": 1, ".": 1, "": 2}
-    assert_rows(table.frequent, [(word, n, plain.packed(ids_of(word))) for word, n in counts.items()])
+    assert_rows(table, [(word, n, plain.packed(ids_of(word))) for word, n in counts.items()])
 
 
 @pytest.mark.parametrize("broadcast_bytes", [0, 1 << 26])
