@@ -8,6 +8,7 @@ not applied, and formatting tags that straddle a block are not reopened after it
 
 import re
 from html import entities, unescape
+from itertools import pairwise
 from urllib.parse import urljoin
 from xml.etree.ElementTree import Element, TreeBuilder
 
@@ -29,8 +30,13 @@ _ENTITY = re.compile(r"&(#\w+;?|[a-zA-Z0-9]++(?:;|(?!=)))")
 # `unescape` refuses a number of thousands of digits. Eight already lie beyond Unicode.
 _LONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _NOT_DISPLAYED = re.compile(r"(?:^|;)\s*display\s*:\s*none\s*(?:!|;|$)", re.IGNORECASE)
+_DRAWING = re.compile(r"<(svg|math)(?=[\s/>])(?:[^<>]*+(?<=/)>|.*?(?:</\1|\Z))", re.I | re.DOTALL)
+_SELF_CLOSED_UNSHOWN = re.compile(r"<(?:script|style|title)(?=[\s/])[^<>]*+(?<=/)>", re.I)
 _PATH_STEP = re.compile(r"((?:\.//)?[^/\[]+(?:\[@[^\]]*\])?)(?:\[(\d+)\])?")
 
+# The value of `hidden` on an element that is hidden only by what it lies in.
+_INHERITED = "\0"
+
 # Element classes of the HTML standard.
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -39,6 +45,8 @@ _BLOCKS = _HEADINGS | frozenset(
     "figure footer form header hgroup hr li main menu nav ol p pre section summary table ul".split()
 )
 _SCOPES = frozenset("button caption object table td th".split())
+_FORMATTING = frozenset("a b big code em font i nobr s small strike strong tt u".split())
+_FOREIGN = frozenset(("math", "svg"))
 _STRUCTURE = _BLOCKS | _SCOPES
 _ITEM_LIMITS = _STRUCTURE - {"address", "div", "p"}
 
@@ -76,6 +84,7 @@ def parse(html: str) -> Element:
     """The page's body. Hidden elements stay, marked `hidden` and without text; `br` is "\\n"."""
     tree = TreeBuilder()
     path = [tree.start("body", {})]
+    html, drawings = _DRAWING.subn(lambda found: _SELF_CLOSED_UNSHOWN.sub("", found[0]), html)
 
     def close(tags, limits) -> bool:
         for depth in range(len(path) - 1, 0, -1):
@@ -91,12 +100,14 @@ def parse(html: str) -> Element:
         if tag in _CLOSED_BY_START:
             close(*_CLOSED_BY_START[tag])
         if tag in _BLOCKS:
+            if drawings:
+                close(_FOREIGN, _STRUCTURE | {"foreignobject"})
             close(("p",), _STRUCTURE)
             if tag in _HEADINGS and path[-1].tag in _HEADINGS:
                 tree.end(path.pop().tag)
         element = tree.start(tag, attributes)
         if path[-1].get("hidden") is not None:
-            element.set("hidden", "")
+            element.attrib.setdefault("hidden", _INHERITED)
         if tag not in _VOID:
             path.append(element)
             return
@@ -104,6 +115,20 @@ def parse(html: str) -> Element:
             tree.data("\n")
         tree.end(tag)
 
+    def end_formatting(tag: str) -> None:
+        """Close the element. Blocks that are still open in it move out of it and stay open."""
+        opened = path.copy()
+        close((tag,), _SCOPES)
+        moved = [pair for pair in pairwise(opened[len(path) :]) if pair[1].tag in _BLOCKS]
+        formatting = opened[len(path)].attrib if moved else {}
+        for parent, block in moved:
+            parent.remove(block)
+        for _, block in moved:
+            start(block.tag, {name: v for name, v in block.attrib.items() if v != _INHERITED})
+            tree.start(tag, formatting)
+            content = tree.end(tag)
+            content.text, content[:] = block.text, list(block)
+
     for text, _, ending, tag, source in _TOKEN.findall(_LONG_NUMBER.sub(r"&#\1", html)):
         if text and path[-1].get("hidden") is None:
             tree.data(unescape(text).replace("\n", " "))
@@ -114,8 +139,12 @@ def parse(html: str) -> Element:
             path[0].attrib.update(_attributes(source))
         elif not ending or tag == "br":
             start(tag, _attributes(source) if source else {})
+            if drawings and source.endswith("/") and any(one.tag in _FOREIGN for one in path):
+                close((tag,), _STRUCTURE)
         elif path[-1].tag == tag:
             tree.end(path.pop().tag)
+        elif tag in _FORMATTING:
+            end_formatting(tag)
         elif not close(*_CLOSED_BY_END.get(tag, ((tag,), _STRUCTURE))) and tag == "p":
             start(tag, {})
             tree.end(path.pop().tag)

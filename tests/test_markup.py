@@ -36,6 +36,22 @@ def test_paragraph_texts(html, expected):
     assert [visible_text(p) for p in parse(html).iter("p")] == expected
 
 
+@pytest.mark.parametrize(
+    ("html", "expected"),
+    [
+        ("<svg/><p>um</p><p>dois</p>", ["um", "dois"]),
+        ("<p>um<SVG><title/><g hidden/><text>!</text></SVG><math/></p><p>dois", ["um!", "dois"]),
+        ("<svg><path><p>um</p>", ["um"]),
+        ("<svg/><span/><p>um</p>", []),
+        ("<b><p>um</b> dois</p><p>tres</p>", ["um dois", "tres"]),
+        ("<b hidden><span><p>um</b> dois</p>", ["dois"]),
+        ("<i><div><p>um</i> dois</p></div><p>tres</i>", ["tres"]),
+    ],
+)
+def test_paragraphs_end_up_where_a_browser_puts_them(html, expected):
+    assert [visible_text(p) for p in parse(html).findall("p")] == expected
+
+
 def test_list_items_close_each_other_but_not_across_lists():
     body = parse("<ul><li>a<ul><li>b<li>c</ul><li><div>d<li>e</ul>")
     assert [visible_text(item) for item in body.findall("ul/li")] == ["abc", "d", "e"]
@@ -65,6 +81,7 @@ def test_link_targets(anchor, target):
 
 
 PIECES = [*"<>'\"= ", "</", "!--", "&#", "p", "li", "br", "body", "td", "h1", "script"]
+PIECES += ["<b>", "</b>", "<p>", "<li>", "<div>", "<svg", "/>"]
 
 
 @settings(deadline=None, database=None, derandomize=True, max_examples=500)
