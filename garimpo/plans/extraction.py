@@ -1,6 +1,6 @@
 """The extraction job: from searches to their cards, to detail pages, to the raw extract."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -14,7 +14,7 @@ from garimpo.operators.ranking import latest
 from garimpo.schema import FETCH_ORDER, POSTING_COLUMNS
 from garimpo.sources.csv_files import write_csv
 from garimpo.sources.layouts import LAYOUTS, Layout
-from garimpo.sources.pages import card_links, detail_pages, join_lists, read_postings
+from garimpo.sources.pages import card_links, detail_pages, fetched, join_lists, read_postings
 from garimpo.sources.tables import spread_documents, write_parquet
 from garimpo.sources.workspace import checkpoint
 
@@ -27,9 +27,9 @@ _READING = ("page_id", "site")
 class Crawl:
     """The configured searches together with the pages stored for them.
 
-    Every step works on addresses and page ids. HTML is touched only to parse the pages that are
-    needed, once each, however many searches or cards lead to them. Steps that several results
-    share are checkpointed on first use.
+    Every step works on addresses and page ids. A page is parsed in the task that scans it, and
+    only once, however many searches or cards lead to it. Steps that several results share are
+    checkpointed on first use.
     """
 
     searches: DataFrame
@@ -55,13 +55,12 @@ class Crawl:
 
     def checked_cards(self) -> DataFrame:
         """`cards` with the `missing` required fields and a `reason`, which is null if accepted."""
-        verdicts = self._postings.part(self._postings.table.select(*_READING, "missing"))
         reason = (
             F.when(F.isnull("url"), "no_link")
             .when(F.isnull("page_id"), "no_page")
             .when(F.size("missing") > 0, "missing_fields")
         )
-        return attach(self._cards, verdicts, _READING).withColumns(
+        return attach(self._cards, self._verdicts, _READING).withColumns(
             {"reason": reason, "missing": F.coalesce("missing", F.array())}
         )
 
@@ -80,23 +79,27 @@ class Crawl:
 
     def postings(self) -> DataFrame:
         """The accepted cards of all boards and searches, each with the posting behind it."""
-        return self._with_posting(self.accepted_cards())
+        return self._with_posting(self.accepted_cards)
 
     def extract(self) -> DataFrame:
         """The ten-column raw extract. Cards are numbered first, so no text is sorted."""
-        return self._with_posting(self.numbered_cards()).select(*POSTING_COLUMNS)
+        return self._with_posting(self.numbered_cards).select(*POSTING_COLUMNS)
 
-    def _with_posting(self, cards: DataFrame) -> DataFrame:
-        return join_lists(attach(cards, self._postings, _READING, "inner")).drop("missing")
+    def _with_posting(self, cards: Callable[[], DataFrame]) -> DataFrame:
+        """The postings are read before the `cards`, so that one parse serves both."""
+        postings = self._postings
+        self._verdicts = postings.part(postings.table.select(*_READING, "missing"))
+        return join_lists(attach(cards(), postings, _READING, "inner")).drop("missing")
 
     @cached_property
     def _current_pages(self) -> Lookup:
-        stored = self.pages.where(F.isnotnull("html")).select("url", "kind", *FETCH_ORDER)
+        stored_as = F.struct("site", "kind").alias("stored_as")
+        stored = self.pages.where(F.isnotnull("html")).select("url", stored_as, *FETCH_ORDER)
         return Lookup.of(latest(stored, ["url"], FETCH_ORDER).drop("fetched_at"))
 
     @cached_property
     def _links(self) -> Lookup:
-        listings = self._pages_for(self.search_pages())
+        listings = self._pages_for(self.search_pages(), "listing")
         return Lookup.of(listings.select(*_READING, card_links(self.layouts).alias("links")))
 
     @cached_property
@@ -105,16 +108,36 @@ class Crawl:
 
     @cached_property
     def _postings(self) -> Lookup:
-        return Lookup.of(read_postings(self._pages_for(self._cards).drop("url"), self.layouts))
+        return Lookup.of(self._parsed_details())
 
-    def _pages_for(self, readers: DataFrame) -> DataFrame:
-        """The pages that `readers` point to, each with the board whose layout is to be applied."""
-        wanted = Lookup.of(readers.select(*_READING, "kind").distinct())
-        stored = spread_documents(self.pages.select("page_id", "kind", "url", "html"))
-        if not wanted.fits:
-            # The pages have to be shuffled, so those of the other kind are left out first.
-            stored = attach(stored, wanted.table.select("kind").distinct(), ["kind"], "left_semi")
-        return attach(stored, wanted, ["page_id", "kind"], "inner").drop("kind")
+    @cached_property
+    def _verdicts(self) -> Lookup:
+        return Lookup.of(self._parsed_details().select(*_READING, "missing"))
+
+    def _parsed_details(self) -> DataFrame:
+        return read_postings(self._pages_for(self._cards, "detail").drop("url"), self.layouts)
+
+    def _pages_for(self, readers: DataFrame, kind: str) -> DataFrame:
+        """At least the pages that `readers` point to, each with the board whose layout applies.
+
+        If their ids are too many to broadcast, all pages of that kind are taken under their own
+        board, because parsing a superseded fetch costs less than shuffling HTML. Only the rare
+        page that is read as another kind or for another board is then looked up by id.
+        """
+        wanted = Lookup.of(readers.select(*_READING, "stored_as").dropna().distinct())
+        stored = spread_documents(self.pages.select(*_READING, "kind", "url", "html"))
+        columns = *_READING, "url", "html"
+
+        def by_id(ids: Lookup) -> DataFrame:
+            return attach(stored.drop("site"), ids, ["page_id"], "inner").select(*columns)
+
+        if wanted.fits:
+            return by_id(wanted)
+        on_known_board = F.col("site").isin([layout.site for layout in self.layouts])
+        usual = fetched(stored, kind).where(on_known_board).select(*columns)
+        as_read = F.struct("site", F.lit(kind).alias("kind"))
+        unusual = Lookup.of(wanted.table.where(F.col("stored_as") != as_read))
+        return usual.union(by_id(unusual)) if unusual.size else usual
 
 
 def write_extract(crawl: Crawl, extract_path: str, rejected_path: str) -> DataFrame:
@@ -125,6 +148,20 @@ def write_extract(crawl: Crawl, extract_path: str, rejected_path: str) -> DataFr
     return extract
 
 
+def refetch_queue(crawl: Crawl) -> DataFrame:
+    """Every address behind a rejected card, ranked by the number of searches that wait for it."""
+    rejected = crawl.rejected_cards().where(F.isnotnull("url"))
+    waiting = rejected.groupBy("url", "reason").agg(
+        F.count_distinct("search_id").alias("searches"), F.count("*").alias("cards")
+    )
+    attempts = crawl.pages.groupBy("url").agg(
+        F.count("*").alias("fetches"), F.max("fetched_at").alias("last_fetched_at")
+    )
+    queue = waiting.join(attempts, "url", "left").fillna({"fetches": 0})
+    ranked = number_rows(queue.withColumn("order", -F.col("searches")), ["order", "url"], "rank")
+    return ranked.select("url", "rank", "searches", "cards", "reason", "fetches", "last_fetched_at")
+
+
 def cards_per_search(crawl: Crawl) -> DataFrame:
     """How many cards each search found, with a `status` that explains a count of zero."""
     links = F.coalesce("links", F.array())

@@ -8,7 +8,7 @@ from garimpo.queries import inputs
 from garimpo.schema import TEXT_COLUMNS
 from garimpo.sources import pages
 from garimpo.sources.layouts import ALFA, BETA, LAYOUTS, Layout
-from garimpo.sources.tables import read_table, spread_documents
+from garimpo.sources.tables import read_table, spread_documents, write_parquet
 from garimpo.sources.workspace import new_folder
 
 
@@ -116,6 +116,12 @@ def rejected_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored_crawl(spark, data_dir).rejected_cards()
 
 
+def refetch_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the addresses that the scraper should fetch again, the most awaited first."""
+    queue = extraction.refetch_queue(stored_crawl(spark, data_dir))
+    return write_parquet(queue, new_folder(spark, "refetch-queue"))
+
+
 def extraction_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The postings extracted and the cards rejected, per search and per board."""
     return extraction.extraction_totals(stored_crawl(spark, data_dir))

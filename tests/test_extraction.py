@@ -10,10 +10,11 @@ from garimpo.plans import extraction
 from garimpo.queries import extraction as queries
 from garimpo.schema import POSTING_COLUMNS, TEXT_COLUMNS
 from garimpo.sources import layouts
-from tests.boards import ALFA, BETA
+from garimpo.sources.pages import read_postings
+from tests.boards import ALFA, BETA, alfa_detail, beta_detail
 from tests.crawl import ACCEPTED, EXTRACTED, JOB, MISSING, PAGES, SEARCHES, A, B, flat, write_crawl
 from tests.plain_reader import PlainPage
-from tests.support import assert_rows, at, physical_plan, table_rows
+from tests.support import assert_rows, at, frame, physical_plan, table_rows
 
 
 @pytest.fixture(scope="module")
@@ -101,6 +102,45 @@ def test_rejected_cards_have_a_reason(crawl):
     assert_rows(crawl.rejected_cards(), expected)
 
 
+def test_the_refetch_queue_puts_the_most_awaited_first(spark, data_dir):
+    expected = [
+        (f"{A}/falhou", 1, 2, 2, "no_page", 1, at(1)),
+        (f"{A}/quebrada", 2, 2, 2, "missing_fields", 2, at(3, seconds=1)),
+        (f"{B}/v?n=3", 3, 1, 1, "missing_fields", 1, at(1)),
+    ]
+    assert_rows(queries.refetch_queue(spark, data_dir), expected)
+
+
+def test_many_pages_are_parsed_where_they_lie(spark, as_if_large, data_dir):
+    crawl = queries.stored_crawl(spark, data_dir)
+    plan = physical_plan(crawl._parsed_details())
+    assert "Join" not in plan and "hashpartitioning" not in plan
+    assert "descricao_vaga" not in physical_plan(crawl.rejected_cards())
+    assert crawl.rejected_cards().count() == 7
+
+
+@pytest.mark.parametrize("large", [False, True])
+def test_a_page_stored_under_another_kind_or_board_is_still_read(request, spark, large):
+    if large:
+        request.getfixturevalue("as_if_large")
+    misfiled = {1: (ALFA, "detail"), 11: (BETA, "detail"), 20: (BETA, "listing")}
+    pages = [(*page[:3], *misfiled.get(page[0], page[3:5]), page[5]) for page in PAGES]
+    crawl = extraction.Crawl(frame(spark, SEARCHES, "searches"), frame(spark, pages, "board_pages"))
+    assert_rows(crawl.extract(), [(n, *flat(card[3])) for n, card in enumerate(ACCEPTED, 1)])
+
+
+def test_both_layouts_survive_drawings_and_misnested_tags(spark):
+    job = {**JOB, "descricao_vaga": ["x"]}
+    pages = [
+        (site, render(job).replace("<p>x</p>", markup))
+        for site, render in [(ALFA, alfa_detail), (BETA, beta_detail)]
+        for markup in ("<svg/><p>um dois</p><p>tres</p>", "<b><p>um</b> dois</p><p>tres</p>")
+    ]
+    postings = read_postings(frame(spark, pages, "site string, html string"))
+    expected = [(["um dois", "tres"],), (["Descrição:", "um dois", "tres", "Requisitos:"],)]
+    assert_rows(postings.select("descricao_vaga"), expected * 2)
+
+
 def test_totals_cover_every_search_and_board(crawl):
     expected = [(ALFA, 2, 2, 3, 1), (ALFA, 7, 2, 3, 1), (ALFA, None, 4, 6, 1)]
     expected += [(ALFA, n, 0, 0, 0) for n in (3, 4, 5)]
