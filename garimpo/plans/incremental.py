@@ -1,7 +1,7 @@
 """Tables that absorb each new load instead of being rebuilt.
 
-Batches are numbered in increasing order, and may be cut anywhere. The same classes serve a
-scheduled job and, through `foreachBatch`, a stream.
+Batches are numbered in increasing order. The same classes serve a scheduled job and, through
+`foreachBatch`, a stream.
 """
 
 from functools import partial
@@ -91,12 +91,14 @@ class CurrentPostings:
 class RunningDemand:
     """The demand counts of an archive, kept up to date with each batch of bronze rows.
 
-    Counts add up, so a batch is cleaned and counted by itself and no posting is read again.
+    Counts add up, so a batch is cleaned and counted by itself and nothing older is read.
+    A record's copies share their time of loading, so a cut by that time keeps them together. For
+    any other cut, `remember_records` adds a ledger that tells which records were counted before.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, remember_records: bool = False):
         schema = StructType.fromDDL("dimension string, value string, postings bigint, added bigint")
-        self.ledger = RecordLedger(spark, f"{root}/ledger")
+        self.ledger = RecordLedger(spark, f"{root}/ledger") if remember_records else None
         merge = partial(add_up, keys=["dimension", "value"], measures=["postings", "added"])
         self.table = BatchTable(spark, f"{root}/counts", schema, merge)
 
@@ -108,7 +110,8 @@ class RunningDemand:
         """Add the data-job records of a batch, with their values as silver would clean them."""
         if self.table.has(batch_id):
             return
-        records = self.ledger.admit(bronze.select(*RECORD_KEY, *DIMENSIONS), batch_id)
+        rows = bronze.select(*RECORD_KEY, *DIMENSIONS)
+        records = self.ledger.admit(rows, batch_id) if self.ledger else rows.distinct()
         cleaned = normalize_fields(fold_data_jobs(records))
         self.table.add(batch_id, demand_counts(cleaned).withColumn("added", F.col("postings")))
 

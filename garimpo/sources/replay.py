@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from garimpo.sources.folders import count_matches
 from garimpo.sources.workspace import new_folder
 
 
@@ -36,12 +35,12 @@ def folder_stream(
 def table_stream(spark: SparkSession, path: str, schema: StructType, batches: int) -> DataFrame:
     """A stored table as a stream of about `batches` batches.
 
-    A table of many files is streamed in place. A stream cannot divide a file, so a table with
-    too few is first copied, row for row, into more files.
+    A table of many files, partitioned or not, is streamed in place. A stream cannot divide a
+    file, so a table with too few is first copied, row for row, into more files.
     """
-    files = count_matches(spark, path, "*.parquet")
+    rows = spark.read.schema(schema).parquet(path)
+    files = len(rows.inputFiles())
     if files < batches:
-        rows = spark.read.schema(schema).parquet(path)
         files = batches * max(rows.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
         path = new_folder(spark, "replay")
         rows.repartition(files).write.parquet(path)

@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from garimpo.analytics.demand import data_jobs_with_work_mode
@@ -57,17 +57,17 @@ class DailyDemandStream(StreamJob):
 class SkillWindowStream(StreamJob):
     """The exact number of data-job postings that ask for each skill, over a sliding week.
 
-    Spark's state store remembers which posting has been counted for which skill and window, and
-    each batch adds only the first arrivals to the stored counts. A `horizon` such as "30 days"
-    lets Spark forget older windows, at the price of ignoring rows that are later than that.
+    The days on which a posting asked for a skill are kept in Parquet. A batch reads back only the
+    days that can share a window with its own, and counts a posting in the windows that those did
+    not already cover. So rows may be as late as they like, and the executors hold no state.
     """
 
     _KEYS = ("window_start", "skill")
-    output_mode = "update"
 
-    def __init__(self, spark: SparkSession, root: str, days: int = 7, horizon: str | None = None):
+    def __init__(self, spark: SparkSession, root: str, days: int = 7):
         super().__init__(spark, root)
-        self.days, self.horizon = days, horizon
+        self.days = days
+        self.asked = self.table("asked", "url string, skill string, day date")
         self.counts = self.table(
             "counts",
             "window_start date, skill string, postings bigint",
@@ -75,25 +75,30 @@ class SkillWindowStream(StreamJob):
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        if self.horizon:
-            stream = stream.withWatermark("scraped_at", self.horizon)
-        # In a stream the current timestamp names the batch, and is kept for its retries. This
-        # aggregate, unlike dropDuplicates, merges a posting's many sightings before the shuffle.
-        first_arrival = F.min("batch_time") == F.max("batch_time")
-        return (
-            fold_columns(keep_data_roles(stream), ["descricao_vaga"])
-            .select("url", "scraped_at", F.explode(skill_set()).alias("skill"))
-            .withColumn("batch_time", F.current_timestamp())
-            .groupBy(F.window("scraped_at", f"{self.days} days", "1 day"), "skill", "url")
-            .agg(first_arrival.alias("first_arrival"))
-            .where("first_arrival")
-            .select(utc_day("window.start").alias("window_start"), "skill")
-        )
+        skill, day = F.explode(skill_set()).alias("skill"), utc_day("scraped_at").alias("day")
+        return fold_columns(keep_data_roles(stream), ["descricao_vaga"]).select("url", skill, day)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        # Always computed, also for a batch that is already stored, so that Spark commits its state.
-        counts = checkpoint(count_by(batch, *self._KEYS))
-        self.counts.add(batch_id, counts)
+        fresh = checkpoint(batch.distinct())
+        known = self._nearby(self.asked.read(before=batch_id), fresh)
+        both = fresh.unionByName(known.withColumnRenamed("day", "known"), allowMissingColumns=True)
+        newly_covered = F.array_except(self._windows("day"), self._windows("known"))
+        gains = both.groupBy("url", "skill").agg(newly_covered.alias("windows"))
+        counted = gains.select(F.explode("windows").alias("window_start"), "skill")
+        self.asked.add(batch_id, fresh.sortWithinPartitions("day"))
+        self.counts.add(batch_id, count_by(counted, *self._KEYS))
 
     def read(self) -> DataFrame:
         return self.counts.read()
+
+    def _nearby(self, stored: DataFrame, fresh: DataFrame) -> DataFrame:
+        """A filter of literal days, by which Parquet skips the rest. The calendar bounds them."""
+        days = [day for [day] in fresh.select(F.unix_date("day")).distinct().collect()]
+        in_reach = {day + step for day in days for step in range(1 - self.days, self.days)}
+        literals = ", ".join(f"date_from_unix_date({day})" for day in sorted(in_reach))
+        return stored.where(f"day IN ({literals or 'NULL'})")
+
+    def _windows(self, day: str) -> Column:
+        """The first days of the windows that hold any of a group's days."""
+        days = F.collect_set(day)
+        return F.flatten(F.transform(days, lambda d: F.sequence(F.date_sub(d, self.days - 1), d)))

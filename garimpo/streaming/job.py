@@ -30,7 +30,6 @@ class StreamJob(ABC):
     """
 
     source = "bronze_postings"
-    output_mode = "append"
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root
@@ -52,8 +51,7 @@ class StreamJob(ABC):
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.prepare(stream)
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.root}/checkpoint")
+            .writeStream.option("checkpointLocation", f"{self.root}/checkpoint")
             .trigger(**trigger)
             .foreachBatch(self.apply)
             .start()

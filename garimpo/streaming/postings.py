@@ -12,11 +12,11 @@ from garimpo.operators.lookup import Lookup, attach
 from garimpo.operators.ordered import Ordered
 from garimpo.operators.ranking import earliest, latest
 from garimpo.operators.totals import add_up
-from garimpo.plans.incremental import RecordLedger, unseen_records
+from garimpo.plans.incremental import RecordLedger
 from garimpo.plans.silver import fold_columns
 from garimpo.schema import RECORD_KEY, SIGHTING_ORDER
 from garimpo.sources.batch_table import BATCH
-from garimpo.sources.workspace import checkpoint
+from garimpo.sources.workspace import checkpoint, measured_checkpoint
 from garimpo.streaming.job import StreamJob, time_span
 
 _SIGHTING = "run_id bigint, id bigint, url string, scraped_at timestamp"
@@ -93,14 +93,18 @@ class SpellStream(StreamJob):
 class SalaryChangeStream(StreamJob):
     """An event for each sighting whose pay differs from the posting's previous stated pay.
 
-    A late sighting takes its place in time, and can thereby correct or withdraw the event of the
-    sighting after it. All stated salaries are kept for that purpose, without any text.
+    A sighting that is on time needs only its posting's `last` salary. A late one takes its place
+    in time, and can thereby correct or withdraw the event of the sighting after it. All stated
+    `salaries` are kept for that purpose, without any text, and are read only for such postings.
     """
 
     def __init__(self, spark: SparkSession, root: str, tolerance: float = 0.001):
         super().__init__(spark, root)
         self.is_change = F.abs(F.col("new_salary") - F.col("old_salary")) > tolerance
         self.salaries = self.table("salaries", f"{_SIGHTING}, salario double")
+        self.last = self.table(
+            "last", self.salaries.schema, partial(latest, keys=["url"], order=SIGHTING_ORDER)
+        )
         self.events = self.table(
             "events", f"{_SIGHTING}, old_salary double, new_salary double", self._standing
         )
@@ -109,9 +113,7 @@ class SalaryChangeStream(StreamJob):
         return _stated_salaries(stream).select(self.salaries.schema.names)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        stored = self.salaries.read(before=batch_id)
-        fresh = checkpoint(unseen_records(batch, stored))
-        known = self._context(_of_same_postings(stored, fresh), fresh)
+        fresh, known = self._fresh_and_known(checkpoint(batch.distinct()), batch_id)
         timeline = fresh.withColumn("fresh", F.lit(True)).unionByName(
             known.withColumn("fresh", F.lit(False))
         )
@@ -123,11 +125,27 @@ class SalaryChangeStream(StreamJob):
         )
         affected = F.when(F.col("fresh"), self.is_change).otherwise(F.col("previous.fresh"))
         self.salaries.add(batch_id, fresh)
+        self.last.add(batch_id, self.last.merge(fresh))
         self.events.add(batch_id, steps.where(affected))
 
     def read(self) -> DataFrame:
         return self.events.read()
 
+    def _fresh_and_known(self, batch: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
+        """The batch's new records, and the stored ones that they are to be placed among."""
+        place = F.struct(*SIGHTING_ORDER)
+        firsts = batch.groupBy("url").agg(F.min(place).alias("first"))
+        last = attach(self.last.read(before=batch_id), firsts, ["url"], "inner")
+        is_overtaken = place >= F.col("first")
+        last, [late_postings] = measured_checkpoint(last, F.count_if(is_overtaken))
+        on_time = last.where(~is_overtaken).drop("first")
+        if not late_postings:
+            return batch, on_time
+        stored = self.salaries.read(before=batch_id)
+        history = checkpoint(_of_same_postings(stored, last.where(is_overtaken)))
+        fresh = checkpoint(batch.join(history, list(RECORD_KEY), "left_anti"))
+        return fresh, on_time.unionByName(self._context(history, fresh))
+
     @staticmethod
     def _context(stored: DataFrame, fresh: DataFrame) -> DataFrame:
         """The salaries from the batch's time on, and each posting's last one before that."""

@@ -13,7 +13,7 @@ from garimpo.sources.batch_table import BatchTable
 from garimpo.sources.replay import arrival_batches
 from garimpo.sources.tables import read_table
 from tests.awkward import bronze_rows
-from tests.support import assert_rows, frame, run_sql
+from tests.support import assert_rows, frame, run_sql, sighting
 
 
 @pytest.fixture
@@ -79,8 +79,16 @@ def test_upserts_do_not_depend_on_the_cuts(spark, tmp_path, awkward_data, overla
 
 
 def test_counts_do_not_depend_on_the_cuts(spark, tmp_path, awkward_data, overlapping_batches):
-    demand = RunningDemand(spark, str(tmp_path))
+    demand = RunningDemand(spark, str(tmp_path), remember_records=True)
     demand.start_from(read_table(spark, awkward_data, "silver_archive"))
     for number, batch in overlapping_batches:
         demand.apply(batch, number)
     assert_rows(demand.read(), run_sql(awkward_data, layers.RUNNING_DEMAND_SQL))
+
+
+def test_counts_are_all_that_is_kept_by_default(spark, tmp_path):
+    demand = RunningDemand(spark, str(tmp_path))
+    for number in (1, 2, 2):
+        demand.apply(frame(spark, [sighting(number, 1)] * 3, "bronze_postings"), number)
+    assert_rows(demand.read().select("postings", "added"), [(2, 2)] * 4)
+    assert [path.name for path in tmp_path.iterdir()] == ["counts"]

@@ -2,6 +2,7 @@
 
 import random
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -9,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 from garimpo.queries import inputs, layers, streams
 from garimpo.schema import TABLES
 from garimpo.sources.batch_table import BatchTable
-from garimpo.sources.replay import folder_stream
+from garimpo.sources.replay import folder_stream, table_stream
 from garimpo.sources.tables import read_table
 from garimpo.streaming.crawl import CardFetchStream
 from garimpo.streaming.demand import DailyDemandStream, SkillWindowStream
@@ -18,7 +19,16 @@ from garimpo.streaming.postings import HighPayAlertStream, SalaryChangeStream, S
 from tests.awkward import bronze_rows
 from tests.boards import ALFA, listing
 from tests.crawl import MISSING, PAGES, flat
-from tests.support import assert_rows, at, run_sql, sighting, table_rows, write_table
+from tests.support import (
+    assert_rows,
+    at,
+    frame,
+    physical_plan,
+    run_sql,
+    sighting,
+    table_rows,
+    write_table,
+)
 from tests.uploads import is_usable, newest_uploads, parsed
 
 
@@ -109,12 +119,22 @@ def test_a_salary_is_compared_with_the_last_one_however_old(spark, root, deliver
     assert_rows(events, [(2, 1.0, 2.0), (5, 2.0, 5.0)])
 
 
-def test_a_horizon_bounds_the_skill_state(spark, root, deliver):
-    job = SkillWindowStream(spark, root, days=1, horizon="2 days")
-    deliver(job, [sighting(1, 1, "a", hours=0), sighting(2, 1, "a", hours=240)])
-    result = deliver(job, [sighting(3, 1, "b", hours=1), sighting(4, 1, "b", hours=241)])
-    expected = [(at(0).date(), "sql", 1), (at(240).date(), "sql", 2)]
-    assert_rows(result.where("skill = 'sql'"), expected)
+def test_a_salary_that_is_on_time_reads_no_old_sightings(spark, root, deliver):
+    job = SalaryChangeStream(spark, root)
+    deliver(job, [sighting(n, 1, hours=n, faixa_salario="R$ 1") for n in (1, 2)])
+    for path in Path(job.salaries.path).rglob("*.parquet"):
+        path.write_text("made up to be unreadable")
+    events = deliver(job, [sighting(3, 1, hours=3, faixa_salario="R$ 2")])
+    assert_rows(events, [(3, 1, "u", at(3), 1.0, 2.0)])
+
+
+def test_skill_windows_read_back_only_the_days_around_a_batch(spark, root, deliver):
+    job = SkillWindowStream(spark, root)
+    deliver(job, [sighting(day, 1, hours=24 * day, descricao_vaga="sql") for day in range(100)])
+    batch = frame(spark, [(at(24 * day).date(),) for day in (20, 100)], "day date")
+    read = job._nearby(job.asked.read(), batch).select("day")
+    assert_rows(read, [(at(24 * day).date(),) for day in [*range(14, 27), *range(94, 100)]])
+    assert "PushedFilters: [In(day" in physical_plan(read)
 
 
 def test_newer_uploads_replace_older_ones(spark, root, deliver_with_a_crash, medium_data):
@@ -168,3 +188,13 @@ def test_a_stored_table_is_replayed_whole_in_several_batches(spark, root, awkwar
     query.awaitTermination()
     sizes = [progress.numInputRows for progress in query.recentProgress]
     assert len(sizes) == 3 and sum(sizes) == len(bronze_rows())
+
+
+def test_a_partitioned_table_is_streamed_in_place(spark, root, tmp_path):
+    rows = frame(spark, [sighting(n, 1, hours=100 * n) for n in range(4)], "bronze_postings")
+    rows.write.partitionBy("run_id").parquet(f"{tmp_path}/by-run")
+    job = SpellStream(spark, root)
+    query = job.start(table_stream(spark, f"{tmp_path}/by-run", rows.schema, 2))
+    query.awaitTermination()
+    assert "by-run" in query.lastProgress.sources[0].description
+    assert job.read().count() == 4
