@@ -9,7 +9,7 @@ from garimpo.operators.lookup import attach
 from garimpo.operators.ordered import Ordered
 from garimpo.operators.ranking import latest
 from garimpo.plans.silver import distinct_records
-from garimpo.schema import RECORD_KEY, SIGHTING_ORDER, TEXT_COLUMNS
+from garimpo.schema import SIGHTING_ORDER, TEXT_COLUMNS
 from garimpo.sources.workspace import checkpoint
 
 VERSIONED = (
@@ -27,26 +27,22 @@ COMPARED = tuple(name for name in TEXT_COLUMNS if name != "data_publicacao")
 def posting_versions(bronze: DataFrame) -> DataFrame:
     """Each posting's successive contents, with their periods of validity and their sightings.
 
-    Sightings are ordered and compared as fingerprints. The texts join in at the end, and only
-    for the record that opens a version.
+    Sightings are ordered and compared as fingerprints. The texts join in at the end, and are
+    reduced to one per posting and content before they are shuffled.
     """
     content = fingerprint(*VERSIONED).alias("content")
     records = distinct_records(bronze, "url", "scraped_at", content)
-    edited = ~F.col("content").eqNullSafe(F.col("previous"))
     versions = checkpoint(
         Ordered.of(records, ["url"], SIGHTING_ORDER)
-        .with_previous("previous", F.col("content"))
-        .with_running_total("version", edited.cast("int"))
-        .rows.groupBy("url", F.col("version").cast("int").alias("version"))
-        .agg(F.min(F.struct(*SIGHTING_ORDER)).alias("first"), F.count("*").alias("sightings"))
-        .select("url", "version", "sightings", "first.*")
-        .withColumnRenamed("scraped_at", "valid_from")
+        .with_run_number("version", F.col("content"))
+        .rows.groupBy("url", F.col("version").cast("int").alias("version"), "content")
+        .agg(F.min("scraped_at").alias("valid_from"), F.count("*").alias("sightings"))
     )
     endings = versions.select("url", F.col("version") - 1, "valid_from")
-    texts = bronze.select(*RECORD_KEY, *VERSIONED).dropDuplicates(list(RECORD_KEY))
+    texts = bronze.select("url", *VERSIONED).distinct().select("*", content)
     return (
         versions.join(endings.toDF("url", "version", "valid_to"), ["url", "version"], "left")
-        .join(texts, list(RECORD_KEY))
+        .join(texts, ["url", "content"])
         .select("url", "version", *VERSIONED, "valid_from", "valid_to", "sightings")
     )
 

@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from garimpo.operators.lookup import Lookup, attach
-from garimpo.sources.workspace import measured_checkpoint
+from garimpo.sources.workspace import cached, checkpoint, measured_checkpoint
 
 _STATE = ("diagonal", "solution", "residual", "direction", "response")
+# A node with more links than this has them divided among several tasks.
+_LINKS_PER_PIECE = 100_000
 
 
 def solve(
@@ -19,28 +21,55 @@ def solve(
 
     This is the conjugate gradient method with a diagonal preconditioner, arranged after
     Chronopoulos and Gear (1989) so that a step is one join, one aggregation and one checkpoint.
-    Only three sums per step leave the executors.
+    Only three sums per step leave the executors. Nodes are replaced by numbers, and the links are
+    salted and partitioned once, so that a step moves only values.
     """
+    degrees = links.groupBy("node").agg(F.ceil(F.count("*") / _LINKS_PER_PIECE).alias("pieces"))
+    nodes = equations.join(degrees, "node", "left").fillna({"pieces": 1})
+    # Numbered after a checkpoint, which every attempt of a task reads in the same order.
+    nodes = Lookup.of(checkpoint(nodes).withColumn("number", F.monotonically_increasing_id()))
+    ends = nodes.part(nodes.table.select("node", "number", "pieces"))
+    others = Lookup(ends.table.toDF("neighbour", "other", "other_pieces"), ends.size)
+    numbered = attach(attach(links, ends, ["node"]), others, ["neighbour"]).select(
+        F.col("number").alias("node"),
+        F.col("other").alias("neighbour"),
+        F.pmod(F.xxhash64("number"), "other_pieces").alias("salt"),
+        "weight",
+    )
+    start = nodes.table.select(F.col("number").alias("node"), "pieces", "diagonal", "target")
+    placed = checkpoint(numbered)
+    with cached(placed if nodes.fits else placed.repartition("neighbour", "salt")) as placed:
+        found = _conjugate_gradients(start, placed, nodes.fits, max_residual, max_steps)
+    return nodes.table.join(found.toDF("number", "solution"), "number").select(
+        "node", "diagonal", "solution"
+    )
+
+
+def _conjugate_gradients(
+    start: DataFrame, links: DataFrame, values_fit: bool, max_residual: float, max_steps: int
+) -> DataFrame:
     diagonal, solution, residual, direction, response = map(F.col, _STATE)
     # `product` is the matrix times the scaled residual, of which `pull` is the off-diagonal part.
     # `response` is the matrix times the search direction, updated without a second product.
     scaled = residual / diagonal
     product = residual + F.col("pull")
     sums = F.sum(residual * scaled), F.sum(product * scaled), F.sum(residual * residual)
-    gather = [F.sum(name).alias(name) for name in (*_STATE, "pull")]
+    gather = [F.sum(name).alias(name) for name in (*_STATE, "pieces", "pull")]
+    salt = F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)).alias("salt")
 
     zeros = dict.fromkeys(("solution", "direction", "response", "pull"), F.lit(0.0))
-    start = Lookup.of(equations.withColumnRenamed("target", "residual"))
-    state, step, previous_fit = start.table.withColumns(zeros), 1.0, None
+    state = start.withColumnRenamed("target", "residual").withColumns(zeros)
+    step, previous_fit = 1.0, None
     for _ in range(max_steps):
-        values = state.select(F.col("node").alias("neighbour"), scaled.alias("value"))
-        pulls = attach(links, Lookup(values, start.size), ["neighbour"], "inner").select(
+        values = state.select(F.col("node").alias("neighbour"), salt, scaled.alias("value"))
+        values = values.hint("broadcast" if values_fit else "shuffle_hash")
+        pulls = links.join(values, ["neighbour", "salt"]).select(
             "node", (F.col("weight") * F.col("value")).alias("pull")
         )
         state = state.unionByName(pulls, allowMissingColumns=True).groupBy("node").agg(*gather)
         state, (fit, curvature, error) = measured_checkpoint(state, *sums)
         if error <= max_residual**2:
-            return state.select("node", "diagonal", "solution")
+            return state.select("node", "solution")
 
         carry = fit / previous_fit if previous_fit else 0.0
         step, previous_fit = fit / (curvature - carry * fit / step), fit

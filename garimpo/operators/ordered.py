@@ -54,6 +54,22 @@ class Ordered:
             sums[total] = F.coalesce(_WHOLE, F.sum(amount).over(self._part))
         return self._adding(self._with_other_blocks(F.sum(amount), F.sum(_SUMMARY)), sums)
 
+    def with_run_number(self, name: str, value: Column) -> Self:
+        """Number each group's runs of equal `value` from 1, where null equals null."""
+        value, order = F.struct(value), F.struct(*self.order)
+        before = F.lag(value).over(self._part.orderBy(*self.order))
+        marked = replace(self, blocks=self.blocks.withColumn(name, value != before))
+        summary = F.struct(
+            F.count_if(name).alias("changes"),
+            F.min_by(value, order).alias("first"),
+            F.max_by(value, order).alias("last"),
+        )
+        block = F.col(_SUMMARY)
+        following = F.lead(block["first"]).over(Window.partitionBy(_GROUP).orderBy(_BLOCK))
+        changes = block["changes"] + (block["last"] != following).cast("int")
+        number = 1 + F.count_if(name).over(self._up_to(0)) + F.coalesce(_EARLIER, F.lit(0))
+        return self._adding(marked._with_other_blocks(summary, F.sum(changes)), {name: number})
+
     @property
     def _part(self) -> WindowSpec:
         return Window.partitionBy(*self.keys, _BLOCK)
