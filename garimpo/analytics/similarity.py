@@ -3,15 +3,16 @@
 Postings with equal features form one profile. A profile is filed under every subset that is left
 when up to `depth` of its features are dropped. Two profiles that differ by no more than that meet
 under their intersection, and of all postings filed there, those with the fewest features are the
-most similar. So each subset keeps a short list of them without losing a better match, and the
+most similar. So each subset keeps a short list of them without losing a better match. A profile is
+also filed under each single feature, so that it gets a full set of matches if there is one. The
 work grows with the number of profiles, not of pairs.
 
 A posting that was not met in this way has a similarity below a known ceiling. The depth rises
 until the matches found add up to the required share of what those ceilings would allow.
 """
 
-from collections.abc import Mapping
-from math import comb
+import logging
+import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,48 +20,41 @@ from pyspark.sql import functions as F
 from garimpo.analytics.selection import stating
 from garimpo.analytics.skills import with_skills
 from garimpo.functions.text import words
-from garimpo.operators.lookup import attach
+from garimpo.operators.lookup import Lookup, attach
 from garimpo.operators.ranking import top_per_group
 from garimpo.sources.tables import spread
 from garimpo.sources.workspace import checkpoint
 
-# A profile with more subsets than this is instead looked up feature by feature, which is exact.
-_MAX_SUBSETS = 40_000
-# A search over so few subsets costs little more than starting it, so it may as well go deeper.
-_CHEAP_SEARCH = 250_000
+log = logging.getLogger(__name__)
+
+# Only so many of a profile's features, the rarest, are ever dropped. That bounds its subsets.
+_DROPPABLE = 14
+_DEPTHS = (3, 5, 8, _DROPPABLE)
 
 
 def similar_postings(postings: DataFrame, count: int = 5, quality: float = 0.9) -> DataFrame:
-    """Up to `count` postings of other employers for each posting with an employer and skills.
+    """`count` postings of other employers, if there are so many, for each posting with skills.
 
     Similarity is the Jaccard index over skills and title words. The similarities returned add up
-    to at least `quality` times those of every posting's true best matches.
+    to at least `quality` times those of every posting's true best matches. If postings with very
+    many features keep that from being proven, the best found are returned with a warning.
     """
     skills = F.transform("skills", lambda skill: F.lower(skill))
     features = F.sort_array(F.array_union(skills, words("nome_vaga", digits=False)))
     used = with_skills(stating(postings, "empresa"))
     used = checkpoint(used.select("id", "empresa", features.alias("features")))
-    offers = F.collect_list(F.struct("id", "empresa"))
-    profiles = checkpoint(
-        _shortlist(used, "features", [], count)
-        .groupBy("features")
-        .agg(F.min("id").alias("profile"), offers.alias("offers"))
-        .withColumn("size", F.size("features"))
-    )
-    # One number per profile size, from which the cost of a depth is known in advance.
-    sizes = dict(profiles.groupBy("size").count().collect())
+    profiles = _profiles(used, count)
 
     elsewhere = F.filter("candidates", lambda other: other["empresa"] != F.col("empresa"))
-    depth = _first_depth(sizes)
-    while True:
-        wide = [size for size in sizes if _subset_count(size, depth) > _MAX_SUBSETS]
-        candidates = _candidates(profiles, depth, wide, count)
-        matched = attach(used, candidates, ["features"])
+    proven = 0.0
+    for depth in _DEPTHS:
+        matched = attach(used, _candidates(profiles, depth, count), ["features"])
         matched = matched.withColumn("best", F.slice(elsewhere, 1, count))
-        exhaustive = all(size <= depth + 1 or size in wide for size in sizes)
-        if exhaustive or _is_good_enough(matched, depth, count, quality):
+        before, proven = proven, _proven_share(matched, depth)
+        if proven >= quality or math.isclose(proven, before):
             break
-        depth += depth // 2
+    if proven < quality:
+        log.warning("only %.0f%% of the best similarities could be proven", 100 * proven)
 
     return matched.select("id", F.posexplode("best").alias("position", "other")).select(
         "id",
@@ -70,100 +64,75 @@ def similar_postings(postings: DataFrame, count: int = 5, quality: float = 0.9)
     )
 
 
-def _subset_count(size: int, depth: int) -> int:
-    return sum(comb(size, dropped) for dropped in range(depth + 1))
-
-
-def _first_depth(sizes: Mapping[int, int]) -> int:
-    """Two, or more if there are so few profiles that a deeper search is still cheap."""
-    depth = 2
-    while depth < max(sizes, default=0):
-        if sum(n * _subset_count(size, depth + 1) for size, n in sizes.items()) > _CHEAP_SEARCH:
-            break
-        depth += 1
-    return depth
+def _profiles(used: DataFrame, count: int) -> Lookup:
+    """Each set of `features` with a short list of its `offers`, and its `hashes`, rarest first."""
+    offers = F.collect_list(F.struct("id", "empresa")).alias("offers")
+    sets = _shortlist(used, "features", [], count).groupBy("features")
+    sets = checkpoint(sets.agg(F.min("id").alias("profile"), offers))
+    singles = sets.select("profile", F.explode("features").alias("name"))
+    by_rarity = F.sort_array(F.collect_list(F.struct("count", F.xxhash64("name").alias("hash"))))
+    counted = attach(singles, singles.groupBy("name").count(), ["name"])
+    hashed = counted.groupBy("profile").agg(by_rarity["hash"].alias("hashes"))
+    return Lookup.of(sets.join(hashed, "profile").withColumn("size", F.size("hashes")))
 
 
-def _is_good_enough(matched: DataFrame, depth: int, count: int, quality: float) -> bool:
-    # An unmet posting has more than `depth` features of its own, or lacks more than that many.
-    ceiling = F.size("features") / (F.size("features") + depth + 1)
-    places = matched.withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(count - 1))))
-    similarity = F.coalesce(F.get("best", "place")["similarity"], F.lit(0.0))
-    found, possible = places.agg(F.sum(similarity), F.sum(F.greatest(similarity, ceiling))).first()
-    return found >= quality * possible
+def _proven_share(matched: DataFrame, depth: int) -> float:
+    """The similarities found, as a share of the most that the true best matches could have."""
+    # An unmet posting differs by more than `depth` features, or one of the two has many.
+    size, similarity = F.size("features"), F.col("other.similarity")
+    ceiling = F.least(size / F.least(size + depth + 1, F.lit(_DROPPABLE + 1)), F.lit(1))
+    places = matched.withColumn("other", F.explode("best"))
+    return places.agg(F.sum(similarity) / F.sum(F.greatest(similarity, ceiling))).first()[0] or 1
 
 
-def _candidates(profiles: DataFrame, depth: int, wide_sizes: list[int], count: int) -> DataFrame:
+def _candidates(profiles: Lookup, depth: int, count: int) -> DataFrame:
     """Per feature set, its short list of `candidates` with their true similarity, best first."""
-    is_wide = F.col("size").isin(wide_sizes)
-    subsets = _subsets(spread(profiles).where(~is_wide), depth)
-    filed = _shortlist(_as_offers(subsets), "subset", ["other_size"], count)
+    subsets = _subsets(spread(profiles.table), depth)
+    offers = subsets.select("subset", "size", F.col("profile").alias("other"), F.inline("offers"))
+    filed = _shortlist(offers, "subset", ["size", F.xxhash64("subset", "other")], count)
+    meetings = attach(subsets.select("subset", "profile"), filed.drop("size"), ["subset"], "inner")
     # A profile has a bounded number of meetings, so one shuffle serves all that follows.
-    meetings = attach(_as_askers(subsets), filed, ["subset"], "inner").repartition("profile")
-    met = _best_offers(meetings, F.max("kept"), count)
-    if wide_sizes:
-        met = met.unionByName(_wide_matches(profiles, is_wide, count))
-        met = _shortlist(met, "profile", [F.desc("at_least")], count)
-
-    features = profiles.select("profile", "features")
-    similarity = _jaccard(F.size(F.array_intersect("features", "other_features")))
-    ranked = F.struct((-similarity).alias("order"), "id", "empresa", similarity.alias("similarity"))
+    met = meetings.drop("subset").repartition("profile").distinct()
+
+    own = profiles.part(profiles.table.select("profile", "hashes"))
+    others = Lookup(own.table.toDF("other", "other_hashes"), own.size)
+    shared = F.size(F.array_intersect("hashes", "other_hashes"))
+    similarity = (shared / (F.size("hashes") + F.size("other_hashes") - shared)).alias("similarity")
+    rated = attach(attach(met, others, ["other"]), own, ["profile"])
+    rated = rated.select("profile", "id", "empresa", similarity)
+    ranked = F.struct((-F.col("similarity")).alias("order"), "id", "empresa", "similarity")
     return (
-        attach(met, features.toDF("other", "other_features"), ["other"])
-        .join(features, "profile")
-        .groupBy("profile", "features")
+        _shortlist(rated, "profile", [F.desc("similarity")], count)
+        .groupBy("profile")
         .agg(F.sort_array(F.collect_list(ranked)).alias("candidates"))
+        .join(profiles.table.select("profile", "features"), "profile")
         .drop("profile")
     )
 
 
 def _subsets(profiles: DataFrame, depth: int) -> DataFrame:
-    """Each profile's non-empty subsets, named by the XOR of the hashes of the `kept` features."""
-    rows = profiles.withColumn("hashes", F.transform("features", lambda name: F.xxhash64(name)))
+    """The keys under which each profile is filed. A subset is named by the XOR of its hashes."""
     whole = F.aggregate("hashes", F.lit(0).cast("long"), lambda left, right: left.bitwiseXOR(right))
-    rows = rows.withColumns({"subset": whole, "kept": F.col("size"), "dropped": F.lit(-1)})
-    # Features are dropped in rising order of position; the position `size` drops nothing.
-    onward = F.explode(F.sequence(F.least(F.col("dropped") + 1, "size"), "size"))
-    lost = F.get("hashes", "dropped")
-    smaller = {
-        "subset": F.col("subset").bitwiseXOR(F.coalesce(lost, F.lit(0))),
-        "kept": F.col("kept") - lost.isNotNull().cast("int"),
-    }
+    rows = profiles.withColumns(
+        {"subset": whole, "rarest": F.slice("hashes", 1, _DROPPABLE), "dropped": F.lit(-1)}
+    )
+    # Features are dropped in rising order of position; the position past the end drops nothing.
+    end = F.size("rarest")
+    onward = F.explode(F.sequence(F.least(F.col("dropped") + 1, end), end))
+    smaller = F.col("subset").bitwiseXOR(F.zeroifnull(F.get("rarest", "dropped")))
     for _ in range(depth):
-        rows = rows.withColumn("dropped", onward).withColumns(smaller)
-    return rows.where(F.col("kept") > 0)
-
-
-def _wide_matches(profiles: DataFrame, is_wide: Column, count: int) -> DataFrame:
-    """The exact matches of and to the rare profiles that have too many features for subsets."""
-    singles = profiles.withColumns({"subset": F.explode("features"), "kept": F.lit(1)})
-    wide, narrow = singles.where(is_wide), singles.where(~is_wide)
-    of_wide = attach(_as_offers(singles), _as_askers(wide), ["subset"], "inner")
-    to_wide = attach(_as_askers(narrow), _as_offers(wide), ["subset"], "inner")
-    return _best_offers(of_wide.unionByName(to_wide), F.sum("kept"), count)
+        rows = rows.withColumn("dropped", onward).withColumn("subset", smaller)
 
-
-def _as_askers(filed: DataFrame) -> DataFrame:
-    return filed.select("subset", "profile", "size", "kept")
-
-
-def _as_offers(filed: DataFrame) -> DataFrame:
-    other = F.col("profile").alias("other"), F.col("size").alias("other_size")
-    return filed.select("subset", *other, F.inline("offers"))
-
-
-def _best_offers(meetings: DataFrame, shared: Column, count: int) -> DataFrame:
-    """Each profile's short list, by the similarity that its meetings prove `at_least`."""
-    pairs = meetings.groupBy("profile", "size", "other", "other_size", "id", "empresa")
-    bounded = pairs.agg(_jaccard(shared).alias("at_least"))
-    return _shortlist(bounded, "profile", [F.desc("at_least")], count)
+    # A feature lists its smallest profiles. For large ones it also lists a random few per order of
+    # size, whose sizes are left out so that each feature shows other peers.
+    smallest = F.struct(F.xxhash64("one").alias("subset"), "size")
+    peers = F.xxhash64("one", F.floor(F.log2("size"))).alias("subset")
+    lists = F.inline(F.array(smallest, F.struct(peers, F.lit(0).alias("size"))))
+    singles = profiles.withColumn("one", F.explode("hashes")).select(lists, "profile", "offers")
+    return rows.where(F.col("subset") != 0).select(singles.columns).union(singles)
 
 
 def _shortlist(offers: DataFrame, key: str, order: list[Column | str], count: int) -> DataFrame:
     """Enough of each key's offers to hold its first `count`, whichever employer is barred."""
     per_employer = top_per_group(offers, [key, "empresa"], [*order, "id"], count).drop("rank")
     return top_per_group(per_employer, [key], [*order, "id"], 2 * count).drop("rank")
-
-
-def _jaccard(shared: Column) -> Column:
-    return shared / (F.col("size") + F.col("other_size") - shared)

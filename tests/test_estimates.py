@@ -4,6 +4,7 @@ import random
 import re
 from collections import defaultdict
 
+import numpy as np
 import pytest
 
 from garimpo.analytics.similarity import similar_postings
@@ -88,21 +89,24 @@ def share_of_best(rows, recommendations):
     for id, similar_id, rank, similarity in recommendations.collect():
         chosen[id].append((-similarity, similar_id, rank))
     assert chosen.keys() <= used.keys()
-    for id, (employer, features) in used.items():
-        true = {
-            other: len(features & theirs) / len(features | theirs)
-            for other, (rival, theirs) in used.items()
-            if rival != employer and features & theirs
-        }
-        assert len({other for _, other, _ in chosen[id]}) == len(chosen[id]) <= 5
+    names = sorted(set().union(*(features for _, features in used.values())))
+    matrix = np.array([[name in features for name in names] for _, features in used.values()])
+    employers = np.unique([employer for employer, _ in used.values()], return_inverse=True)[1]
+    rows_of, sizes = {id: row for row, id in enumerate(used)}, matrix.sum(axis=1)
+    holders = matrix.T.copy()
+    for id, row in rows_of.items():
+        shared = holders[matrix[row]].sum(axis=0) * (employers != employers[row])
+        true = shared / (sizes + sizes[row] - shared)
+        expected_count = min(5, np.count_nonzero(true))
+        assert len({other for _, other, _ in chosen[id]}) == len(chosen[id]) == expected_count
         for place, (negated, other, rank) in enumerate(sorted(chosen[id]), 1):
-            assert (rank, -negated) == (place, true[other])
+            assert (rank, -negated) == (place, true[rows_of[other]]) and negated
             total -= negated
-        best += sum(sorted(true.values())[-5:])
+        best += np.sort(true)[-5:].sum()
     return total / best
 
 
-@pytest.mark.parametrize("data", ["small_data", "medium_data", "awkward_data"])
+@pytest.mark.parametrize("data", ["small_data", "medium_data", "large_data", "awkward_data"])
 def test_similar_postings_reach_nine_tenths_of_the_best(request, spark, data):
     data_dir = request.getfixturevalue(data)
     found = skills.similar_postings(spark, data_dir)
