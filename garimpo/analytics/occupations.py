@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from garimpo.functions.pay import monthly_salary
 from garimpo.functions.text import fold_accents
-from garimpo.operators.lookup import attach
+from garimpo.operators.lookup import Lookup, attach
 from garimpo.operators.ranking import latest
 from garimpo.operators.totals import add_up
-from garimpo.schema import SIGHTING_ORDER
+from garimpo.schema import SIGHTING_ORDER, TABLES
+from garimpo.sources.tables import no_rows
 from garimpo.sources.workspace import checkpoint
 from garimpo.vocabulary import TITLE_FILLERS, TITLE_LEVELS, TITLE_SYNONYMS
 
@@ -42,12 +43,15 @@ def title_concepts(core: Column | str) -> Column:
     return F.sort_array(F.array_except(F.split(core, " "), F.lit(["", *TITLE_FILLERS])))
 
 
-def title_taxonomy(bronze: DataFrame, min_postings: int = 3) -> DataFrame:
+def title_taxonomy(
+    bronze: DataFrame, reviews: DataFrame | None = None, rare_share: float = 0.25
+) -> DataFrame:
     """Give every title its `occupation`, with the demand and mean pay of both.
 
-    Titles with the same concepts are one occupation, named by its commonest wording. Concepts
-    with fewer than `min_postings` postings join the largest established occupation that has one
-    word less, if there is one. Each posting counts once, as last seen.
+    Titles with the same concepts are one occupation. It has the name that most of its titles'
+    latest `reviews` give it, or else its commonest wording. Concepts without a review join the
+    largest ones that have one word less, if they have under `rare_share` of their postings. Each
+    posting counts once, as last seen.
     """
     sightings = bronze.select("url", *SIGHTING_ORDER, "nome_vaga", "faixa_salario")
     titles = checkpoint(
@@ -62,19 +66,20 @@ def title_taxonomy(bronze: DataFrame, min_postings: int = 3) -> DataFrame:
         .withColumn("core", core_title())
         .withColumn("concepts", title_concepts("core"))
     )
-    placed = checkpoint(
-        attach(titles, _broader_concepts(titles, min_postings), ["concepts"]).withColumn(
-            "concepts", F.coalesce("broader", "concepts")
-        )
-    )
-    wordings = add_up(placed, ["concepts", "core"], ["postings", "salaries", "pay"])
-    commonest = F.min(F.struct(-F.col("postings"), "core"))["core"]
-    occupations = wordings.groupBy("concepts").agg(
-        F.when(commonest != "", commonest).otherwise(UNKNOWN_OCCUPATION).alias("occupation"),
+    names = _reviewed_names(reviews or no_rows(bronze.sparkSession, TABLES["title_reviews"]))
+    merges = attach(_broader_concepts(titles, rare_share), names, ["concepts"], "left_anti")
+    merged = attach(titles, merges, ["concepts"])
+    merged = merged.withColumn("concepts", F.coalesce("broader", "concepts"))
+    group = F.struct("name", F.when(F.isnull("name"), F.col("concepts")).alias("concepts"))
+    placed = checkpoint(attach(merged, names, ["concepts"]).withColumn("group", group))
+    wordings = add_up(placed, ["group", "core"], ["postings", "salaries", "pay"])
+    commonest = F.nullif(F.min(F.struct(-F.col("postings"), "core"))["core"], F.lit(""))
+    occupations = wordings.groupBy("group").agg(
+        F.coalesce("group.name", commonest, F.lit(UNKNOWN_OCCUPATION)).alias("occupation"),
         F.sum("postings").alias("occupation_postings"),
         F.try_divide(F.sum("pay"), F.sum("salaries")).alias("occupation_salary"),
     )
-    return attach(placed, occupations, ["concepts"]).select(
+    return attach(placed, occupations, ["group"]).select(
         "nome_vaga",
         "occupation",
         "postings",
@@ -84,13 +89,22 @@ def title_taxonomy(bronze: DataFrame, min_postings: int = 3) -> DataFrame:
     )
 
 
-def _broader_concepts(titles: DataFrame, min_postings: int) -> DataFrame:
+def _reviewed_names(reviews: DataFrame) -> Lookup:
+    decided = reviews.where(F.isnotnull("occupation"))
+    verdicts = latest(decided, ["nome_vaga"], ["reviewed_at", "review_id"])
+    verdicts = verdicts.withColumn("core", core_title())
+    votes = verdicts.groupBy(title_concepts("core").alias("concepts"), "occupation").count()
+    winner = F.min(F.struct(-F.col("count"), "occupation"))["occupation"]
+    return Lookup.of(votes.groupBy("concepts").agg(winner.alias("name")))
+
+
+def _broader_concepts(titles: DataFrame, rare_share: float) -> DataFrame:
     sizes = add_up(titles, ["concepts"], ["postings"])
-    established = sizes.where(F.col("postings") >= min_postings).toDF("broader", "postings")
     shortened = (
-        sizes.where((F.col("postings") < min_postings) & (F.size("concepts") > 1))
-        .select("concepts", F.explode("concepts").alias("word"))
-        .select("concepts", F.array_remove("concepts", F.col("word")).alias("broader"))
+        sizes.where(F.size("concepts") > 1)
+        .withColumn("word", F.explode("concepts"))
+        .withColumn("broader", F.array_remove("concepts", F.col("word")))
     )
-    options = attach(shortened, established, ["broader"], "inner")
-    return latest(options, ["concepts"], ["postings", "broader"]).drop("postings")
+    options = attach(shortened, sizes.toDF("broader", "size"), ["broader"], "inner")
+    options = options.where(F.col("postings") < rare_share * F.col("size"))
+    return latest(options, ["concepts"], ["size", "broader"]).select("concepts", "broader")

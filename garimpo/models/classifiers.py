@@ -9,27 +9,28 @@ from pyspark.sql import functions as F
 
 from garimpo.functions.text import is_blank
 from garimpo.models.learning import Predictions, held_out, posting_terms, report, training_rows
+from garimpo.operators.lookup import Lookup, attach
 from garimpo.operators.ranking import latest
 from garimpo.schema import SIGHTING_ORDER
 from garimpo.sources.workspace import checkpoint
 from garimpo.vocabulary import DEFAULT_SENIORITY
 
-# Together these fix the size of a model, whatever the data. Postings with a label beyond the
-# commonest ones are not learned from, but they get a prediction like any other.
 _FEATURES = 1 << 14
-_MAX_CLASSES = 32
+# A term's labels count as if it had this many further postings with the usual mix of labels.
+_PRIOR_POSTINGS = 10
+# Stands among the terms of every posting, and so carries the labels' overall shares.
+_ANY = ""
 
 
 def classify_seniority(bronze: DataFrame) -> Predictions:
     """Learn seniority from the postings that state it, and predict it for every posting.
 
+    Every stated label is learned, however many there are, because the model is a table of counts.
     The quality is the held-out accuracy beside that of always answering the default level.
     """
     stated = F.when(~is_blank("nivel_experiencia"), F.col("nivel_experiencia"))
-    scored, classes = _classify(_last_seen(bronze.withColumn("label", stated), "label"))
-    likeliest = F.array_position("probabilities", F.array_max("probabilities")).cast("int") - 1
-    predicted = F.get(F.lit(classes).cast("array<string>"), likeliest)
-    rows = checkpoint(scored.select("url", "label", "held_out", predicted.alias("predicted")))
+    examples = _examples(_last_seen(bronze.withColumn("label", stated), "label"))
+    rows = checkpoint(examples.drop("terms").join(_likeliest_labels(examples), "url", "left"))
     quality = rows.where("held_out").agg(
         F.count("*").alias("held_out"),
         F.avg((F.col("label") == F.col("predicted")).cast("int")).alias("accuracy"),
@@ -45,12 +46,8 @@ def classify_data_jobs(bronze: DataFrame, reviews: DataFrame) -> Predictions:
     """
     decided = reviews.where(F.isnotnull("is_data_job")).withColumnRenamed("is_data_job", "label")
     verdicts = latest(decided, ["url"], ["reviewed_at", "review_id"]).select("url", "label")
-    scored, classes = _classify(_last_seen(bronze).join(verdicts, "url", "left"))
-    if True in classes:
-        score = F.col("probabilities")[classes.index(True)]
-    else:
-        score = F.lit(0.0 if classes else 0.5)
-    rows = checkpoint(scored.select("url", "label", "held_out", score.alias("score")))
+    scored = _with_score(_examples(_last_seen(bronze).join(verdicts, "url", "left")))
+    rows = checkpoint(scored.select("url", "label", "held_out", "score"))
 
     tested = rows.where("held_out").withColumn("label", F.col("label").cast("double"))
     right = (F.round("score") == F.col("label")).cast("int")
@@ -66,22 +63,50 @@ def _last_seen(bronze: DataFrame, *columns: str) -> DataFrame:
     return latest(sightings, ["url"], SIGHTING_ORDER)
 
 
-def _classify(postings: DataFrame) -> tuple[DataFrame, list]:
-    """Add `held_out` and the `probabilities` of the classes, which are returned commonest first."""
-    examples = postings.select(
-        "url", "label", held_out("url").alias("held_out"), posting_terms().alias("terms")
-    )
+def _examples(postings: DataFrame) -> DataFrame:
+    hidden, terms = held_out("url").alias("held_out"), posting_terms().alias("terms")
+    return checkpoint(postings.select("url", "label", hidden, terms))
+
+
+def _likeliest_labels(examples: DataFrame) -> DataFrame:
+    """Each `url`'s `predicted` label by weighted naive Bayes.
+
+    A term's weight is how far its labels diverge from the usual mix. Without weights, the many
+    words that say nothing would drown the few that do.
+    """
+    occurrences = examples.withColumn("term", F.explode(F.array_append("terms", _ANY)))
+    counts = checkpoint(training_rows(occurrences).groupBy("term", "label").count())
+    sizes = counts.where(F.col("term") == _ANY)
+    postings = sizes.agg(F.sum("count")).first()[0] or 1
+    shares = sizes.select("label", (F.col("count") / postings).alias("share"))
+    uses = counts.groupBy("term").agg(F.sum("count").alias("uses"))
+    cells = attach(attach(counts, shares, ["label"]), uses, ["term"])
+
+    count, share = F.col("count"), F.col("share")
+    # A label that was never seen with a term gets no vote from it, so the table stays sparse.
+    vote = F.log1p(count / (_PRIOR_POSTINGS * share))
+    smoothed_uses = F.col("uses") + _PRIOR_POSTINGS
+    gain = F.sum((count + _PRIOR_POSTINGS * share) / smoothed_uses * vote)
+    divergence = gain + F.log(_PRIOR_POSTINGS / F.max(smoothed_uses))
+    weighted = attach(cells, cells.groupBy("term").agg(divergence.alias("weight")), ["term"])
+    evidence = F.when(F.col("term") == _ANY, share).otherwise(F.col("weight") * vote)
+    model = Lookup.of(weighted.select("term", "label", evidence.alias("evidence")))
+
+    votes = attach(occurrences.select("url", "term"), model, ["term"], "inner")
+    totals = votes.groupBy("url", "label").agg(F.round(F.sum("evidence"), 9).alias("total"))
+    return totals.groupBy("url").agg(F.max(F.struct("total", "label"))["label"].alias("predicted"))
+
+
+def _with_score(examples: DataFrame) -> DataFrame:
+    """Add the `score` of a logistic regression on hashed terms, for a boolean label."""
+    target = F.col("label").cast("double")
+    share = training_rows(examples).agg(F.avg(target)).first()[0]
+    if share in (None, 0, 1):
+        return examples.withColumn("score", F.lit(0.5 if share is None else share))
     hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=_FEATURES, binary=True)
-    examples = checkpoint(hashing.transform(examples).drop("terms"))
-    sizes = training_rows(examples).groupBy("label").count().orderBy(F.desc("count"), "label")
-    classes = [row.label for row in sizes.take(_MAX_CLASSES)]
-    if len(classes) < 2:
-        return examples.withColumn("probabilities", F.lit([1.0])), classes
-
-    target = F.array_position(F.lit(classes), F.col("label")) - 1
-    training = training_rows(examples).withColumn("target", target).where(F.col("target") >= 0)
+    examples = hashing.transform(examples).withColumn("target", target)
     learner = LogisticRegression(
         labelCol="target", regParam=0.002, standardization=False, maxIter=25, tol=1e-3
     )
-    scored = learner.fit(training).transform(examples)
-    return scored.withColumn("probabilities", vector_to_array("probability")), classes
+    scored = learner.fit(training_rows(examples)).transform(examples.drop("target"))
+    return scored.withColumn("score", vector_to_array("probability")[1])

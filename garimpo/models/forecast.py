@@ -1,5 +1,6 @@
 """A forecast of daily postings per seniority, tested on the last weeks of the data."""
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,40 +10,45 @@ from garimpo.operators.totals import count_by
 from garimpo.sources.workspace import checkpoint
 
 _LEVEL = "nivel_experiencia"
-# With fewer weeks than this, a fitted trend would be mostly noise.
-_MIN_TREND_WEEKS = 12
+# A slope is shrunk as if so many further weeks had shown none. With few weeks it is mostly noise.
+_FLAT_WEEKS = 12
 
 
-def forecast_demand(postings: DataFrame, days: int = 28, max_weeks: int = 78) -> Predictions:
+def forecast_demand(postings: DataFrame, days: int = 28, half_life_weeks: float = 52) -> Predictions:
     """Forecast the last `days` days from the postings before them, beside the `actual` counts.
 
-    Each seniority gets a straight line through its weekly totals, divided among the weekdays as
-    all postings are. The forecast is the median of a Poisson count with that mean, because the
-    median minimises absolute error. The quality is the total absolute error beside that of each
-    seniority's mean over the preceding `days` days.
+    Each seniority gets a straight line through all its weekly totals, whose weight halves with
+    every `half_life_weeks` of age. A week is divided among the weekdays as all postings are. The
+    forecast is the median of a Poisson count with that mean, because the median minimises absolute
+    error. The quality is the total absolute error beside that of each seniority's mean over the
+    preceding `days` days.
     """
     daily = checkpoint(count_by(dated(postings), _LEVEL, "day"))
     first, last = daily.agg(F.min(F.unix_date("day")), F.max(F.unix_date("day"))).first()
     start = (last or 0) - days + 1
-    weeks = max(1, min(max_weeks, (start - (first or 0)) // 7))
 
     # Day 0 opens the test period, so the history has negative offsets.
     daily = daily.withColumn("offset", F.unix_date("day") - start)
-    offset = F.col("offset")
-    history = F.when(offset.between(-7 * weeks, -1), F.col("postings")).otherwise(0)
+    offset, week = F.col("offset"), F.floor(F.col("offset") / 7)
+    history = F.when(offset < 0, F.col("postings") * F.pow(2, week / half_life_weeks)).otherwise(0)
     recent = F.when(offset.between(-days, -1), F.col("postings")).otherwise(0)
-    # Weeks count from the middle of the history, which makes the least-squares slope a plain sum.
-    week = F.floor(offset / 7) + (weeks + 1) / 2
-    per_week = 12 / (weeks**3 - weeks) if weeks >= _MIN_TREND_WEEKS else 0.0
+    weekdays = dict(daily.groupBy(F.pmod(offset, F.lit(7))).agg(F.sum(history)).collect())
+
+    # Days without postings have no row, so the weights are added up from the calendar.
+    weeks, weekday = np.divmod(np.arange(min((first or 0) - start, -7), 0), 7)
+    weights = 2 ** (weeks / half_life_weeks)
+    rates = np.array([weekdays.get(n, 0) for n in range(7)]) / np.bincount(weekday, weights)
+    shares = rates / rates.sum() if rates.any() else np.full(7, 1 / 7)
+    weights *= shares[weekday]
+    middle = float(np.average(weeks, weights=weights))
+    spread = float(weights @ (weeks - middle) ** 2) + (_FLAT_WEEKS**3 - _FLAT_WEEKS) / 12
     lines = daily.groupBy(_LEVEL).agg(
-        (F.sum(history) / weeks).alias("level"),
-        (F.sum(history * week) * per_week).alias("slope"),
+        (F.sum(history) / float(weights.sum())).alias("level"),
+        (F.sum(history * (week - middle)) / spread).alias("slope"),
         (F.sum(recent) / days).alias("baseline"),
     )
-    weekdays = dict(daily.groupBy(F.pmod(offset, F.lit(7))).agg(F.sum(history)).collect())
-    shares = F.lit([weekdays.get(n, 0) / max(sum(weekdays.values()), 1) for n in range(7)])
 
-    mean = (F.col("level") + F.col("slope") * week) * shares[offset % 7]
+    mean = (F.col("level") + F.col("slope") * (week - middle)) * F.lit(shares.tolist())[offset % 7]
     rows = checkpoint(
         lines.withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
         .join(daily.drop("day"), [_LEVEL, "offset"], "left")

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from garimpo.functions.skills import skill_words
@@ -17,37 +17,57 @@ from garimpo.vocabulary import SKILLS
 _WORD = "[a-z][a-z0-9+#]*"
 # How far a context lies from its term, and the mark that tells on which side.
 _REACH = {-2: "<", -1: "<", 1: ">", 2: ">"}
+# A term with so many uses gets half the credit for its neighbours.
+_PRIOR_USES = 10
+# Below this agreement of both sides, where 1 is complete, two terms are not used alike.
+_ALIKE = 0.4
 
 
 def related_skill_terms(
-    postings: DataFrame, count: int = 10, min_uses: int = 3, skills: Sequence[str] = SKILLS
+    postings: DataFrame, count: int = 10, skills: Sequence[str] = SKILLS
 ) -> DataFrame:
-    """For each skill, the `count` unlisted terms whose neighbouring words are most like its own.
+    """For each skill, its aliases and the `count` unlisted terms that are used most like it.
 
     A term is described by the positive pointwise mutual information of the words around it, and
     `similarity` is the cosine of two such descriptions (Levy and Goldberg, 2014). Terms are only
     compared with the skills, never with each other. `kind` is `alias` for a listed skill that is
     written apart, as in "power bi", and `candidate` for a term that the vocabulary lacks.
+
+    Each kind is ranked by `specificity`: how much better a term fits this skill than the average
+    one. It fits only if its neighbours agree on both sides, which words that merely introduce a
+    list fail, and it fits less for being rare.
     """
     listed = {skill.lower(): skill for skill in skills}
     spelling = F.create_map(*(F.lit(text) for pair in listed.items() for text in pair))
-    vectors = checkpoint(_unit_vectors(_neighbour_counts(postings, skills), min_uses))
+    vectors = checkpoint(_unit_vectors(_neighbour_counts(postings, skills)))
 
     term = F.col("term")
     anchors = vectors.where(term.isin(*listed)).select(
         spelling[term].alias("skill"), "context", F.col("weight").alias("skill_weight")
     )
+    left, right = (
+        F.sum(F.when(F.col("context").startswith(side), F.col("weight") * F.col("skill_weight")))
+        for side in "<>"
+    )
+    similarity = F.round(F.zeroifnull(left) + F.zeroifnull(right), 6)
+    agreement = 2 * F.sqrt(F.zeroifnull(left * right))
+    fit = agreement * F.col("uses") / (F.col("uses") + _PRIOR_USES)
     unlisted = vectors.where(~term.isin(*listed, *stop_words()))
     similar = (
         attach(unlisted, anchors, ["context"], "inner")
         .withColumn("alias_of", spelling[F.replace(term, F.lit(" "))])
         .where(F.isnull("alias_of") | (F.col("alias_of") == F.col("skill")))
         .groupBy("skill", "term", "alias_of", "uses")
-        .agg(F.round(F.sum(F.col("weight") * F.col("skill_weight")), 6).alias("similarity"))
+        .agg(similarity.alias("similarity"), agreement.alias("agreement"), fit.alias("fit"))
     )
+    # The window holds one row per skill.
+    usual_fit = F.sum("fit").over(Window.partitionBy("term")) / len(listed)
     kind = F.when(F.isnull("alias_of"), "candidate").otherwise("alias")
-    best = top_per_group(similar, ["skill"], [F.desc("similarity"), "term"], count)
-    return best.select("skill", "rank", "term", kind.alias("kind"), "similarity", "uses")
+    rated = similar.withColumns({"kind": kind, "specificity": F.round(F.col("fit") - usual_fit, 6)})
+    is_alike = (F.col("specificity") > 0) & (F.col("agreement") >= _ALIKE)
+    proposed = rated.where((F.col("kind") == "alias") | is_alike)
+    best = top_per_group(proposed, ["skill", "kind"], [F.desc("specificity"), "term"], count)
+    return best.select("skill", "kind", "rank", "term", "similarity", "specificity", "uses")
 
 
 def _neighbour_counts(postings: DataFrame, skills: Sequence[str]) -> DataFrame:
@@ -78,14 +98,13 @@ def _neighbour_counts(postings: DataFrame, skills: Sequence[str]) -> DataFrame:
     )
 
 
-def _unit_vectors(counts: DataFrame, min_uses: int) -> DataFrame:
-    """Per term that is used often enough, its `uses` and the `weight` of each telling context."""
+def _unit_vectors(counts: DataFrame) -> DataFrame:
+    """Per term, its `uses` and the `weight` of each telling context."""
     count, is_pair = F.col("count"), F.isnotnull("context")
     pairs = counts.where(is_pair)
     terms = counts.groupBy("term").agg(
         F.sum(F.when(~is_pair, count)).alias("uses"), F.sum(F.when(is_pair, count)).alias("of_term")
     )
-    terms = terms.where(F.col("uses") >= min_uses)
     contexts = pairs.groupBy("context").agg(F.sum(count).alias("of_context"))
     everything = pairs.agg(F.sum(count)).scalar()
     information = F.log((count / F.col("of_term")) * (everything / F.col("of_context")))

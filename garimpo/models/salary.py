@@ -1,11 +1,8 @@
 """Estimating the pay of postings that do not state it."""
 
-import math
-
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from garimpo.analytics.matching import employer_key
@@ -13,26 +10,29 @@ from garimpo.models.learning import Predictions, held_out, posting_terms, report
 from garimpo.operators.lookup import attach
 from garimpo.sources.workspace import checkpoint
 
-_CATEGORIES = ("nivel_experiencia", "modelo_contrato", "localizacao")
-_TERMS = 512
-# Pay this many times above or below the median is a yearly figure or a placeholder.
-_IMPLAUSIBLE = 6
-# An employer's own offset counts as if it had this many further postings at the market rate.
-_EMPLOYER_PRIOR = 2
+_CATEGORIES = ("nivel_experiencia", "modelo_contrato")
+_FEATURES = 1 << 15
+_FITS = 2
+# A residual of log pay counts fully up to this size, and with falling weight beyond it.
+_ORDINARY_RESIDUAL = 0.25
+# A place's or an employer's offset counts as if it had this many further postings at par.
+_PRIOR_POSTINGS = 2
 
 
 def estimate_salaries(postings: DataFrame) -> Predictions:
     """Predict every posting's monthly pay from its text columns, the pay text excepted.
 
-    A ridge regression on log pay over the commonest terms is solved in one pass. Employers are
-    too many for it, so each gets an offset from its residuals, kept in a table. The quality is
-    the held-out median absolute error beside that of always answering the training median.
+    Log pay is regressed on all terms, hashed, under Huber's loss, so that yearly figures and
+    placeholders do little harm and no row needs to be dropped. Each place and then each employer
+    gets an offset from its residuals, kept in a table. The quality is the held-out median absolute
+    error beside that of always answering the training median.
     """
     categories = [F.concat_ws(":", F.lit(name), F.lower(name)) for name in _CATEGORIES]
     examples = checkpoint(
         postings.select(
             "id",
             F.when(F.col("salario") > 0, F.col("salario")).alias("label"),
+            F.lower("localizacao").alias("place"),
             employer_key().alias("employer"),
             F.concat(posting_terms(), F.array(*categories)).alias("terms"),
         ).withColumns({"held_out": held_out("id"), "log_pay": F.log("label")})
@@ -56,28 +56,38 @@ def estimate_salaries(postings: DataFrame) -> Predictions:
 
 
 def _predict(examples: DataFrame, median: int) -> DataFrame:
-    low, high = math.log(median / _IMPLAUSIBLE), math.log(median * _IMPLAUSIBLE)
-    training = training_rows(examples).where(F.col("log_pay").between(low, high))
-    stages = [
-        CountVectorizer(inputCol="terms", outputCol="features", vocabSize=_TERMS, binary=True),
-        LinearRegression(
-            labelCol="log_pay",
-            predictionCol="market",
-            regParam=0.002,
-            standardization=False,
-            solver="normal",
-        ),
-    ]
-    model = Pipeline(stages=stages).fit(training)
-    priced = checkpoint(model.transform(examples).drop("terms", "features"))
-
-    residual = F.col("log_pay") - F.col("market")
-    offsets = (
-        training_rows(priced)
-        .where(F.abs(residual) < 1)
-        .groupBy("employer")
-        .agg((F.sum(residual) / (F.count("*") + _EMPLOYER_PRIOR)).alias("offset"))
+    """Huber's loss is minimised by weighted least squares, reweighted after each fit."""
+    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=_FEATURES, binary=True)
+    examples = hashing.transform(examples)
+    learner = LinearRegression(
+        labelCol="log_pay",
+        weightCol="weight",
+        predictionCol="estimate",
+        regParam=0.001,
+        standardization=False,
+        maxIter=30,
+        tol=1e-3,
     )
-    estimate = F.col("market") + F.coalesce("offset", F.lit(0.0))
-    bounded = F.least(F.greatest(estimate, F.lit(low)), F.lit(high))
-    return attach(priced, offsets, ["employer"]).withColumn("predicted", F.exp(bounded))
+    priced = examples.withColumn("estimate", F.log(F.lit(median)))
+    for _ in range(_FITS):
+        weighted = training_rows(priced).withColumn("weight", _huber_weight()).drop("estimate")
+        priced = learner.fit(weighted).transform(examples)
+    priced = priced.drop("terms", "features")
+    priced = _with_offsets(_with_offsets(checkpoint(priced), "place"), "employer")
+    return priced.withColumn("predicted", F.exp("estimate"))
+
+
+def _residual() -> Column:
+    return F.col("log_pay") - F.col("estimate")
+
+
+def _huber_weight() -> Column:
+    return _ORDINARY_RESIDUAL / F.greatest(F.abs(_residual()), F.lit(_ORDINARY_RESIDUAL))
+
+
+def _with_offsets(priced: DataFrame, group: str) -> DataFrame:
+    """Move each group's `estimate` by the robust, shrunken mean of its training residuals."""
+    offset = F.sum(_huber_weight() * _residual()) / (F.sum(_huber_weight()) + _PRIOR_POSTINGS)
+    offsets = training_rows(priced).groupBy(group).agg(offset.alias("offset"))
+    moved = F.col("estimate") + F.coalesce("offset", F.lit(0.0))
+    return attach(priced, offsets, [group]).withColumn("estimate", moved).drop("offset")

@@ -3,20 +3,33 @@
 from dataclasses import dataclass
 
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from garimpo.analytics.occupations import core_title
 from garimpo.models.learning import stop_words, text_words
-from garimpo.sources.tables import no_rows
+from garimpo.operators.lookup import Lookup, attach
+from garimpo.operators.totals import add_up
+from garimpo.sources.tables import no_rows, spread
 from garimpo.sources.workspace import checkpoint
 
 # A word in more than this share of the descriptions is boilerplate.
 _MAX_SHARE = 0.25
-_MIN_TEXTS_PER_STEP = 1500
+_FEATURES = 1 << 15
+# What a word is worth before its link with the titles is added.
+_BASE_WEIGHT = 0.01
 _TERMS_PER_TOPIC = 8
+# Each step takes all texts and replaces the topics. The prior is slight, as most slots stay empty.
+_FULL_STEPS = {
+    "subsamplingRate": 1.0,
+    "learningOffset": 1e-6,
+    "learningDecay": 1e-6,
+    "topicConcentration": 0.001,
+    "optimizeDocConcentration": False,
+}
 
 
 @dataclass(frozen=True)
@@ -34,49 +47,61 @@ class Topics:
 
 
 def description_topics(
-    postings: DataFrame,
-    topics: int = 8,
-    vocabulary_size: int = 5000,
-    steps: int = 15,
-    seed: int = 1,
+    postings: DataFrame, topics: int = 8, steps: int = 12, seed: int = 1
 ) -> Topics:
-    """Fit latent Dirichlet allocation by online variational Bayes, and apply it to each posting.
+    """Fit latent Dirichlet allocation by variational Bayes, and apply it to each posting.
 
-    The steps together read the whole table about once, and a small table several times.
+    Every step reads every description. Words are hashed, so the model's size is fixed while no
+    word is too rare for it. Stock phrases are written for every job alike and would make topics
+    of their own, so a word counts by how much it tells about the job's title.
     """
-    distinct_words = F.array_distinct(text_words("descricao_vaga"))
-    texts = checkpoint(postings.select("id", distinct_words.alias("words")))
-    total = texts.count()
-    vocabulary = _telling_words(texts, total, vocabulary_size)
-    if not vocabulary:
+    distinct_words = F.array_except(text_words("descricao_vaga"), F.lit(stop_words()))
+    texts = checkpoint(postings.select("id", core_title().alias("job"), distinct_words.alias("words")))
+    uses = texts.select("id", "job", F.explode("words").alias("word")).where(F.length("word") > 2)
+    words = _telling_words(uses, texts.count())
+    if not words.size:
         return _without_topics(texts)
 
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
-    documents = counter.transform(texts)
-    share = min(1.0, max(1 / steps, _MIN_TEXTS_PER_STEP / total))
-    learner = LDA(k=topics, maxIter=steps, subsamplingRate=share, learningOffset=1.0, seed=seed)
-    model = learner.fit(documents)
+    repeated = F.flatten(F.collect_list(F.array_repeat(F.hash("word"), F.col("repeats"))))
+    bags = attach(uses, words, ["word"], "inner").groupBy("id").agg(repeated.alias("bag"))
+    hashing = HashingTF(inputCol="bag", outputCol="features", numFeatures=_FEATURES)
+    documents = spread(checkpoint(hashing.transform(bags).drop("bag")))
+    model = LDA(k=topics, maxIter=steps, seed=seed, **_FULL_STEPS).fit(documents)
 
-    names = F.split(F.lit(" ".join(vocabulary)), " ")
-    terms = F.transform("termIndices", lambda index: names[index])
-    mix = vector_to_array("topicDistribution").alias("mix")
+    mixes = model.transform(documents).select("id", vector_to_array("topicDistribution").alias("mix"))
     return _with_main_topic(
-        model.describeTopics(_TERMS_PER_TOPIC).select("topic", terms.alias("terms")),
-        checkpoint(model.transform(documents).select("id", mix)),
+        _named(model.describeTopics(_TERMS_PER_TOPIC), words.table),
+        checkpoint(texts.select("id").join(mixes, "id", "left")),
     )
 
 
-def _telling_words(texts: DataFrame, total: int, count: int) -> list[str]:
-    """The `count` commonest words that are not function words, boilerplate or one text's own."""
-    common = (
-        texts.select(F.explode("words").alias("word"))
-        .groupBy("word")
-        .count()
-        .where(F.col("count").between(2, max(2, total * _MAX_SHARE)))
-        .where((F.length("word") > 2) & ~F.col("word").isin(stop_words()))
-        .orderBy(F.desc("count"), "word")
-    )
-    return [row.word for row in common.take(count)]
+def _telling_words(uses: DataFrame, total: int) -> Lookup:
+    """Per `word`, its `uses` and how many `repeats` one use is worth; about one on average.
+
+    The worth grows with the chance that two postings with the word are for the same job, beyond
+    that of any two postings. Pairs of postings give an estimate that is fair to rare words too.
+    """
+    cells = checkpoint(uses.groupBy("word", "job").count())
+    count = F.col("count").cast("double")
+    same_job = F.try_divide(F.sum(count * (count - 1)), F.sum(count) * (F.sum(count) - 1))
+    by_chance = add_up(cells, ["job"], ["count"]).agg(same_job).first()[0] or 1
+    weight = _BASE_WEIGHT + F.log(F.greatest(same_job / by_chance, F.lit(1)))
+    words = cells.groupBy("word").agg(F.sum("count").alias("uses"), weight.alias("weight"))
+    words = checkpoint(words.where(F.col("uses") <= max(2, total * _MAX_SHARE)))
+    mean = words.agg(F.sum(F.col("weight") * F.col("uses")) / F.sum("uses")).first()[0] or 1
+    repeats = F.round(F.col("weight") / mean).cast("int")
+    return Lookup.of(words.select("word", "uses", repeats.alias("repeats")).where("repeats > 0"))
+
+
+def _named(themes: DataFrame, words: DataFrame) -> DataFrame:
+    """Each `topic`'s leading `terms`. A hash slot goes by the name of its weightiest word."""
+    slot = F.pmod(F.hash(F.hash("word")), F.lit(_FEATURES)).alias("slot")
+    leading = themes.select("topic", F.posexplode("termIndices").alias("place", "slot"))
+    weightiest = F.max(F.struct(F.col("uses") * F.col("repeats"), "word"))["word"].alias("word")
+    names = words.select("*", slot).join(F.broadcast(leading), "slot")
+    names = names.groupBy("topic", "place").agg(weightiest)
+    in_order = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
+    return checkpoint(names.groupBy("topic").agg(in_order.alias("terms")))
 
 
 def _with_main_topic(themes: DataFrame, mixes: DataFrame) -> Topics:

@@ -88,6 +88,7 @@ TABLES = {
     "role_reviews": _schema(
         review_id=_LONG, url=_TEXT, reviewed_at=_TIME, is_data_job=BooleanType()
     ),
+    "title_reviews": _schema(review_id=_LONG, nome_vaga=_TEXT, reviewed_at=_TIME, occupation=_TEXT),
 }
 
 

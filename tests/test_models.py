@@ -68,6 +68,20 @@ def test_seniority_with_nothing_to_tell_apart(spark, label, answer):
     assert_rows(result.rows.select("predicted"), [(answer,)] * 9)
 
 
+def letters(number):
+    return "".join(chr(ord("a") + int(digit)) for digit in f"{number:03}")
+
+
+def test_every_label_is_learned_however_many_there_are(spark, as_if_large):
+    rows = [
+        sighting(1, n, str(n), nome_vaga=letters(n % 40), nivel_experiencia=f"N{n % 40}")
+        for n in range(600)
+    ]
+    result = classify_seniority(frame(spark, rows, "bronze_postings"))
+    assert len({row.predicted for row in result.rows.collect()}) == 40
+    assert result.quality["accuracy"] == 1
+
+
 def area_under_curve(rows):
     positive = np.array([row.score for row in rows if row.label])
     negative = np.array([row.score for row in rows if not row.label])
@@ -115,6 +129,20 @@ def test_salary_estimates_beat_the_median(request, spark, data, ratio):
     assert result.quality["median_error"] == pytest.approx(error, rel=0.05)
 
 
+def test_pay_far_from_the_median_and_rare_places_are_learned(spark):
+    draw = random.Random(1)
+    offers = [("Diretor", "Natal", 30_000)] * 200 + [("Estagiario", "Natal", 1500)] * 800
+    offers += [("Estagiario", "Vila Rara", 3000)] * 4 + [("Estagiario", "Natal", 1)] * 20
+    rows = [
+        posting(n, nome_vaga=title, localizacao=place, salario=round(pay * draw.gauss(1, 0.05)))
+        for n, (title, place, pay) in enumerate(offers)
+    ]
+    result = estimate_salaries(frame(spark, rows, "silver_archive")).rows
+    predicted = dict(result.select("id", "predicted").collect())
+    assert [predicted[0], predicted[200]] == pytest.approx([30_000, 1500], rel=0.1)
+    assert 1700 < predicted[1000] < 3000
+
+
 @pytest.mark.parametrize(("salary", "answer"), [(0, None), (4000, 4000.0)])
 def test_salary_estimates_with_nothing_to_learn(spark, salary, answer):
     rows = [posting(n, salario=salary, empresa=None) for n in range(9)]
@@ -192,6 +220,41 @@ def test_the_forecast_does_not_see_the_test_period(spark):
     assert_rows(result.where("forecast <> 0"), [("Sênior", day, 53, 3.0) for day in mondays[-4:]])
 
 
+def test_the_oldest_history_still_moves_the_forecast(spark):
+    def forecast(early_postings):
+        mondays = [date(2022, 1, 3) + timedelta(weeks=n) for n in range(120)]
+        days = mondays * 30 + mondays[:30] * early_postings
+        rows = [posting(data_publicacao=f"{day:%d/%m/%Y}") for day in days]
+        result = forecast_demand(frame(spark, rows, "silver_archive")).rows
+        return sum(row.forecast for row in result.collect())
+
+    assert forecast(60) < forecast(0) == 4 * 30
+
+
+def test_a_word_of_a_single_text_reaches_the_topics(spark):
+    rows = [posting(n, descricao_vaga=f"tema{letters(n)}") for n in range(6000)]
+    found = description_topics(frame(spark, rows, "silver_archive"), topics=2, steps=1)
+    assert found.postings.where("mix IS NOT NULL").count() == 6000
+
+
+def test_sample_topics_are_about_the_work(spark, large_data):
+    found = description_topics(inputs.archive(spark, large_data))
+    stock = {"respondemos", "uteis", "selecao", "conversas", "leitura", "prazos", "atende", "decada"}
+    assert sum(stock.isdisjoint(row.terms) for row in found.topics.collect()) >= 7
+
+
+def test_sample_terms_hold_the_spaced_aliases_and_no_filler(spark, large_data):
+    rows = models.related_skill_terms(spark, large_data).collect()
+    assert {(row.skill, row.term) for row in rows if row.kind == "alias"} >= {
+        ("machineLearning", "machine learning"),
+        ("businessIntelligence", "business intelligence"),
+        ("dataAnalysis", "data analysis"),
+        ("dataVisualization", "data visualization"),
+    }
+    lists = Counter(row.term for row in rows)
+    assert max(lists.values()) < len(SKILLS) and not lists.keys() & {"usamos", "chave"}
+
+
 def test_topics_recover_planted_themes(spark):
     draw = random.Random(8)
     themes = [[stem + letter for letter in "abcdefgh"] for stem in ("nuvem", "painel", "modelo")]
@@ -249,6 +312,14 @@ def test_titles_are_grouped_across_language_gender_and_level(spark):
     assert_rows(title_taxonomy(frame(spark, rows * 2, "bronze_postings")), expected)
 
 
+def test_reviews_name_the_occupations_of_titles_that_they_did_not_see(spark, large_data):
+    reviews, hidden = read_table(spark, large_data, "title_reviews"), "crc32(nome_vaga) % 4 = 0"
+    taxonomy = title_taxonomy(inputs.bronze(spark, large_data), reviews.where(f"NOT {hidden}"))
+    found = dict(taxonomy.select("nome_vaga", "occupation").collect())
+    tested = reviews.where(hidden).dropna().collect()
+    assert mean(found.get(row.nome_vaga) == row.occupation for row in tested) > 0.8
+
+
 def test_the_long_tail_of_titles_shrinks_to_few_occupations(spark, large_data):
     rows = market.title_taxonomy(spark, large_data).collect()
     assert len({row.nome_vaga for row in rows}) == len(rows)
