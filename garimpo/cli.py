@@ -8,15 +8,17 @@ from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from garimpo.plans import ingestion, quality
 from garimpo.plans.daily import DailyRefresh
-from garimpo.plans.extraction import Crawl, write_extract
+from garimpo.plans.drift import schema_drift
+from garimpo.plans.extraction import Crawl, refetch_queue, write_extract
 from garimpo.plans.gold import GoldOptions, write_gold
 from garimpo.plans.incremental import CurrentPostings
 from garimpo.plans.refresh import Refresh
-from garimpo.plans.silver import SilverOptions, write_silver
+from garimpo.plans.silver import SilverOptions, select_sightings, write_silver
+from garimpo.plans.star import StarSchema
 from garimpo.queries.catalog import all_queries
 from garimpo.schema import TABLES
 from garimpo.session import get_session
@@ -46,13 +48,19 @@ def extract(spark: SparkSession, args: argparse.Namespace) -> None:
     write_extract(_crawl(spark, args), args.output, args.rejected)
 
 
+def refetch(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Replace the queue of addresses that the scraper should fetch again."""
+    write_parquet(refetch_queue(_crawl(spark, args)), args.output)
+
+
 def land(spark: SparkSession, args: argparse.Namespace) -> None:
     """Bring CSV files, or a table of uploads, into the landing layer."""
-    if args.uploads:
-        records = ingestion.current_records(spark.read.parquet(args.uploads))
-    else:
-        records = file_records(spark, args.files)
-    ingestion.land(records, args.output, args.quarantine)
+    ingestion.land(_records(spark, args), args.output, args.quarantine)
+
+
+def drift(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Infer the column types of CSV files, or of a table of uploads, and flag unexpected ones."""
+    write_parquet(schema_drift(_records(spark, args)), args.output)
 
 
 def promote(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -70,7 +78,7 @@ def silver(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.today:
         bronze = ingestion.read_bronze(spark, args.input)
     else:
-        bronze = spark.read.parquet(args.input)
+        bronze = select_sightings(spark.read.parquet(args.input), args.runs, args.days)
     write_silver(bronze, args.output, args.today, _options(SilverOptions, args))
 
 
@@ -79,6 +87,11 @@ def gold(spark: SparkSession, args: argparse.Namespace) -> None:
     write_gold(spark.read.parquet(args.input), args.output, _options(GoldOptions, args))
 
 
+def star(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Publish a silver table with salaries as facts, dimensions and skill links."""
+    StarSchema(spark, args.root).publish(spark.read.parquet(args.input))
+
+
 def refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild landing, bronze, silver and gold from CSV files or a table of uploads."""
     job = _refresh(spark, args)
@@ -123,6 +136,12 @@ def query(spark: SparkSession, args: argparse.Namespace) -> None:
         result.show(truncate=60)
 
 
+def _records(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    if args.uploads:
+        return ingestion.current_records(spark.read.parquet(args.uploads))
+    return file_records(spark, args.files)
+
+
 def _crawl(spark: SparkSession, args: argparse.Namespace) -> Crawl:
     return Crawl(spark.read.parquet(args.searches), spark.read.parquet(args.pages))
 
@@ -165,10 +184,17 @@ def _parser() -> argparse.ArgumentParser:
     today = {**day, "help": "the day from which relative publication dates count"}
     both = (SilverOptions, GoldOptions)
     command(extract, "searches", "pages", "output", "rejected")
+    command(refetch, "searches", "pages", "output")
     command(land, "output", "quarantine", csv=True)
+    command(drift, "output", csv=True)
     command(promote, "input", "output", "quarantine")
     command(validate, "input", "output", "quarantine")
-    command(silver, "input", "output", options=[SilverOptions]).add_argument("--today", **today)
+    cleaning = command(silver, "input", "output", options=[SilverOptions])
+    selection = cleaning.add_mutually_exclusive_group()
+    selection.add_argument("--today", **today)
+    selection.add_argument("--runs", nargs="+", type=int, default=(), help="read only these runs")
+    selection.add_argument("--days", nargs="+", default=(), help="read only these UTC days", **day)
+    command(star, "input", "root")
     command(gold, "input", "output", options=[GoldOptions])
     for whole in (
         command(refresh, "root", options=both, csv=True),

@@ -7,7 +7,7 @@ from garimpo.functions.text import fingerprint
 from garimpo.operators.lookup import attach
 from garimpo.operators.ranking import latest
 from garimpo.schema import LANDED_POSTING, UPLOAD_ORDER
-from garimpo.sources.csv_files import MALFORMED, read_csv, upload_records, write_csv
+from garimpo.sources.csv_files import MALFORMED, file_records, read_csv, upload_records, write_csv
 from garimpo.sources.folders import require_finished
 from garimpo.sources.tables import spread_documents, write_parquet
 from garimpo.sources.workspace import cached, checkpoint
@@ -28,6 +28,11 @@ def usable_records(records: DataFrame) -> DataFrame:
     return records.where(record_problem().isNull()).withColumn("id", F.col("id").try_cast("long"))
 
 
+def scan_files(spark: SparkSession, source: str) -> DataFrame:
+    """The usable postings in the CSV files that a path or glob pattern names."""
+    return usable_records(file_records(spark, source)).drop(MALFORMED)
+
+
 def current_uploads(uploads: DataFrame) -> DataFrame:
     """The name, time and `drop_id` of each file's newest upload."""
     return latest(uploads.select("file_name", *UPLOAD_ORDER), ["file_name"], UPLOAD_ORDER)

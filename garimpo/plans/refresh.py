@@ -12,7 +12,7 @@ from garimpo.plans import ingestion
 from garimpo.plans.extraction import Crawl, write_extract
 from garimpo.plans.gold import GoldOptions, write_gold
 from garimpo.plans.silver import SilverOptions, write_silver
-from garimpo.sources.csv_files import file_records
+from garimpo.sources.csv_files import file_records, written_records
 from garimpo.sources.tables import read_layer
 
 log = logging.getLogger(__name__)
@@ -61,7 +61,9 @@ class Refresh:
         """Start from stored pages, writing the CSV `extract` first."""
         with self._building("extract") as (extract, quarantine):
             write_extract(crawl, extract, quarantine)
-        return self.from_files(extract)
+        with self._building("landing") as (landing, quarantine):
+            ingestion.land(written_records(self.spark, extract), landing, quarantine)
+        return self.from_landing()
 
     def from_landing(self) -> DataFrame:
         """Start from the landing layer as it is."""

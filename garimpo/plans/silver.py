@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import UTC, date, datetime, time, timedelta
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -137,8 +137,32 @@ def dated_records(bronze: DataFrame) -> DataFrame:
     return bronze.select("run_id", *POSTING_COLUMNS, utc_day("scraped_at").alias("day"))
 
 
-def clean_sightings(bronze: DataFrame, options: SilverOptions = SilverOptions()) -> DataFrame:
-    """Clean the records of many runs. Dates count from each record's own `day`, which is kept."""
+def select_sightings(
+    bronze: DataFrame, runs: Sequence[int] = (), days: Sequence[date] = ()
+) -> DataFrame:
+    """The records of the given runs and UTC days, if any, by filters that reach the scan."""
+    if runs:
+        bronze = bronze.where(F.col("run_id").isin(*runs))
+    if days:
+        start, end = (datetime.combine(day, time(), UTC) for day in (min(days), max(days)))
+        seen = F.col("scraped_at")
+        bronze = bronze.where((seen >= start) & (seen < end + timedelta(days=1)))
+        bronze = bronze.where(utc_day(seen).isin(*days))
+    return bronze
+
+
+def clean_sightings(
+    bronze: DataFrame,
+    options: SilverOptions = SilverOptions(),
+    runs: Sequence[int] = (),
+    days: Sequence[date] = (),
+) -> DataFrame:
+    """Clean the records of many runs. Dates count from each record's own `day`, which is kept.
+
+    Spark cannot move a later filter in front of the accent folding, so name the wanted `runs` or
+    `days` here to have the others skipped unread.
+    """
+    bronze = select_sightings(bronze, runs, days)
     return clean_postings(dated_records(bronze), F.col("day"), options)
 
 

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from garimpo.plans import ingestion
 from garimpo.plans.daily import DailyRefresh
+from garimpo.plans.drift import schema_drift
 from garimpo.plans.gold import GoldOptions, write_gold
 from garimpo.plans.incremental import CurrentPostings, RunningDemand
 from garimpo.plans.refresh import Refresh
 from garimpo.plans.silver import write_silver
+from garimpo.plans.star import StarSchema
 from garimpo.queries import inputs, sql
 from garimpo.queries.extraction import stored_crawl
 from garimpo.schema import POSTING_COLUMNS
@@ -22,7 +24,7 @@ from garimpo.sources.workspace import new_folder
 SNAPSHOT_DAY = date(2024, 11, 13)
 
 
-def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+def upload_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usable records of every uploaded CSV file, superseded ones included, with typed ids."""
     texts = spread_documents(inputs.uploads(spark, data_dir).select("drop_id", "csv_text"))
     return ingestion.usable_records(upload_records(texts)).drop(MALFORMED)
@@ -85,6 +87,11 @@ def drop_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingestion.audit_uploads(inputs.uploads(spark, data_dir))
 
 
+def csv_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each current upload's inferred column types, and which depart from the posting schema."""
+    return schema_drift(ingestion.current_records(inputs.uploads(spark, data_dir)))
+
+
 def silver_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaning job: write the silver table of all bronze records."""
     bronze = spread(inputs.as_stored(spark, data_dir, "bronze_postings"))
@@ -136,6 +143,13 @@ def gold_with_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
 REPAIRED_GOLD_SQL = _gold_sql(sql.SKILL_MENTIONS, "h[íi]brido", "len(principais_habilidades) > 0")
 
 
+def gold_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the archive as facts, dimensions and skill links, and join them back."""
+    star = StarSchema(spark, new_folder(spark, "star"))
+    star.publish(inputs.archive(spark, data_dir))
+    return star.read()
+
+
 def full_refresh(spark: SparkSession, data_dir: str, today: date = SNAPSHOT_DAY) -> DataFrame:
     """Take the uploaded CSV files through landing, bronze and silver to gold."""
     refresh = Refresh(spark, new_folder(spark, "lake"), today)

@@ -45,16 +45,26 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = POSTING
 
 
 def file_records(spark: SparkSession, source: str) -> DataFrame:
-    """The records of posting files, as `file_name`, the ten fields as text and `malformed`.
+    """The records of scraped files, as `file_name`, the ten fields as text and `malformed`.
 
     `malformed` holds the text of a record without exactly ten fields, and is otherwise null.
-    In a file whose lines end in CRLF, Spark reads a CRLF inside quotes as LF.
+    Spark's CSV reader would turn a quoted CRLF into LF, so each file is read as one text and split
+    like an upload. A file must therefore fit in a task's memory.
     """
-    reader = spark.read.options(**_READING, columnNameOfCorruptRecord=MALFORMED)
-    records = reader.csv(source, StructType([*UNTYPED_POSTING]).add(MALFORMED, "string"))
+    files = spark.read.text(source, wholetext=True).withColumnRenamed("value", "csv_text")
+    return upload_records(files.select(_file_name(), *files.columns))
+
+
+def written_records(spark: SparkSession, path: str) -> DataFrame:
+    """`file_records` for what `write_csv` wrote. Those files are streamed, whatever their size."""
+    records, nothing = read_csv(spark, path, UNTYPED_POSTING), F.lit(None).cast("string")
+    return records.select(_file_name(), *records.columns, nothing.alias(MALFORMED))
+
+
+def _file_name() -> Column:
     # Spark gives the name as it stands in a URI, where a plus sign is not a space.
     name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    return records.select(name.alias("file_name"), *records.columns)
+    return name.alias("file_name")
 
 
 def upload_records(uploads: DataFrame, schema: StructType = UNTYPED_POSTING) -> DataFrame:

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from garimpo.plans import ingestion
+from garimpo.plans.drift import schema_drift
 from garimpo.queries import layers
 from garimpo.schema import POSTING, POSTING_COLUMNS
 from garimpo.sources.csv_files import file_records, read_csv, upload_records, write_csv
@@ -52,12 +53,11 @@ def test_uploads_keep_hostile_values(spark, ending):
 
 
 @pytest.mark.parametrize("ending", ["\n", "\r\n"])
-def test_files_keep_hostile_values_but_for_their_own_line_ending(spark, tmp_path, ending):
+def test_files_keep_hostile_values(spark, tmp_path, ending):
     rows = hostile_rows(1000)
     (tmp_path / "a b+c%.csv").write_bytes(as_text(rows, ending).encode())
     expected = [
-        ("a b+c%.csv", str(id), *(text.replace(ending, "\n") or None for text in texts), None)
-        for id, *texts in rows
+        ("a b+c%.csv", str(id), *(text or None for text in texts), None) for id, *texts in rows
     ]
     assert_rows(file_records(spark, str(tmp_path)), expected)
 
@@ -109,7 +109,39 @@ def test_scan_reads_every_upload(spark, data_dir):
         for upload in table_rows(data_dir, "csv_drops")
         for record in filter(is_usable, parsed(upload["csv_text"]))
     ]
-    assert_rows(layers.csv_scan(spark, data_dir), expected)
+    assert_rows(layers.upload_scan(spark, data_dir), expected)
+
+
+def test_files_and_uploads_give_the_same_records_and_quarantine(spark, data_dir, tmp_path):
+    uploads = [(f"{u['drop_id']}.csv", u["csv_text"]) for u in table_rows(data_dir, "csv_drops")]
+    for name, text in uploads:
+        (tmp_path / name).write_bytes(text.encode())
+    from_table = upload_records(frame(spark, uploads, "file_name string, csv_text string"))
+    assert_rows(file_records(spark, tmp_path.as_uri()), from_table.collect())
+    usable = [(n, int(r[0]), *r[1:]) for n, text in uploads for r in parsed(text) if is_usable(r)]
+    assert_rows(ingestion.scan_files(spark, tmp_path.as_uri()), usable)
+
+
+def test_types_are_inferred_file_by_file(spark, tmp_path):
+    columns = [
+        (["1", "-2147483648", "+007", ""], "int"),
+        (["1", "2147483648"], "bigint"),
+        (["1", "9" * 19], "double"),
+        (["1", "-0.5"], "double"),
+        (["2024-02-29"], "date"),
+        (["2024-02-29", "2024-01-01T23:59", "2024-01-01 00:00:59"], "timestamp"),
+        (["TRUE", "false"], "boolean"),
+        (["1", "true"], "string"),
+        (["1", "2024-01-01"], "string"),
+        *(([text], "string") for text in ("", " 1", "1\n", "1.", "2023-02-29", "2024-01-01 24:00")),
+    ]
+    expected = []
+    for number, (values, kind) in enumerate(columns):
+        (tmp_path / str(number)).write_text(as_text([*([v] * 10 for v in values), ["short"]]))
+        filled = sum(map(bool, values))
+        expected.append((str(number), "id", filled, kind, kind not in ("int", "bigint")))
+        expected += [(str(number), c, filled, kind, kind != "string") for c in POSTING_COLUMNS[1:]]
+    assert_rows(schema_drift(file_records(spark, str(tmp_path))), expected)
 
 
 def test_audit(spark, data_dir):
