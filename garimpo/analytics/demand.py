@@ -5,12 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from garimpo.analytics.matching import repost_chains
 from garimpo.analytics.selection import dated, stating
-from garimpo.functions.fields import normalize_location, work_mode
+from garimpo.functions.fields import normalize_location, state_code, work_mode
 from garimpo.operators.lookup import attach, attach_by_group
+from garimpo.operators.ranking import latest
 from garimpo.operators.totals import add_up, count_by
 from garimpo.plans.gold import WORK_MODE
-from garimpo.plans.silver import distinct_records, fold_columns, keep_data_roles
+from garimpo.plans.silver import distinct_records, fold_columns, keep_data_roles, normalize_fields
+from garimpo.schema import SIGHTING_ORDER
 from garimpo.sources.workspace import checkpoint
 from garimpo.vocabulary import UNKNOWN_BENEFITS
 
@@ -38,6 +41,53 @@ def work_mode_share(bronze: DataFrame) -> DataFrame:
     return modes.withColumn("percentual_vagas", F.col("postings") / everything)
 
 
+def demand_by_state(bronze: DataFrame) -> DataFrame:
+    """Data-job postings, as last seen, per state and work mode.
+
+    A posting that names no state is `inferred` to lie in the one that its town's postings name
+    most often. Each wording of a location is worked out once, however many postings use it.
+    """
+    wordings = count_by(_adverts(bronze, "nome_vaga", "localizacao"), "localizacao")
+    parts = {"stated": state_code("localizacao"), "town": normalize_location("localizacao")}
+    places = checkpoint(fold_columns(wordings).withColumns(parts))
+    votes = add_up(stating(places, "town", "stated"), ["town", "stated"], ["postings"])
+    usual = F.min(F.struct(-F.col("postings"), "stated"))["stated"].alias("usual")
+    mode = work_mode("town", unaccented_hybrid=True).alias(WORK_MODE)
+    inferred = F.when(F.isnull("stated") & F.isnotnull("usual"), F.col("postings")).otherwise(0)
+    return (
+        attach(places, votes.groupBy("town").agg(usual), ["town"])
+        .groupBy(F.coalesce("stated", "usual").alias("state"), mode)
+        .agg(F.sum("postings").alias("postings"), F.sum(inferred).alias("inferred"))
+        .withColumn("share", F.col("postings") / places.agg(F.sum("postings")).scalar())
+    )
+
+
+def vacancy_demand(bronze: DataFrame) -> DataFrame:
+    """The demand counts of adverts beside those of vacancies, to show how reposts inflate them.
+
+    A vacancy is a repost chain, and has the values of its latest advert for a data job.
+    """
+    cleaned = normalize_fields(fold_columns(_adverts(bronze, *DIMENSIONS), DIMENSIONS))
+    adverts = checkpoint(cleaned.join(repost_chains(bronze).select("url", "chain_url"), "url"))
+    vacancies = latest(adverts, ["chain_url"], SIGHTING_ORDER).withColumn("is_vacancy", F.lit(True))
+    both = adverts.withColumn("is_vacancy", F.lit(False)).unionByName(vacancies)
+    return (
+        both.unpivot("is_vacancy", list(DIMENSIONS), "dimension", "value")
+        .groupBy("dimension", "value")
+        .agg(
+            F.count_if(~F.col("is_vacancy")).alias("adverts"),
+            F.count_if("is_vacancy").alias("vacancies"),
+        )
+        .withColumn("inflation", F.try_divide("adverts", "vacancies"))
+    )
+
+
+def _adverts(bronze: DataFrame, *columns: str) -> DataFrame:
+    """The given columns of each posting as last seen, if it then named a data role."""
+    sightings = bronze.select("url", *SIGHTING_ORDER, *columns)
+    return keep_data_roles(latest(sightings, ["url"], SIGHTING_ORDER))
+
+
 def market_cube(postings: DataFrame, dimensions: Sequence[str] = DIMENSIONS[:3]) -> DataFrame:
     """Postings, distinct employers and mean pay for every subtotal of the dimensions.
 

@@ -1,6 +1,6 @@
 """What postings pay."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from garimpo.analytics.selection import dated, paid, stating
@@ -76,3 +76,33 @@ def salary_vs_previous_offer(postings: DataFrame) -> DataFrame:
         F.datediff("day", "previous.day").alias("days_between"),
         (F.col("salario") / F.col("previous.pay")).alias("salary_ratio"),
     )
+
+
+def salary_index(postings: DataFrame) -> DataFrame:
+    """A monthly `pay_index` that a changing mix of jobs does not move; 100 is the usual pay.
+
+    Each salary that is no outlier is `compared` with the geometric mean of the same title and
+    seniority in all other months. The window runs over one row per month.
+    """
+    job, count = ["nome_vaga", "nivel_experiencia"], F.col("postings")
+    offers = dated(paid(postings)).select("id", "salario", "day", *job)
+    months = (
+        attach(offers, salary_outliers(postings).select("id"), ["id"], "left_anti")
+        .groupBy(*job, F.trunc("day", "month").alias("month"))
+        .agg(F.count("*").alias("postings"), F.sum(F.log("salario")).alias("log_pay"))
+    )
+
+    def elsewhere(name: str) -> Column:
+        return F.sum(name).over(Window.partitionBy(job)) - F.col(name)
+
+    benchmark = F.try_divide(elsewhere("log_pay"), elsewhere("postings"))
+    compared = F.sum(F.when(F.isnotnull("excess"), count).otherwise(0))
+    return (
+        months.withColumn("excess", F.col("log_pay") - count * benchmark)
+        .groupBy("month")
+        .agg(
+            F.sum(count).alias("postings"),
+            compared.alias("compared"),
+            (100 * F.exp(F.try_divide(F.sum("excess"), compared))).alias("pay_index"),
+        )
+    )

@@ -68,6 +68,12 @@ def normalize_location(folded: Column | str) -> Column:
     return F.regexp_replace(without_times, _TEXT_WITH_HOURS, vocabulary.REMOTE_LOCATION)
 
 
+def state_code(folded: Column | str) -> Column:
+    """The two capitals that end a location, or come before its final country; otherwise null."""
+    local = F.regexp_replace(F.rtrim(folded), r", (?:BR|Brasil)\z", "")
+    return F.regexp_substr(local, F.lit(r"(?<![\p{L}\p{N}_])[A-Z]{2}\z"))
+
+
 def work_mode(location: Column | str, unaccented_hybrid: bool = False) -> Column:
     """Classify a location as home office, hybrid or on site. Null is on site.
 

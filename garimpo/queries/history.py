@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from garimpo.analytics import history, matching, sketches
+from garimpo.analytics import demand, history, matching, sketches
 from garimpo.queries import inputs, sql
 from garimpo.sources.tables import spread, write_parquet
 from garimpo.sources.workspace import new_folder
@@ -171,3 +171,20 @@ REPOST_CHAINS_SQL = f"""
         {sql.instant("min(seen) OVER chain")} AS first_seen
     FROM urls JOIN (SELECT node, min(other) AS chain_url FROM reach GROUP BY node) USING (node)
     WINDOW chain AS (PARTITION BY chain_url)"""
+
+
+def vacancy_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The demand counts per vacancy beside those per advert, which reposts inflate."""
+    return demand.vacancy_demand(spread(inputs.bronze(spark, data_dir)))
+
+
+VACANCY_DEMAND_SQL = f"""
+    WITH cleaned AS (
+        SELECT nome_vaga, coalesce(nivel_experiencia, 'Pleno') AS nivel_experiencia,
+            {sql.normalized_location("localizacao")} AS localizacao,
+            {sql.normalized_contract("modelo_contrato")} AS modelo_contrato,
+            row_number() OVER (PARTITION BY chain_url ORDER BY {sql.LATEST_FIRST}) = 1 AS is_last
+        FROM {sql.ADVERTS} JOIN ({REPOST_CHAINS_SQL}) USING (url))
+    SELECT dimension, value, count(*) AS adverts, count(*) FILTER (is_last) AS vacancies,
+        adverts / nullif(vacancies, 0) AS inflation
+    FROM cleaned {sql.BY_DIMENSION} GROUP BY dimension, value"""

@@ -248,4 +248,26 @@ SEARCH_RANKING_SQL = f"""
 
 def title_taxonomy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every title's occupation, so that demand and pay per role are not split by wording."""
-    return occupations.title_taxonomy(inputs.bronze(spark, data_dir))
+    reviews = read_table(spark, data_dir, "title_reviews")
+    return occupations.title_taxonomy(inputs.bronze(spark, data_dir), reviews)
+
+
+def demand_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Postings per state and work mode, a missing state being filled in from the town."""
+    return demand.demand_by_state(inputs.bronze(spark, data_dir))
+
+
+STATE_DEMAND_SQL = rf"""
+    WITH places AS (
+        SELECT {sql.normalized_location("localizacao")} AS town,
+            {sql.RAW_WORK_MODE} AS modalidade_trabalho,
+            nullif(regexp_extract(regexp_replace(rtrim(localizacao, ' '), ', (BR|Brasil)$', ''),
+                                  '(?:^|[^\pL\pN_])([A-Z][A-Z])$', 1), '') AS stated
+        FROM {sql.ADVERTS}),
+    usual AS (
+        SELECT town, stated AS code FROM places WHERE town <> '' AND stated IS NOT NULL
+        GROUP BY town, stated
+        QUALIFY row_number() OVER (PARTITION BY town ORDER BY count(*) DESC, stated) = 1)
+    SELECT coalesce(stated, code) AS state, modalidade_trabalho, count(*) AS postings,
+        count(code) FILTER (stated IS NULL) AS inferred, count(*) / sum(count(*)) OVER () AS share
+    FROM places LEFT JOIN usual USING (town) GROUP BY 1, 2"""

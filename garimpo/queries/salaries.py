@@ -74,3 +74,21 @@ PREVIOUS_OFFER_SQL = f"""
         AND earlier.nome_vaga = offers.nome_vaga AND earlier.day < offers.day
     QUALIFY row_number() OVER (
         PARTITION BY offers.id ORDER BY earlier.day DESC, earlier.id DESC) = 1"""
+
+
+def salary_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether pay is rising: a monthly index that compares like jobs."""
+    return salaries.salary_index(inputs.archive(spark, data_dir))
+
+
+SALARY_INDEX_SQL = f"""
+    WITH offers AS (
+        SELECT *, CAST(date_trunc('month', day) AS DATE) AS month FROM {sql.DATED}
+        WHERE salario IS NOT NULL AND id NOT IN (SELECT id FROM ({SALARY_OUTLIERS_SQL})))
+    SELECT month, count(*) AS postings, count(benchmark) AS compared,
+        100 * exp(avg(ln(salario / benchmark))) AS pay_index
+    FROM (SELECT *, (SELECT exp(avg(ln(salario))) FROM offers AS other
+                     WHERE other.nome_vaga = offers.nome_vaga AND other.month <> offers.month
+                         AND other.nivel_experiencia = offers.nivel_experiencia) AS benchmark
+          FROM offers)
+    GROUP BY month"""

@@ -5,7 +5,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from garimpo.analytics import similarity, sketches, skills
+from garimpo.analytics import learning_path, similarity, sketches, skills
 from garimpo.functions import skills as find
 from garimpo.queries import inputs, sql
 from garimpo.sources.tables import spread
@@ -197,3 +197,8 @@ def approx_employers_by_skill(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five similar offers from other employers for each posting, by title and skills."""
     return similarity.similar_postings(_postings(spark, data_dir))
+
+
+def skill_learning_path(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per seniority, the order of skills in which each brings the most postings within reach."""
+    return learning_path.skill_learning_path(_postings(spark, data_dir))

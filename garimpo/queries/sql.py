@@ -115,6 +115,10 @@ BY_DIMENSION = """UNPIVOT INCLUDE NULLS (
 FOLDED_TEXTS = ", ".join(f"{fold(name)} AS {name}" for name in TEXT_COLUMNS)
 FOLDED = f"(SELECT * REPLACE ({FOLDED_TEXTS}) FROM {RECORDS})"
 DATA_JOBS = f"(SELECT * FROM {FOLDED} WHERE {is_data_role('nome_vaga')})"
+ADVERTS = f"""(
+    SELECT * FROM (SELECT * FROM {FOLDED}
+                   QUALIFY row_number() OVER (PARTITION BY url ORDER BY {LATEST_FIRST}) = 1)
+    WHERE {is_data_role('nome_vaga')})"""
 DATED = f"(SELECT *, {publication_day()} AS day FROM silver_archive WHERE day IS NOT NULL)"
 POSTING_SKILLS = f"(SELECT *, unnest(list_distinct({skill_tokens()})) AS skill FROM silver_archive)"
 

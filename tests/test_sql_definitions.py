@@ -73,11 +73,13 @@ DEFINITIONS = {
     market.employer_cohorts: market.EMPLOYER_COHORTS_SQL,
     market.search_overlap: market.SEARCH_OVERLAP_SQL,
     market.search_ranking: market.SEARCH_RANKING_SQL,
+    market.demand_by_state: market.STATE_DEMAND_SQL,
     salaries.avg_salary_by_title: salaries.MEAN_SALARY_SQL,
     salaries.advertised_salary_by_title: salaries.ADVERTISED_SALARY_SQL,
     salaries.salary_percentiles: salaries.SALARY_PERCENTILES_SQL,
     salaries.salary_outliers: salaries.SALARY_OUTLIERS_SQL,
     salaries.salary_vs_previous_offer: salaries.PREVIOUS_OFFER_SQL,
+    salaries.salary_index: salaries.SALARY_INDEX_SQL,
     history.posting_versions: history.POSTING_VERSIONS_SQL,
     history.daily_changes: history.DAILY_CHANGES_SQL,
     history.open_postings_daily: history.OPEN_POSTINGS_SQL,
@@ -85,6 +87,7 @@ DEFINITIONS = {
     history.cross_site_matches: history.CROSS_SITE_MATCHES_SQL,
     history.employer_groups: history.EMPLOYER_GROUPS_SQL,
     history.repost_chains: history.REPOST_CHAINS_SQL,
+    history.vacancy_demand: history.VACANCY_DEMAND_SQL,
     streams.stream_silver: layers.SILVER_SQL,
     streams.stream_daily_demand: streams.DAILY_DEMAND_SQL,
     streams.stream_skill_windows: streams.SKILL_WINDOWS_SQL,
