@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from garimpo.functions.expressions import let
 from garimpo.llm.arrays import as_lists, as_strings, list_bounds, slices
-from garimpo.llm.corpus import whole_text
+from garimpo.llm.corpus import use_all_cores, whole_text
 from garimpo.llm.string_kernel import EDGE, WordMachine
 from garimpo.llm.words import WordMemo
 from garimpo.operators.lookup import attach
@@ -40,7 +40,6 @@ _CUE_PRIOR = 2
 _CLEAR_CUE = 3
 _TOP_SHARE = 0.01
 _WORDS_PER_SLICE = 1 << 19
-_LONGEST_EXAMPLE = 64
 
 
 @dataclass(frozen=True)
@@ -49,11 +48,13 @@ class Training:
 
     At most `max_documents` toxic and as many clean documents are read, chosen by a hash of their
     id. Each of the `steps` fits takes the `max_words` most frequent witnesses and adds as many
-    negatives. `landmarks` is the rank of the Nyström map, and `cost` the price of an error.
+    negatives, of up to `max_word_length` characters. `landmarks` is the rank of the Nyström map,
+    and `cost` the price of an error. Scoring has no such bounds.
     """
 
     max_documents: int = 4000
     max_words: int = 3000
+    max_word_length: int = 64
     landmarks: int = 512
     steps: int = 3
     cost: float = 4.0
@@ -82,8 +83,8 @@ def train(documents: DataFrame, labels: DataFrame, bounds: Training = Training()
     Only texts are features. Null labels and ids are ignored, and a document labelled both ways
     is toxic. Equal texts count once. Without a toxic text that has words, every score is 0.
     """
-    examples = store(_sample(documents, labels, bounds.max_documents), "labelled")
-    machine = fit_sentences(label_sentences(examples), bounds)
+    examples = use_all_cores(store(_sample(documents, labels, bounds.max_documents), "labelled"))
+    machine = fit_sentences(label_sentences(examples, bounds), bounds)
     if machine is None:
         silent = WordMachine(np.empty(0, np.uint64), np.empty(0), -1.0)
         return ToxicityModel(silent, (-math.inf, 0.0, 0.0))
@@ -98,7 +99,7 @@ def drop_toxic(
     return documents.where(model.score() < threshold)
 
 
-def label_sentences(examples: DataFrame) -> DataFrame:
+def label_sentences(examples: DataFrame, bounds: Training = Training()) -> DataFrame:
     """Turn documents with `text` and a boolean `toxic` into sentences with the same columns.
 
     All sentences of a clean document are clean. Most of a toxic document's are too, so only those
@@ -106,23 +107,24 @@ def label_sentences(examples: DataFrame) -> DataFrame:
     others get no label.
     """
     sentence = F.explode(F.split(whole_text(), _SENTENCE_END)).alias("text")
-    sentences = examples.select(F.xxhash64("text").alias("document"), "toxic", sentence)
-    words = sentences.where("toxic").withColumn("word", F.explode(_words("text")))
-    cued = attach(words, _cues(_word_counts(examples)), ["word"], "inner")
-    rated = cued.groupBy("document", "text", "toxic").agg(F.max("cue").alias("cue"))
+    split = _keyed(examples, "document").select("document", "toxic", sentence)
+    sentences = _keyed(split, "sentence")
+    words = sentences.where("toxic").select("document", "sentence", _each_word())
+    cued = attach(words, _cues(_word_counts(examples, bounds)), ["word"], "inner")
+    rated = cued.groupBy("document", "sentence").agg(F.max("cue").alias("cue"))
     strongest = F.max("cue").over(Window.partitionBy("document"))
     needed = F.least(strongest, F.greatest(strongest / 2, F.lit(_CLEAR_CUE)))
-    toxic = rated.withColumn("needed", needed).where(F.col("cue") >= F.col("needed"))
-    return toxic.select("text", "toxic").union(sentences.where("NOT toxic").select("text", "toxic"))
+    chosen = rated.withColumn("needed", needed).where(F.col("cue") >= F.col("needed"))
+    toxic = attach(sentences.where("toxic"), chosen, ["document", "sentence"], "left_semi")
+    return toxic.unionByName(sentences.where("NOT toxic")).select("text", "toxic")
 
 
 def fit_sentences(sentences: DataFrame, bounds: Training = Training()) -> WordMachine | None:
     """Train on sentences with `text` and a boolean `toxic`; None if no toxic one has a word."""
     sentences = store(sentences.select("text", "toxic").dropna(), "sentences")
-    counts = store(_word_counts(sentences).where(F.length("word") <= _LONGEST_EXAMPLE), "words")
+    counts = _word_counts(sentences, bounds)
     clean = counts.where("in_clean > 0").select("word", F.col("in_clean").alias("n"))
-    word = F.explode(_words("text")).alias("word")
-    suspects = sentences.where("toxic").select(F.xxhash64("text").alias("sentence"), word)
+    suspects = _keyed(sentences.where("toxic"), "sentence").select("sentence", _each_word())
 
     def top(words: DataFrame, by: Column) -> dict[str, int]:
         chosen = words.select("word", "n", by.alias("by")).orderBy(F.desc("by"), "word")
@@ -167,12 +169,19 @@ def _words(text: Column | str) -> Column:
     return let(F.lower(whole_text(text)), split)
 
 
-def _word_counts(examples: DataFrame) -> DataFrame:
+def _keyed(examples: DataFrame, name: str) -> DataFrame:
+    return examples.withColumn(name, F.xxhash64("text"))
+
+
+def _each_word() -> Column:
+    return F.explode(F.array_distinct(_words("text"))).alias("word")
+
+
+def _word_counts(examples: DataFrame, bounds: Training) -> DataFrame:
     """In how many toxic and how many clean examples each `word` occurs."""
-    words = examples.select("toxic", F.explode(F.array_distinct(_words("text"))).alias("word"))
-    return words.groupBy("word").agg(
-        F.count_if("toxic").alias("in_toxic"), F.count_if(~F.col("toxic")).alias("in_clean")
-    )
+    words = examples.select("toxic", _each_word()).where(F.length("word") <= bounds.max_word_length)
+    counts = F.count_if("toxic").alias("in_toxic"), F.count_if(~F.col("toxic")).alias("in_clean")
+    return store(words.groupBy("word").agg(*counts), "word-counts")
 
 
 def _cues(counts: DataFrame) -> DataFrame:
@@ -181,8 +190,8 @@ def _cues(counts: DataFrame) -> DataFrame:
     It is how much more often the word's most telling fragment occurs in toxic than in clean
     examples. Fragments pool the evidence of a stem's many rare forms.
     """
-    counts = store(counts, "word-counts")
-    toxic, clean = (total or 1 for total in counts.agg(F.sum("in_toxic"), F.sum("in_clean")).first())
+    totals = counts.agg(F.sum("in_toxic"), F.sum("in_clean")).first()
+    toxic, clean = (total or 1 for total in totals)
     framed = F.concat(F.lit(EDGE), "word", F.lit(EDGE))
     pattern = rf"(?=(.{{{_FRAGMENT}}}|^.*+))"
     fragment = F.explode(F.array_distinct(F.regexp_extract_all(framed, F.lit(pattern), 1)))
@@ -193,7 +202,9 @@ def _cues(counts: DataFrame) -> DataFrame:
     return cued.groupBy("word").agg(F.max("cue").alias("cue"))
 
 
-def _fit_words(witnesses: dict[str, int], negatives: dict[str, int], bounds: Training) -> WordMachine:
+def _fit_words(
+    witnesses: dict[str, int], negatives: dict[str, int], bounds: Training
+) -> WordMachine:
     """One convex fit. The landmark witnesses also appear with a stray character at each place."""
     leading = list(witnesses)[: bounds.landmarks // 2]
     landmarks = list(dict.fromkeys([*leading, *negatives]))[: bounds.landmarks]
@@ -244,5 +255,6 @@ def _calibrate(evidence: np.ndarray, is_toxic: np.ndarray) -> tuple[float, ...]:
     for _ in range(50):
         chances = (1 + np.tanh(evidence @ weights / 2)) / 2
         curvature = (evidence.T * chances * (1 - chances)) @ evidence + shrinkage
-        weights += np.linalg.solve(curvature, evidence.T @ (targets - chances) - shrinkage @ weights)
+        slope = evidence.T @ (targets - chances) - shrinkage @ weights
+        weights += np.linalg.solve(curvature, slope)
     return tuple(weights.tolist())
