@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from garimpo.llm.arrays import as_lists, bounds_of, map_slices, sliced
@@ -183,10 +183,14 @@ def _word_chances(texts: DataFrame, items: DataFrame) -> DataFrame:
 def _rare_seeds(items: DataFrame, chances: DataFrame, sensitivity: Sensitivity) -> DataFrame:
     """Pairs of `seed` and `item`. An n-gram with a word that the corpus lacks is no seed."""
     size, log_chance = sensitivity.seed_words, F.col("log_chance")
-    ngrams = items.select("item", "words", F.posexplode("seeds").alias("at", "seed"))
-    word = F.explode(F.slice("words", F.col("at") + 1, size)).alias("word")
+
+    def with_words(seed: Column, at: Column) -> Column:
+        return F.struct(at, seed, F.slice("words", at + 1, size))
+
+    ngrams = items.select("item", F.inline(F.transform("seeds", with_words)))
+    words = ngrams.toDF("item", "at", "seed", "word").withColumn("word", F.explode("word"))
     rated = (
-        attach(ngrams.select("item", "at", "seed", word), chances, ["word"], "inner")
+        attach(words, chances, ["word"], "inner")
         .groupBy("item", "at", "seed")
         .agg(F.sum(log_chance.cast("decimal(12, 6)")).alias("log_chance"), F.count("*").alias("n"))
         .where(F.col("n") == size)

@@ -128,8 +128,9 @@ def _signatures(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _split_off_copies(signatures: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Links from each document to the first one with the same set, and those first ones."""
-    ends = signatures.groupBy("fingerprint").agg(F.min("doc_id").alias("a"), F.count("*").alias("n"))
-    rows = attach(signatures, ends.where(F.col("n") > 1).drop("n"), ["fingerprint"])
+    first, size = F.min("doc_id").alias("a"), F.count("*").alias("n")
+    sets = signatures.groupBy("fingerprint").agg(first, size)
+    rows = attach(signatures, sets.where(F.col("n") > 1).drop("n"), ["fingerprint"])
     is_copy = F.coalesce("a", "doc_id") != F.col("doc_id")
     return rows.where(is_copy).select("a", F.col("doc_id").alias("b")), rows.where(~is_copy)
 

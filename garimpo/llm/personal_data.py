@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from garimpo.functions.expressions import let, pinned
-from garimpo.llm.corpus import ROW_KEY, keyed_rows, keyed_texts, whole_text
+from garimpo.llm.corpus import ROW_KEY, keyed_rows, keyed_texts
 from garimpo.llm.spans import mask, matches
 from garimpo.operators.lookup import Lookup, attach
 from garimpo.sources.workspace import store

@@ -20,7 +20,8 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
         return F.transform(items, merge)
 
     def scan(items: Column) -> Column:
-        return F.aggregate(F.sequence(F.lit(0), F.log2(F.size(items) + 1).cast("int")), items, sweep)
+        powers = F.sequence(F.lit(0), F.log2(F.size(items) + 1).cast("int"))
+        return F.aggregate(powers, items, sweep)
 
     return let(values, scan)
 
@@ -68,7 +69,8 @@ def mask(text: Column, spans: Column) -> Column:
 
         def up_to(span: Column, at: Column) -> Column:
             label = F.format_string("[%s]", F.upper(span.kind))
-            return F.when(span.start >= covered[at], F.concat(between(covered[at], span.start), label))
+            lead = between(covered[at], span.start)
+            return F.when(span.start >= covered[at], F.concat(lead, label))
 
         rest = between(covered[F.size(spans)], F.size(characters))
         return F.concat(F.array_join(F.transform(spans, up_to), ""), rest)

@@ -17,7 +17,7 @@ _POSITIONS_PER_STEP = 1 << 16
 
 @dataclass(frozen=True)
 class WaveletMatrix:
-    """`planes[level, block]` are eight 64-bit words, and `ones[level, block]` the 1s before them."""
+    """`planes[level, block]` are eight 64-bit words, with `ones[level, block]` 1s before them."""
 
     length: int
     planes: np.ndarray

@@ -29,9 +29,9 @@ def hostile_texts(count):
     return ["".join(draw.choices(FRAGMENTS, k=draw.randint(0, 14))) for _ in range(count)]
 
 
-@pytest.mark.parametrize("broadcast_bytes", [0, 20_000, 1 << 26])
-def test_odd_rows_survive_the_round_trip(spark, as_if_large, tokenizer_path, ids_of, broadcast_bytes):
-    spark.conf.set(BROADCAST_SETTING, broadcast_bytes)
+@pytest.mark.parametrize("limit", [0, 20_000, 1 << 26])
+def test_odd_rows_survive_the_round_trip(spark, as_if_large, tokenizer_path, ids_of, limit):
+    spark.conf.set(BROADCAST_SETTING, limit)
     rows = ODD_ROWS + list(enumerate(hostile_texts(3000), 100))
     decoded = bpe.decode(bpe.encode(odd_documents(spark, rows), tokenizer_path), tokenizer_path)
     expected = [(n, ids_of(text), plain.packed(ids_of(text)), text or "") for n, text in rows]
@@ -44,9 +44,9 @@ def test_each_distinct_word_is_one_row_of_the_table(spark, tokenizer_path, ids_o
     assert_rows(table, [(word, n, plain.packed(ids_of(word))) for word, n in counts.items()])
 
 
-@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 26])
-def test_any_ids_decode_as_in_the_library(spark, as_if_large, tokenizer, tokenizer_path, broadcast_bytes):
-    spark.conf.set(BROADCAST_SETTING, broadcast_bytes)
+@pytest.mark.parametrize("limit", [0, 1 << 26])
+def test_any_ids_decode_as_in_the_library(spark, as_if_large, tokenizer, tokenizer_path, limit):
+    spark.conf.set(BROADCAST_SETTING, limit)
     draw = random.Random(2)
     lists = [draw.choices([*range(256), 9000, 50256, 60000], k=n % 7) for n in range(2000)]
     rows = [(ids, "kept") for ids in [*lists, None, [None, -1, 64]]]

@@ -55,7 +55,8 @@ def test_copies_are_found_and_scored_and_look_alikes_are_not(spark, as_if_large)
         for n, (copy, similarity) in planted.items()
     ]
     expected += [(n, False, 0, None, 0.0, None, None) for n in (10, 11, 12)]
-    assert_rows(report(documents(spark, rows), items(spark, [(7, ITEM), (8, prose(901))])), expected)
+    benchmark = items(spark, [(7, ITEM), (8, prose(901))])
+    assert_rows(report(documents(spark, rows), benchmark), expected)
 
 
 def test_an_edited_copy_is_caught_when_it_fills_a_third_of_the_corpus(spark):

@@ -23,7 +23,8 @@ def exact_scores(training, texts, options):
 @pytest.mark.parametrize(("order", "filter_bytes"), [(1, 1 << 28), (3, 1 << 28), (3, 0)])
 def test_a_roomy_filter_gives_the_exact_model(spark, as_if_large, order, filter_bytes):
     options = NgramOptions(order=order, bits_per_entry=4096)
-    training, rows = [text for _, text in ODD_ROWS], [*ODD_ROWS, (20, "UM ação nova"), (21, prose(1))]
+    training = [text for _, text in ODD_ROWS]
+    rows = [*ODD_ROWS, (20, "UM ação nova"), (21, prose(1))]
     model = fit(odd_documents(spark), options)
     texts = [text for _, text in rows]
     expected = zip(rows, plain.base_scores(training, texts), exact_scores(training, texts, options))
@@ -52,12 +53,10 @@ def test_sample_scores(spark, medium_data):
     held_out = [zlib.crc32(str(n).encode()) % 5 == 1 for n in texts]
     training = [text for text, hidden in zip(texts.values(), held_out) if not hidden]
     tokens = sum(len(plain.words(text)) + 1 for text in training)
-    bases = plain.base_scores(training, texts.values())
+    bases = zip(texts, held_out, plain.base_scores(training, texts.values()))
     result = queries.language_model_scores(spark, medium_data)
-    assert_rows(
-        result.drop("score"),
-        [(n, hidden, *base[:2], tokens, base[2]) for n, hidden, base in zip(texts, held_out, bases)],
-    )
+    expected = [(n, hidden, *base[:2], tokens, base[2]) for n, hidden, base in bases]
+    assert_rows(result.drop("score"), expected)
 
     tested = result.where("held_out").collect()
     exact = exact_scores(training, [texts[row.doc_id] for row in tested], NgramOptions())

@@ -29,7 +29,8 @@ def test_access_rank_and_select(length, levels):
     assert matrix.values().tolist() == matrix.access(np.arange(length)).tolist() == values.tolist()
     for value in [*alphabet, 2**levels, -1]:
         places = np.flatnonzero(values == value)
-        assert matrix.rank(value, np.arange(length + 1)).tolist() == [0, *np.cumsum(values == value)]
+        before = [0, *np.cumsum(values == value)]
+        assert matrix.rank(value, np.arange(length + 1)).tolist() == before
         assert matrix.select(value, np.arange(len(places))).tolist() == places.tolist()
 
 

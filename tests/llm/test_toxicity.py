@@ -71,7 +71,8 @@ def model(spark):
 
 
 def test_disguised_insults_are_caught_and_odd_rows_are_kept(spark, model):
-    disguises = ["NITWIT", "n.i.t.w.i.t", "b l o c k h e a d", "numb*skull", "nitxwit", "dimmwitteed"]
+    disguises = ["NITWIT", "n.i.t.w.i.t", "b l o c k h e a d", "numb*skull"]
+    disguises += ["nitxwit", "dimmwitteed"]
     toxic = [(n, insulting(n, disguise)) for n, disguise in enumerate(disguises, 500)]
     toxic.append((600, prose(600, 3000) + " nitwit" * 30))
     clean = ODD_ROWS + [(n, prose(n)) for n in range(700, 760)]
