@@ -14,7 +14,9 @@ _LEVEL = "nivel_experiencia"
 _FLAT_WEEKS = 12
 
 
-def forecast_demand(postings: DataFrame, days: int = 28, half_life_weeks: float = 52) -> Predictions:
+def forecast_demand(
+    postings: DataFrame, days: int = 28, half_life_weeks: float = 52
+) -> Predictions:
     """Forecast the last `days` days from the postings before them, beside the `actual` counts.
 
     Each seniority gets a straight line through all its weekly totals, whose weight halves with

@@ -55,8 +55,8 @@ def description_topics(
     word is too rare for it. Stock phrases are written for every job alike and would make topics
     of their own, so a word counts by how much it tells about the job's title.
     """
-    distinct_words = F.array_except(text_words("descricao_vaga"), F.lit(stop_words()))
-    texts = checkpoint(postings.select("id", core_title().alias("job"), distinct_words.alias("words")))
+    content = F.array_except(text_words("descricao_vaga"), F.lit(stop_words()))
+    texts = checkpoint(postings.select("id", core_title(), content).toDF("id", "job", "words"))
     uses = texts.select("id", "job", F.explode("words").alias("word")).where(F.length("word") > 2)
     words = _telling_words(uses, texts.count())
     if not words.size:
@@ -68,7 +68,8 @@ def description_topics(
     documents = spread(checkpoint(hashing.transform(bags).drop("bag")))
     model = LDA(k=topics, maxIter=steps, seed=seed, **_FULL_STEPS).fit(documents)
 
-    mixes = model.transform(documents).select("id", vector_to_array("topicDistribution").alias("mix"))
+    mix = vector_to_array("topicDistribution").alias("mix")
+    mixes = model.transform(documents).select("id", mix)
     return _with_main_topic(
         _named(model.describeTopics(_TERMS_PER_TOPIC), words.table),
         checkpoint(texts.select("id").join(mixes, "id", "left")),

@@ -94,14 +94,14 @@ def test_a_trailing_week_has_seven_days(archive):
 
 
 def test_equally_frequent_skills_rank_by_code_point(archive):
-    offers = archive("descricao_vaga", ("docker deepLearning dataWarehouse dataMining sql",), ("sql",))
+    offers = archive("descricao_vaga", ("deepLearning dataWarehouse dataMining sql",), ("sql",))
     top = skills.top_skills_by_title(offers, 3).select("rank", "skill", "share")
     assert_rows(top, [(1, "sql", 1.0), (2, "dataMining", 0.5), (3, "dataWarehouse", 0.5)])
 
 
 def test_the_cube_tells_a_null_place_from_all_places(archive):
-    offers = archive("localizacao empresa salario", (None, "A", 10), ("", "A", 30), ("", None, None))
-    cube = demand.market_cube(offers, ["localizacao"])
+    rows = (None, "A", 10), ("", "A", 30), ("", None, None)
+    cube = demand.market_cube(archive("localizacao empresa salario", *rows), ["localizacao"])
     assert_rows(cube, [(0, None, 1, 1, 10.0), (0, "", 2, 1, 30.0), (1, None, 3, 1, 20.0)])
 
 
@@ -177,7 +177,8 @@ def test_star_keys_tell_values_apart_and_outlast_a_refresh(spark, archive, tmp_p
     assert len(set(keys.values()) - {None}) == 5
 
     star.publish(archive("empresa descricao_vaga", ("A", None)))
-    assert_rows(star.read().select("employer_key", "day", "skills"), [(keys["A"], at(96).date(), [])])
+    refreshed = star.read().select("employer_key", "day", "skills")
+    assert_rows(refreshed, [(keys["A"], at(96).date(), [])])
     twice = frame(spark, [(keys["A"], "B")], "employer_key long, empresa string")
     twice.write.mode("append").parquet(f"{star.root}/employer")
     with pytest.raises(BrokenKey, match="employer_key"):
@@ -195,6 +196,7 @@ def test_a_choice_of_runs_or_days_reaches_the_scan(spark, tmp_path):
 
 
 def test_all_layers_can_be_addressed_by_uri(spark, tmp_path):
-    (tmp_path / "in.csv").write_bytes(as_text([posting(empresa="a\r\nb").values()], "\r\n").encode())
+    text = as_text([posting(empresa="a\r\nb").values()], "\r\n")
+    (tmp_path / "in.csv").write_bytes(text.encode())
     refresh = Refresh(spark, f"{tmp_path.as_uri()}/lake", date(2024, 11, 13))
     assert refresh.from_files(f"{tmp_path.as_uri()}/*.csv").first().empresa == "A\r\nB"

@@ -239,7 +239,7 @@ def test_a_word_of_a_single_text_reaches_the_topics(spark):
 
 def test_sample_topics_are_about_the_work(spark, large_data):
     found = description_topics(inputs.archive(spark, large_data))
-    stock = {"respondemos", "uteis", "selecao", "conversas", "leitura", "prazos", "atende", "decada"}
+    stock = set("respondemos uteis selecao conversas leitura prazos atende decada".split())
     assert sum(stock.isdisjoint(row.terms) for row in found.topics.collect()) >= 7
 
 
