@@ -29,7 +29,7 @@ log = logging.getLogger(__name__)
 
 # Only so many of a profile's features, the rarest, are ever dropped. That bounds its subsets.
 _DROPPABLE = 14
-_DEPTHS = (3, 5, 8, _DROPPABLE)
+_DEPTHS = (1, 3, 6, _DROPPABLE)
 
 
 def similar_postings(postings: DataFrame, count: int = 5, quality: float = 0.9) -> DataFrame:
