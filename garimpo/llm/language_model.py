@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from garimpo.llm.arrays import (
     GOLDEN,
     as_binary,
+    as_lists,
     bounds_of,
     extend_hash,
     map_slices,
@@ -34,7 +35,7 @@ from garimpo.llm.arrays import (
 )
 from garimpo.llm.bloom import cell_of, contains, empty_filter, insert
 from garimpo.llm.corpus import ROW_KEY, keyed_texts, whole_text
-from garimpo.llm.word_table import WordTable
+from garimpo.llm.word_table import WordTable, join_frequent
 from garimpo.llm.words import Words
 from garimpo.sources.workspace import store
 
@@ -43,6 +44,7 @@ _END, _END_HASH = "", GOLDEN
 _NGRAMS_PER_SHARD = 4_000_000
 _LEAST_SHARDS = 64
 _SLICES_PER_COUNT = 16
+_JOIN_SLICE_BYTES = 4 << 20
 _BLOCK_BYTES = 8 << 20
 _SCORES = "doc_id long, id_hash int, text_hash long, n_tokens long, score double"
 
@@ -138,24 +140,49 @@ def score(documents: DataFrame, model: NgramModel, max_filter_bytes: int = 256 <
         scores = _score_in_place(texts, model, mass, size)
     else:
         scores = _score_by_shuffle(texts, model, mass)
-
-    # Repeated rows share a key, and each has one end token.
-    copies = F.count_if(F.col("word") == _END)
-    known = tokens.join(_each_token(texts, *ROW_KEY)).groupBy(ROW_KEY)
-    exact = known.agg(
-        (F.count("*") / copies).cast("long").alias("n_known"),
-        (F.sum(F.log10((F.col("count") + 0.5) / mass)) / copies).alias("known_score"),
-    )
     unknown_score = (F.col("n_tokens") - F.col("n_known")) * math.log10(0.5 / mass)
     return (
-        scores.join(exact, ROW_KEY, "left")
-        .fillna({"n_known": 0, "known_score": 0.0})
+        scores.join(_known_tokens(texts, tokens, mass), ROW_KEY)
         .withColumn("base_score", F.col("known_score") + unknown_score)
         .select("doc_id", "n_tokens", "n_known", "base_score", "score")
     )
 
 
-def _each_token(texts: DataFrame, *kept: str) -> DataFrame:
+def _known_tokens(texts: DataFrame, tokens: WordTable, mass: float) -> DataFrame:
+    """Per `ROW_KEY`, the number `n_known` and the `known_score` of the tokens that were counted."""
+    frequent = tokens.broadcast("count")
+
+    def score_frequent(rows: pa.RecordBatch) -> dict:
+        known, counts = frequent.value
+        words = Words.of(pc.ascii_lower(rows["text"]))
+        strings = pa.concat_arrays([words.strings(), pa.array([_END])])
+        closed = np.insert(np.arange(len(words.starts)), words.bounds[1:], len(words.starts))
+        bounds = bounds_of(words.counts + 1)
+        found, others = join_frequent(as_lists(strings.take(closed), bounds), known)
+        seen = counts.take(found).fill_null(0).to_numpy()
+        return {name: rows[name] for name in ROW_KEY} | {
+            "n_known": run_sums(seen > 0, bounds),
+            "known_score": run_sums(np.log10((seen + 0.5) / mass) * (seen > 0), bounds, np.float64),
+            "others": others,
+        }
+
+    schema = "id_hash int, text_hash long, n_known long, known_score double, others array<string>"
+    parts = map_slices(texts, score_frequent, schema, limit=_JOIN_SLICE_BYTES)
+    parts = parts.withColumn("copies", F.lit(1))
+    if tokens.rare is not None:
+        parts = store(parts, "frequent-tokens")
+        others = parts.select(*ROW_KEY, F.explode("others").alias("word"))
+        each = {"n_known": F.lit(1), "known_score": F.log10((F.col("count") + 0.5) / mass)}
+        rare = others.join(tokens.rare.hint("merge"), "word").withColumns(each)
+        parts = parts.unionByName(rare, allowMissingColumns=True)
+    # Repeated rows share a key.
+    return parts.groupBy(ROW_KEY).agg(
+        (F.sum("n_known") / F.sum("copies")).cast("long").alias("n_known"),
+        (F.sum("known_score") / F.sum("copies")).alias("known_score"),
+    )
+
+
+def _each_token(texts: DataFrame) -> DataFrame:
     """One row per token. The slow `translate` is needed only where capitals meet other scripts."""
     word = F.col("word")
     lowered = (
@@ -164,7 +191,7 @@ def _each_token(texts: DataFrame, *kept: str) -> DataFrame:
         .otherwise(word)
     )
     words = F.explode(F.regexp_extract_all("text", F.lit(r"\S++|\z"), 0)).alias("word")
-    return texts.select(*kept, words).withColumn("word", lowered)
+    return texts.select(words).withColumn("word", lowered)
 
 
 @dataclass(frozen=True)

@@ -7,9 +7,13 @@ joined in place. Only the occurrences of the others are shuffled, and none of th
 
 from dataclasses import dataclass
 
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from garimpo.llm.arrays import as_lists, bounds_of, list_bounds, run_sums
 from garimpo.operators.lookup import broadcast_limit
 
 # What a row of a hash table takes besides its values.
@@ -39,12 +43,21 @@ class WordTable:
                 return cls(words.where(band > number), words.where(band <= number), *totals)
         return cls(words, None, *totals)
 
-    def join(self, occurrences: DataFrame) -> DataFrame:
-        """An inner join on `word`."""
-        joined = occurrences.join(F.broadcast(self.frequent), "word")
-        return joined if self.rare is None else joined.unionByName(self.join_rare(occurrences))
+    def broadcast(self, value: str) -> Broadcast:
+        """The frequent words and one of their values, as two Arrow arrays for joins in a task."""
+        columns = self.frequent.select("word", value).toArrow().columns
+        arrays = tuple(column.combine_chunks() for column in columns)
+        return self.frequent.sparkSession.sparkContext.broadcast(arrays)
 
     def join_rare(self, occurrences: DataFrame) -> DataFrame:
-        """An inner join on `word` with the rare words alone."""
-        others = occurrences.join(F.broadcast(self.frequent.select("word")), "word", "left_anti")
-        return others.join(self.rare.hint("merge"), "word")
+        """An inner join on `word` with the rare words."""
+        return occurrences.join(self.rare.hint("merge"), "word")
+
+
+def join_frequent(words: pa.ListArray, frequent: pa.Array) -> tuple[pa.Array, pa.ListArray]:
+    """A hash join in a task: each word's row among the `frequent`, and each list's other words."""
+    flat = words.flatten()
+    rows = pc.index_in(flat, frequent)
+    is_other = rows.is_null()
+    others = run_sums(is_other.to_numpy(zero_copy_only=False), list_bounds(words))
+    return rows, as_lists(flat.filter(is_other), bounds_of(others))

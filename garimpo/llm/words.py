@@ -39,13 +39,14 @@ def starts_character(data: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Words:
-    """Word `i` is `data[starts[i]:ends[i]]`.
+    """Word `i` is `data[starts[i]:ends[i]]`, and all other bytes are marked as `between`.
 
     Text `t` has the bytes from `text_bounds[t]`, closed by a line feed, and the words from
     `bounds[t]`.
     """
 
     data: np.ndarray
+    between: np.ndarray
     text_bounds: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
@@ -58,18 +59,21 @@ class Words:
         data, text_bounds = raw_bytes(pc.binary_join_element_wise(texts, nothing, line_feed))
         between = among(data, separators)
         starts, ends = np.flatnonzero(np.diff(between, prepend=True)).reshape(-1, 2).T.copy()
-        return cls(data, text_bounds, starts, ends, np.searchsorted(starts, text_bounds))
+        return cls(data, between, text_bounds, starts, ends, np.searchsorted(starts, text_bounds))
 
     @property
     def counts(self) -> np.ndarray:
         """The number of words of each text."""
         return np.diff(self.bounds)
 
+    def strings(self) -> pa.Array:
+        """The words as an Arrow array."""
+        letters = self.data[~self.between]
+        return as_binary(letters, bounds_of(self.ends - self.starts)).view(pa.string())
+
     def ids(self) -> np.ndarray:
         """A number for each word, the same exactly for equal words of this batch."""
-        lengths = self.ends - self.starts
-        letters = self.data.take(ranges(self.starts, lengths))
-        return dense_ids(as_binary(letters, bounds_of(lengths)))
+        return dense_ids(self.strings())
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word, the same in every batch. It reads eight bytes at a time."""

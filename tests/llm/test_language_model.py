@@ -7,6 +7,7 @@ import pytest
 
 from garimpo.llm import queries
 from garimpo.llm.language_model import NgramOptions, fit, score
+from garimpo.operators.lookup import BROADCAST_SETTING
 from tests.llm import plain
 from tests.llm.corpora import ODD_ROWS, documents, odd_documents, prose, sample_texts
 from tests.support import assert_rows
@@ -20,8 +21,11 @@ def exact_scores(training, texts, options):
     return list(plain.ngram_scores(training, texts, options.order, options.weight, quantise))
 
 
-@pytest.mark.parametrize(("order", "filter_bytes"), [(1, 1 << 28), (3, 1 << 28), (3, 0)])
-def test_a_roomy_filter_gives_the_exact_model(spark, as_if_large, order, filter_bytes):
+@pytest.mark.parametrize(
+    ("order", "filter_bytes", "word_bytes"), [(1, 1 << 28, 1 << 26), (3, 1 << 28, 9000), (3, 0, 0)]
+)
+def test_a_roomy_filter_gives_the_exact_model(spark, as_if_large, order, filter_bytes, word_bytes):
+    spark.conf.set(BROADCAST_SETTING, word_bytes)
     options = NgramOptions(order=order, bits_per_entry=4096)
     training = [text for _, text in ODD_ROWS]
     rows = [*ODD_ROWS, (20, "UM ação nova"), (21, prose(1))]
