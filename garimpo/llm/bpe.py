@@ -8,7 +8,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,7 +24,7 @@ from garimpo.llm.byte_level import (
     split_words,
 )
 from garimpo.llm.corpus import ROW_KEY, keyed_texts, whole_text
-from garimpo.llm.word_table import WordTable
+from garimpo.llm.word_table import WordTable, join_frequent
 from garimpo.operators.lookup import broadcast_limit, salted_join
 from garimpo.sources.workspace import store, stored_meanwhile
 
@@ -53,28 +53,32 @@ def encode(documents: DataFrame, tokenizer_path: str) -> DataFrame:
     """
     with stored_meanwhile(word_ids(documents, tokenizer_path), "words") as stored:
         table = WordTable.of(stored, F.octet_length("packed_ids"))
-        texts = _with_rare_ids(keyed_texts(documents), table)
-        frequent = table.frequent.select("word", "packed_ids").toArrow()
+        frequent = table.broadcast("packed_ids")
+        texts = _with_rare_ids(keyed_texts(documents), table, frequent)
     lengths = piece_lengths(load_tokenizer(tokenizer_path))
-    shared = documents.sparkSession.sparkContext.broadcast(
-        (frequent["word"].combine_chunks(), frequent["packed_ids"].combine_chunks(), lengths)
-    )
 
     @F.arrow_udf("ids array<int>, packed_ids binary")
     def join_by_position(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for words, rare_ids in batches:
             for part in slices(words, _ITEMS_PER_SLICE):
-                yield _assemble(words[part], rare_ids[part], *shared.value)
+                yield _assemble(words[part], rare_ids[part], *frequent.value, lengths)
 
     encoded = join_by_position(split_words(F.col("text")), "rare_ids").alias("encoded")
     return texts.select("doc_id", encoded).select("doc_id", "encoded.*")
 
 
-def _with_rare_ids(texts: DataFrame, table: WordTable) -> DataFrame:
+def _with_rare_ids(texts: DataFrame, table: WordTable, frequent: Broadcast) -> DataFrame:
     """Add `rare_ids`: the packed ids of each text's rare words, in order of position."""
     if table.rare is None:
         return texts.withColumn("rare_ids", F.lit(None).cast("binary"))
-    words = F.posexplode(split_words(F.col("text"))).alias("position", "word")
+
+    @F.arrow_udf("array<string>")
+    def rare_words(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for words in batches:
+            for part in slices(words, _ITEMS_PER_SLICE):
+                yield join_frequent(words[part], frequent.value[0])[1]
+
+    words = F.posexplode_outer(rare_words(split_words(F.col("text")))).alias("position", "word")
     in_order = F.sort_array(F.collect_set(F.struct("position", "packed_ids")))
     found = table.join_rare(texts.select(*ROW_KEY, words))
     end_to_end = F.array_join(in_order["packed_ids"].cast("array<string>"), "").cast("binary")
@@ -90,10 +94,9 @@ def _assemble(
     lengths: np.ndarray,
 ) -> pa.StructArray:
     """Hash-join the words to the frequent ones. The positions left over take the rare ids."""
-    rows = pc.index_in(words.flatten(), frequent).fill_null(-1).to_numpy().copy()
-    left_over = np.flatnonzero(rows < 0)
-    rows[left_over] = len(frequent) + np.arange(len(left_over))
-    _, rare_bounds = raw_bytes(words.flatten().take(left_over))
+    found, others = join_frequent(words, frequent)
+    rows, (_, rare_bounds) = found.fill_null(-1).to_numpy().copy(), raw_bytes(others.flatten())
+    rows[rows < 0] = len(frequent) + np.arange(len(rare_bounds) - 1)
     rare = by_word(raw_bytes(rare_ids)[0].view(PACKED_ID), lengths, rare_bounds)
     packed = pa.concat_arrays([frequent_ids, rare]).take(rows)
     ids, bounds = concatenate(packed, list_bounds(words))
