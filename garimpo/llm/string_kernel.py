@@ -11,7 +11,7 @@ on those values is a sum over the landmarks' subsequences, so scoring needs one
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import combinations
+from itertools import batched, combinations
 
 import numpy as np
 import pandas as pd
@@ -31,6 +31,7 @@ _SHAPES = [
     for rest in combinations(range(1, length + MAX_SKIPPED), length - 1)
 ]
 _CHARACTERS_PER_SLICE = 1 << 16
+_POINTS_PER_STEP = 1024
 
 
 def _occurrences(words: Sequence[str]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -96,7 +97,7 @@ class WordMachine:
         is_stable = spectrum > 1e-6 * spectrum[-1]
         nystrom = basis[:, is_stable] / np.sqrt(spectrum[is_stable])
         mapped = np.ones((len(words), nystrom.shape[1] + 1))
-        for part in _slices(words):
+        for part in cuts(np.ones(len(words), int), _POINTS_PER_STEP):
             mapped[part, :-1] = kernel(words[part], landmarks) @ nystrom
         plane = _squared_hinge(mapped, np.sign(costs), np.abs(costs))
 
@@ -131,10 +132,10 @@ def _squared_hinge(points: np.ndarray, sides: np.ndarray, costs: np.ndarray) ->
 
     plane = np.zeros(points.shape[1])
     while True:
-        support = slacks(plane) > 0
-        weighted = points[support].T * costs[support]
-        curvature = np.eye(len(plane)) + weighted @ points[support]
-        step = np.linalg.solve(curvature, weighted @ sides[support]) - plane
+        prices, curvature = costs * (slacks(plane) > 0), np.eye(len(plane))
+        for support in map(list, batched(np.flatnonzero(prices), _POINTS_PER_STEP)):
+            curvature += (points[support].T * prices[support]) @ points[support]
+        step = np.linalg.solve(curvature, (prices * sides) @ points) - plane
         while loss(plane + step) > loss(plane):
             step /= 2
         if loss(plane + step) >= (1 - 1e-6) * loss(plane):
