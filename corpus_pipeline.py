@@ -1,22 +1,26 @@
 """From raw documents to token ids: filter, deduplicate, decontaminate, redact and encode.
 
 Each stage gets all that the one before it kept, and is stored as Parquet before the next starts.
+
+A null or empty text passes every stage and has no tokens. Of rows that share an id, one stays;
+rows without an id are not compared with others. Further columns are carried along until the last
+stage, whatever their names. An empty table of labels or of benchmark items rejects nothing.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from garimpo.llm import bpe, decontamination, near_duplicates, personal_data, toxicity
-from garimpo.llm.corpus import read_corpus_table, tokenizer_file, use_all_cores
+from garimpo.llm.corpus import read_corpus_table, read_documents, tokenizer_file, use_all_cores
 from garimpo.llm.queries import BYTE_TOKENIZER
 from garimpo.sources.workspace import store
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn from the labelled documents, and drop all that the model takes for toxic."""
-    docs = use_all_cores(docs)
-    model = toxicity.train(docs, read_corpus_table(spark, sf_dir, "labels"))
-    return toxicity.drop_toxic(docs, model)
+    """Learn from the folder's labelled documents, and drop all that the model takes for toxic."""
+    labels = read_corpus_table(spark, sf_dir, "labels")
+    model = toxicity.train(read_documents(spark, sf_dir), labels)
+    return toxicity.drop_toxic(use_all_cores(docs), model)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
