@@ -42,13 +42,16 @@ class Sensitivity:
     """What counts as a seed, and what as a copy.
 
     A seed has `seed_words` words. It is less likely than `seed_chance` at any place, or is in the
-    less likely half of its item's n-grams. A copy scores `min_similarity` of the item's perfect
-    score. It always needs the score of `least_words` equal words, or the whole of a shorter item,
-    and that of `sure_words` is always enough.
+    less likely half of its item's n-grams. Wording that more than `template_items` share is a
+    template and no seed, unless it makes up half of the item.
+
+    A copy scores `min_similarity` of the item's perfect score. It always needs the score of
+    `least_words` equal words, or the whole of a shorter item; that of `sure_words` is enough.
     """
 
     seed_words: int = 3
     seed_chance: float = 1e-7
+    template_items: int = 10
     min_similarity: float = 0.5
     least_words: int = 8
     sure_words: int = 13
@@ -188,7 +191,8 @@ def _rare_seeds(items: DataFrame, chances: DataFrame, sensitivity: Sensitivity)
         return F.struct(at, seed, F.slice("words", at + 1, size))
 
     ngrams = items.select("item", F.inline(F.transform("seeds", with_words)))
-    words = ngrams.toDF("item", "at", "seed", "word").withColumn("word", F.explode("word"))
+    own = _without_templates(ngrams.toDF("item", "at", "seed", "word"), sensitivity.template_items)
+    words = own.withColumn("word", F.explode("word"))
     rated = (
         attach(words, chances, ["word"], "inner")
         .groupBy("item", "at", "seed")
@@ -201,6 +205,15 @@ def _rare_seeds(items: DataFrame, chances: DataFrame, sensitivity: Sensitivity)
     return rare.select("seed", "item").distinct()
 
 
+def _without_templates(ngrams: DataFrame, template_items: int) -> DataFrame:
+    """A template would join every document that has it to every item that has it."""
+    holders = ngrams.groupBy("seed").agg(F.count_distinct("item").alias("holders"))
+    templates = holders.where(F.col("holders") > template_items)
+    marked = attach(ngrams, templates, ["seed"]).fillna({"holders": 0})
+    usual = F.median("holders").over(Window.partitionBy("item"))
+    return marked.withColumn("usual", usual).where("holders <= usual").select(ngrams.columns)
+
+
 def _seed_hits(texts: DataFrame, seeds: Broadcast, seed_words: int) -> DataFrame:
     """The n-grams of the documents that may be seeds, with their `position` in words."""
 

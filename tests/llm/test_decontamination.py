@@ -65,6 +65,14 @@ def test_an_edited_copy_is_caught_when_it_fills_a_third_of_the_corpus(spark):
     assert_rows(kept.select("doc_id"), [(n,) for n in range(100, 300)])
 
 
+def test_a_prompt_that_all_items_share_is_no_leak(spark):
+    prompt = prose(800, 15)
+    benchmark = items(spark, [(n, f"{prompt} {prose(900 + n, 30)}") for n in range(20)])
+    rows = documents(spark, [(1, f"{prompt} {prose(1)}"), (2, f"{prompt} {prose(907, 30)}")])
+    found = report(rows, benchmark).select("doc_id", "n_items", "item_id")
+    assert_rows(found, [(1, 0, None), (2, 1, 7)])
+
+
 @pytest.fixture
 def odd_items(spark):
     rows = [(1, None), (2, ""), (3, "Um"), (5, prose(5)), (5, prose(5)), (4, prose(5))]
