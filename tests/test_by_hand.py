@@ -5,8 +5,9 @@ from datetime import date
 
 import pytest
 
-from garimpo.analytics import demand, history, matching, salaries, skills
+from garimpo.analytics import demand, employers, history, matching, salaries, search, skills
 from garimpo.analytics.learning_path import skill_learning_path
+from garimpo.plans import quality
 from garimpo.plans.gold import enrich
 from garimpo.plans.refresh import Refresh
 from garimpo.plans.silver import clean_sightings
@@ -105,6 +106,69 @@ def test_the_cube_tells_a_null_place_from_all_places(archive):
     assert_rows(cube, [(0, None, 1, 1, 10.0), (0, "", 2, 1, 30.0), (1, None, 3, 1, 20.0)])
 
 
+def test_employers_of_a_place(archive):
+    offers = archive("empresa", *zip(["a", "a", "Z", "Z", "É", "", None]))
+    top = employers.top_employers_by_location(offers, 2).select("rank", "empresa", "share")
+    assert_rows(top, [(1, "Z", 0.4), (2, "a", 0.4)])
+    concentration = employers.employer_concentration(offers).drop("nome_vaga", "localizacao")
+    assert_rows(concentration, [(5, 3, 0.36, 0.4)])
+
+
+def test_cohorts_count_calendar_months(archive):
+    days = ["31/01/2024", "01/02/2024", "29/02/2024", "01/01/2024"]
+    cohorts = employers.employer_cohorts(archive("empresa data_publicacao", *zip("AAAB", days)))
+    assert_rows(cohorts, [(date(2024, 1, 1), 0, 2, 2, 1.0), (date(2024, 1, 1), 1, 1, 2, 0.5)])
+
+
+def test_skill_measures(archive):
+    offers = archive(
+        "descricao_vaga localizacao data_publicacao salario",
+        ("sql aws aws", "X", "31/01/2024", 300),
+        ("sql", "X", "01/02/2024", 100),
+        ("etl", "Y", "02/02/2024", 50),
+        ("SQL", "Y", "01/04/2024", 0),
+    )
+    assert_rows(skills.skill_pairs(offers), [("aws", "sql", 1, 1.5, 0.5)])
+    assert_rows(skills.skill_specialisation(offers, ["sql"]), [("X", "sql", 2, 2, 2.0)])
+    premium = skills.skill_salary_premium(offers, ["sql"])
+    assert_rows(premium, [("Sênior", "sql", 2, 200.0, 50.0, 4.0)])
+    trend = skills.skill_trends(offers, ["sql"]).select("share", "previous_share")
+    assert_rows(trend, [(1.0, None), (0.5, 1.0), (0.0, None)])
+
+
+def test_searches_that_share_nothing_are_listed_too(bronze):
+    overlap = search.search_overlap(bronze("busca url", "a1", "a1", "a2", "B2", "B3", "c4"))
+    expected = [("B", "a", 2, 2, 1, 1 / 3), ("B", "c", 2, 1, 0, 0.0), ("a", "c", 2, 1, 0, 0.0)]
+    assert_rows(overlap.drop("site"), expected)
+
+
+def test_the_profile_of_a_column(bronze):
+    sightings = bronze("empresa beneficios", *((v, None) for v in [None, "", "  ", "\t", *"éZéZ"]))
+    profile = quality.profile(sightings.union(sightings)).drop("site")
+    assert_rows(
+        profile.where("column_name IN ('empresa', 'beneficios')"),
+        [("empresa", 8, 1, 2, 5, 2, "Z", 2), ("beneficios", 8, 8, 0, 0, None, None, 0)],
+    )
+
+
+def test_titles_that_only_their_case_keeps_out(bronze):
+    titles = ["ESTÁGIO", "ESTAGIO", "Analista de BI", "analista de bi", "Vendedor", None]
+    sightings = bronze("nome_vaga", *zip(titles))
+    missed = quality.role_filter_misses(sightings.union(sightings))
+    assert_rows(missed, [("ESTAGIO", 2, 1), ("Analista de BI", 1, 1)])
+
+
+def test_postings_open_change_and_end(bronze):
+    sightings = bronze("url hours empresa", ("a", 0, None), ("b", 23, "B"), ("a", 72, ""))
+    changes = history.daily_changes(sightings).select("url", "change", "fields")
+    expected = [("a", "new", []), ("b", "new", []), ("a", "edited", ["empresa"]), ("b", "gone", [])]
+    assert_rows(changes, expected)
+    stock = history.open_postings_daily(sightings).select("open_postings", "opened", "closing")
+    assert_rows(stock, [(2, 2, 1), (1, 0, 0), (1, 0, 0), (1, 0, 1)])
+    survival = history.posting_survival(sightings).drop("site")
+    assert_rows(survival, [(1, 2, 1, 0, 0.5), (4, 1, 0, 1, 0.5)])
+
+
 def test_the_other_board_matches_within_fourteen_days(bronze):
     sightings = bronze(
         "site url hours empresa",

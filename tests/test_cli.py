@@ -6,7 +6,8 @@ from garimpo.cli import main
 from garimpo.plans.incremental import CurrentPostings
 from garimpo.streaming.layers import SilverStream
 from tests.crawl import ACCEPTED, write_crawl
-from tests.support import assert_rows, sighting, write_table
+from tests.support import assert_rows, posting, sighting, write_table
+from tests.uploads import as_text
 
 
 @pytest.fixture
@@ -71,3 +72,21 @@ def test_queries_are_listed_with_their_purpose(capsys):
 def test_unsafe_or_incomplete_commands_are_refused(command):
     with pytest.raises(SystemExit, match="2"):
         main(command.split())
+
+
+def test_the_queue_the_drift_report_the_star_and_a_choice_of_runs(run, stored, tmp_path):
+    write_crawl(tmp_path)
+    run("refetch --searches @/searches.parquet --pages @/board_pages.parquet --output @/queue")
+    assert stored("queue").count() == 3
+
+    (tmp_path / "in.csv").write_text(as_text([posting("x").values()]))
+    run("drift --files file://@/in.csv --output file://@/drift")
+    assert_rows(stored("drift").where("drifts").select("column_name"), [("id",)])
+
+    write_table(tmp_path, "silver_archive", [posting()])
+    run("star --input @/silver_archive.parquet --root @/star")
+    assert_rows(stored("star/skill_links"), [(1, "python"), (1, "sql")])
+
+    write_table(tmp_path, "bronze_postings", [sighting(1, 1), sighting(2, 1)])
+    run("silver --input @/bronze_postings.parquet --output @/silver --runs 2")
+    assert_rows(stored("silver").select("run_id"), [(2,)])

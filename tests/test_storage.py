@@ -1,5 +1,6 @@
 """Where results and intermediate tables are written, and what survives a failure."""
 
+from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
@@ -9,7 +10,7 @@ from pyspark import TaskContext
 from garimpo.plans.gold import write_gold
 from garimpo.queries import inputs, layers, market, salaries
 from garimpo.sources.tables import write_parquet
-from garimpo.sources.workspace import new_folder, shared_folder
+from garimpo.sources.workspace import new_folder, shared_folder, store, stored_meanwhile
 from tests.support import assert_rows, physical_plan, run_sql
 
 
@@ -59,3 +60,12 @@ def test_filters_and_column_choices_reach_the_files(spark, small_data):
     assert "ReadSchema: struct<nome_vaga:string>" in counts
     bands = physical_plan(salaries.approx_salary_quantiles(spark, small_data))
     assert "GreaterThan(salario,0)" in bands
+
+
+def test_a_table_stored_meanwhile_removes_only_itself(spark):
+    kept = store(spark.range(3), "kept")
+    with stored_meanwhile(kept.groupBy().count(), "passing") as passing:
+        [file] = passing.inputFiles()
+        assert passing.first()[0] == 3
+    assert not Path(urlparse(file).path).parent.exists()
+    assert kept.count() == 3
