@@ -69,9 +69,12 @@ RULES = {
 }
 
 # An instance is a run of letters, digits and joiners with a digit or an at-sign in it. Groups of
-# digits may also be set apart by a space or by brackets.
+# digits may also be set apart by a space or by brackets, unless one of them is long or dotted
+# enough to be an identifier by itself.
 _PART = r"[\p{L}\p{N}]"
-_JOINT = r"(?:[._%+/-]++|@|(?<=[0-9])(?:\) ?| ?\(| )(?=[0-9]))"
+_GROUP_BEFORE = r"(?<=[0-9])(?<![0-9]{12})(?<!\.[0-9]{1,3})"
+_GROUP_AFTER = r"(?=[0-9]{1,11}+(?!\.?[0-9]))"
+_JOINT = rf"(?:[._%+/-]++|@|{_GROUP_BEFORE}(?:\) ?| ?\(| ){_GROUP_AFTER})"
 _OPENING = r"(?<![\p{L}\p{N}._%+/-])(?:\+|\((?=[0-9]++\)))?(?=[\p{L}._%+/-]*+[\p{N}@])"
 _INSTANCE = f"{_OPENING}{_PART}++(?:{_JOINT}{_PART}++)*+"
 _CONTEXT_CHARACTERS = 48
@@ -208,8 +211,8 @@ def _mentions(text: Column, search: Bootstrapping) -> Column:
 def _patterns(match: Column) -> Column:
     """The contexts of a mention, each around a description of the instance.
 
-    One word before it is weak evidence, so that goes with the instance's exact shape. Two words,
-    before it or on both sides, admit any instance of the same family.
+    One word before or after it is weak evidence, so that goes with the instance's exact shape. Two
+    words, before it or on both sides, admit any instance of the same family.
     """
     shape = F.regexp_replace(F.regexp_replace(match.value, r"\p{L}++", "a"), r"\p{N}", "9")
     family = (
@@ -221,7 +224,8 @@ def _patterns(match: Column) -> Column:
     def around(tokens: Column) -> Column:
         last, second_last = (F.try_element_at(tokens, F.lit(-place)) for place in (1, 2))
         following = F.nullif(F.regexp_extract(F.lower(match.after), _WORD, 0), F.lit(""))
-        contexts = (last, shape), (second_last, last, family), (last, family, following)
+        contexts = [(last, shape), (shape, following)]
+        contexts += [(second_last, last, family), (last, family, following)]
         spaced = (F.concat(*(F.concat(part, F.lit(" ")) for part in one)) for one in contexts)
         return F.array_compact(F.array(*spaced))
 

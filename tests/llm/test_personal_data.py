@@ -56,6 +56,16 @@ def test_contexts_lead_from_the_seeds_to_unseen_formats_step_by_step(spark):
     assert after_one_step.where("text = 'The fax line 12/34/56 is new'").count() == 1
 
 
+def test_numbers_that_the_rules_lose_side_by_side_are_discovered(spark):
+    numbers = (str(4000_0000_0000_0000 + n) for n in range(300))
+    *known, unseen = [number for number in numbers if plain.personal_spans(number)]
+    texts = [f"ring +1 (555) 555-{n:04}, then {card} pays" for n, card in enumerate(known)]
+    together = f"ring +1 (555) 555-9999 {unseen} pays"
+    assert not plain.personal_spans(together)
+    redacted = redact(documents(spark, enumerate([together, *texts]))).where("doc_id = 0")
+    assert redacted.first().text == "ring [PHONE] [CARD] pays"
+
+
 def test_own_seeds_teach_a_new_kind_and_copies_add_no_evidence(spark):
     texts = [f"Crachá AB{n:05}" for n in range(12)] + ["Host 10.0.0.1"] * 50 + ["Host 99.9.9.999"]
     seeds = frame(spark, [(f"ab{n:05}", "badge") for n in range(11)], "value string, kind string")
