@@ -22,7 +22,8 @@ def shard_of(key: Column | str, shards: Shards) -> Column:
     """The shard of a key, among so many equal shards or among shard numbers with their weights.
 
     Keys are compared as text, so a change of integer type moves nothing. Null is a key like any
-    other. Equal bids go to the lower shard, and a shard of weight 0 gets nothing.
+    other. Equal bids go to the lower shard, and a shard of weight 0 gets nothing. The cost per key
+    is one hash per shard.
     """
     weights = dict.fromkeys(range(shards), 1.0) if isinstance(shards, int) else dict(shards)
     if not any(weights.values()) or not all(0 <= w < math.inf for w in weights.values()):

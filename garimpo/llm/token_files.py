@@ -12,6 +12,8 @@ Spark writes both folders, so a lost or repeated task leaves no partial file beh
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import count
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -39,38 +41,40 @@ _SHARD = (
     "planes binary, ones binary"
 )
 _INDEX = "shard long, start long, end long"
+_SLICE_BYTES = 4 << 20
 
 
 def write_tokens(
-    documents: DataFrame, tokenizer_path: str, path: str, end_id: int, shard_bytes: int = 4 << 20
+    documents: DataFrame, tokenizer_path: str, path: str, end_id: int, shard_tokens: int = 1 << 24
 ) -> "TokenFiles":
     """Encode whole texts with a byte-level BPE tokenizer, and write them under a new `path`.
 
-    A shard holds the ids of about `shard_bytes` of text; a longer document is never cut. A null or
-    empty text is the end id alone. Null ids come first. Rows that share an id are all written,
-    ordered by a hash of their text. Further columns are ignored, and no rows give no shards.
+    A shard ends after `shard_tokens` ids or with its task's range of documents, but never inside a
+    document. A null or empty text is the end id alone. Null ids come first. Rows that share an id
+    are all written, ordered by a hash of their text. Further columns are ignored, and no rows give
+    no shards.
     """
     spark, tokenizer = documents.sparkSession, load_tokenizer(tokenizer_path)
     lengths = piece_lengths(tokenizer)
     shared = spark.sparkContext.broadcast((tokenizer, lengths))
     levels = max(len(lengths) - 1, end_id).bit_length()
 
-    def build_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[_Run]:
         encode = WordMemo(partial(encode_words, *shared.value))
-        first_shard = TaskContext.get().partitionId() << 32
-        for shard, rows in enumerate(sliced(batches, limit=shard_bytes), first_shard):
+        for rows in sliced(batches, limit=min(shard_tokens, _SLICE_BYTES)):
             ids, bounds = encode_texts(rows["text"], encode)
-            matrix = WaveletMatrix.of(np.insert(ids, bounds[1:], end_id), levels)
-            yield pa.record_batch(
-                {
-                    "shard": [shard],
-                    "length": [matrix.length],
-                    "doc_ids": as_lists(rows["doc_id"], [0, len(rows)]),
-                    "doc_lengths": [np.diff(bounds) + 1],
-                    "planes": [matrix.planes.tobytes()],
-                    "ones": [matrix.ones.tobytes()],
-                }
-            )
+            narrow = ids.astype(np.min_scalar_type(2**levels - 1))
+            yield _Run(rows["doc_id"], np.diff(bounds) + 1, np.insert(narrow, bounds[1:], end_id))
+
+    def build_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers, runs = count(TaskContext.get().partitionId() << 32), []
+        for run in encoded(batches):
+            runs.append(run)
+            if sum(len(one.ids) for one in runs) >= shard_tokens:
+                yield _shard_row(next(numbers), runs, levels)
+                runs = []
+        if runs:
+            yield _shard_row(next(numbers), runs, levels)
 
     order = "doc_id", "text_hash"
     texts = keyed_texts(documents).repartitionByRange(*order).sortWithinPartitions(*order)
@@ -84,6 +88,27 @@ def write_tokens(
     return TokenFiles(spark, path)
 
 
+class _Run(NamedTuple):
+    doc_ids: pa.Array
+    doc_lengths: np.ndarray
+    ids: np.ndarray
+
+
+def _shard_row(number: int, runs: list[_Run], levels: int) -> pa.RecordBatch:
+    doc_ids, doc_lengths, ids = zip(*runs)
+    doc_ids, matrix = pa.concat_arrays(doc_ids), WaveletMatrix.of(np.concatenate(ids), levels)
+    return pa.record_batch(
+        {
+            "shard": [number],
+            "length": [matrix.length],
+            "doc_ids": as_lists(doc_ids, [0, len(doc_ids)]),
+            "doc_lengths": [np.concatenate(doc_lengths)],
+            "planes": [matrix.planes.tobytes()],
+            "ones": [matrix.ones.tobytes()],
+        }
+    )
+
+
 @dataclass(frozen=True)
 class _Shard:
     start: int

@@ -30,9 +30,15 @@ class WaveletMatrix:
         packed = np.zeros((levels, blocks * _BLOCK_BITS // 8), np.uint8)
         values = values.astype(np.min_scalar_type(2**levels - 1))
         for level in range(levels):
-            bits = values & (1 << levels - 1 - level) != 0
-            packed[level, : (len(values) + 7) // 8] = np.packbits(bits, bitorder="little")
-            values = np.concatenate([values.compress(~bits), values.compress(bits)])
+            zeros, ones = [values[:0]], []
+            for start in range(0, len(values), _POSITIONS_PER_STEP):
+                some = values[start : start + _POSITIONS_PER_STEP]
+                bits = some & (1 << levels - 1 - level) != 0
+                octets = np.packbits(bits, bitorder="little")
+                packed[level, start // 8 :][: len(octets)] = octets
+                zeros.append(some.compress(~bits))
+                ones.append(some.compress(bits))
+            values = np.concatenate(zeros + ones)
         planes = packed.view("<u8").reshape(levels, blocks, _WORDS_PER_BLOCK)
         per_block = np.bitwise_count(planes).sum(axis=2)
         return cls(len(values), planes, (per_block.cumsum(axis=1) - per_block).astype("<u4"))
@@ -48,12 +54,16 @@ class WaveletMatrix:
         """The whole sequence, by undoing the sorts from the last to the first."""
         kind = np.min_scalar_type(2 ** len(self.planes) - 1)
         values = np.zeros(self.length, kind)
-        for place, plane in enumerate(self.planes[::-1]):
-            bits = np.unpackbits(plane.view(np.uint8), count=self.length, bitorder="little")
-            zeros, ones = np.flatnonzero(bits == 0), np.flatnonzero(bits.view(bool))
-            below, values = values, np.empty_like(values)
-            values[zeros] = below[: len(zeros)]
-            values[ones] = below[len(zeros) :] | 1 << place
+        for place, level in enumerate(reversed(range(len(self.planes)))):
+            sides, values = np.split(values, [self._zeros(level)]), np.empty_like(values)
+            sides[1] |= 1 << place
+            octets = self.planes[level].view(np.uint8).ravel()
+            for start in range(0, self.length, _POSITIONS_PER_STEP):
+                some = values[start : start + _POSITIONS_PER_STEP]
+                bits = np.unpackbits(octets[start // 8 :], count=len(some), bitorder="little")
+                for bit, side in enumerate(sides):
+                    places = np.flatnonzero(bits == bit)
+                    some[places], sides[bit] = side[: len(places)], side[len(places) :]
         return values
 
     def access(self, positions: np.ndarray) -> np.ndarray:

@@ -46,7 +46,7 @@ def test_odd_rows_come_back_in_order(spark, as_if_large, tmp_path, tokenizer_pat
 def test_the_files_answer_queries_across_shards(spark, tmp_path, tokenizer_path, ids_of):
     texts = {n: prose(n) for n in range(40)}
     rows = documents(spark, reversed(texts.items()))
-    files = write_tokens(rows, tokenizer_path, str(tmp_path), END, shard_bytes=4000)
+    files = write_tokens(rows, tokenizer_path, str(tmp_path), END, shard_tokens=1500)
     sequence = [(n, *token) for n in texts for token in enumerate([*ids_of(texts[n]), END])]
     ids, [stop] = [token for *_, token in sequence], ids_of(".")
     assert len(list(tmp_path.glob("shards/*.parquet"))) > 3
