@@ -35,9 +35,10 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by the name of its kind, and measure the texts again."""
-    redacted = personal_data.redact(use_all_cores(docs))
-    return redacted.withColumn("n_chars", F.length("text").cast("long"))
+    """Replace personal data by the name of its kind. `n_chars` changes as much as the text."""
+    counted, length = F.col("n_chars"), F.zeroifnull(F.length("text"))
+    redacted = personal_data.redact(use_all_cores(docs).withColumn("n_chars", counted - length))
+    return redacted.withColumn("n_chars", counted + length)
 
 
 def encode_and_decode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
