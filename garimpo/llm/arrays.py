@@ -99,9 +99,15 @@ def cuts(sizes: np.ndarray, limit: int) -> Iterator[slice]:
 
 
 def slices(values: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
-    """`cuts` for texts by their bytes, or for lists by their items."""
+    """`cuts` for texts by their bytes, or for lists by their items.
+
+    After the last one, freed memory goes back to the system. Workers outlive their tasks, and
+    would otherwise each keep the most that they ever needed.
+    """
     measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
-    return cuts(measure(values).fill_null(0).to_numpy(), limit)
+    yield from cuts(measure(values).fill_null(0).to_numpy(), limit)
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def sliced(

@@ -15,6 +15,7 @@ SCHEMAS = {
 ROW_KEY = ["id_hash", "text_hash"]
 
 _SMALL_BYTES_PER_CORE = 16 << 20
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "8m"
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -23,8 +24,20 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The documents of a data folder, in at least as many parts as there are cores."""
-    return use_all_cores(read_corpus_table(spark, data_dir, "documents"))
+    """The documents of a data folder, `for_text_work`."""
+    return for_text_work(read_corpus_table(spark, data_dir, "documents"))
+
+
+def for_text_work(scan: DataFrame) -> DataFrame:
+    """`use_all_cores`, in a session that hands Python small batches unless it says otherwise.
+
+    Spark's default batch suits narrow rows. Of whole documents it is tens of megabytes, of which
+    each task holds several copies outside the heap.
+    """
+    settings = scan.sparkSession.conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, _BATCH_BYTES)
+    return use_all_cores(scan)
 
 
 def use_all_cores(scan: DataFrame) -> DataFrame:
