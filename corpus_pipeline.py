@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from garimpo.llm import bpe, decontamination, near_duplicates, personal_data, toxicity
-from garimpo.llm.corpus import read_corpus_table, read_documents, tokenizer_file, use_all_cores
+from garimpo.llm.corpus import for_text_work, read_corpus_table, read_documents, tokenizer_file
 from garimpo.llm.queries import BYTE_TOKENIZER
 from garimpo.sources.workspace import store
 
@@ -20,31 +20,31 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn from the folder's labelled documents, and drop all that the model takes for toxic."""
     labels = read_corpus_table(spark, sf_dir, "labels")
     model = toxicity.train(read_documents(spark, sf_dir), labels)
-    return toxicity.drop_toxic(use_all_cores(docs), model)
+    return toxicity.drop_toxic(for_text_work(docs), model)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group that shares 80% of its five-word shingles."""
-    return near_duplicates.drop_near_duplicates(use_all_cores(docs))
+    return near_duplicates.drop_near_duplicates(for_text_work(docs))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a copy of a benchmark item."""
     items = read_corpus_table(spark, sf_dir, "benchmark")
-    return decontamination.drop_contaminated(use_all_cores(docs), items)
+    return decontamination.drop_contaminated(for_text_work(docs), items)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by the name of its kind. `n_chars` changes as much as the text."""
     counted, length = F.col("n_chars"), F.zeroifnull(F.length("text"))
-    redacted = personal_data.redact(use_all_cores(docs).withColumn("n_chars", counted - length))
+    redacted = personal_data.redact(for_text_work(docs).withColumn("n_chars", counted - length))
     return redacted.withColumn("n_chars", counted + length)
 
 
 def encode_and_decode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's `doc_id`, `n_tokens`, BPE `ids`, and the `text` that they decode to."""
     tokenizer = tokenizer_file(BYTE_TOKENIZER)
-    decoded = bpe.decode(bpe.encode(use_all_cores(docs), tokenizer), tokenizer)
+    decoded = bpe.decode(bpe.encode(for_text_work(docs), tokenizer), tokenizer)
     return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", "text")
 
 
