@@ -5,6 +5,9 @@ A sentence is as toxic as its worst word, so the machine is trained as a multipl
 is represented by its witness, the word that the machine rates highest. Spark rates all words,
 picks the witnesses and finds the hardest negatives; the small convex fit is then repeated.
 
+A text is as toxic as its worst window, a fixed number of consecutive words, so no amount of clean
+text around a toxic passage hides it.
+
 Words broken up by punctuation or spelled out letter by letter are also read in one piece, and the
 kernel tolerates inserted letters.
 """
@@ -15,11 +18,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from garimpo.functions.expressions import let
-from garimpo.llm.arrays import as_lists, as_strings, list_bounds, slices
+from garimpo.llm.arrays import as_strings, bounds_of, list_bounds, ranges, slices
 from garimpo.llm.corpus import use_all_cores, whole_text
 from garimpo.llm.string_kernel import EDGE, WordMachine
 from garimpo.llm.words import WordMemo
@@ -38,7 +42,10 @@ _FRAGMENT = 5
 # A fragment must be seen this often in toxic texts before it counts as twice as frequent there.
 _CUE_PRIOR = 2
 _CLEAR_CUE = 3
-_TOP_SHARE = 0.01
+# A window of four blocks starts at every block, so a passage cut by one's edge is whole in another.
+_BLOCK_WORDS, _WINDOW_BLOCKS = 32, 4
+_WORST_WORDS = 3
+_CLEAN_MARGIN = -1.0
 _WORDS_PER_SLICE = 1 << 19
 
 
@@ -62,19 +69,16 @@ class Training:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A machine, and the logistic weights that turn a text's `_evidence` into a probability."""
+    """A machine, and the logistic curve that turns a text's `_evidence` into a probability."""
 
     machine: WordMachine
-    weights: tuple[float, ...]
+    intercept: float
+    slope: float
 
     def score(self, text: Column | str = "text") -> Column:
-        """The probability that a whole text is toxic. A null text is empty, and looks clean."""
-
-        def probability(evidence: Column) -> Column:
-            log_odds = sum(weight * evidence[place] for place, weight in enumerate(self.weights))
-            return 1 / (1 + F.exp(-log_odds))
-
-        return let(_evidence(self.machine, text), probability)
+        """The probability that a text has a toxic part. A null text is empty, and looks clean."""
+        log_odds = self.intercept + self.slope * _evidence(self.machine, text)
+        return 1 / (1 + F.exp(-log_odds))
 
 
 def train(documents: DataFrame, labels: DataFrame, bounds: Training = Training()) -> ToxicityModel:
@@ -86,10 +90,10 @@ def train(documents: DataFrame, labels: DataFrame, bounds: Training = Training()
     examples = use_all_cores(store(_sample(documents, labels, bounds.max_documents), "labelled"))
     machine = fit_sentences(label_sentences(examples, bounds), bounds)
     if machine is None:
-        silent = WordMachine(np.empty(0, np.uint64), np.empty(0), -1.0)
-        return ToxicityModel(silent, (-math.inf, 0.0, 0.0))
+        silent = WordMachine(np.empty(0, np.uint64), np.empty(0), _CLEAN_MARGIN)
+        return ToxicityModel(silent, -math.inf, 0.0)
     rated = sorted(map(tuple, examples.select(_evidence(machine, "text"), "toxic").collect()))
-    return ToxicityModel(machine, _calibrate(*map(np.array, zip(*rated))))
+    return ToxicityModel(machine, *_calibrate(*map(np.array, zip(*rated))))
 
 
 def drop_toxic(
@@ -159,12 +163,17 @@ def _sample(documents: DataFrame, labels: DataFrame, per_class: int) -> DataFram
 
 
 def _words(text: Column | str) -> Column:
-    """A text's runs of letters and digits in lower case, and then its broken words, mended."""
+    """A text's runs of letters and digits in lower case; after a broken word, its mended form."""
+
+    def mend(piece: Column, place: Column) -> Column:
+        mended = F.regexp_replace(piece, f"[^{_LETTER[1:]}", "")
+        return F.when(place % 2 == 1, mended).otherwise(piece)
 
     def split(lowered: Column) -> Column:
-        broken = F.regexp_extract_all(lowered, F.lit(_BROKEN_WORD), 0)
-        mended = F.transform(broken, lambda word: F.regexp_replace(word, f"[^{_LETTER[1:]}", ""))
-        return F.concat(F.regexp_extract_all(lowered, F.lit(f"{_LETTER}++"), 0), mended)
+        # No capital is left in the text, so one can set off the copies of the broken words.
+        pieces = F.split(F.regexp_replace(lowered, _BROKEN_WORD, "$0X$0X"), "X")
+        joined = F.array_join(F.transform(pieces, mend), " ")
+        return F.regexp_extract_all(joined, F.lit(f"{_LETTER}++"), 0)
 
     return let(F.lower(whole_text(text)), split)
 
@@ -228,30 +237,43 @@ def _margin(machine: WordMachine, word: str) -> Column:
 
 
 def _evidence(machine: WordMachine, text: Column | str) -> Column:
-    """1, the highest margin of a text's words, and the mean margin of its worst hundredth."""
-
-    def summary(margins: np.ndarray) -> tuple[float, float, float]:
-        count = min(len(margins), 2 + int(_TOP_SHARE * len(margins)))
-        worst = np.partition(margins, -count)[-count:] if count else np.array([-1.0])
-        return 1.0, worst.max(), worst.mean()
+    """The rating of a text's worst window."""
 
-    @F.arrow_udf("array<double>")
+    @F.arrow_udf("double")
     def rate_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         rate = WordMemo(lambda words: pa.array(machine.margins(as_strings(words))))
         for texts in batches:
             for part in slices(texts, _WORDS_PER_SLICE):
                 margins = rate(texts[part].flatten()).to_numpy()
-                rows = [summary(some) for some in np.split(margins, list_bounds(texts[part])[1:-1])]
-                yield as_lists(np.ravel(rows), 3 * np.arange(len(rows) + 1))
+                yield pa.array(_worst_windows(margins, np.diff(list_bounds(texts[part]))))
 
     return rate_texts(_words(text))
 
 
-def _calibrate(evidence: np.ndarray, is_toxic: np.ndarray) -> tuple[float, ...]:
-    """Platt's scaling: a logistic fit to smoothed labels, its slopes shrunk a little."""
+def _worst_windows(margins: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """For consecutive texts of so many words, the highest mean margin of a window's worst words.
+
+    A window that reaches past the end of its text is filled up with clean words.
+    """
+
+    def worst(rows: np.ndarray) -> np.ndarray:
+        return np.sort(rows.reshape(len(rows), -1))[:, -_WORST_WORDS:]
+
+    blocks = lengths // _BLOCK_WORDS + 1
+    firsts = bounds_of(blocks + _WINDOW_BLOCKS - 1)
+    padded = np.full(firsts[-1] * _BLOCK_WORDS, _CLEAN_MARGIN)
+    padded[ranges(firsts[:-1] * _BLOCK_WORDS, lengths)] = margins
+    windows = sliding_window_view(worst(padded.reshape(-1, _BLOCK_WORDS)), _WINDOW_BLOCKS, axis=0)
+    ratings = worst(windows[ranges(firsts[:-1], blocks)]).mean(axis=1)
+    return np.maximum.reduceat(ratings, bounds_of(blocks)[:-1])
+
+
+def _calibrate(ratings: np.ndarray, is_toxic: np.ndarray) -> tuple[float, float]:
+    """Platt's scaling: a logistic fit to smoothed labels, its slope shrunk a little."""
+    evidence = np.column_stack([np.ones(len(ratings)), ratings])
     toxic, clean = is_toxic.sum(), (~is_toxic).sum()
     targets = np.where(is_toxic, (toxic + 1) / (toxic + 2), 1 / (clean + 2))
-    weights, shrinkage = np.zeros(3), np.diag([1e-6, 0.1, 0.1])
+    weights, shrinkage = np.zeros(2), np.diag([1e-6, 0.1])
     for _ in range(50):
         chances = (1 + np.tanh(evidence @ weights / 2)) / 2
         curvature = (evidence.T * chances * (1 - chances)) @ evidence + shrinkage

@@ -80,6 +80,19 @@ def test_disguised_insults_are_caught_and_odd_rows_are_kept(spark, model):
     assert_rows(kept, dicts(odd_documents(spark, clean)))
 
 
+@pytest.mark.parametrize(
+    "sentence", ["Ba nitwit ce blockhead numbskull.", "Ba n.i.t.w.i.t ce b l o c k h e a d."]
+)
+def test_one_toxic_sentence_is_found_anywhere_in_a_long_clean_text(spark, model, sentence):
+    words = prose(600, 20_000).split(" ")
+    places = 0, 127, 10_000, len(words)
+    toxic = [(at, " ".join([*words[:at], sentence, *words[at:]])) for at in places]
+    rows = documents(spark, [(-1, " ".join(words)), (-2, sentence), *toxic])
+    scores = dict(rows.select("doc_id", model.score()).collect())
+    assert min(scores[at] for at in places) >= scores[-2] - 1e-9
+    assert_rows(drop_toxic(rows, model).select("doc_id"), [(-1,)])
+
+
 def test_only_the_insulting_sentences_of_a_document_are_labelled_toxic(spark):
     rows = [(insulting(n, "nitwit"), True) for n in range(1, 20)] + [("Ba ce. Di fo", False)]
     rows += [(prose(n), False) for n in range(100, 200)]
