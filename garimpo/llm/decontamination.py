@@ -5,6 +5,9 @@ Smith-Waterman alignment of the item with the passage around each place scores t
 
 An n-gram is rare if its words are unlikely to meet by chance, going by their frequencies in the
 whole corpus. Its own frequency would mislead, since an item that leaked often is no less a leak.
+
+Wording that many items share would join every document that has a few words of it to all of them.
+Each distinct such template is therefore aligned once, and only its copies lead on to its items.
 """
 
 from collections.abc import Iterator
@@ -31,6 +34,8 @@ _SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 _FILTER_BITS_PER_KEY = 64
 _MAX_FILTER_BITS = 1 << 29
 _KEYS_PER_ROW = 100_000
+# Stands in a template for the hash of a word or n-gram that is an item's own.
+_BLANK = 0
 _MATCHES = (
     "doc_id long, id_hash int, text_hash long, "
     "item_id long, score long, similarity double, start long, end long"
@@ -43,7 +48,8 @@ class Sensitivity:
 
     A seed has `seed_words` words. It is less likely than `seed_chance` at any place, or is in the
     less likely half of its item's n-grams. Wording that more than `template_items` share is a
-    template and no seed, unless it makes up half of the item.
+    template, unless it makes up half of the item. A match with a template alone is a prompt if
+    it is at most `prompt_words` long, and is otherwise judged like any other.
 
     A copy scores `min_similarity` of the item's perfect score. It always needs the score of
     `least_words` equal words, or the whole of a shorter item; that of `sure_words` is enough.
@@ -55,6 +61,7 @@ class Sensitivity:
     min_similarity: float = 0.5
     least_words: int = 8
     sure_words: int = 13
+    prompt_words: int = 20
 
     def needed_score(self, item_words: int) -> float:
         """The least alignment score of a copy of an item with so many words."""
@@ -76,19 +83,18 @@ def find_matches(
     """
     texts, size = keyed_texts(documents), sensitivity.seed_words
     items = store(_read_items(items, size), "items")
-    seeds = store(_rare_seeds(items, _word_chances(texts, items), sensitivity), "seeds")
-
-    hits = store(_seed_hits(texts, _filter_of(seeds.select("seed")), size), "seed-hits")
-    places = attach(hits, seeds, ["seed"], "inner").groupBy(*ROW_KEY, "item")
-    passages = places.agg(F.collect_set("position").alias("positions"))
-    described = attach(passages, items.drop("seeds"), ["item"], "inner").groupBy(ROW_KEY)
-    suspects = described.agg(F.collect_list(F.struct("item_id", "words", "positions")).alias("of"))
+    chances = _word_chances(texts, items)
+    ngrams = store(_mark_shared(_ngrams(items, size), sensitivity.template_items), "ngrams")
+    templates = store(_templates(items, ngrams.where("shared"), sensitivity), "templates")
+    own = _rare_seeds(ngrams.where("NOT shared"), chances, sensitivity)
+    places = _places(texts, own, size)
+    if not templates.isEmpty():
+        places = places.unionByName(_template_places(texts, templates, chances, sensitivity))
 
     def align_slice(rows: pa.RecordBatch) -> dict:
         return _align_suspects(rows, sensitivity)
 
-    suspected = attach(texts, suspects, ROW_KEY, "inner")
-    return map_slices(suspected, align_slice, _MATCHES).distinct()
+    return map_slices(_suspected(texts, places, items), align_slice, _MATCHES).distinct()
 
 
 def report(
@@ -183,16 +189,20 @@ def _word_chances(texts: DataFrame, items: DataFrame) -> DataFrame:
     return counts.select("word", F.log(F.col("n") / total).alias("log_chance"))
 
 
-def _rare_seeds(items: DataFrame, chances: DataFrame, sensitivity: Sensitivity) -> DataFrame:
-    """Pairs of `seed` and `item`. An n-gram with a word that the corpus lacks is no seed."""
-    size, log_chance = sensitivity.seed_words, F.col("log_chance")
+def _ngrams(items: DataFrame, size: int) -> DataFrame:
+    """Each n-gram of each `item`: the place it is `at`, its hash `seed`, and its `words`."""
 
     def with_words(seed: Column, at: Column) -> Column:
         return F.struct(at, seed, F.slice("words", at + 1, size))
 
     ngrams = items.select("item", F.inline(F.transform("seeds", with_words)))
-    own = _without_templates(ngrams.toDF("item", "at", "seed", "word"), sensitivity.template_items)
-    words = own.withColumn("word", F.explode("word"))
+    return ngrams.toDF("item", "at", "seed", "words").where(F.col("seed") != _BLANK)
+
+
+def _rare_seeds(ngrams: DataFrame, chances: DataFrame, sensitivity: Sensitivity) -> DataFrame:
+    """Pairs of `seed` and `item`. An n-gram with a word that the corpus lacks is no seed."""
+    size, log_chance = sensitivity.seed_words, F.col("log_chance")
+    words = ngrams.select("item", "at", "seed", F.explode("words").alias("word"))
     rated = (
         attach(words, chances, ["word"], "inner")
         .groupBy("item", "at", "seed")
@@ -205,13 +215,73 @@ def _rare_seeds(items: DataFrame, chances: DataFrame, sensitivity: Sensitivity)
     return rare.select("seed", "item").distinct()
 
 
-def _without_templates(ngrams: DataFrame, template_items: int) -> DataFrame:
-    """A template would join every document that has it to every item that has it."""
+def _mark_shared(ngrams: DataFrame, template_items: int) -> DataFrame:
+    """Add whether each n-gram is `shared` widely enough to be part of its item's template."""
     holders = ngrams.groupBy("seed").agg(F.count_distinct("item").alias("holders"))
-    templates = holders.where(F.col("holders") > template_items)
-    marked = attach(ngrams, templates, ["seed"]).fillna({"holders": 0})
+    common = holders.where(F.col("holders") > template_items)
+    marked = attach(ngrams, common, ["seed"]).fillna({"holders": 0})
     usual = F.median("holders").over(Window.partitionBy("item"))
-    return marked.withColumn("usual", usual).where("holders <= usual").select(ngrams.columns)
+    return marked.select(*ngrams.columns, (F.col("holders") > usual).alias("shared"))
+
+
+def _templates(items: DataFrame, shared: DataFrame, sensitivity: Sensitivity) -> DataFrame:
+    """Per `item`, its `words` and `seeds` from the first to the last shared one, the rest blank.
+
+    Equal wording gets the same number `template`. A template no longer than a prompt has no
+    longer match either, and needs no row.
+    """
+
+    def only(values: list[int], kept: np.ndarray) -> np.ndarray:
+        blanked = np.full(len(values), _BLANK, np.int64)
+        blanked[kept] = np.take(values, kept)
+        return blanked[kept.min() : kept.max() + 1]
+
+    def cut_out(rows: pa.RecordBatch) -> dict:
+        words, seeds, lists = [], [], pa.list_(pa.int64())
+        for row in rows.to_pylist():
+            firsts = np.array(row["firsts"])
+            words.append(only(row["words"], firsts[:, None] + np.arange(sensitivity.seed_words)))
+            seeds.append(only(row["seeds"], firsts))
+        wording = {"words": pa.array(words, lists), "seeds": pa.array(seeds, lists)}
+        return {"item": rows["item"]} | wording
+
+    holders = items.join(shared.groupBy("item").agg(F.collect_list("at").alias("firsts")), "item")
+    cut = map_slices(holders, cut_out, "item long, words array<long>, seeds array<long>", "words")
+    longer = cut.where(F.size("words") > sensitivity.prompt_words)
+    return longer.withColumn("template", F.xxhash64("words", "seeds"))
+
+
+def _template_places(
+    texts: DataFrame, templates: DataFrame, chances: DataFrame, sensitivity: Sensitivity
+) -> DataFrame:
+    """The `_places` where a document copies more than a prompt of a template, for all its items."""
+
+    def align_slice(rows: pa.RecordBatch) -> dict:
+        return _align_templates(rows, sensitivity)
+
+    number, size = F.col("template"), sensitivity.seed_words
+    distinct = templates.select(number.alias("item"), number.alias("item_id"), "words", "seeds")
+    distinct = store(distinct.distinct(), "distinct-templates")
+    places = _places(texts, _rare_seeds(_ngrams(distinct, size), chances, sensitivity), size)
+    schema = "id_hash int, text_hash long, template long, position long"
+    copies = store(map_slices(_suspected(texts, places, distinct), align_slice, schema), "copies")
+    held = attach(copies, templates.select("template", "item"), ["template"], "inner")
+    return held.drop("template")
+
+
+def _places(texts: DataFrame, seeds: DataFrame, seed_words: int) -> DataFrame:
+    """By `ROW_KEY`, each `position` at which a document has a seed of an `item`."""
+    seeds = store(seeds, "seeds")
+    hits = store(_seed_hits(texts, _filter_of(seeds.select("seed")), seed_words), "seed-hits")
+    return attach(hits, seeds, ["seed"], "inner").drop("seed")
+
+
+def _suspected(texts: DataFrame, places: DataFrame, items: DataFrame) -> DataFrame:
+    """The texts that have places, each with the items `of` which it may hold a copy."""
+    passages = places.groupBy(*ROW_KEY, "item").agg(F.collect_set("position").alias("positions"))
+    described = attach(passages, items.drop("seeds"), ["item"], "inner").groupBy(ROW_KEY)
+    suspects = described.agg(F.collect_list(F.struct("item_id", "words", "positions")).alias("of"))
+    return attach(texts, suspects, ROW_KEY, "inner")
 
 
 def _seed_hits(texts: DataFrame, seeds: Broadcast, seed_words: int) -> DataFrame:
@@ -236,24 +306,46 @@ def _passages(positions: list[int], reach: int) -> Iterator[tuple[int, int]]:
         yield max(0, near[0] - reach), near[-1] + reach
 
 
-def _align_suspects(rows: pa.RecordBatch, sensitivity: Sensitivity) -> dict:
-    words = _words(rows["text"])
+def _suspects(rows: pa.RecordBatch, words: Words) -> Iterator[tuple[int, int | None, int, list]]:
+    """Each suspect's row, `item_id` and length, and its best alignment with each passage.
+
+    An alignment is a score, and the first and the last of `words` that it covers.
+    """
     hashes = words.hashes().view(np.int64)
-    item_ids, found = [], []
     for owner, suspects in enumerate(rows["of"].to_pylist()):
         first = words.bounds[owner]
         text = hashes[first : words.bounds[owner + 1]]
         for suspect in suspects:
-            item, best = np.array(suspect["words"]), (0, 0, 0)
+            item, alignments = np.array(suspect["words"]), []
             # A path that strays further from its seed has lost all that the item can score.
             reach = len(item) * (1 + MATCH // -GAP)
             for low, high in _passages(suspect["positions"], reach):
                 score, start, end = smith_waterman(item, text[low:high])
-                if score > best[0]:
-                    best = score, first + low + start, first + low + end - 1
-            if best[0] >= sensitivity.needed_score(len(item)):
-                item_ids.append(suspect["item_id"])
-                found.append((owner, len(item), *best))
+                alignments.append((score, first + low + start, first + low + end - 1))
+            yield owner, suspect["item_id"], len(item), alignments
+
+
+def _align_templates(rows: pa.RecordBatch, sensitivity: Sensitivity) -> dict:
+    words = _words(rows["text"])
+    found = [
+        (owner, template, first)
+        for owner, template, length, alignments in _suspects(rows, words)
+        for score, first, last in alignments
+        if score >= sensitivity.needed_score(length) and last - first >= sensitivity.prompt_words
+    ]
+    owners, templates, firsts = np.array(found, np.int64).reshape(-1, 3).T
+    copies = {"template": templates, "position": firsts - words.bounds[owners]}
+    return {name: rows[name].take(owners) for name in ROW_KEY} | copies
+
+
+def _align_suspects(rows: pa.RecordBatch, sensitivity: Sensitivity) -> dict:
+    words = _words(rows["text"])
+    item_ids, found = [], []
+    for owner, item_id, length, alignments in _suspects(rows, words):
+        best = max(alignments, key=lambda alignment: alignment[0])
+        if best[0] >= sensitivity.needed_score(length):
+            item_ids.append(item_id)
+            found.append((owner, length, *best))
 
     owners, lengths, scores, firsts, lasts = np.array(found, np.int64).reshape(-1, 5).T
     code_points = bounds_of(starts_character(words.data))

@@ -73,6 +73,29 @@ def test_a_prompt_that_all_items_share_is_no_leak(spark):
     assert_rows(found, [(1, 0, None), (2, 1, 7)])
 
 
+@pytest.mark.parametrize("holders", [10, 11])
+def test_a_passage_is_a_leak_however_many_items_share_it(spark, holders):
+    passage, before = prose(800, 60).rstrip("."), prose(1, 2000) + " "
+    benchmark = items(spark, [(n, f"{passage} {prose(900 + n, 90)}") for n in range(holders)])
+    reworded = " ".join("outra" if at % 5 == 2 else word for at, word in enumerate(passage.split()))
+    rows = documents(spark, [(1, f"{before}{passage} {prose(2)}"), (2, reworded), (3, before)])
+    expected = [
+        (1, True, holders, 0, 120 / 300, len(before), len(before) + len(passage)),
+        (2, True, holders, 0, 84 / 300, 0, len(reworded)),
+        (3, False, 0, None, 0.0, None, None),
+    ]
+    assert_rows(report(rows, benchmark), expected)
+
+
+def test_shared_wording_is_told_from_a_prompt_by_the_matched_length(spark, as_if_large):
+    prompt, passages = prose(800, 15), [prose(801, 60), prose(802, 60)]
+    benchmark = [(n, f"{prompt} {passages[n % 2]} {prose(900 + n, 90)}") for n in range(30)]
+    parts = (" ".join(passages[0].split()[:length]) for length in (20, 21))
+    rows = documents(spark, list(enumerate([f"{prompt} {prose(1)}", passages[1], *parts])))
+    found = report(rows, items(spark, benchmark)).select("doc_id", "n_items", "item_id")
+    assert_rows(found, [(0, 0, None), (1, 15, 1), (2, 0, None), (3, 15, 0)])
+
+
 @pytest.fixture
 def odd_items(spark):
     rows = [(1, None), (2, ""), (3, "Um"), (5, prose(5)), (5, prose(5)), (4, prose(5))]
