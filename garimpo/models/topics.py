@@ -2,14 +2,13 @@
 
 from dataclasses import dataclass
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from garimpo.analytics.occupations import core_title
+from garimpo.models.lda import fit_topics, topic_mixes
 from garimpo.models.learning import stop_words, text_words
 from garimpo.operators.lookup import Lookup, attach
 from garimpo.operators.totals import add_up
@@ -22,14 +21,6 @@ _FEATURES = 1 << 15
 # What a word is worth before its link with the titles is added.
 _BASE_WEIGHT = 0.01
 _TERMS_PER_TOPIC = 8
-# Each step takes all texts and replaces the topics. The prior is slight, as most slots stay empty.
-_FULL_STEPS = {
-    "subsamplingRate": 1.0,
-    "learningOffset": 1e-6,
-    "learningDecay": 1e-6,
-    "topicConcentration": 0.001,
-    "optimizeDocConcentration": False,
-}
 
 
 @dataclass(frozen=True)
@@ -39,7 +30,8 @@ class Topics:
     Attributes:
         topics: each `topic` with its leading `terms`.
         postings: per posting its `mix` of all topics, and its main `topic` with that topic's
-            `weight` and `terms`. All four are null if the description has no telling word.
+            `weight` and `terms`. All four are null if the description has nothing but stop words,
+            words of under three letters and boilerplate.
     """
 
     topics: DataFrame
@@ -62,24 +54,19 @@ def description_topics(
     if not words.size:
         return _without_topics(texts)
 
-    repeated = F.flatten(F.collect_list(F.array_repeat(F.hash("word"), F.col("repeats"))))
-    bags = attach(uses, words, ["word"], "inner").groupBy("id").agg(repeated.alias("bag"))
-    hashing = HashingTF(inputCol="bag", outputCol="features", numFeatures=_FEATURES)
-    documents = spread(checkpoint(hashing.transform(bags).drop("bag")))
-    model = LDA(k=topics, maxIter=steps, seed=seed, **_FULL_STEPS).fit(documents)
-
-    mix = vector_to_array("topicDistribution").alias("mix")
-    mixes = model.transform(documents).select("id", mix)
+    bags = checkpoint(spread(checkpoint(_bags(attach(uses, words, ["word"], "inner")))))
+    counts = fit_topics(bags, _FEATURES, topics, steps, seed)
+    mixes = topic_mixes(bags, counts)
     return _with_main_topic(
-        _named(model.describeTopics(_TERMS_PER_TOPIC), words.table),
+        _named(counts, words.table),
         checkpoint(texts.select("id").join(mixes, "id", "left")),
     )
 
 
 def _telling_words(uses: DataFrame, total: int) -> Lookup:
-    """Per `word`, its `uses` and how many `repeats` one use is worth; about one on average.
+    """Per `word`, its `uses`, hash `slot` and the `weight` of one use; one on average.
 
-    The worth grows with the chance that two postings with the word are for the same job, beyond
+    The weight grows with the chance that two postings with the word are for the same job, beyond
     that of any two postings. Pairs of postings give an estimate that is fair to rare words too.
     """
     cells = checkpoint(uses.groupBy("word", "job").count())
@@ -90,16 +77,24 @@ def _telling_words(uses: DataFrame, total: int) -> Lookup:
     words = cells.groupBy("word").agg(F.sum("count").alias("uses"), weight.alias("weight"))
     words = checkpoint(words.where(F.col("uses") <= max(2, total * _MAX_SHARE)))
     mean = words.agg(F.sum(F.col("weight") * F.col("uses")) / F.sum("uses")).first()[0] or 1
-    repeats = F.round(F.col("weight") / mean).cast("int")
-    return Lookup.of(words.select("word", "uses", repeats.alias("repeats")).where("repeats > 0"))
+    slot = F.pmod(F.hash(F.hash("word")), F.lit(_FEATURES))
+    return Lookup.of(words.withColumns({"slot": slot, "weight": F.col("weight") / mean}))
+
+
+def _bags(uses: DataFrame) -> DataFrame:
+    """Per `id`, the `slots` of its words and their summed `weights`."""
+    sums = uses.groupBy("id", "slot").agg(F.sum("weight").alias("weight"))
+    bag = F.sort_array(F.collect_list(F.struct("slot", "weight")))
+    return sums.groupBy("id").agg(bag["slot"].alias("slots"), bag["weight"].alias("weights"))
 
 
-def _named(themes: DataFrame, words: DataFrame) -> DataFrame:
+def _named(counts: np.ndarray, words: DataFrame) -> DataFrame:
     """Each `topic`'s leading `terms`. A hash slot goes by the name of its weightiest word."""
-    slot = F.pmod(F.hash(F.hash("word")), F.lit(_FEATURES)).alias("slot")
-    leading = themes.select("topic", F.posexplode("termIndices").alias("place", "slot"))
-    weightiest = F.max(F.struct(F.col("uses") * F.col("repeats"), "word"))["word"].alias("word")
-    names = words.select("*", slot).join(F.broadcast(leading), "slot")
+    slots = np.argsort(-counts.T, kind="stable")[:, :_TERMS_PER_TOPIC].tolist()
+    themes = words.sparkSession.createDataFrame([*enumerate(slots)], "topic int, slots array<int>")
+    leading = themes.select("topic", F.posexplode("slots").alias("place", "slot"))
+    weightiest = F.max(F.struct(F.col("uses") * F.col("weight"), "word"))["word"].alias("word")
+    names = words.join(F.broadcast(leading), "slot")
     names = names.groupBy("topic", "place").agg(weightiest)
     in_order = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
     return checkpoint(names.groupBy("topic").agg(in_order.alias("terms")))

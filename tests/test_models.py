@@ -237,6 +237,20 @@ def test_a_word_of_a_single_text_reaches_the_topics(spark):
     assert found.postings.where("mix IS NOT NULL").count() == 6000
 
 
+def test_a_word_of_a_single_text_counts_beside_words_tied_to_titles(spark):
+    jobs = {"Analista": "painel", "Cientista": "modelo", "Engenheiro": "nuvem"}
+    jobs |= {"Motorista": "estrada", "Cozinheiro": "panela", "Contador": "imposto"}
+    texts = [*jobs.items()] * 10 + [("Analista", "raridade")]
+    rows = [posting(n, nome_vaga=job, descricao_vaga=text) for n, (job, text) in enumerate(texts)]
+    found = description_topics(frame(spark, rows, "silver_archive"))
+    *_, rare = described = sorted(found.postings.collect())
+    assert all(row.mix is not None for row in described)
+    assert "raridade" in rare.terms
+    same_job_by_chance = (5 * 10 * 9 + 11 * 10) / (61 * 60)
+    weight = 0.01 / (0.01 - 60 / 61 * np.log(same_job_by_chance))
+    assert rare.weight == pytest.approx((1 / 8 + weight) / (1 + weight))
+
+
 def test_sample_topics_are_about_the_work(spark, large_data):
     found = description_topics(inputs.archive(spark, large_data))
     stock = set("respondemos uteis selecao conversas leitura prazos atende decada".split())
