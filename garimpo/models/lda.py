@@ -16,7 +16,11 @@ from pyspark.sql.types import ArrayType, DoubleType, StructType
 # The prior is slight, as most slots stay empty.
 _SLOT_PRIOR = 0.001
 _TOLERANCE = 1e-3
-_BAGS_PER_SLICE = 1024
+_WORDS_PER_SLICE = 1 << 19
+# A block holds one number per word and topic, and should stay in the processor's cache.
+_CELLS_PER_BLOCK = 1 << 17
+# A block is packed anew once no more than this share of its bags is still moving.
+_REPACK_SHARE = 0.6
 
 
 def fit_topics(bags: DataFrame, slots: int, topics: int, steps: int, seed: int) -> np.ndarray:
@@ -33,9 +37,12 @@ def topic_mixes(bags: DataFrame, counts: np.ndarray) -> DataFrame:
 
     def infer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _sliced(batches):
-            mixes, _ = _assign(rows, affinity.value)
-            shares = (mixes / mixes.sum(axis=1, keepdims=True)).tolist()
-            yield pa.record_batch({"id": rows["id"], "mix": shares})
+            mixes, _, _ = _assign(rows, affinity.value)
+            shares = (mixes / mixes.sum(axis=0)).T.ravel()
+            offsets = np.arange(len(rows) + 1) * len(mixes)
+            yield pa.record_batch(
+                {"id": rows["id"], "mix": pa.ListArray.from_arrays(offsets, shares)}
+            )
 
     schema = StructType([bags.schema["id"]]).add("mix", ArrayType(DoubleType()))
     return bags.mapInArrow(infer, schema)
@@ -47,9 +54,9 @@ def _recount(bags: DataFrame, counts: np.ndarray) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros_like(affinity.value)
         for rows in _sliced(batches):
-            np.add.at(sums, rows["slots"].flatten().to_numpy(), _assign(rows, affinity.value)[1])
-        cells = np.flatnonzero(sums)
-        yield pa.record_batch({"cell": cells, "n": sums.flat[cells]})
+            sums += _taken(rows, affinity.value)
+        cells = np.flatnonzero(sums.T)
+        yield pa.record_batch({"cell": cells, "n": sums.T.flat[cells]})
 
     cells, sums = bags.mapInArrow(count, "cell long, n double").groupBy("cell").sum("n").toArrow()
     affinity.unpersist()
@@ -60,42 +67,87 @@ def _recount(bags: DataFrame, counts: np.ndarray) -> np.ndarray:
 
 def _sliced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows in batches:
-        yield from (rows.slice(at, _BAGS_PER_SLICE) for at in range(0, len(rows), _BAGS_PER_SLICE))
+        parts = np.cumsum(rows["slots"].value_lengths().to_numpy()) // _WORDS_PER_SLICE
+        _, firsts, sizes = np.unique(parts, return_index=True, return_counts=True)
+        yield from map(rows.slice, firsts, sizes)
 
 
 def _affinity(counts: np.ndarray) -> np.ndarray:
-    """How strongly each topic draws each slot."""
-    smoothed = counts + _SLOT_PRIOR
-    return _relative(_digamma(smoothed) - _digamma(smoothed.sum(axis=0)))
-
-
-def _assign(bags: pa.RecordBatch, affinity: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The weight that each topic takes of each bag, prior included, and of each of their words."""
-    lengths, topics = bags["slots"].value_lengths().to_numpy(), affinity.shape[1]
-    owners = np.repeat(np.arange(len(bags)), lengths)
-    drawn = affinity[bags["slots"].flatten().to_numpy()]
-    weights = bags["weights"].flatten().to_numpy()
-    mixes, taken = np.ones((len(bags), topics)), np.empty_like(drawn)
-    moving = np.ones(len(bags), bool)
-    while moving.any():
-        words, sizes = moving[owners], lengths[moving]
-        parts = drawn[words] * np.repeat(_relative(_digamma(mixes[moving])), sizes, axis=0)
-        parts *= (weights[words] / parts.sum(axis=1))[:, None]
-        moved = 1 / topics + np.add.reduceat(parts, np.cumsum(sizes) - sizes)
-        change = np.abs(moved - mixes[moving]).mean(axis=1)
-        mixes[moving], taken[words] = moved, parts
-        moving[np.flatnonzero(moving)] = change > _TOLERANCE
-    return mixes, taken
+    """How strongly each topic (row) draws each slot (column)."""
+    smoothed = np.ascontiguousarray(counts.T) + _SLOT_PRIOR
+    return _relative(_digamma(smoothed) - _digamma(smoothed.sum(axis=1, keepdims=True)))
+
+
+def _taken(bags: pa.RecordBatch, affinity: np.ndarray) -> np.ndarray:
+    """The weight that each topic (row) takes of each slot (column) in these bags."""
+    _, leanings, scales = _assign(bags, affinity)
+    lengths = bags["slots"].value_lengths().to_numpy()
+    slots = bags["slots"].flatten().to_numpy().astype(np.intp)
+    pulls = (np.repeat(leaning, lengths) * scales for leaning in leanings)
+    return affinity * [np.bincount(slots, pull, affinity.shape[1]) for pull in pulls]
+
+
+def _assign(bags: pa.RecordBatch, affinity: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Divide each bag among the topics, giving `mixes`, `leanings` and `scales`.
+
+    A mix is the weight that each topic (row) takes of a bag (column), prior included. Of a word, a
+    topic takes its affinity times the bag's leaning times the word's scale.
+
+    Bags of like length are worked on as one dense block, padded with words of no weight. They need
+    very different numbers of updates, so those that still move are packed into new blocks.
+    """
+    lengths = bags["slots"].value_lengths().to_numpy()
+    slots, weights = (bags[name].flatten().to_numpy() for name in ("slots", "weights"))
+    padding, firsts = len(slots), np.cumsum(lengths) - lengths
+    slots, weights = np.append(slots, 0), np.append(weights, 0)
+    mixes = np.ones((len(affinity), len(bags)))
+    leanings, scales = np.empty_like(mixes), np.empty_like(weights)
+
+    def update(block: np.ndarray) -> np.ndarray:
+        places = np.arange(lengths[block[-1]])[:, None]
+        words = np.where(places < lengths[block], firsts[block] + places, padding)
+        drawn, weight = affinity.take(slots[words], axis=1), weights[words]
+        mix, moving = mixes.take(block, axis=1), np.ones(len(block), bool)
+        while np.count_nonzero(moving) > _REPACK_SHARE * len(block):
+            leaning = _relative(_digamma(mix))
+            scale = weight / np.einsum("twb,tb->wb", drawn, leaning)
+            moved = 1 / len(mix) + leaning * np.einsum("twb,wb->tb", drawn, scale)
+            still = np.abs(moved - mix).sum(axis=0) > _TOLERANCE * len(mix)
+            if (settled := np.flatnonzero(moving & ~still)).size:
+                mixes[:, block[settled]] = moved[:, settled]
+                leanings[:, block[settled]] = leaning[:, settled]
+                scales[words[:, settled]] = scale[:, settled]
+            mix, moving = moved, moving & still
+        mixes[:, block[moving]] = mix[:, moving]
+        return block[moving]
+
+    waiting = np.argsort(lengths, kind="stable")
+    while waiting.size:
+        blocks = _blocks(lengths[waiting], _CELLS_PER_BLOCK // len(affinity))
+        waiting = np.concatenate([update(waiting[block]) for block in blocks])
+    return mixes, leanings, scales[:padding]
+
+
+def _blocks(lengths: np.ndarray, limit: int) -> Iterator[slice]:
+    """Cut rising lengths into runs that pad to `limit` words at most; a longer one stands alone."""
+    start = 0
+    while start < len(lengths):
+        padded = lengths[start:] * np.arange(1, len(lengths) - start + 1)
+        end = start + max(1, np.searchsorted(padded, limit, "right"))
+        yield slice(start, end)
+        start = end
 
 
 def _relative(logs: np.ndarray) -> np.ndarray:
-    """Exponentials scaled to a maximum of 1 in each row, so that no row underflows as a whole."""
-    return np.exp(logs - logs.max(axis=1, keepdims=True))
+    """Exponentials scaled to a maximum of 1 in each column, so that none underflows as a whole."""
+    return np.exp(logs - logs.max(axis=0))
 
 
 def _digamma(values: np.ndarray) -> np.ndarray:
-    """By six steps of its recurrence, and then its asymptotic series."""
-    shifted = values + 6
-    square = 1 / shifted**2
-    series = square * (1 / 12 - square * (1 / 120 - square / 252))
-    return np.log(shifted) - 0.5 / shifted - series - sum(1 / (values + step) for step in range(6))
+    """By six steps of its recurrence, added up in pairs, and then its asymptotic series."""
+    product = values * (values + 5)
+    steps = (2 * values + 5) * (1 / product + 1 / (product + 4) + 1 / (product + 6))
+    inverse = 1 / (values + 6)
+    square = inverse * inverse
+    series = square * (1 / 12 - square * (1 / 120 - square * (1 / 252)))
+    return -np.log(inverse) - 0.5 * inverse - series - steps

@@ -1,11 +1,13 @@
 """The themes of posting descriptions, beyond the fixed list of skills."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructType
 
 from garimpo.analytics.occupations import core_title
 from garimpo.models.lda import fit_topics, topic_mixes
@@ -82,10 +84,22 @@ def _telling_words(uses: DataFrame, total: int) -> Lookup:
 
 
 def _bags(uses: DataFrame) -> DataFrame:
-    """Per `id`, the `slots` of its words and their summed `weights`."""
-    sums = uses.groupBy("id", "slot").agg(F.sum("weight").alias("weight"))
-    bag = F.sort_array(F.collect_list(F.struct("slot", "weight")))
-    return sums.groupBy("id").agg(bag["slot"].alias("slots"), bag["weight"].alias("weights"))
+    """Per `id`, the `slots` of its words and their `weights`. Words that share a slot repeat it.
+
+    Each batch is gathered first, so that Spark sorts and shuffles texts rather than single words.
+    """
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = pa.table(batch).group_by("id", use_threads=False)
+            yield from texts.aggregate([("slot", "list"), ("weight", "list")]).to_batches()
+
+    schema = StructType([uses.schema["id"]]).add("slot_list", ArrayType(IntegerType()))
+    schema = schema.add("weight_list", ArrayType(DoubleType()))
+    parts = uses.select("id", "slot", "weight").mapInArrow(gather, schema)
+    bags = parts.groupBy("id").agg(F.collect_list(F.struct(*parts.columns[1:])).alias("parts"))
+    slots, weights = F.flatten("parts.slot_list"), F.flatten("parts.weight_list")
+    return bags.select("id", slots.alias("slots"), weights.alias("weights"))
 
 
 def _named(counts: np.ndarray, words: DataFrame) -> DataFrame:
