@@ -5,7 +5,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from garimpo.sources.tables import table_path
+from garimpo.sources.tables import table_path, use_small_batches
 
 SCHEMAS = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
@@ -15,7 +15,6 @@ SCHEMAS = {
 ROW_KEY = ["id_hash", "text_hash"]
 
 _SMALL_BYTES_PER_CORE = 16 << 20
-_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "8m"
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -29,14 +28,8 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def for_text_work(scan: DataFrame) -> DataFrame:
-    """`use_all_cores`, in a session that hands Python small batches unless it says otherwise.
-
-    Spark's default batch suits narrow rows. Of whole documents it is tens of megabytes, of which
-    each task holds several copies outside the heap.
-    """
-    settings = scan.sparkSession.conf
-    if settings.get(_BATCH_SETTING, None) is None:
-        settings.set(_BATCH_SETTING, _BATCH_BYTES)
+    """`use_all_cores`, in a session that hands Python small batches unless it says otherwise."""
+    use_small_batches(scan.sparkSession)
     return use_all_cores(scan)
 
 

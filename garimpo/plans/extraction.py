@@ -15,7 +15,7 @@ from garimpo.schema import FETCH_ORDER, POSTING_COLUMNS
 from garimpo.sources.csv_files import write_csv
 from garimpo.sources.layouts import LAYOUTS, Layout
 from garimpo.sources.pages import card_links, detail_pages, fetched, join_lists, read_postings
-from garimpo.sources.tables import spread_documents, write_parquet
+from garimpo.sources.tables import spread_documents, use_small_batches, write_parquet
 from garimpo.sources.workspace import checkpoint
 
 CARD_COLUMNS = ("search_id", "card_pos", "url", "page_id")
@@ -99,6 +99,7 @@ class Crawl:
 
     @cached_property
     def _links(self) -> Lookup:
+        use_small_batches(self.pages.sparkSession)
         listings = self._pages_for(self.search_pages(), "listing")
         return Lookup.of(listings.select(*_READING, card_links(self.layouts).alias("links")))
 

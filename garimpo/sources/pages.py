@@ -5,17 +5,21 @@ check for required fields are Spark expressions over what the selectors found.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from itertools import batched
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 from garimpo.functions import markup
 from garimpo.schema import TEXT_COLUMNS
 from garimpo.sources import layouts as layout_types
 from garimpo.sources.layouts import LAYOUTS, Layout
+from garimpo.sources.tables import use_small_batches
 
 # Both modules travel with the tasks, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(markup)
@@ -28,6 +32,27 @@ _SELECTED = {
     "headings": "array<string>",
     "sections": "array<array<string>>",
 }
+_PAGES_PER_SLICE = 128
+
+
+def _page_by_page(read: Callable, schema: str, *columns: str) -> Column:
+    """What `read` makes of each row's `columns`.
+
+    As Python objects, pages and results take several times their size. So a batch stays in Arrow
+    form, but for the page in hand and the last few results, and its memory is given back after it.
+    """
+    kind = to_arrow_type(DataType.fromDDL(schema))
+
+    @F.arrow_udf(schema)
+    def read_pages(*batch: pa.Array) -> pa.Array:
+        found = (read(*(value.as_py() for value in row)) for row in zip(*batch))
+        parts = (pa.array(part, kind) for part in batched(found, _PAGES_PER_SLICE))
+        results = pa.chunked_array(parts, kind).combine_chunks()
+        pa.default_memory_pool().release_unused()
+        return results
+
+    # Declared nondeterministic so that a later filter is not pushed down into a second parse.
+    return read_pages.asNondeterministic()(*columns)
 
 
 def card_links(layouts: Sequence[Layout] = LAYOUTS) -> Column:
@@ -48,11 +73,7 @@ def card_links(layouts: Sequence[Layout] = LAYOUTS) -> Column:
             if re.search(cards.class_pattern, card.get("class", ""))
         ]
 
-    @F.pandas_udf("array<string>")
-    def read_listings(sites: pd.Series, urls: pd.Series, pages: pd.Series) -> pd.Series:
-        return pd.Series(map(links, sites, urls, pages), dtype=object)
-
-    return read_listings.asNondeterministic()("site", "url", "html")
+    return _page_by_page(links, "array<string>", "site", "url", "html")
 
 
 def select_fields(pages: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
@@ -75,12 +96,9 @@ def select_fields(pages: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> Data
             [markup.sibling_texts(body, *section) for section in layout.sections],
         )
 
-    @F.pandas_udf(", ".join(f"{name} {kind}" for name, kind in _SELECTED.items()))
-    def read_details(sites: pd.Series, pages: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(map(select, sites, pages), columns=list(_SELECTED), dtype=object)
-
-    # Declared nondeterministic so that a later filter is not pushed down into a second parse.
-    selected = read_details.asNondeterministic()("site", "html").alias("_selected")
+    use_small_batches(pages.sparkSession)
+    schema = ", ".join(f"{name} {kind}" for name, kind in _SELECTED.items())
+    selected = _page_by_page(select, schema, "site", "html").alias("_selected")
     kept = [name for name in pages.columns if name != "html"]
     return pages.select(*kept, selected).select(*kept, "_selected.*")
 

@@ -7,6 +7,8 @@ from pyspark.sql.types import StructType
 from garimpo.schema import TABLES
 from garimpo.sources.folders import require_finished, write_folder
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "8m"
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where an input table lies in a data folder. It may be one file or a folder of files."""
@@ -44,6 +46,16 @@ def spread_documents(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if is_small and len(scan.inputFiles()) < cores else scan
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session hand Python small batches, unless it says otherwise.
+
+    Spark's default batch suits narrow rows. Of whole documents it is tens of megabytes, of which
+    each task holds several copies outside the heap.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def write_parquet(rows: DataFrame, path: str) -> DataFrame:
     """Replace the table at `path` and return it as stored."""
     write_folder(rows, path, "parquet")
