@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from garimpo.functions import markup
 from garimpo.queries import extraction as queries
-from tests.boards import ALFA, listing
-from tests.crawl import A, write_crawl
+from tests.boards import ALFA, alfa_detail, listing
+from tests.crawl import JOB, A, write_crawl
 from tests.support import at, write_table
 
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -61,3 +61,13 @@ def test_a_crawl_is_read_in_small_batches_unless_the_session_says_otherwise(
         spark.conf.set(BATCH_SETTING, chosen)
     queries.stored_crawl(spark, write_crawl(tmp_path)).listings()
     assert largest_batch() == pytest.approx(megabytes << 20, rel=0.05)
+
+
+def test_the_items_of_detail_pages_do_not_pile_up(spark, tmp_path, objects_held, largest_batch):
+    benefits = [f"Vale {n}" for n in range(ITEMS)]
+    html = alfa_detail({**JOB, "beneficios": benefits, "descricao_vaga": []})
+    pages = [(n, f"{A}/vaga{n}", html, ALFA, "detail", at()) for n in range(PAGES)]
+    write_table(tmp_path, "board_pages", pages)
+    assert queries.repeated_elements(spark, str(tmp_path)).count() == PAGES * ITEMS
+    assert objects_held() < PAGES * ITEMS / 4
+    assert largest_batch() < 9 << 20
