@@ -5,7 +5,8 @@ when up to `depth` of its features are dropped. Two profiles that differ by no m
 under their intersection, and of all postings filed there, those with the fewest features are the
 most similar. So each subset keeps a short list of them without losing a better match. A profile is
 also filed under each single feature, so that it gets a full set of matches if there is one. The
-work grows with the number of profiles, not of pairs.
+work grows with the number of profiles, not of pairs. A profile meets hundreds of offers, so these
+are rated and thinned out where they are met, before they are shuffled.
 
 A posting that was not met in this way has a similarity below a known ceiling. The depth rises
 until the matches found add up to the required share of what those ceilings would allow.
@@ -13,7 +14,9 @@ until the matches found add up to the required share of what those ceilings woul
 
 import logging
 import math
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,13 +45,18 @@ def similar_postings(postings: DataFrame, count: int = 5, quality: float = 0.9)
     skills = F.transform("skills", lambda skill: F.lower(skill))
     features = F.sort_array(F.array_union(skills, words("nome_vaga", digits=False)))
     used = with_skills(stating(postings, "empresa"))
-    used = checkpoint(used.select("id", "empresa", features.alias("features")))
+    # Both keys travel with every row, so they are kept short. No feature holds a space.
+    keys = F.xxhash64("empresa").alias("employer"), F.array_join(features, " ").alias("features")
+    used = checkpoint(used.select("id", *keys))
     profiles = _profiles(used, count)
+    hashes = Lookup.of(profiles.select(F.col("profile").alias("other"), "hashes"))
+    distant = checkpoint(_meetings(_singles(profiles), hashes, count))
 
-    elsewhere = F.filter("candidates", lambda other: other["empresa"] != F.col("empresa"))
+    elsewhere = F.filter("candidates", lambda other: other["employer"] != F.col("employer"))
     proven = 0.0
     for depth in _DEPTHS:
-        matched = attach(used, _candidates(profiles, depth, count), ["features"])
+        close = _meetings(_subsets(profiles, depth), hashes, count)
+        matched = attach(used, _candidates(close.union(distant), profiles, count), ["features"])
         matched = matched.withColumn("best", F.slice(elsewhere, 1, count))
         before, proven = proven, _proven_share(matched, depth)
         if proven >= quality or math.isclose(proven, before):
@@ -64,54 +72,77 @@ def similar_postings(postings: DataFrame, count: int = 5, quality: float = 0.9)
     )
 
 
-def _profiles(used: DataFrame, count: int) -> Lookup:
+def _profiles(used: DataFrame, count: int) -> DataFrame:
     """Each set of `features` with a short list of its `offers`, and its `hashes`, rarest first."""
-    offers = F.collect_list(F.struct("id", "empresa")).alias("offers")
+    offers = F.collect_list(F.struct("id", "employer")).alias("offers")
     sets = _shortlist(used, "features", [], count).groupBy("features")
     sets = checkpoint(sets.agg(F.min("id").alias("profile"), offers))
-    singles = sets.select("profile", F.explode("features").alias("name"))
+    singles = sets.select("profile", F.explode(F.split("features", " ")).alias("name"))
     by_rarity = F.sort_array(F.collect_list(F.struct("count", F.xxhash64("name").alias("hash"))))
     counted = attach(singles, singles.groupBy("name").count(), ["name"])
     hashed = counted.groupBy("profile").agg(by_rarity["hash"].alias("hashes"))
-    return Lookup.of(sets.join(hashed, "profile").withColumn("size", F.size("hashes")))
+    return spread(checkpoint(sets.join(hashed, "profile").withColumn("size", F.size("hashes"))))
 
 
 def _proven_share(matched: DataFrame, depth: int) -> float:
     """The similarities found, as a share of the most that the true best matches could have."""
     # An unmet posting differs by more than `depth` features, or one of the two has many.
-    size, similarity = F.size("features"), F.col("other.similarity")
+    size, similarity = F.size(F.split("features", " ")), F.col("other.similarity")
     ceiling = F.least(size / F.least(size + depth + 1, F.lit(_DROPPABLE + 1)), F.lit(1))
     places = matched.withColumn("other", F.explode("best"))
     return places.agg(F.sum(similarity) / F.sum(F.greatest(similarity, ceiling))).first()[0] or 1
 
 
-def _candidates(profiles: Lookup, depth: int, count: int) -> DataFrame:
+def _candidates(meetings: DataFrame, profiles: DataFrame, count: int) -> DataFrame:
     """Per feature set, its short list of `candidates` with their true similarity, best first."""
-    subsets = _subsets(spread(profiles.table), depth)
-    offers = subsets.select("subset", "size", F.col("profile").alias("other"), F.inline("offers"))
-    filed = _shortlist(offers, "subset", ["size", F.xxhash64("subset", "other")], count)
-    meetings = attach(subsets.select("subset", "profile"), filed.drop("size"), ["subset"], "inner")
     # A profile has a bounded number of meetings, so one shuffle serves all that follows.
-    met = meetings.drop("subset").repartition("profile").distinct()
-
-    own = profiles.part(profiles.table.select("profile", "hashes"))
-    others = Lookup(own.table.toDF("other", "other_hashes"), own.size)
-    shared = F.size(F.array_intersect("hashes", "other_hashes"))
-    similarity = (shared / (F.size("hashes") + F.size("other_hashes") - shared)).alias("similarity")
-    rated = attach(attach(met, others, ["other"]), own, ["profile"])
-    rated = rated.select("profile", "id", "empresa", similarity)
-    ranked = F.struct((-F.col("similarity")).alias("order"), "id", "empresa", "similarity")
+    met = meetings.repartition("profile").distinct().drop("other")
+    ranked = F.struct((-F.col("similarity")).alias("order"), "id", "employer", "similarity")
     return (
-        _shortlist(rated, "profile", [F.desc("similarity")], count)
+        _shortlist(met, "profile", [F.desc("similarity")], count)
         .groupBy("profile")
         .agg(F.sort_array(F.collect_list(ranked)).alias("candidates"))
-        .join(profiles.table.select("profile", "features"), "profile")
+        .join(profiles.select("profile", "features"), "profile")
         .drop("profile")
     )
 
 
+def _meetings(keys: DataFrame, hashes: Lookup, count: int) -> DataFrame:
+    """The offers that each profile finds filed under its `keys`, with their true `similarity`."""
+    offers = keys.select("subset", "size", F.col("profile").alias("other"), F.inline("offers"))
+    filed = _shortlist(offers, "subset", ["size", F.xxhash64("subset", "other")], count)
+    filed = attach(checkpoint(filed.drop("size")), hashes, ["other"])
+    offer = F.struct("other", "id", "employer", F.col("hashes").alias("other_hashes"))
+    lists = filed.groupBy("subset").agg(F.collect_list(offer).alias("filed"))
+
+    met = attach(keys.select("subset", "profile", "hashes"), lists, ["subset"], "inner")
+    met = met.select("profile", "hashes", F.inline("filed"))
+    shared = F.size(F.array_intersect("hashes", "other_hashes"))
+    similarity = (shared / (F.size("hashes") + F.size("other_hashes") - shared)).alias("similarity")
+    return _thinned(met.select("profile", "other", "id", "employer", similarity), count)
+
+
+def _thinned(meetings: DataFrame, count: int) -> DataFrame:
+    """Drop the meetings that others of their batch already keep off the profile's short list.
+
+    A window would do this only after sorting, and perhaps spilling, all rows of the task.
+    """
+    order = [("similarity", "descending"), ("id", "ascending")]
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            met = pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([])
+            met = met.sort_by(order, null_placement="at_start")
+            kept = met.select(["profile", "employer"]).to_pandas(use_threads=False)
+            kept = kept.groupby(["profile", "employer"], sort=False).head(count)
+            kept = kept.groupby("profile", sort=False).head(2 * count)
+            yield from met.take(kept.index.to_numpy()).to_batches()
+
+    return meetings.mapInArrow(thin, meetings.schema)
+
+
 def _subsets(profiles: DataFrame, depth: int) -> DataFrame:
-    """The keys under which each profile is filed. A subset is named by the XOR of its hashes."""
+    """The subsets under which each profile is filed, named by the XOR of their hashes."""
     whole = F.aggregate("hashes", F.lit(0).cast("long"), lambda left, right: left.bitwiseXOR(right))
     rows = profiles.withColumns(
         {"subset": whole, "rarest": F.slice("hashes", 1, _DROPPABLE), "dropped": F.lit(-1)}
@@ -122,17 +153,21 @@ def _subsets(profiles: DataFrame, depth: int) -> DataFrame:
     smaller = F.col("subset").bitwiseXOR(F.zeroifnull(F.get("rarest", "dropped")))
     for _ in range(depth):
         rows = rows.withColumn("dropped", onward).withColumn("subset", smaller)
+    return rows.where(F.col("subset") != 0).select("subset", "size", "profile", "hashes", "offers")
+
 
+def _singles(profiles: DataFrame) -> DataFrame:
+    """The single features under which each profile is filed, in the form of `_subsets`."""
     # A feature lists its smallest profiles. For large ones it also lists a random few per order of
     # size, whose sizes are left out so that each feature shows other peers.
     smallest = F.struct(F.xxhash64("one").alias("subset"), "size")
     peers = F.xxhash64("one", F.floor(F.log2("size"))).alias("subset")
     lists = F.inline(F.array(smallest, F.struct(peers, F.lit(0).alias("size"))))
-    singles = profiles.withColumn("one", F.explode("hashes")).select(lists, "profile", "offers")
-    return rows.where(F.col("subset") != 0).select(singles.columns).union(singles)
+    singles = profiles.withColumn("one", F.explode("hashes"))
+    return singles.select(lists, "profile", "hashes", "offers")
 
 
 def _shortlist(offers: DataFrame, key: str, order: list[Column | str], count: int) -> DataFrame:
     """Enough of each key's offers to hold its first `count`, whichever employer is barred."""
-    per_employer = top_per_group(offers, [key, "empresa"], [*order, "id"], count).drop("rank")
+    per_employer = top_per_group(offers, [key, "employer"], [*order, "id"], count).drop("rank")
     return top_per_group(per_employer, [key], [*order, "id"], 2 * count).drop("rank")

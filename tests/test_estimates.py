@@ -129,3 +129,21 @@ def test_full_quality_is_exact_with_long_titles_and_a_dominant_employer(spark, a
     rows.append(posting(-1, nome_vaga="Sozinho", descricao_vaga="docker"))
     found = similar_postings(frame(spark, rows, "silver_archive"), quality=1.0)
     assert share_of_best(rows, found) == pytest.approx(1.0)
+
+
+def test_offers_that_cannot_be_recommended_are_not_shuffled(spark, monkeypatch):
+    draw = random.Random(7)
+    rows = [
+        posting(id, empresa=f"Loja {id % 40}", descricao_vaga=" ".join(draw.sample(SKILLS[:11], 4)))
+        for id in range(400)
+    ]
+    postings, shuffled = frame(spark, rows, "silver_archive"), []
+    repartition = type(postings).repartition
+
+    def counted(table, *keys):
+        shuffled.append(table.count())
+        return repartition(table, *keys)
+
+    monkeypatch.setattr(type(postings), "repartition", counted)
+    assert share_of_best(rows, similar_postings(postings)) >= 0.9
+    assert 0 < max(shuffled) <= 4 * 5 * len(rows)
