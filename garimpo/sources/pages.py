@@ -4,9 +4,11 @@ Each page is parsed once, in an Arrow batch. Defaults, the assembly of the descr
 check for required fields are Spark expressions over what the selectors found.
 """
 
+import ctypes
 import re
-from collections.abc import Callable, Sequence
-from itertools import batched
+import sys
+from collections.abc import Callable, Iterator, Sequence
+from itertools import islice
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -39,17 +41,20 @@ def _page_by_page(read: Callable, schema: str, *columns: str) -> Column:
     """What `read` makes of each row's `columns`.
 
     As Python objects, pages and results take several times their size. So a batch stays in Arrow
-    form, but for the page in hand and the last few results, and its memory is given back after it.
+    form, but for the page in hand, and results go back to Spark every few pages.
     """
     kind = to_arrow_type(DataType.fromDDL(schema))
 
     @F.arrow_udf(schema)
-    def read_pages(*batch: pa.Array) -> pa.Array:
-        found = (read(*(value.as_py() for value in row)) for row in zip(*batch))
-        parts = (pa.array(part, kind) for part in batched(found, _PAGES_PER_SLICE))
-        results = pa.chunked_array(parts, kind).combine_chunks()
-        pa.default_memory_pool().release_unused()
-        return results
+    def read_pages(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        libc = ctypes.CDLL(None) if sys.platform == "linux" else None
+        for batch in batches:
+            # Batches arrive outside Arrow's pool, and glibc keeps spent ones until it is asked.
+            if hasattr(libc, "malloc_trim"):
+                libc.malloc_trim(ctypes.c_size_t(0))
+            found = (read(*(value.as_py() for value in row)) for row in zip(*batch))
+            while results := pa.array(islice(found, _PAGES_PER_SLICE), kind):
+                yield results
 
     # Declared nondeterministic so that a later filter is not pushed down into a second parse.
     return read_pages.asNondeterministic()(*columns)

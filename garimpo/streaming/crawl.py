@@ -7,6 +7,7 @@ from garimpo.functions.dates import hours_between
 from garimpo.operators.ordered import Ordered
 from garimpo.schema import FETCH_ORDER
 from garimpo.sources.pages import card_links
+from garimpo.sources.tables import use_small_batches
 from garimpo.sources.workspace import checkpoint
 from garimpo.streaming.job import StreamJob, time_span
 
@@ -34,6 +35,7 @@ class CardFetchStream(StreamJob):
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
+        use_small_batches(stream.sparkSession)
         return (
             stream.where(F.isnotnull("html"))
             .withColumn("html", F.when(F.col("kind") == "listing", F.col("html")))

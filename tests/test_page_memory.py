@@ -1,6 +1,8 @@
 """What Python holds while it reads pages does not grow with their number. The pages are made up."""
 
+import mmap
 import sys
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
@@ -8,6 +10,8 @@ from pyspark.sql import functions as F
 
 from garimpo.functions import markup
 from garimpo.queries import extraction as queries
+from garimpo.queries import streams
+from garimpo.sources.pages import select_fields
 from tests.boards import ALFA, alfa_detail, listing
 from tests.crawl import JOB, A, write_crawl
 from tests.support import at, write_table
@@ -31,6 +35,21 @@ def objects_held(monkeypatch, tmp_path):
     return lambda: max(map(int, log.read_text().split()))
 
 
+@pytest.fixture
+def result_bytes_held(monkeypatch, tmp_path):
+    """Tells the most Arrow memory that any task has piled up since its first page."""
+    parse, log, first = markup.parse, tmp_path / "bytes", {}
+
+    def watched(html):
+        held = pa.total_allocated_bytes()
+        with log.open("a") as lines:
+            lines.write(f"{held - first.setdefault('held', held)}\n")
+        return parse(html)
+
+    monkeypatch.setattr(markup, "parse", watched)
+    return lambda: max(map(int, log.read_text().split()))
+
+
 @pytest.fixture
 def largest_batch(spark):
     """Tells the bytes in the largest batch of long pages that the session hands to Python."""
@@ -71,3 +90,39 @@ def test_the_items_of_detail_pages_do_not_pile_up(spark, tmp_path, objects_held,
     assert queries.repeated_elements(spark, str(tmp_path)).count() == PAGES * ITEMS
     assert objects_held() < PAGES * ITEMS / 4
     assert largest_batch() < 9 << 20
+
+
+def test_results_leave_python_before_their_batch_ends(spark, tmp_path, result_bytes_held):
+    texts = [f"Texto {n} " + "x" * 2000 for n in range(PAGES)]
+    details = [alfa_detail({**JOB, "beneficios": [], "descricao_vaga": [text]}) for text in texts]
+    pages = [(n, f"{A}/vaga{n}", html, ALFA, "detail", at()) for n, html in enumerate(details)]
+    write_table(tmp_path, "board_pages", pages)
+    found = queries.repeated_elements(spark, str(tmp_path)).collect()
+    assert sorted(found) == [(n, "descricao_vaga", 1, text) for n, text in enumerate(texts)]
+    assert result_bytes_held() < 1 << 20
+
+
+def test_freed_memory_is_given_back_between_batches(spark, tmp_path, monkeypatch):
+    parse, log, kept = markup.parse, tmp_path / "resident", []
+
+    def watched(html):
+        if not kept:
+            # Frees 100 MB between blocks that stay in use, as spent batches do over a long scan.
+            kept.extend([str(n).ljust(50_000) for n in range(2000)][::-100])
+        with log.open("a") as lines:
+            lines.write(Path("/proc/self/statm").read_text().split()[1] + "\n")
+        return parse(html)
+
+    monkeypatch.setattr(markup, "parse", watched)
+    columns = {"site": F.lit(ALFA), "html": F.lit(alfa_detail(JOB).ljust(100_000))}
+    pages = spark.range(100, numPartitions=1).withColumns(columns)
+    assert len(select_fields(pages).collect()) == 100
+    first, *_, last = map(int, log.read_text().split())
+    assert (first - last) * mmap.PAGESIZE > 50 << 20
+
+
+def test_a_stream_of_listings_is_read_in_small_batches(spark, tmp_path, largest_batch):
+    page = (1, f"{A}/busca", listing(ALFA, ["/vaga1"]), ALFA, "listing", at())
+    write_table(tmp_path, "board_pages", [page])
+    assert streams.stream_card_fetches(spark, str(tmp_path)).count() == 1
+    assert largest_batch() < 9 << 20
