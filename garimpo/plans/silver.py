dedup_ignoring_id: shuffle posting text once

Symptom: All posting text was shuffled twice, once to drop repeated rows and once to merge the ids of a posting.
Evidence: On 400,000 rows (30 MB of Parquet) the shuffles wrote 110 and 108 MB; the first scattered each posting's records, so 387,816 of its 393,045 rows crossed again.
Fix: Shuffle once, by run and accent-free title, employer, place and date, and do both steps in those partitions; a count over these five columns comes first and keeps both shuffles if one group would overload a task.
Effect: at 1 GB of input CPU 357 -> 424 s, shuffle 2.21 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.29 GB, longest task 12 -> 5 s, peak JVM execution memory of a task 319 -> 310 MB; at 6 GB of input CPU 1350 -> 1479 s, shuffle 13.33 -> 6.32 GB, spill 0.00 -> 0.00 GB, read 1.53 -> 1.77 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 671 -> 688 MB; with hot keys, at 1 GB of input CPU 344 -> 435 s, shuffle 2.19 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.29 GB, longest task 11 -> 5 s, peak JVM execution memory of a task 319 -> 310 MB.

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from datetime import UTC, date, datetime, time, timedelta
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from garimpo.functions import fields
@@ -13,10 +13,13 @@ from garimpo.functions.dates import normalize_date, utc_day
 from garimpo.functions.expressions import let
 from garimpo.functions.pay import monthly_salary
 from garimpo.functions.text import fold_accents, is_blank
+from garimpo.operators.groups import gather
 from garimpo.schema import POSTING, POSTING_COLUMNS, RECORD_KEY, require_columns
 from garimpo.sources.tables import write_parquet
 from garimpo.vocabulary import DEFAULT_SENIORITY, ROLE_TERMS, UNKNOWN_BENEFITS
 
+_GROUP = "_posting_group"
+
 
 @dataclass(frozen=True)
 class SilverOptions:
@@ -53,18 +56,50 @@ def fold_columns(rows: DataFrame, columns: Iterable[str] | None = None) -> DataF
     return folded.withColumns(unpacked).drop("_folded")
 
 
+def posting_group() -> Column:
+    """A number that the records of one posting share within a run, whatever their accents.
+
+    It only decides which rows meet in a task, so the long texts need not be folded for it.
+    """
+    headline = ("nome_vaga", "empresa", "localizacao", "data_publicacao")
+    return F.hash("run_id", *map(fold_accents, headline)).alias(_GROUP)
+
+
 def distinct_records(bronze: DataFrame, *columns: Column | str) -> DataFrame:
-    """The record key and the given columns, once per record however often its row repeats."""
-    return bronze.select(*RECORD_KEY, *columns).distinct()
+    """The record key and the given columns, once per record however often its row repeats.
+
+    If `posting_group()` is among the columns, the rows are shuffled by it, which spares `merge_ids`
+    a shuffle of its own. It is left out instead if a group is too heavy for one task.
+    """
+    rows = bronze.select(*RECORD_KEY, *columns)
+    gathered = gather(rows, _GROUP) if _GROUP in rows.columns else None
+    if gathered is not None:
+        return _merge_gathered(gathered, rows.columns).drop("copies")
+    return rows.drop(_GROUP).distinct()
 
 
 def merge_ids(rows: DataFrame) -> DataFrame:
     """Merge distinct rows that differ only in `id`. The least stays, and `copies` counts them."""
     content = [name for name in rows.columns if name != "id"]
+    if _GROUP in content:
+        return _merge_gathered(rows, content).drop(_GROUP)
     merged = rows.groupBy(content).agg(F.min("id").alias("id"), F.count("*").alias("copies"))
     return merged.select(*rows.columns, "copies")
 
 
+def _merge_gathered(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Of the rows that are equal in `columns`, keep one with the least id and count the `copies`.
+
+    The rows already lie together. A window holds them once, where `groupBy` would hold them twice:
+    in its partial and in its final aggregate.
+    """
+    others = [name for name in columns if name != _GROUP]
+    by_id = Window.partitionBy(_GROUP, *others).orderBy(F.asc_nulls_last("id"))
+    whole = by_id.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    counts = {"copies": F.count("*").over(whole), "_place": F.row_number().over(by_id)}
+    return rows.withColumns(counts).where("_place = 1").drop("_place")
+
+
 def keep_data_roles(rows: DataFrame, options: SilverOptions = SilverOptions()) -> DataFrame:
     """Fold `nome_vaga` and keep the rows in which it names a data role."""
     wanted = fields.is_data_role("nome_vaga", options.role_terms, options.roles_in_any_case)

@@ -46,9 +46,9 @@ def dedup_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 DISTINCT_ROWS_SQL = f"SELECT DISTINCT run_id, id, {sql.TEXTS} FROM bronze_postings"
 
 
-def fold_and_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+def fold_and_dedup(spark: SparkSession, data_dir: str, *extra_columns) -> DataFrame:
     """Every record once and without accents, whatever its role."""
-    return silver.fold_columns(_records(spark, data_dir, *TEXT_COLUMNS))
+    return silver.fold_columns(_records(spark, data_dir, *TEXT_COLUMNS, *extra_columns))
 
 
 FOLDED_RECORDS_SQL = f"SELECT DISTINCT * FROM ({FOLDED_ROWS_SQL})"
@@ -56,7 +56,7 @@ FOLDED_RECORDS_SQL = f"SELECT DISTINCT * FROM ({FOLDED_ROWS_SQL})"
 
 def dedup_ignoring_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each posting once per run, even when several searches found it under different ids."""
-    return silver.merge_ids(fold_and_dedup(spark, data_dir))
+    return silver.merge_ids(fold_and_dedup(spark, data_dir, silver.posting_group()))
 
 
 POSTINGS_PER_RUN_SQL = f"""
